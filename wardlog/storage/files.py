@@ -1,0 +1,69 @@
+"""Folder operations through Hadoop's file system API, so that any URI Spark can write works."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names in a folder, without those that Spark hides; empty if it is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, unless it exists."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
+class OwnedFolder:
+    """A new, uniquely named folder. The library moves or deletes nothing outside such a folder."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.path = f"{parent}/{label}-{uuid4().hex}"
+        make_folder(spark, self.path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename one relative path inside the folder to another."""
+        system, old = _locate(self._spark, self._inside(source))
+        _, new = _locate(self._spark, self._inside(target))
+        if not system.rename(old, new):
+            raise OSError(f"cannot move {source} to {target} in {self.path}")
+
+    def remove(self, part: str = "") -> None:
+        """Delete a relative path inside the folder, or the whole folder."""
+        system, location = _locate(self._spark, self._inside(part))
+        system.delete(location, True)
+
+    def _inside(self, part: str) -> str:
+        if ".." in part.split("/"):
+            raise ValueError(f"{part} lies outside {self.path}")
+        return f"{self.path}/{part}"

@@ -1,0 +1,82 @@
+"""Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+import tempfile
+from dataclasses import dataclass
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from wardlog.storage import files
+from wardlog.storage.files import OwnedFolder
+
+_run_folders: dict[str, OwnedFolder] = {}
+_run_folders_lock = Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlog-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> OwnedFolder:
+    """A fresh scratch folder inside the one that belongs to this Spark application."""
+    application = spark.sparkContext.applicationId
+    with _run_folders_lock:
+        if application not in _run_folders:
+            _run_folders[application] = OwnedFolder(spark, shared_folder(spark), "wardlog")
+        return OwnedFolder(spark, _run_folders[application].path, label)
+
+
+def clear(spark: SparkSession) -> None:
+    """Delete this application's scratch folders. DataFrames that read them become unusable."""
+    with _run_folders_lock:
+        folder = _run_folders.pop(spark.sparkContext.applicationId, None)
+    if folder:
+        folder.remove()
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows that were written to a scratch folder. As a context, it deletes them on exit."""
+
+    rows: DataFrame
+    folder: OwnedFolder
+
+    def size_in_bytes(self) -> int:
+        """The measured size of the written files."""
+        return files.size_in_bytes(self.rows.sparkSession, self.folder.path)
+
+    def select(self, *columns: Column | str) -> "Staged":
+        """Some columns of the same files."""
+        return Staged(self.rows.select(*columns), self.folder)
+
+    def where(self, condition: Column) -> "Staged":
+        """Some rows of the same files."""
+        return Staged(self.rows.where(condition), self.folder)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error: object) -> None:
+        self.folder.remove()
+
+
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> Staged:
+    """Compute ``rows`` once and cut their lineage. ``reader`` is the session to read them back."""
+    spark = reader or rows.sparkSession
+    folder = new_folder(spark, "staged")
+    rows.write.mode("append").parquet(folder.path)
+    return Staged(spark.read.schema(rows.schema).parquet(folder.path), folder)
+
+
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder that is meant to be kept, and return them as read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
