@@ -5,12 +5,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.functions.clock import HOUR, MINUTE, ceil_time, floor_time
+from wardlog.functions.clock import HOUR, MINUTE, ceil_time, floor_time, utc_date
 from wardlog.functions.text import is_filled
 from wardlog.operators.graph import connected_components
 from wardlog.operators.joins import lookup_join
 from wardlog.operators.ranking import top_per_key
 from wardlog.operators.similarity import similar_sets
+from wardlog.parsing.envelope import LENIENT_ENVELOPE, distinct_lines, parse_envelope
+from wardlog.parsing.shapes import INT, IP, Shape
 from wardlog.rules import ssh
 from wardlog.rules.intrusion import is_remote_failure
 from wardlog.rules.schedule import Schedule
@@ -18,6 +20,9 @@ from wardlog.storage.scratch import stage
 
 _LAST_HOUR = Schedule(period=5 * MINUTE, lookback=HOUR)
 
+# The fields in which the Linux packet filter logs a packet's source and destination port.
+_DROPPED_PACKET = Shape("packet", rf" SRC=({IP})(?: [^\n]*?)? DPT=({INT})", ("rhost", "port"))
+
 
 def is_guess() -> Column:
     """Whether an event is a failure with both an address and an account."""
@@ -78,6 +83,22 @@ def slow_guessing(events: DataFrame, min_failures: int = 20, min_hours: int = 6)
     )
 
 
+def firewall_scans(raw: DataFrame, events: DataFrame, min_targets: int = 5) -> DataFrame:
+    """Addresses whose packets the firewalls dropped at ``min_targets`` hosts and ports on one date.
+
+    ``ssh_failures`` counts the address's failed logins of that date: a scan that found something.
+    """
+    lines = parse_envelope(distinct_lines(raw, " DPT="), LENIENT_ENVELOPE)
+    drops = _DROPPED_PACKET.extract(lines.where(F.col("program") == "kernel"), "rest")
+    address_day = [utc_date("ts").alias("event_date"), "rhost"]
+    scans = drops.groupBy(address_day).agg(
+        F.count("*").alias("packets"), F.count_distinct("host", "port").alias("target_count")
+    )
+    failures = events.where(is_remote_failure()).groupBy(address_day).agg(F.count("*").alias("ssh_failures"))
+    wide = scans.where(F.col("target_count") >= min_targets)
+    return wide.join(failures, ["event_date", "rhost"], "left").fillna({"ssh_failures": 0})
+
+
 def tried_names(events: DataFrame) -> DataFrame:
     """The distinct pairs of an address and an account name that it has guessed at."""
     return events.where(is_guess()).select("rhost", "user_name").distinct()

@@ -17,10 +17,14 @@ from wardlog.operators.timeline import (
     sessions,
     with_previous,
 )
+from wardlog.parsing.envelope import LENIENT_ENVELOPE, distinct_lines, parse_envelope
+from wardlog.parsing.shapes import NAME, Shape
 from wardlog.parsing.sshd import FAILURE, SUCCESS, is_failure, is_sshd, is_success
 from wardlog.rules.intrusion import guessed_logins, is_remote_login
 from wardlog.storage.scratch import stage
 
+_LOGIN = Shape("login", rf"\A[^:]*: Accepted (password|publickey) for ({NAME}) ", ("method", "user_name"))
+
 
 def connections(events: DataFrame, gap: timedelta = timedelta(seconds=120)) -> DataFrame:
     """sshd's lines joined up by host and process id; a pause over ``gap`` means a reused id."""
@@ -51,6 +55,25 @@ def connections(events: DataFrame, gap: timedelta = timedelta(seconds=120)) -> D
     )
 
 
+def login_methods(raw: DataFrame) -> DataFrame:
+    """Per account, its logins by key and by password.
+
+    The rules see only the latter, and only an account without any can give up its password.
+    """
+    lines = parse_envelope(distinct_lines(raw, "Accepted "), LENIENT_ENVELOPE).where(is_sshd())
+    by_password = F.col("method") == "password"
+    return (
+        _LOGIN.extract(lines, "rest")
+        .groupBy("user_name")
+        .agg(
+            F.count_if(~by_password).alias("key_logins"),
+            F.count_if(by_password).alias("password_logins"),
+            F.count_distinct(F.when(by_password, F.col("host"))).alias("password_hosts"),
+            F.max(F.when(by_password, F.col("ts"))).alias("last_password_login"),
+        )
+    )
+
+
 def new_sources(events: DataFrame) -> DataFrame:
     """Each known account's first login from a further address, with the login before it."""
     account, order = ["user_name"], ["ts", "line_id"]
@@ -59,7 +82,7 @@ def new_sources(events: DataFrame) -> DataFrame:
     )
     slices = [instant_slice("line_id"), hour_slice()]
     linked = with_previous(logins, account, order, slices, ["rhost", "ts"])
-    firsts = stage(first_per_key(linked, ["user_name", "rhost"], order)).rows
+    firsts = first_per_key(linked, ["user_name", "rhost"], order)
     numbered = running_totals(firsts, account, order, hour_slice(), addresses=F.lit(1))
     return numbered.where(F.col("addresses") > 1).select(
         *logins.columns,

@@ -29,7 +29,6 @@ from wardlog.rules.availability import (
     state_runs,
     with_result,
 )
-from wardlog.storage.scratch import stage
 
 
 def incident_queue(alerts: DataFrame) -> DataFrame:
@@ -128,7 +127,7 @@ def timeline(probes: DataFrame) -> DataFrame:
         .agg(*sums("opened_count", "resolved_count", "host_change"))
     )
     totals = {"endpoints_down": change, "hosts_down": F.col("host_change")}
-    running = running_totals(stage(minutes).rows, [], ["ts"], floor_time("ts", DAY), **totals)
+    running = running_totals(minutes, [], ["ts"], floor_time("ts", DAY), **totals)
     return running.select("ts", *totals, "opened_count", "resolved_count")
 
 

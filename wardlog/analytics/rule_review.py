@@ -17,19 +17,18 @@ from wardlog.rules import availability, ssh, usb
 
 def failure_bursts(events: DataFrame, limit: int = ssh.DEPLOYED.limit) -> DataFrame:
     """Bursts of failures alone, without caps, and whether the deployed rule reports each."""
-    counts = ssh.count_by_remote(events)
-    most_failures = F.min(F.struct(-F.col("failures"), "rhost"))["rhost"]
+    failures = events.where(sshd.is_failure() & F.isnotnull("rhost"))
     bursts = (
-        counts.where(F.isnotnull("rhost") & (F.col("failures") > 0))
+        ssh.SCHEDULE.aggregate(failures, ["host", "rhost"], [F.count("*").alias("lines")])
         .groupBy("ts", "host")
         .agg(
-            F.sum("failures").alias("failures"),
+            F.sum("lines").alias("failures"),
             F.count("*").alias("remote_count"),
-            most_failures.alias("top_rhost"),
+            F.min(F.struct(-F.col("lines"), "rhost"))["rhost"].alias("top_rhost"),
         )
         .where(F.col("failures") >= limit)
     )
-    deployed = ssh.alerts_from_counts(counts).select("ts", "host", "event_count")
+    deployed = ssh.burst_alerts(events).select("ts", "host", "event_count")
     marked = bursts.join(deployed, ["ts", "host"], "left")
     return marked.select(*bursts.columns, F.isnotnull("event_count").alias("deployed_alert"))
 
@@ -37,19 +36,20 @@ def failure_bursts(events: DataFrame, limit: int = ssh.DEPLOYED.limit) -> DataFr
 def threshold_sweep(events: DataFrame, limits: Sequence[int] = (5, 10, 20, 50, 100)) -> DataFrame:
     """The alerts that each limit would have raised, counting all events or failures only.
 
-    The rule runs once per way of counting, at the lowest limit; higher ones filter its alerts.
+    The events are scanned once, and each limit is only a test on the totals of the ranked hosts.
     """
-    counts = ssh.count_by_remote(events)
-    no_alert = events.sparkSession.range(1).select()
-
-    def alerts(failures_only: bool) -> DataFrame:
-        rule = replace(ssh.DEPLOYED, limit=min(limits), failures_only=failures_only)
-        raised = ssh.alerts_from_counts(counts, rule).select("host", "event_count")
-        return union_all(raised, no_alert).withColumn("failures_only", F.lit(failures_only))
-
+    scope = ["ts", "failures_only"]
+    both_ways = F.explode(F.lit([False, True]))
+    counted = F.when(F.col("failures_only"), F.col("failures")).otherwise(F.col("lines"))
+    buckets = ssh.count_buckets(events).withColumn("failures_only", both_ways).withColumn("counted", counted)
+    hosts = ssh.top_remotes(buckets, scope, ssh.DEPLOYED.max_remotes, "counted")
+    totals = ssh.top_hosts(hosts, scope, ssh.DEPLOYED.max_hosts).select("failures_only", "host", "event_count")
+
+    # Keeps a row in the result for the settings that raise nothing.
+    settings = events.sparkSession.range(1).select(both_ways.alias("failures_only"))
     reached = F.col("event_count") >= F.col("alert_limit")
     return (
-        union_all(alerts(False), alerts(True))
+        union_all(totals.where(F.col("event_count") >= min(limits)), settings)
         .withColumn("alert_limit", F.explode(F.lit(list(limits))))
         .groupBy("alert_limit", "failures_only")
         .agg(

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlog.functions.clock import HOUR, floor_time, seconds_between, shifted, utc_date
+from wardlog.operators.frames import union_all
 from wardlog.operators.graph import connected_components
 from wardlog.operators.joins import lookup_join
 from wardlog.operators.quantiles import describe_exactly
 from wardlog.operators.timeline import hour_slice, instant_slice, running_totals, runs
-from wardlog.parsing.envelope import parse_envelope, with_stamp_readings
+from wardlog.parsing.envelope import READINGS, parse_envelope, with_stamp_readings
 from wardlog.parsing.syslog import STRICT, Dialect, attempt_shapes
 from wardlog.storage.scratch import stage
 
@@ -47,8 +48,8 @@ def clock_skew(raw: DataFrame) -> DataFrame:
     A stamp is read in the year that brings it nearest to its receipt.
     """
     stamped = with_stamp_readings(parse_envelope(raw), "log_date", utc_date("ts"))
-    skews = F.transform("readings", lambda reading: reading - F.unix_seconds("ts"))
-    nearest = F.array_min(F.transform(skews, lambda skew: F.struct(F.abs(skew), skew.alias("skew"))))
+    skews = (F.col(reading) - F.unix_seconds("ts") for reading in READINGS)
+    nearest = F.least(*(F.when(skew.isNotNull(), F.struct(F.abs(skew), skew.alias("skew"))) for skew in skews))
     lines = stamped.select("line_id", "sender_ip", nearest["skew"].alias("skew")).distinct()
     return describe_exactly(lines, ["sender_ip"], "skew", {"median": 0.5}, _SKEWS_PER_SLICE).select(
         "sender_ip",
@@ -77,10 +78,28 @@ def parse_failures(raw: DataFrame, dialect: Dialect = STRICT) -> DataFrame:
 
 
 def name_history(events: DataFrame) -> DataFrame:
-    """The consecutive periods in which each sending address carried one host name."""
-    named = events.where(F.isnotnull("program"))
+    """The consecutive periods in which each sending address carried one host name.
+
+    Names rarely change. An hour in which a sender used only one is reduced to a single
+    row before any shuffle, and only the lines of the other hours are put in order.
+    """
+    sender_hour = ["sender_ip", "hour"]
+    named = events.where(F.isnotnull("program")).select(
+        "sender_ip", "host", "ts", "line_id", hour_slice().alias("hour")
+    )
+    # Any id of the hour will do, as no other row of the sender can tie with its time.
+    names = stage(
+        named.groupBy(*sender_hour, "host").agg(
+            F.min("ts").alias("ts"), F.min("line_id").alias("line_id"), F.count("*").alias("lines")
+        )
+    ).rows
+    mixed = stage(names.groupBy(sender_hour).count().where(F.col("count") > 1))
+    pieces = union_all(
+        lookup_join(names, mixed, sender_hour, "anti"),
+        lookup_join(named, mixed, sender_hour, "semi").withColumn("lines", F.lit(1)),
+    )
     slices = [instant_slice("line_id"), hour_slice()]
-    periods = stage(runs(named, ["sender_ip"], "line_id", "host", slices)).rows
+    periods = runs(pieces, ["sender_ip"], "line_id", "host", slices, weight="lines")
     numbered = running_totals(periods, ["sender_ip"], ["ts", "line_id"], hour_slice(), run=F.lit(1))
     return numbered.select(
         "sender_ip",

@@ -50,24 +50,21 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The addresses whose estimated share of all failures reaches ``min_share``.
 
     Estimates are within 0.05% of all failures, so the default finds every address with 0.5% and
-    none below 0.4%. Each task keeps one sketch; these are merged in two levels.
+    none below 0.4%. Each task keeps one sketch. Groups of tasks merge theirs, and the groups'
+    estimates are added up, so that no single task has to merge them all.
     """
-    partial = (
-        events.where(is_remote_failure())
-        .select("rhost", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(rhost, {_TRACKED_ADDRESSES})").alias("sketch"),
-            F.count("*").alias("failures"),
-        )
-    )
-    merged = f"approx_top_k_combine(sketch, {_TRACKED_ADDRESSES})"
-    top = partial.agg(
-        F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / min_share)})").alias("top"),
-        F.sum("failures").alias("total_failures"),
+    failures = events.where(is_remote_failure())
+    tracked = F.expr(f"approx_top_k(rhost, {_TRACKED_ADDRESSES}, {_TRACKED_ADDRESSES})")
+    return (
+        failures.select("rhost", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("tasks"))
+        .groupBy("tasks")
+        .agg(tracked.alias("tracked"))
+        .select(F.inline("tracked").alias("rhost", "estimate"))
+        .groupBy("rhost")
+        .agg(F.sum("estimate").alias("failure_estimate"))
+        .withColumn("total_failures", failures.select(F.count("*")).scalar())
+        .where(F.col("failure_estimate") >= min_share * F.col("total_failures"))
     )
-    estimates = top.select(F.inline("top").alias("rhost", "failure_estimate"), "total_failures")
-    return estimates.where(F.col("failure_estimate") >= min_share * F.col("total_failures"))
 
 
 def delivery_lag(events: DataFrame) -> DataFrame:

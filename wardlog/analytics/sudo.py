@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from wardlog.functions.clock import HOUR, MINUTE, floor_time, seconds_between, shifted
 from wardlog.functions.text import executable, is_filled
 from wardlog.operators.timeline import as_of_join
+from wardlog.parsing.envelope import LENIENT_ENVELOPE, distinct_lines, parse_envelope
+from wardlog.parsing.shapes import ANY, NAME, Shape
 from wardlog.parsing.sshd import is_success
 from wardlog.parsing.syslog import is_sudo
 from wardlog.rules.availability import outage_history
 
+_DENIAL = Shape(
+    "denial",
+    rf"\A[^:]*: +({NAME}) : ([^=;]+) ; TTY=[^;]* ; PWD=[^\n]*? ; USER=({NAME}) ; COMMAND=({ANY})",
+    ("user_name", "reason", "sudo_user", "command"),
+)
+
 
 def parsed_commands(events: DataFrame) -> DataFrame:
     """The sudo events with a caller and a command, with the command's ``executable``."""
@@ -19,6 +27,12 @@ def parsed_commands(events: DataFrame) -> DataFrame:
     return commands.withColumn("executable", executable("command"))
 
 
+def denials(raw: DataFrame) -> DataFrame:
+    """The commands that sudo refused, with its ``reason``. The audit trail holds them unparsed."""
+    lines = parse_envelope(distinct_lines(raw, " ; TTY="), LENIENT_ENVELOPE).where(is_sudo())
+    return _DENIAL.extract(lines, "rest").select("line_id", "ts", "host", *_DENIAL.fields)
+
+
 def login_attribution(events: DataFrame, max_age: timedelta = 12 * HOUR) -> DataFrame:
     """Each sudo command with its account's latest login on that host within ``max_age``, if any."""
     named = events.where(is_filled("user_name"))

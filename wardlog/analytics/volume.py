@@ -12,15 +12,20 @@ from wardlog.rules import ssh
 
 def busiest_hosts(events: DataFrame, max_hosts: int = 500, max_remotes: int = 100) -> DataFrame:
     """Each date's busiest hosts and their busiest addresses. Rank 0 marks a host without any."""
-    counts = events.groupBy(utc_date("ts").alias("event_date"), "host", "rhost").agg(
-        F.count("*").alias("lines")
+    buckets = (
+        ssh.into_buckets(events)
+        .groupBy(utc_date("ts").alias("event_date"), "host", "rhost")
+        .agg(*ssh.bucket_measures())
     )
-    hosts = ssh.top_hosts(counts, "event_date", max_hosts)
-    remotes = ssh.top_remotes(counts, "event_date", max_remotes)
-    return (
-        hosts.join(remotes, ["event_date", "host"], "left")
-        .select("event_date", "host", "host_rank", "host_lines", "remote_rank", "rhost", "remote_lines")
-        .fillna(0, ["remote_rank", "remote_lines"])
+    hosts = ssh.top_hosts(ssh.top_remotes(buckets, ["event_date"], max_remotes), ["event_date"], max_hosts)
+    return hosts.select("*", F.posexplode_outer("connections").alias("index", "remote")).select(
+        "event_date",
+        "host",
+        "host_rank",
+        "host_lines",
+        F.coalesce(F.col("index") + 1, F.lit(0)).alias("remote_rank"),
+        "remote.rhost",
+        F.coalesce("remote.event_count", F.lit(0)).alias("remote_lines"),
     )
 
 

@@ -54,10 +54,17 @@ def elements(value: Column, path: str) -> Column:
 
 def as_text(value: Column) -> Column:
     """A string, number or boolean as text; null for objects, arrays and null."""
-    return F.when(~F.substring(F.to_json(value), 1, 1).isin("{", "["), value.try_cast("string"))
+    text = value.try_cast("string")
+    return F.when(~F.substring(text, 1, 1).isin("{", "[") | _is_string(value), text)
 
 
 def as_integer(value: Column, data_type: str) -> Column:
     """A JSON integer or a string of digits, if it fits ``data_type``; otherwise null."""
-    is_integer = F.to_json(value).rlike(r'\A(?:-?\d+|"\d+")\z')
-    return F.when(is_integer, value.try_cast("string").try_cast(data_type))
+    text = value.try_cast("string")
+    is_integer = text.rlike(r"\A-?\d+\z") & ~(text.startswith("-") & _is_string(value))
+    return F.when(is_integer, text.try_cast(data_type))
+
+
+def _is_string(value: Column) -> Column:
+    """Slow, so only asked where the text leaves a doubt."""
+    return F.schema_of_variant(value) == "STRING"

@@ -63,7 +63,7 @@ def detect_all(
 
 def set_aside_unreadable(parsed_responses: DataFrame, store: Store) -> None:
     """Quarantine the saved search responses that hold no list of host buckets."""
-    store.unreadable_responses.load(parsed_responses.where(F.isnull("buckets")))
+    store.unreadable_responses.append_new(parsed_responses.where(F.isnull("buckets")))
 
 
 def alert_from_responses(saved: DataFrame, store: Store) -> None:

@@ -81,6 +81,6 @@ def merge_updates(updates: DataFrame, store: Store) -> DataFrame:
     together(
         store.spark,
         lambda: store.alerts.append(OUTAGE, updated.rows.where("changed")),
-        lambda: store.unmatched_updates.load(unmatched.distinct()),
+        lambda: store.unmatched_updates.append_new(unmatched.distinct()),
     )
     return updated.rows.select("alert_id", "update_count")

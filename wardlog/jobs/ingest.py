@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.concurrency import together
-from wardlog.operators.frames import cached
+from wardlog.operators.ranking import first_per_key
 from wardlog.parsing.archive import date_lines, normalize_dated
 from wardlog.parsing.envelope import distinct_lines
 from wardlog.parsing.syslog import STRICT, Dialect, drop_noise, noise_lines, normalize
-from wardlog.parsing.windows import distinct_events, is_event_log, parse_documents
+from wardlog.parsing.windows import is_event_log, parse_documents, with_event_key
 from wardlog.rules.alerts import SUDO
 from wardlog.rules.sudo import sudo_alerts
 from wardlog.storage.store import Store
@@ -26,7 +26,7 @@ def ingest_syslog(
     events = drop_noise(normalize(distinct_lines(raw), dialect))
     together(
         store.spark,
-        lambda: store.syslog.load(events.withColumn("origin", F.lit(FROM_FEED))),
+        lambda: store.syslog.load(events.withColumn("origin", F.lit(FROM_FEED)), source=raw),
         lambda: audit_sudo(raw, store, dialect),
     )
     if keep_noise:
@@ -40,7 +40,7 @@ def audit_sudo(raw: DataFrame, store: Store, dialect: Dialect = STRICT) -> None:
 
 def store_noise(raw: DataFrame, store: Store, dialect: Dialect = STRICT) -> None:
     """Keep the lines that ingest throws away, with the reason, apart from the others."""
-    store.noise.load(noise_lines(raw, dialect))
+    store.noise.load(noise_lines(raw, dialect), source=raw)
 
 
 def import_events(events: DataFrame, store: Store, origin: str = FROM_IMPORT) -> None:
@@ -55,20 +55,27 @@ def backfill_archive(archive: DataFrame, store: Store, dialect: Dialect = STRICT
     events = drop_noise(normalize_dated(dated, dialect)).withColumn("origin", F.lit(FROM_ARCHIVE))
     together(
         store.spark,
-        lambda: store.syslog.load(events, scattered=True),
-        lambda: store.undatable_lines.load(dated.where(F.isnull("ts"))),
+        lambda: store.syslog.load(events, source=dated.where(F.isnotnull("ts")), scattered=True),
+        lambda: store.undatable_lines.append_new(dated.where(F.isnull("ts"))),
     )
 
 
 def ingest_beats(raw: DataFrame, store: Store) -> None:
-    """Store the valid event-log documents of Windows agents, and set invalid payloads aside."""
-    invalid = F.isnull("ts")
-    parsed = parse_documents(raw.distinct()).withColumn("payload", F.when(invalid, F.col("payload")))
-    with cached(parsed) as documents:
-        store.beats.load(documents.where(~invalid & is_event_log()))
-        store.invalid_beats.load(documents.where(invalid))
+    """Store the valid event-log documents of Windows agents, and set invalid payloads aside.
+
+    Merely validating a payload is cheap and needs no shuffle, so it is repeated rather than cached.
+    """
+    valid = F.isnotnull("ts")
+    events = parse_documents(raw.distinct()).where(valid & is_event_log())
+    checked = parse_documents(raw).select(*raw.columns, "ts")
+    together(
+        store.spark,
+        lambda: store.beats.load(events, source=checked.where(valid)),
+        lambda: store.invalid_beats.append_new(checked.where(~valid).distinct()),
+    )
 
 
 def deduplicate_winlog(winlog: DataFrame, store: Store) -> None:
     """Store each structured Windows event once, however often and late its agent sends it."""
-    store.winlog.load(distinct_events(winlog.where(is_event_log())))
+    copies = with_event_key(winlog.where(is_event_log()))
+    store.winlog.load(first_per_key(copies, ["event_key"], ["entry_id"]), source=copies)

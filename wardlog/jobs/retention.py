@@ -67,7 +67,8 @@ def _hourly_counts(events: DataFrame) -> DataFrame:
 
 
 def _not_summarized(events: DataFrame, store: Store) -> DataFrame:
-    located = events.withColumn("file_name", F.substring_index(F.input_file_name(), "/", -1))
+    file_name = F.substring_index(F.input_file_name(), "/", -1).alias("file_name")
+    located = events.select("ts", "host", "authentication", "event_date", file_name)
     if not store.hourly_summaries.latest():
         return located
     return lookup_join(located, _summaries(store, "files", _FILES), _FILE_KEY, "anti")

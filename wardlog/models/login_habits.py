@@ -13,10 +13,13 @@ from wardlog.parsing.sshd import is_success
 from wardlog.storage.scratch import save_table, stage
 
 _VOTING_PASSES = 2
+_TEAM_SIZE = 10
+# Votes are whole numbers, so that no election depends on the order in which they are added.
+_FULL_VOTE = 1_000_000
 
 # How many logins' worth of trust a broader estimate gets against a narrower one's own counts.
 _PEER_WEIGHT = 3.0
-_FLEET_WEIGHT = 3.0
+_FLEET_WEIGHT = 20.0
 
 # The levels at which logins are counted, and the name of each count.
 _LEVELS = {
@@ -29,14 +32,14 @@ _LEVELS = {
 
 
 def peer_groups(usage: DataFrame) -> DataFrame:
-    """Give each account of ``usage`` (``user_name``, ``host``, ``logins``) a ``peer_group``.
+    """Give each account of ``usage`` (``user_name``, ``host``) a ``peer_group``.
 
     This is label propagation. Each host starts as a group of its own; then accounts and hosts
-    take turns to join the group that they are most tied to. A host's ties are divided among its
-    accounts, so one that everybody passes through does not pull all teams together.
+    take turns to join the group that they are most tied to. The ties of a host with more
+    accounts than a team are weaker, so that a jump host does not pull all teams together.
     """
     crowd = usage.groupBy("host").agg(F.count("*").alias("accounts"))
-    strength = F.round(1000 * F.log1p("logins") / F.sqrt("accounts")).alias("strength")
+    strength = F.ceil(_FULL_VOTE / F.greatest("accounts", F.lit(_TEAM_SIZE))).alias("strength")
     ties = stage(lookup_join(usage, crowd, ["host"]).select("user_name", "host", strength)).rows
 
     def vote(ballots: DataFrame, voter: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.functions.clock import HOUR, MINUTE, instant, shifted
+from wardlog.functions.clock import MINUTE, instant, shifted
 from wardlog.models.classifier import Classifier
 from wardlog.operators.sliding import Neighbourhood
 from wardlog.operators.timeline import hour_slice, running_totals
@@ -14,18 +14,18 @@ from wardlog.storage.scratch import stage
 
 HORIZON = 10 * MINUTE
 
-_RECENT = {"downs_10m": 10 * MINUTE, "downs_1h": HOUR, "downs_4h": 4 * HOUR}
+_RECENT = {"downs_10m": 10 * MINUTE, "downs_50m": 50 * MINUTE}
 _FEATURES = ("down_share", "log_down_share", *_RECENT)
 
 
 def describe_instants(probes: DataFrame) -> DataFrame:
     """Per endpoint and time of an up probe: features of its past, and the label ``fails_soon``."""
-    instants = stage(
+    instants = (
         with_result(probes)
         .distinct()
         .groupBy(*ENDPOINT, "ts")
         .agg(F.count("*").alias("probes"), F.count_if(~F.col("is_up")).alias("downs"))
-    ).rows
+    )
     history = running_totals(
         instants, ENDPOINT, ["ts"], hour_slice(), seen=F.col("probes"), failed=F.col("downs")
     )

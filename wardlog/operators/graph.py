@@ -66,12 +66,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     edges = stage(edges.select("src", "dst")).rows
     nodes = stage(_degrees(edges))
     links = stage(_weighted_links(edges, nodes, damping)).rows
-    ranks = nodes.rows.withColumns({"rank": F.lit(0.0), "pending": F.lit(1.0)})
+    ranks = nodes.rows.select("node", "shards", F.lit(0.0).alias("rank"), F.lit(1.0).alias("pending"))
     error = 1.0
     while error > tolerance / (2 + tolerance):
-        moved = stage(_spread(ranks, links)).rows
-        ranks, error, total = _credit(moved, damping)
-    return ranks.select("node", "in_degree", "out_degree", (F.col("rank") / total).alias("score"))
+        ranks, error, total = _credit(stage(_spread(ranks, links)).rows, damping)
+    scores = ranks.select("node", (F.col("rank") / total).alias("score"))
+    return nodes.rows.drop("shards").join(scores, "node")
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -84,36 +84,40 @@ def _degrees(edges: DataFrame) -> DataFrame:
 
 
 def _weighted_links(edges: DataFrame, nodes: Staged, damping: float) -> DataFrame:
-    """Edges with the share of rank that they carry. A hub's edges are split into shards."""
+    """Edges with the ``share`` of rank that they carry, those of a hub split into shards.
+
+    Each node also gets a link without a share to itself, along which its totals travel.
+    """
     sources = nodes.select(F.col("node").alias("src"), "out_degree", "shards")
+    targets = nodes.select(F.col("node").alias("dst"), "shards")
     weighted = lookup_join(edges, sources, ["src"]).select(
         "src",
         "dst",
         own_shard("shards", "dst").alias("shard"),
         (damping / F.col("out_degree")).alias("share"),
     )
-    return lookup_join(weighted, nodes.select(F.col("node").alias("dst"), "shards"), ["dst"])
+    loops = targets.rows.withColumns({"src": F.col("dst"), "shard": F.lit(0)})
+    return union_all(lookup_join(weighted, targets, ["dst"]), loops)
 
 
 def _spread(ranks: DataFrame, links: DataFrame) -> DataFrame:
     """Add the pending rank that ``passed`` each node in one pass and that is ``left`` there."""
-    flows = [ranks.select("node", "shards", F.col("pending").alias("passed"))]
+
+    def own(value: Column) -> Column:
+        return F.sum(F.when(F.isnull("share"), value))
+
+    amounts = [
+        own(F.col("rank")).alias("rank"),
+        own(F.col("pending")).alias("pending"),
+        own(F.col("passed") + F.col("left")).alias("passed"),
+        F.coalesce(F.sum(F.col("left") * F.col("share")), F.lit(0.0)).alias("left"),
+    ]
+    sender = [F.col("node").alias("src"), every_shard(F.col("shards")).alias("shard")]
+    state = ranks.withColumns({"passed": F.lit(0.0), "left": F.col("pending")})
     for _ in range(_STEPS_PER_PASS):
-        outgoing = flows[-1].select(
-            F.col("node").alias("src"), every_shard(F.col("shards")).alias("shard"), "passed"
-        )
-        flows.append(
-            links.join(outgoing, ["src", "shard"])
-            .groupBy(F.col("dst").alias("node"), "shards")
-            .agg(F.sum(F.col("passed") * F.col("share")).alias("passed"))
-        )
-    left = flows.pop().withColumnRenamed("passed", "left")
-    amounts = ("in_degree", "out_degree", "rank", "pending", "passed", "left")
-    return (
-        union_all(ranks, *flows, left)
-        .groupBy("node", "shards")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts))
-    )
+        sent = state.select(*sender, "rank", "pending", "passed", "left").join(links, ["src", "shard"])
+        state = sent.groupBy(F.col("dst").alias("node"), "shards").agg(*amounts)
+    return state
 
 
 def _credit(moved: DataFrame, damping: float) -> tuple[DataFrame, float, float]:

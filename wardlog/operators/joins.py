@@ -37,7 +37,10 @@ def salted_join(
     how: str = "inner",
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Shuffle join that splits each hot key of ``rows`` into shards and copies its lookup row."""
+    """Shuffle join that splits each hot key of ``rows`` into shards and copies its lookup row.
+
+    The input partition picks the shard, which also spreads identical rows and survives a retry.
+    """
     keys = list(keys)
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
     hot = sizes.where(F.col("_shards") > 1).orderBy(F.desc("_shards"), *keys).limit(_MAX_HOT_KEYS)
@@ -46,7 +49,7 @@ def salted_join(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_shards")
 
-    left = salted(rows, own_shard(shards, *rows.columns))
+    left = salted(rows, F.spark_partition_id() % shards)
     right = salted(lookup, every_shard(shards))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlog.functions.clock import HOUR, floor_time, shifted
 from wardlog.operators.frames import union_all
+from wardlog.storage.scratch import stage
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -59,20 +60,26 @@ def with_previous(
 
 
 def runs(
-    rows: DataFrame, keys: Sequence[str], row_id: str, state: str, slices: Sequence[Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    state: str,
+    slices: Sequence[Column],
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per maximal run of a key's rows, by ``ts`` and ``row_id``, with equal ``state``.
 
     Returns the keys and the state, the ``ts`` and ``row_id`` of the run's first row,
     ``row_count``, ``until`` (the start of the next run, or null) and ``is_first``.
-    The state must not be null. ``slices`` go from the finest to the coarsest.
+    The state must not be null. ``slices`` go from the finest to the coarsest. ``weight``
+    names a column that says how many consecutive rows a row stands for.
     """
     pieces = rows.select(
         *keys,
         state,
         "ts",
         row_id,
-        F.lit(1).alias("row_count"),
+        (F.col(weight) if weight else F.lit(1)).alias("row_count"),
         F.lit(None).cast("timestamp").alias("until"),
         F.lit(True).alias("is_first"),
     )
@@ -151,7 +158,7 @@ def running_totals(
 ) -> DataFrame:
     """Add, per named value, its sum up to and including each row, and ``<name>_total`` over all.
 
-    Keys must not be null. ``rows`` are read twice, so stage them if they are costly.
+    Keys must not be null.
     """
 
     def add(before: Column, within: Column) -> Column:
@@ -188,8 +195,11 @@ def _accumulate(
     aggregate: Aggregate,
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Prefix aggregate in two levels: over a key's earlier slices, then within the row's own."""
-    sliced = rows.withColumn("_slice", slice_by)
+    """Prefix aggregate in two levels: over a key's earlier slices, then within the row's own.
+
+    Both levels read the rows, which are therefore staged rather than computed twice.
+    """
+    sliced = stage(rows.withColumn("_slice", slice_by)).rows
     per_slice = sliced.groupBy(*keys, "_slice").agg(
         *(aggregate(value).alias(name) for name, value in values.items())
     )

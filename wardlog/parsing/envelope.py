@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlog.functions.clock import DAY, SECOND
 from wardlog.operators.frames import compute_once
 from wardlog.parsing.shapes import ANY, INT, NAME, STAMP, WORD, Shape
 
@@ -26,6 +27,8 @@ DAEMON_ENVELOPE = Shape(
 # The month names of RFC 3164 stamps.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
+READINGS = {"in_year_before": -1, "in_same_year": 0, "in_year_after": 1}
+
 _CLOCK = Shape(
     "clock",
     rf"\A({'|'.join(MONTHS)}) +(\d{{1,2}}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)",
@@ -53,17 +56,24 @@ def parse_envelope(lines: DataFrame, shape: Shape = ENVELOPE) -> DataFrame:
 
 
 def with_stamp_readings(rows: DataFrame, text: str, near: Column) -> DataFrame:
-    """Add ``readings``: the epoch seconds that the stamp at the start of ``text`` can stand for.
+    """Add the :data:`READINGS`: epoch seconds that the stamp at the start of ``text`` can mean.
 
-    A stamp has no year or zone. It is read as UTC in the year of the date ``near`` and in
-    the years before and after, where the day exists. Without a valid stamp the array is empty.
+    A stamp has no year or zone. It is read as UTC in the year of the date ``near`` and in the
+    years before and after. A reading is null if there is no valid stamp or no such day in that year.
     """
-    month = F.array_position(F.lit(list(MONTHS)), _CLOCK.field("month")).cast("int")
-    day_and_time = [_CLOCK.field(name).cast("int") for name in _CLOCK.fields[1:]]
-
-    def reading(year: Column) -> Column:
-        return F.unix_seconds(F.try_make_timestamp(year, month, *day_and_time, F.lit("UTC")))
-
-    readings = F.array_compact(F.array(*(reading(F.year(near) + step) for step in (-1, 0, 1))))
-    stamped = compute_once(rows, **{_CLOCK.name: _CLOCK.attempt(text)})
-    return compute_once(stamped, readings=readings).drop(_CLOCK.name)
+    day, hour, minute, second = (_CLOCK.field(name).cast("int") for name in _CLOCK.fields[1:])
+    parts = compute_once(
+        compute_once(rows, **{_CLOCK.name: _CLOCK.attempt(text)}),
+        _year=F.year(near),
+        _month=F.array_position(F.lit(list(MONTHS)), _CLOCK.field("month")).cast("int"),
+        _day=day,
+        _second=(hour * 60 + minute) * 60 + second,
+    )
+
+    def reading(years_later: int) -> Column:
+        first_of_month = F.make_date(F.col("_year") + years_later, "_month", F.lit(1))
+        date = F.date_add(first_of_month, F.col("_day") - 1)
+        midnight = F.unix_date(date).cast("bigint") * (DAY // SECOND)
+        return F.when(F.day(date) == F.col("_day"), midnight + F.col("_second"))
+
+    return parts.select(*rows.columns, *(reading(step).alias(name) for name, step in READINGS.items()))

@@ -6,10 +6,11 @@ is null, and a failed match captures nothing.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.functions.addresses import DOTTED_QUAD
+from wardlog.operators.frames import compute_once
 
 # The tokens that shapes are made of. Look-around stands in for \b, which in Java also counts
 # non-ASCII letters as part of a word. No token matches a line feed.
@@ -59,3 +60,8 @@ class Shape:
     def captures(self) -> dict[str, Column]:
         """All captured fields by name."""
         return {name: self.field(name) for name in self.fields}
+
+    def extract(self, rows: DataFrame, text: str) -> DataFrame:
+        """The rows whose column ``text`` matches, with the captured fields added."""
+        attempts = compute_once(rows, **{self.name: self.attempt(text)})
+        return attempts.where(~self.failed()).withColumns(self.captures()).drop(self.name)

@@ -5,16 +5,15 @@ Rules and reports take *flat* events, with ``host`` and the event data as plain
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import MAXYEAR, MINYEAR, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.functions.clock import shifted
+from wardlog.functions.clock import shifted, utc_date
 from wardlog.functions.json_values import as_integer, as_text, member, parse_object, quote_decimals
 from wardlog.functions.text import stable_id
 from wardlog.operators.frames import compute_once
-from wardlog.operators.ranking import first_per_key
 
 # The channels that an agent collects, and how old an event of a channel may be.
 AGENT_CHANNELS = ("Application", "Security", "System")
@@ -24,7 +23,7 @@ _DOCUMENT = """
     `@timestamp`: VARIANT, type: VARIANT, log_name: VARIANT, event_id: VARIANT, host: VARIANT,
     record_number: VARIANT, event_data: VARIANT, message: VARIANT
 """
-_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
 def is_event_log() -> Column:
@@ -43,10 +42,10 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     document = F.col("document")
     data = document["event_data"]
     stamp = as_text(document["@timestamp"])
-    dated = compute_once(parsed, ts=F.when(stamp.rlike(_ISO_INSTANT), stamp.try_cast("timestamp")))
+    dated = compute_once(parsed, moment=F.when(stamp.rlike(_ISO_INSTANT), stamp.try_cast("timestamp")))
     return dated.select(
         *raw.columns,
-        "ts",
+        F.when(F.year(utc_date("moment")).between(MINYEAR, MAXYEAR), F.col("moment")).alias("ts"),
         as_text(document["type"]).alias("type"),
         as_text(member(document["host"], "name")).alias("host"),
         as_text(document["log_name"]).alias("log_name"),
@@ -79,12 +78,11 @@ def ignore_older(events: DataFrame, max_age: Mapping[str, timedelta] = AGENT_MAX
     return events
 
 
-def distinct_events(winlog: DataFrame) -> DataFrame:
-    """The first copy of each structured event, with an ``event_key`` that all its copies share.
+def with_event_key(winlog: DataFrame) -> DataFrame:
+    """Add to structured events an ``event_key`` that all copies of one event share.
 
     Copies agree in host, channel, record number and time. A row that lacks one is its own event.
     """
     identity = [F.col("host.name"), F.col("log_name"), F.col("record_number"), F.unix_micros("ts")]
     incomplete = F.greatest(*(part.isNull() for part in identity))
-    key = stable_id(*identity, F.when(incomplete, F.col("entry_id")))
-    return first_per_key(winlog.withColumn("event_key", key), ["event_key"], ["entry_id"])
+    return winlog.withColumn("event_key", stable_id(*identity, F.when(incomplete, F.col("entry_id"))))

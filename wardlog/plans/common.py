@@ -35,9 +35,9 @@ def empty_store(spark: SparkSession) -> Store:
 
 
 def store_with_alerts(spark: SparkSession, data_dir: str) -> Store:
-    """A fresh store that holds a working copy of the recorded alert log."""
+    """A fresh store that holds a compacted working copy of the recorded alert log."""
     store = empty_store(spark)
-    store.alerts.import_log(ALERT_LOG.table(spark, data_dir))
+    store.alerts.compact(imported=ALERT_LOG.table(spark, data_dir))
     return store
 
 

@@ -31,6 +31,17 @@ def slow_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return attacks.slow_guessing(SYSLOG_EVENTS.table(spark, data_dir))
 
 
+def attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's bouts of failures over the whole history, late lines included."""
+    return intrusion.attack_sessions(SYSLOG_EVENTS.table(spark, data_dir))
+
+
+def firewall_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that knock on many closed ports in a day, and whether they also guess passwords."""
+    events = SYSLOG_EVENTS.table(spark, data_dir)
+    return attacks.firewall_scans(RAW_SYSLOG.table(spark, data_dir), events)
+
+
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacking addresses grouped by the rare account names that they have in common."""
     return attacks.campaigns(SYSLOG_EVENTS.table(spark, data_dir))
@@ -70,6 +81,11 @@ def ssh_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.connections(SYSLOG_EVENTS.table(spark, data_dir))
 
 
+def login_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each account logs in by key, which the rules never see, and by password."""
+    return logins.login_methods(RAW_SYSLOG.table(spark, data_dir))
+
+
 def new_login_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins of known accounts from addresses that they never used before."""
     return logins.new_sources(SYSLOG_EVENTS.table(spark, data_dir))
@@ -90,6 +106,11 @@ def sudo_login_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sudo.login_attribution(SYSLOG_EVENTS.table(spark, data_dir))
 
 
+def sudo_denials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commands that sudo refused to run, with who asked and why they were refused."""
+    return sudo.denials(RAW_SYSLOG.table(spark, data_dir))
+
+
 def sudo_rare_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programs that only one or two accounts run through sudo."""
     return sudo.rare_commands(SYSLOG_EVENTS.table(spark, data_dir))

@@ -79,18 +79,31 @@ def probes_at(probes: DataFrame, tick: datetime) -> DataFrame:
     return last_per_key(with_result(SCHEDULE.rows_at(probes, tick)), ENDPOINT, PROBE_ORDER)
 
 
+def oldest_open_incidents(alerts: DataFrame) -> DataFrame:
+    """Each endpoint's open incident that is next to be resolved."""
+    return first_per_key(open_incidents(alerts), ENDPOINT, INCIDENT_ORDER)
+
+
+def new_outages(probes: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Changes that open an incident for each down probe whose endpoint is not among ``incidents``."""
+    failed = probes.where(~F.col("is_up")).join(incidents, ENDPOINT, "anti")
+    unresolved = {"resolved": F.lit(False), "resolved_time": F.lit(None).cast("timestamp")}
+    return history_changes(failed.withColumns(unresolved))
+
+
+def recovered_outages(probes: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Changes that resolve those of ``incidents`` whose endpoint has an up probe."""
+    recovered = probes.where("is_up").select(*ENDPOINT, F.struct(*PROBE_ORDER).alias("resolver"))
+    return _resolutions(incidents.join(recovered, ENDPOINT))
+
+
 def step_changes(probes: DataFrame, alerts: DataFrame) -> DataFrame:
     """Changes from one probe per endpoint.
 
     A down endpoint without an open incident gets one. An up endpoint has its oldest resolved.
     """
-    oldest = first_per_key(open_incidents(alerts), ENDPOINT, INCIDENT_ORDER)
-    failed = probes.where(~F.col("is_up")).join(oldest, ENDPOINT, "anti")
-    opened = failed.withColumns(
-        {"resolved": F.lit(False), "resolved_time": F.lit(None).cast("timestamp")}
-    )
-    recovered = probes.where("is_up").select(*ENDPOINT, F.struct(*PROBE_ORDER).alias("resolver"))
-    return union_all(history_changes(opened), _resolutions(oldest.join(recovered, ENDPOINT)))
+    oldest = oldest_open_incidents(alerts)
+    return union_all(new_outages(probes, oldest), recovered_outages(probes, oldest))
 
 
 def backlog_changes(probes: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ class Schedule:
     period: timedelta
     lookback: timedelta
 
+    def last_tick(self, moment: datetime) -> datetime:
+        """The latest tick at or before ``moment``."""
+        return moment - (moment - datetime.fromtimestamp(0, UTC)) % self.period
+
     def rows_at(self, rows: DataFrame, tick: datetime) -> DataFrame:
         """The rows in one tick's window. The test is pushed down to the scan."""
         ts = F.col("ts")

@@ -1,9 +1,10 @@
 """The SSH burst rule: hosts with many events from remote addresses within ten minutes.
 
-Events are counted once, per tick, host and address, before the only shuffle of raw rows.
-All ranking happens on those counts.
+The plan has one scan and no join. Events are counted in *buckets* before they are shuffled: one
+per tick, host and address, and one more, without an address, for all lines of the host.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -40,55 +41,70 @@ class BurstRule:
 DEPLOYED = BurstRule()
 
 
-def line_measures() -> list[Column]:
-    """What the rule counts per host and address: ``lines`` and ``failures``."""
-    return [F.count("*").alias("lines"), F.count_if(is_failure()).alias("failures")]
+def into_buckets(events: DataFrame) -> DataFrame:
+    """Each event with a null ``rhost``, for its host's total, and again with its own if it has one."""
+    buckets = F.array_distinct(F.array(F.lit(None), "rhost"))
+    return events.withColumn("rhost", F.explode(buckets))
+
 
+def bucket_measures() -> list[Column]:
+    """What is counted in a bucket: ``lines`` and ``failures``."""
+    return [F.count("*").alias("lines"), F.count_if(is_failure()).alias("failures")]
 
-def count_by_remote(events: DataFrame, tick: datetime | None = None) -> DataFrame:
-    """Counts per tick, host and ``rhost``. Lines without one still make their host busier."""
-    return SCHEDULE.aggregate(events, ["host", "rhost"], line_measures(), tick)
 
+def count_buckets(events: DataFrame, tick: datetime | None = None) -> DataFrame:
+    """The buckets of one tick, or of every tick."""
+    return SCHEDULE.aggregate(into_buckets(events), ["host", "rhost"], bucket_measures(), tick)
 
-def top_hosts(counts: DataFrame, period: str, size: int) -> DataFrame:
-    """Each period's busiest hosts, by lines of any program: ``host_lines`` and ``host_rank``."""
-    totals = counts.groupBy(period, "host").agg(F.sum("lines").alias("host_lines"))
-    return top_per_key(totals, [period], [F.desc("host_lines"), "host"], size, "host_rank")
 
+def top_remotes(buckets: DataFrame, scope: Sequence[str], size: int, measure: str = "lines") -> DataFrame:
+    """One row per ``scope`` and host, with its ``size`` largest address buckets by ``measure``.
 
-def top_remotes(counts: DataFrame, period: str, size: int, measure: str = "lines") -> DataFrame:
-    """Each period and host's busiest addresses: ``remote_lines`` and ``remote_rank``."""
-    remotes = counts.where(F.isnotnull("rhost") & (F.col(measure) > 0)).select(
-        period, "host", "rhost", F.col(measure).alias("remote_lines")
+    ``connections`` lists those in order, ``event_count`` sums them and ``host_lines`` is the total.
+    """
+    is_remote = F.isnotnull("rhost")
+    order = [is_remote, F.desc(measure), "rhost"]
+    counted = buckets.where(~is_remote | (F.col(measure) > 0))
+    entry = F.when(is_remote, F.struct("place", "rhost", F.col(measure).alias("event_count")))
+    connections = F.transform(F.sort_array(F.collect_list(entry)), lambda kept: kept.dropFields("place"))
+    return (
+        top_per_key(counted, [*scope, "host"], order, size + 1, "place")
+        .groupBy(*scope, "host")
+        .agg(
+            F.max(F.when(~is_remote, F.col("lines"))).alias("host_lines"),
+            F.sum(entry["event_count"]).alias("event_count"),
+            connections.alias("connections"),
+        )
     )
-    order = [F.desc("remote_lines"), "rhost"]
-    return top_per_key(remotes, [period, "host"], order, size, "remote_rank")
 
 
-def burst_message(event_count: str = "event_count") -> Column:
+def top_hosts(hosts: DataFrame, scope: Sequence[str], size: int) -> DataFrame:
+    """The ``size`` hosts of each ``scope`` with the most lines of any program, with ``host_rank``."""
+    return top_per_key(hosts, scope, [F.desc("host_lines"), "host"], size, "host_rank")
+
+
+def burst_message() -> Column:
     """The text of an alert. Consumers match it exactly, trailing space included."""
-    return F.concat(F.lit("Failed SSH connections in last 10 min: "), event_count, F.lit(" "))
+    return F.concat(F.lit("Failed SSH connections in last 10 min: "), "event_count", F.lit(" "))
 
 
-def alerts_from_counts(counts: DataFrame, rule: BurstRule = DEPLOYED) -> DataFrame:
-    """Apply the rule to the complete counts of some ticks."""
-    ranked = F.struct("remote_rank", "rhost", F.col("remote_lines").alias("event_count"))
-    connections = F.transform(
-        F.sort_array(F.collect_list(ranked)), lambda entry: entry.dropFields("remote_rank")
-    )
-    bursts = (
-        top_remotes(counts, "ts", rule.max_remotes, "failures" if rule.failures_only else "lines")
-        .groupBy("ts", "host")
-        .agg(F.sum("remote_lines").alias("event_count"), connections.alias("connections"))
-        .where(F.col("event_count") >= rule.limit)
-    )
+def alerts_from_buckets(buckets: DataFrame, rule: BurstRule = DEPLOYED) -> DataFrame:
+    """Apply the rule to the complete buckets of some ticks."""
+    hosts = top_remotes(buckets, ["ts"], rule.max_remotes, "failures" if rule.failures_only else "lines")
     if rule.max_hosts is not None:
-        bursts = bursts.join(top_hosts(counts, "ts", rule.max_hosts), ["ts", "host"], "semi")
-    return bursts.withColumns({"message": burst_message(), "alert_id": tick_alert_id(SSH)})
+        hosts = top_hosts(hosts, ["ts"], rule.max_hosts)
+    return hosts.where(F.col("event_count") >= rule.limit).select(
+        "ts",
+        "host",
+        "event_count",
+        "connections",
+        burst_message().alias("message"),
+        tick_alert_id(SSH).alias("alert_id"),
+    )
 
 
 def burst_alerts(
     events: DataFrame, tick: datetime | None = None, rule: BurstRule = DEPLOYED
 ) -> DataFrame:
     """The alerts of one tick, or of every tick, over normalised syslog events."""
-    return alerts_from_counts(count_by_remote(events, tick), rule)
+    return alerts_from_buckets(count_buckets(events, tick), rule)

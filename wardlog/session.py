@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default, INT96, has no row-group statistics, so time filters could not skip any.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Live rules run the same few hundred generated classes in every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -50,8 +50,8 @@ def current_alerts(alert_log: DataFrame) -> DataFrame:
 class AlertStore:
     """The change log of all alerts, partitioned by kind and month.
 
-    Rules of different kinds may write at the same time. Imports and compaction
-    switch to a new snapshot, so they must not run beside a rule.
+    Rules of different kinds may write at the same time. Compaction switches
+    to a new snapshot, so it must not run beside a rule.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -78,15 +78,13 @@ class AlertStore:
             alerts = alerts.withColumn("version", F.lit(0))
         self._kind_table(kind).append_new(alerts)
 
-    def import_log(self, alert_log: DataFrame) -> None:
-        """Add the change log of another store, all of it or nothing."""
-        self._publish(self.log().unionByName(conform(alert_log, self._schema)))
+    def compact(self, imported: DataFrame | None = None) -> None:
+        """Switch readers to a copy without superseded versions. Until then they see the old log.
 
-    def compact(self) -> None:
-        """Switch readers to a copy without superseded versions. Until then they see the old log."""
-        self._publish(self.current())
-
-    def _publish(self, alerts: DataFrame) -> None:
+        The change log of another store can be ``imported`` into the copy, all of it or nothing.
+        """
+        log = self.log() if imported is None else self.log().union(conform(imported, self._schema))
+        alerts = current_alerts(log)
         partitions = ["kind", Period.MONTH.value]
         dated = alerts.withColumn(Period.MONTH.value, Period.MONTH.of("ts"))
         with self._snapshots.writing() as folder:

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from wardlog.storage import files
 from wardlog.storage.files import OwnedFolder
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _run_folders: dict[str, OwnedFolder] = {}
 _run_folders_lock = Lock()
 
@@ -72,7 +74,7 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> Staged:
     """Compute ``rows`` once and cut their lineage. ``reader`` is the session to read them back."""
     spark = reader or rows.sparkSession
     folder = new_folder(spark, "staged")
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").options(**_NO_SUCCESS_MARKER).parquet(folder.path)
     return Staged(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
 

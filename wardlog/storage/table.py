@@ -76,16 +76,6 @@ class Table:
             return empty_frame(self.spark, self._schema)
         return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*found)
 
-    def load(self, rows: DataFrame, scattered: bool = False) -> None:
-        """Like :meth:`append_new`, but a first load goes straight to disk in a single pass.
-
-        Rows that are ``scattered`` over many periods are regrouped first, to avoid small files.
-        """
-        if files.child_names(self.spark, self.path):
-            self.append_new(rows)
-        else:
-            self._write(self._conform(rows), regroup=scattered)
-
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet; ``rows`` must not repeat a key.
 
@@ -93,11 +83,28 @@ class Table:
         Without rows, nothing is written and no folder is created.
         """
         with cached(self._conform(rows)) as batch:
-            extents = self._extents(batch)
-            if extents:
-                fresh = null_safe_join(batch, self._stored_keys(extents), self.layout.keys, "anti")
+            if not (extents := self._extents(batch)):
+                return
+            fresh = self._unstored(batch, extents)
+            # Outside of partitions, Spark writes a file even for no rows.
+            if self.layout.period or not fresh.isEmpty():
                 self._write(fresh, regroup=True)
 
+    def load(self, rows: DataFrame, source: DataFrame | None = None, scattered: bool = False) -> None:
+        """:meth:`append_new` for rows too many to cache. A first load takes a single pass.
+
+        Args:
+            source: Rows that are cheaper to scan and cover the same first keys and times.
+            scattered: Regroup by period first, so that rows of many periods make few files.
+        """
+        rows = self._conform(rows)
+        if files.child_names(self.spark, self.path):
+            extents = self._extents(rows if source is None else self._conform(source))
+            if not extents:
+                return
+            rows = self._unstored(rows, extents)
+        self._write(rows, regroup=scattered)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if period := self.layout.period:
             rows = rows.withColumn(period.value, period.of(self.layout.time))
@@ -114,7 +121,7 @@ class Table:
         )
         return extents.where(F.col("size") > 0).collect()
 
-    def _stored_keys(self, extents: list[Row]) -> DataFrame:
+    def _unstored(self, rows: DataFrame, extents: list[Row]) -> DataFrame:
         keys = [key for extent in extents for key in extent["keys"]]
         epochs = [epoch for extent in extents for epoch in extent["epochs"]]
         if period := self.layout.period:
@@ -124,7 +131,8 @@ class Table:
         else:
             stored = self.read()
         in_range = F.col(self.layout.keys[0]).between(min(keys), max(keys))
-        return stored.where(in_range).select(*self.layout.keys)
+        stored_keys = stored.where(in_range).select(*self.layout.keys)
+        return null_safe_join(rows, stored_keys, self.layout.keys, "anti")
 
     def _write(self, rows: DataFrame, regroup: bool) -> None:
         if regroup:

@@ -1,10 +1,11 @@
 """Play recorded tables through streams, to rehearse a deployment or rebuild what it would write."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from functools import partial
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,8 @@ from wardlog.streaming.runtime import Stream
 _ROWS_PER_DELIVERY = 200_000_000
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+_settings_lock = Lock()
+
 
 class Replay:
     """The unchanged rows of a feed, cut by ``time`` into deliveries that land one by one.
@@ -58,18 +61,22 @@ def play(replays: Sequence[Replay], streams: Sequence[Stream]) -> None:
     from their checkpoints afterwards.
     """
     spark = streams[0].rows.sparkSession
-    with _without_idle_batches(spark):
-        while [replay for replay in replays if replay.deliver()]:
-            together(spark, *(stream.run_available for stream in streams))
+    while [replay for replay in replays if replay.deliver()]:
+        together(spark, *(partial(_run_delivery, stream) for stream in streams))
     together(spark, *(stream.drain for stream in streams))
 
 
-@contextmanager
-def _without_idle_batches(spark: SparkSession) -> Iterator[None]:
-    """Skip the extra batch that closes windows early; the next delivery follows at once anyway."""
-    before = spark.conf.get(_IDLE_BATCHES)
-    spark.conf.set(_IDLE_BATCHES, False)
-    try:
-        yield
-    finally:
-        spark.conf.set(_IDLE_BATCHES, before)
+def _run_delivery(stream: Stream) -> None:
+    """Skip the extra batch that closes windows early, as the next delivery follows at once.
+
+    A query copies the session's settings when it starts, so they are changed only for that moment.
+    """
+    settings = stream.rows.sparkSession.conf
+    with _settings_lock:
+        before = settings.get(_IDLE_BATCHES)
+        settings.set(_IDLE_BATCHES, False)
+        try:
+            query = stream.start(availableNow=True)
+        finally:
+            settings.set(_IDLE_BATCHES, before)
+    query.awaitTermination()
