@@ -168,7 +168,7 @@ class AwkwardTables:
             state = self.pick(True, True, False, False, None)
             return (number, self.time(), self.pick(*HOSTS), self.pick(22, 80), state)
 
-        return self.with_copies([record(number) for number in range(1200)] + [(-1, at(270), "rare", 22, True)])
+        return self.with_copies([*map(record, range(1200)), (-1, at(270), "rare", 22, True)])
 
     def alert_log(self):
         def record(number, version):
@@ -205,7 +205,8 @@ class AwkwardTables:
             return {"buckets": [bucket() for _ in range(self.random.randrange(6))]}
 
         def body():
-            lists = {name: self.pick(buckets(1), buckets(1), {"buckets": {}}) for name in ("ssh", "uniq_host")}
+            names = ("ssh", "uniq_host")
+            lists = {name: self.pick(buckets(1), buckets(1), {"buckets": {}}) for name in names}
             text = json.dumps({"aggregations": lists}, indent=self.pick(None, 2))
             return self.pick(*[text] * 6, text[:-1], text + "}", "<html>", None)
 
@@ -214,7 +215,10 @@ class AwkwardTables:
 
     def address_verdicts(self):
         times = [datetime(2025, 1, day, tzinfo=UTC) for day in (5, 11)]
-        return [(n, self.pick(*ATTACKERS), self.pick(*times), self.pick(True, False, None)) for n in range(30)]
+        return [
+            (number, self.pick(*ATTACKERS), self.pick(*times), self.pick(True, False, None))
+            for number in range(30)
+        ]
 
     def networks(self):
         blocks = ["192.0.2.0/30", "192.0.2.9/24", "2001:DB8::/32", "10.0.0.0/33", "", None]

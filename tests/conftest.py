@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from wardlog.session import build_session
+from wardlog.cluster.session import build_session
 from wardlog.storage.store import Store
 
 
@@ -49,12 +49,15 @@ def configure(spark):
 
     def change(settings):
         for name, value in settings.items():
-            originals.setdefault(name, spark.conf.get(name))
+            originals.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in originals.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

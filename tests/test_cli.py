@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import at, data_files, rows
+from tests.support import at, data_files, numbered, rows
 from wardlog.cli import main
 from wardlog.plans.catalog import named_queries
 
@@ -18,7 +18,7 @@ def landed(spark, tmp_path):
     document = {"@timestamp": time, "type": "wineventlog", "event_id": 2003, "host": {"name": "pc1"}}
     messages = [FAILURE] * 3 + [SUDO]
     contents = {
-        "syslog": [{"line_id": n, "ts": time, "sender_ip": "a", "message": m} for n, m in enumerate(messages)],
+        "syslog": numbered({"ts": time, "sender_ip": "a", "message": text} for text in messages),
         "beats": [{"beat_id": 1, "collected_at": time, "payload": json.dumps(document)}],
         "probes": [{"probe_id": 1, "ts": time, "host": "web", "port": 80, "is_up": False}],
     }

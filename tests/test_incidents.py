@@ -13,9 +13,9 @@ from wardlog.storage.change_log import AlertStore
 
 def store_open_incidents(store, hosts):
     usual = {"version": 0, "kind": OUTAGE, "port": 80, "resolved": False, "message": "down"}
-    incidents = [usual | {"alert_id": f"i{n}", "host": host, "ts": at(n - 100)} for n, host in enumerate(hosts)]
+    outages = [usual | {"alert_id": f"i{n}", "host": host, "ts": at(n - 100)} for n, host in enumerate(hosts)]
     other = {"alert_id": "other", "version": 0, "kind": "usb", "host": "web", "ts": at(-1), "message": "usb"}
-    store.alerts.compact(imported=frame(store.spark, schemas.ALERT_LOG, [*incidents, other]))
+    store.alerts.compact(imported=frame(store.spark, schemas.ALERT_LOG, [*outages, other]))
 
 
 def probes(spark, results):

@@ -97,7 +97,8 @@ def best_cost(points, clusters):
 
 
 def test_host_clusters_are_stable_and_nearly_optimal(spark, recorded):
-    hosts, again = (models.host_behaviour_clusters(spark, recorded).orderBy("host").toPandas() for _ in range(2))
+    two_runs = [models.host_behaviour_clusters(spark, recorded) for _ in range(2)]
+    hosts, again = (run.orderBy("host").toPandas() for run in two_runs)
     points = hosts[SHARES].to_numpy()
     distances = np.linalg.norm(points[:, None] - hosts.groupby("cluster")[SHARES].mean().to_numpy(), axis=2)
 
@@ -141,11 +142,13 @@ def test_a_login_outside_the_team_ranks_above_one_that_is_merely_new(spark, tmp_
 
 
 def test_recorded_logins_surprise_less_than_the_same_with_their_hosts_swapped(spark, recorded):
-    logins = feeds.SYSLOG_EVENTS.table(spark, recorded).where("authentication = 'successful' AND user_name <> ''")
+    logs = feeds.SYSLOG_EVENTS.table(spark, recorded)
+    logins = logs.where("authentication = 'successful' AND user_name <> ''")
     habits = login_habits.learn_habits(logins.where(logins.ts < models.EVENT_CUTOFF))
     real = rows(logins.where(logins.ts >= models.EVENT_CUTOFF), "user_name", "host")
     others = random.Random(1).sample(real, len(real))
-    mixed = [(*login, False) for login in real] + [(own[0], other[1], True) for own, other in zip(real, others)]
+    mixed = [(*login, False) for login in real]
+    mixed += [(own[0], other[1], True) for own, other in zip(real, others)]
 
     held_out = frame(spark, "user_name STRING, host STRING, swapped BOOLEAN", mixed)
     scored = login_habits.with_surprise(held_out, habits).toPandas()

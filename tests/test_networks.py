@@ -21,7 +21,7 @@ def lenient(parse, text):
 
 
 def narrowest_blocks(addresses, networks):
-    blocks = [(number, lenient(ipaddress.ip_interface, cidr)) for number, cidr in networks if "/" in str(cidr)]
+    blocks = [(key, lenient(ipaddress.ip_interface, cidr)) for key, cidr in networks if "/" in str(cidr)]
     usable = sorted((-block.network.prefixlen, number, block.network) for number, block in blocks if block)
 
     def narrowest(address):
@@ -48,7 +48,8 @@ def test_bits_of_valid_and_invalid_addresses(spark):
 def test_the_narrowest_block_of_the_same_family_wins(spark, no_broadcast):
     cidrs = ["0.0.0.0/0", "10.0.0.77/25", "10.0.0.0/25", "10.0.0.5/32", "10.0.0.0/33", "10.0.0.0", "/8"]
     cidrs += ["2001:DB8:0:0::/33", "2001:db8::1/128", "::/1", "10.0.0.0/8/8", None]
-    addresses = ["10.0.0.5", "10.0.0.127", "10.0.0.128", "2001:0db8::0:1", "2001:db8:8000::", "ff::", "f000::", "x"]
+    addresses = ["10.0.0.5", "10.0.0.127", "10.0.0.128"]
+    addresses += ["2001:0db8::0:1", "2001:db8:8000::", "ff::", "f000::", "x"]
 
     tagged = with_network(
         frame(spark, "rhost STRING", zip(addresses)), frame(spark, schemas.NETWORKS, enumerate(cidrs))

@@ -55,7 +55,8 @@ def test_filtering_early_loses_no_neighbour(table, histories):
     rises = F.col("value") > F.col("previous.value")
     kept = with_previous(table, ["key"], ["ts", "id"], [hour_slice()], ["value"], keep=rises)
 
-    assert rows(kept, "id") == ordered((b.id,) for h in histories for a, b in pairwise(h) if b.value > a.value)
+    expected = [(row.id,) for h in histories for before, row in pairwise(h) if row.value > before.value]
+    assert rows(kept, "id") == ordered(expected)
 
 
 def test_runs(table, histories):
@@ -100,7 +101,8 @@ def test_as_of_join(table, histories, no_broadcast):
 
     joined = as_of_join(table, table.where("value = 70"), ["key"], ["id"], "match")
 
-    assert rows(joined, "id", "match.id") == ordered((row.id, latest(h, row.ts)) for h in histories for row in h)
+    expected = [(row.id, latest(history, row.ts)) for history in histories for row in history]
+    assert rows(joined, "id", "match.id") == ordered(expected)
 
 
 def test_sliding_windows(table, histories):

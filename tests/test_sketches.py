@@ -42,9 +42,13 @@ def test_a_day_sketched_again_replaces_its_sketch(spark, store):
 
 
 def test_heavy_hitters_of_the_recorded_events(spark, recorded):
-    exact = "SELECT rhost, count(*) FROM syslog_store WHERE authentication = 'failure' AND rhost <> '' GROUP BY 1"
+    exact = """
+        SELECT rhost, count(*) FROM syslog_store
+        WHERE authentication = 'failure' AND rhost <> '' GROUP BY rhost
+    """
+    found = rows(reports.approx_top_remotes(spark, recorded))
 
-    assert_heavy_hitters(rows(reports.approx_top_remotes(spark, recorded)), dict(tuples(sql(recorded, exact))))
+    assert_heavy_hitters(found, dict(tuples(sql(recorded, exact))))
 
 
 def test_heavy_hitters_among_far_more_addresses_than_are_tracked(spark, monkeypatch):

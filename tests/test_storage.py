@@ -9,10 +9,10 @@ import pytest
 
 from tests.support import at, data_files, event, events, frame, rows
 from wardlog import schemas
+from wardlog.cluster import files, scratch
+from wardlog.cluster.files import OwnedFolder
 from wardlog.jobs import detection, ingest, retention
 from wardlog.sources import feeds
-from wardlog.storage import files, scratch
-from wardlog.storage.files import OwnedFolder
 from wardlog.storage.snapshots import Snapshots
 
 DAY = 86_400
@@ -22,22 +22,27 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_rerunning_the_jobs_writes_nothing(spark, data_root, store):
-    def table(feed):
-        return feed.table(spark, str(data_root / "sf0.001"))
+@pytest.fixture
+def small(data_root):
+    return str(data_root / "sf0.001")
 
+
+@pytest.fixture
+def landed(spark, small):
+    return [feed.table(spark, small) for feed in (feeds.RAW_SYSLOG, feeds.RAW_BEATS, feeds.PROBES)]
+
+
+def test_rerunning_the_jobs_writes_nothing(spark, small, landed, store):
     def run_jobs():
-        detection.detect_all(table(feeds.RAW_SYSLOG), table(feeds.RAW_BEATS), table(feeds.PROBES), store)
-        detection.alert_from_responses(table(feeds.SEARCH_RESPONSES), store)
-        ingest.store_noise(table(feeds.RAW_SYSLOG), store)
+        detection.detect_all(*landed, store)
+        detection.alert_from_responses(feeds.SEARCH_RESPONSES.table(spark, small), store)
+        ingest.store_noise(feeds.RAW_SYSLOG.table(spark, small), store)
         return data_files(store.root)
 
     assert run_jobs() == run_jobs()
 
 
-def test_a_rerun_supplies_the_files_that_a_stopped_run_never_wrote(spark, data_root, store):
-    landed = [f.table(spark, str(data_root / "sf0.001")) for f in (feeds.RAW_SYSLOG, feeds.RAW_BEATS, feeds.PROBES)]
-
+def test_a_rerun_supplies_the_files_that_a_stopped_run_never_wrote(landed, store):
     def run_and_read():
         detection.detect_all(*landed, store)
         tables = (store.syslog.read(), store.beats.read(), store.invalid_beats.read())
@@ -55,7 +60,8 @@ def test_line_ids_clash_only_within_one_origin(spark, store):
     ingest.import_events(events(spark, [event(0), event(DAY), event(-DAY)]), store, "east")
     ingest.import_events(events(spark, [event(0)]), store, "west")
 
-    assert rows(store.syslog.read(), "origin", "line_id") == [("east", 0), ("east", 1), ("east", 2), ("west", 0)]
+    stored = rows(store.syslog.read(), "origin", "line_id")
+    assert stored == [("east", 0), ("east", 1), ("east", 2), ("west", 0)]
     assert store.syslog.periods() == [at(offset).date() for offset in (-DAY, 0, DAY)]
     assert store.syslog.read([at(DAY).date(), at(9 * DAY).date()]).count() == 1
 
@@ -63,7 +69,8 @@ def test_line_ids_clash_only_within_one_origin(spark, store):
 def test_backfill_sets_undatable_lines_aside_once(spark, store):
     # Made-up lines; the second has a German month.
     texts = ["Jan  1 10:00:00 srv1 cron: x", "Okt  1 10:00:00 srv1 cron: x"]
-    archive = frame(spark, schemas.ARCHIVED_LINES, [(n, "a.log", n, at(0), 0, t) for n, t in enumerate(texts)])
+    lines = [(n, "a.log", n, at(0), 0, text) for n, text in enumerate(texts)]
+    archive = frame(spark, schemas.ARCHIVED_LINES, lines)
 
     for _ in range(2):
         ingest.backfill_archive(archive, store)
@@ -73,7 +80,8 @@ def test_backfill_sets_undatable_lines_aside_once(spark, store):
 
 
 def test_unset_clocks_do_not_stop_ingest(spark, store):
-    stamps = ["0001-01-01T00:00:00Z", "1601-01-01T00:00:00Z", "1969-12-31T23:59:59.5Z", "9999-12-31T23:59:59Z"]
+    stamps = ["0001-01-01T00:00:00Z", "1601-01-01T00:00:00Z"]
+    stamps += ["1969-12-31T23:59:59.5Z", "9999-12-31T23:59:59Z"]
     payloads = [json.dumps({"@timestamp": stamp, "type": "wineventlog"}) for stamp in stamps]
     raw = frame(spark, schemas.RAW_BEATS, [(n, at(0), text) for n, text in enumerate([*payloads, "{cut"])])
 

@@ -1,13 +1,14 @@
 """Streams under disorder, late rows, copies, restarts and repeated batches. All input is made up."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from tests.support import arrow_table, at, event, rows
+from wardlog.cluster.session import LARGE_STATE_SETTINGS
 from wardlog.rules.alerts import BREACH, OUTAGE, SSH, SUDO, USB
-from wardlog.session import LARGE_STATE_SETTINGS
 from wardlog.sources import feeds
 from wardlog.streaming import detection, ingest
 
@@ -84,7 +85,7 @@ def test_a_windows_event_resent_weeks_later_is_dropped(store):
 
 
 def test_a_late_line_moves_only_first_seen(store):
-    live = Live(store, feeds.RAW_SYSLOG, lambda raw, to: ingest.sender_status_stream(raw, to, compact_every=2))
+    live = Live(store, feeds.RAW_SYSLOG, partial(ingest.sender_status_stream, compact_every=2))
 
     live.deliver([(1, at(5), "a", "earlier"), (2, at(5), "a", None), (3, at(1), "b", "only")])
     live.deliver([(4, at(-DAY), "a", "late")], then_crash=True)

@@ -33,7 +33,7 @@ STRICT_READINGS = {
     f"srv-1 sshd[1]: Failed password for {CLIENT}": UNREAD | {"host": "10.0.0.1", "program": None},
     "srv1 sshd[1]: input_userauth_request: invalid user alice": FAILED_LOGIN | {"rhost": "", "port": ""},
     "srv1 sshd[1]: Failed password for bob from 2001:db8::1 port 1 ssh2": {"rhost": "2001:db8::1"},
-    "srv1 sshd[1]: Failed password for bob from a.example port 1 ssh2": UNREAD | {"authentication": "failure"},
+    "srv1 sshd[1]: Failed password for bob from a.test port 1 ssh2": UNREAD | {"authentication": "failure"},
     "srv1 sshd[1]: Connection closed by 192.0.2.1 port 4022 [preauth]": {"conn_state": "closed"},
     "srv1 sshd[1]: Connection closed by 192.0.2.1 port 4022": NO_LOGIN | UNREAD,
     f"srv1 sshd[1]: Failed password for x Accepted password for {CLIENT}": FAILED_LOGIN | UNREAD,

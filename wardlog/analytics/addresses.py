@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.analytics.windows import is_failed_logon, source_address
+from wardlog.cluster.scratch import stage
 from wardlog.functions.addresses import address_bits
 from wardlog.functions.text import filled, is_filled
 from wardlog.operators.frames import compute_once, union_all
 from wardlog.operators.joins import lookup_join
 from wardlog.operators.ranking import first_per_key, last_per_key
 from wardlog.parsing.sshd import is_failure, is_success
-from wardlog.storage.scratch import stage
+
+_TOKEN_CHARACTER = "[A-Za-z0-9.:]"
+_NOTHING = "(?!)"
 
 
 def address_profiles(events: DataFrame) -> DataFrame:
@@ -92,13 +95,19 @@ def final_verdicts(verdicts: DataFrame) -> DataFrame:
 def indicator_hits(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Lines that mention a hostile address as a whole token, anywhere in their text.
 
+    Only tokens that could spell an indicator are looked up, which rules out nearly all words.
     Copies of a line are dropped after the lookup, so that only hits are shuffled.
     """
-    indicators = final_verdicts(verdicts).where(F.col("hostile") & is_filled("rhost"))
-    words = F.posexplode(F.split("message", "[^A-Za-z0-9.:]+")).alias("position", "rhost")
-    tokens = raw.select("line_id", "ts", "sender_ip", words)
+    hostile = final_verdicts(verdicts).where("hostile").select("rhost")
+    indicators = stage(hostile.where(F.col("rhost").rlike(rf"\A{_TOKEN_CHARACTER}+\z")))
+    characters = indicators.rows.select("rhost", F.explode(F.split("rhost", "")).alias("character"))
+    alphabet, shortest = characters.select(F.collect_set("character"), F.min(F.length("rhost"))).first()
+    spelling = f"[{''.join(alphabet)}]{{{shortest},}}+" if alphabet else _NOTHING
+
+    token = F.lit(f"(?<!{_TOKEN_CHARACTER}){spelling}(?!{_TOKEN_CHARACTER})")
+    found = F.posexplode(F.regexp_extract_all("message", token, 0)).alias("position", "rhost")
     return (
-        lookup_join(tokens, indicators.select("rhost"), ["rhost"], "semi")
+        lookup_join(raw.select("line_id", "ts", "sender_ip", found), indicators, ["rhost"], "semi")
         .groupBy("line_id", "rhost", "ts", "sender_ip")
         .agg(F.count_distinct("position").alias("occurrences"))
     )

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import HOUR, MINUTE, ceil_time, floor_time, utc_date
 from wardlog.functions.text import is_filled
 from wardlog.operators.graph import connected_components
@@ -16,7 +17,6 @@ from wardlog.parsing.shapes import INT, IP, Shape
 from wardlog.rules import ssh
 from wardlog.rules.intrusion import is_remote_failure
 from wardlog.rules.schedule import Schedule
-from wardlog.storage.scratch import stage
 
 _LAST_HOUR = Schedule(period=5 * MINUTE, lookback=HOUR)
 

@@ -5,23 +5,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlog.cluster.scratch import stage
 from wardlog.functions.text import is_filled
 from wardlog.operators.frames import union_all
 from wardlog.operators.graph import earliest_arrivals, page_rank
 from wardlog.operators.joins import lookup_join
 from wardlog.operators.ranking import first_per_key
-from wardlog.operators.timeline import (
-    hour_slice,
-    instant_slice,
-    running_totals,
-    sessions,
-    with_previous,
-)
+from wardlog.operators.timeline import hour_slice, instant_slice, running_totals, sessions, with_previous
 from wardlog.parsing.envelope import LENIENT_ENVELOPE, distinct_lines, parse_envelope
 from wardlog.parsing.shapes import NAME, Shape
 from wardlog.parsing.sshd import FAILURE, SUCCESS, is_failure, is_sshd, is_success
 from wardlog.rules.intrusion import guessed_logins, is_remote_login
-from wardlog.storage.scratch import stage
 
 _LOGIN = Shape("login", rf"\A[^:]*: Accepted (password|publickey) for ({NAME}) ", ("method", "user_name"))
 

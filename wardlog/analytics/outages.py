@@ -105,6 +105,7 @@ def timeline(probes: DataFrame) -> DataFrame:
     """For every minute of the probe history, how many endpoints and hosts were down.
 
     An incident is just +1 when it opens and -1 when it is resolved, however long it lasts.
+    These are summed per minute first, so no window holds more rows than the calendar has minutes.
     """
 
     def step(ts: str, opened: int) -> Column:

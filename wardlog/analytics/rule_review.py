@@ -1,7 +1,6 @@
 """How well the deployed rules work: what they miss, how noisy they are, what other limits give."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +42,7 @@ def threshold_sweep(events: DataFrame, limits: Sequence[int] = (5, 10, 20, 50, 1
     counted = F.when(F.col("failures_only"), F.col("failures")).otherwise(F.col("lines"))
     buckets = ssh.count_buckets(events).withColumn("failures_only", both_ways).withColumn("counted", counted)
     hosts = ssh.top_remotes(buckets, scope, ssh.DEPLOYED.max_remotes, "counted")
-    totals = ssh.top_hosts(hosts, scope, ssh.DEPLOYED.max_hosts).select("failures_only", "host", "event_count")
+    totals = ssh.top_hosts(hosts, scope, ssh.DEPLOYED.max_hosts)
 
     # Keeps a row in the result for the settings that raise nothing.
     settings = events.sparkSession.range(1).select(both_ways.alias("failures_only"))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import HOUR, floor_time, seconds_between, shifted, utc_date
 from wardlog.operators.frames import union_all
 from wardlog.operators.graph import connected_components
@@ -13,7 +14,6 @@ from wardlog.operators.quantiles import describe_exactly
 from wardlog.operators.timeline import hour_slice, instant_slice, running_totals, runs
 from wardlog.parsing.envelope import READINGS, parse_envelope, with_stamp_readings
 from wardlog.parsing.syslog import STRICT, Dialect, attempt_shapes
-from wardlog.storage.scratch import stage
 
 _SKEWS_PER_SLICE = 100_000
 
@@ -48,9 +48,10 @@ def clock_skew(raw: DataFrame) -> DataFrame:
     A stamp is read in the year that brings it nearest to its receipt.
     """
     stamped = with_stamp_readings(parse_envelope(raw), "log_date", utc_date("ts"))
-    skews = (F.col(reading) - F.unix_seconds("ts") for reading in READINGS)
-    nearest = F.least(*(F.when(skew.isNotNull(), F.struct(F.abs(skew), skew.alias("skew"))) for skew in skews))
-    lines = stamped.select("line_id", "sender_ip", nearest["skew"].alias("skew")).distinct()
+    skews = [F.col(reading) - F.unix_seconds("ts") for reading in READINGS]
+    distance = F.least(*map(F.abs, skews))
+    nearest = F.coalesce(*(F.when(F.abs(skew) == distance, skew) for skew in skews))
+    lines = stamped.select("line_id", "sender_ip", nearest.alias("skew")).distinct()
     return describe_exactly(lines, ["sender_ip"], "skew", {"median": 0.5}, _SKEWS_PER_SLICE).select(
         "sender_ip",
         F.col("size").alias("line_count"),

@@ -1,7 +1,5 @@
 """Estimates from mergeable summaries whose size does not grow with the data."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -9,21 +9,21 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlog.analytics import sketches
-from wardlog.concurrency import together
+from wardlog.cluster import scratch
+from wardlog.cluster.concurrency import together
+from wardlog.cluster.session import LARGE_STATE_SETTINGS, build_session
 from wardlog.jobs import detection, export, incidents, ingest, retention
 from wardlog.parsing.syslog import LENIENT, STRICT
 from wardlog.plans import catalog
 from wardlog.rules import availability, ssh, usb
 from wardlog.rules.schedule import Schedule
-from wardlog.session import LARGE_STATE_SETTINGS, build_session
 from wardlog.sources import feeds
 from wardlog.sources.feeds import Feed
-from wardlog.storage import scratch
 from wardlog.storage.store import Store
 from wardlog.storage.table import Table
 from wardlog.streaming import detection as live_rules
 from wardlog.streaming import ingest as live_ingest
-from wardlog.streaming.runtime import Stream
+from wardlog.streaming.stream import Stream
 
 Command = Callable[[SparkSession, Namespace], None]
 

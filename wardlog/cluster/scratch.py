@@ -6,8 +6,8 @@ from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from wardlog.storage import files
-from wardlog.storage.files import OwnedFolder
+from wardlog.cluster import files
+from wardlog.cluster.files import OwnedFolder
 
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -76,9 +76,3 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> Staged:
     folder = new_folder(spark, "staged")
     rows.write.mode("append").options(**_NO_SUCCESS_MARKER).parquet(folder.path)
     return Staged(spark.read.schema(rows.schema).parquet(folder.path), folder)
-
-
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new folder that is meant to be kept, and return them as read back."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

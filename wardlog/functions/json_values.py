@@ -1,46 +1,8 @@
-"""Strict parsing of JSON documents, and tolerant reading of their fields.
-
-Fields are parsed as VARIANT, so one of the wrong type is null and never rejects its document.
-"""
+"""Tolerant reading of JSON values held as VARIANT: whatever is missing or mistyped is null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
-
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SHORT_INTEGER = r"-?\d{1,19}+(?![\d.eE])"
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_MAY_HOLD_DECIMAL = r'"\s*:\s*-?(?:\d+[.eE]|\d{20})'
-_NEXT_DECIMAL = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_INTEGER})*+)((?>{_NUMBER}))(?!\s*:)'
-
-
-def parse_object(text: Column, fields: str) -> Column:
-    """The ``fields`` (DDL) of ``text``, or null unless it is exactly one complete JSON object.
-
-    ``from_json`` ignores whatever follows the first value. Inside a wrapper whose last
-    member must be reached, trailing text becomes an error.
-    """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    schema = f"documents ARRAY<STRUCT<{fields}>>, complete BOOLEAN, malformed STRING"
-
-    def is_whole(wrapper: Column) -> Column:
-        single = F.array_size(wrapper["documents"]) == 1
-        return wrapper["complete"] & wrapper["malformed"].isNull() & single
-
-    whole = F.get(F.filter(F.array(F.from_json(wrapped, schema, _STRICT)), is_whole), 0)
-    return F.get(whole["documents"], 0)
-
-
-def quote_decimals(text: Column) -> Column:
-    """Put quotes around numbers that parsing would respell, such as ``1.50`` and ``1e3``."""
-    quoted = F.regexp_replace(text, _NEXT_DECIMAL, '$1"$2"')
-    return F.when(text.rlike(_MAY_HOLD_DECIMAL), quoted).otherwise(text)
-
 
 def member(value: Column, path: str) -> Column:
     """The member at a dotted path; null if it is missing or lies under a non-object."""

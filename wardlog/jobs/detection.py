@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.concurrency import together
+from wardlog.cluster.concurrency import together
 from wardlog.jobs.ingest import ingest_beats, ingest_syslog
 from wardlog.operators.frames import cached
 from wardlog.parsing.responses import host_buckets, parse_responses

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlog import schemas
-from wardlog.concurrency import together
+from wardlog.cluster.concurrency import together
+from wardlog.cluster.scratch import stage
 from wardlog.operators.frames import empty_frame
 from wardlog.operators.joins import lookup_join
 from wardlog.operators.ranking import last_per_key
 from wardlog.rules import availability
 from wardlog.rules.alerts import OUTAGE
 from wardlog.rules.availability import ENDPOINT, PROBE_ORDER
-from wardlog.storage.scratch import stage
 from wardlog.storage.store import Store
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.concurrency import together
+from wardlog.cluster.concurrency import together
 from wardlog.operators.ranking import first_per_key
 from wardlog.parsing.archive import date_lines, normalize_dated
 from wardlog.parsing.envelope import distinct_lines

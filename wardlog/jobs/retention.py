@@ -9,13 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.concurrency import together
+from wardlog.cluster import scratch
+from wardlog.cluster.concurrency import together
 from wardlog.functions.clock import HOUR, floor_time
 from wardlog.jobs.ingest import import_events
 from wardlog.operators.frames import empty_frame, union_all
 from wardlog.operators.joins import lookup_join
 from wardlog.parsing.sshd import is_failure
-from wardlog.storage import scratch
 from wardlog.storage.store import SYSLOG_FOLDER, Store
 
 _COUNTS = "hour_start TIMESTAMP, host STRING, line_count BIGINT, failures BIGINT"

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.concurrency import together
-from wardlog.storage import files
+from wardlog.cluster import files
+from wardlog.cluster.concurrency import together
 
 # Partial gradients are summed in whichever order tasks finish; rounding hides that noise.
 _SCORE_DIGITS = 6

@@ -8,15 +8,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.concurrency import together
+from wardlog.cluster.concurrency import together
+from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import HOUR, floor_time, instant
 from wardlog.parsing.sshd import is_failure, is_success
 from wardlog.parsing.syslog import is_sudo
-from wardlog.storage.scratch import save_table, stage
+from wardlog.storage.table import save_table
 
 _SHARES = ("failure_share", "success_share", "sudo_share", "unparsed_share")
 _RESTARTS = 6
-_HOSTS_PER_TASK = 500_000
+_HOSTS_PER_TASK = 100_000
 
 
 def event_mix(events: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.analytics.addresses import address_profiles, final_verdicts
+from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import instant, seconds_between
 from wardlog.models.classifier import Classifier
-from wardlog.storage.scratch import stage
 
 
 def _features() -> dict[str, Column]:

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import instant
 from wardlog.functions.text import is_filled
 from wardlog.operators.joins import lookup_join
 from wardlog.operators.timeline import running_totals
 from wardlog.parsing.sshd import is_success
-from wardlog.storage.scratch import save_table, stage
+from wardlog.storage.table import save_table
 
 _VOTING_PASSES = 2
 _TEAM_SIZE = 10

@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import MINUTE, instant, shifted
 from wardlog.models.classifier import Classifier
 from wardlog.operators.sliding import Neighbourhood
 from wardlog.operators.timeline import hour_slice, running_totals
 from wardlog.rules.availability import ENDPOINT, with_result
-from wardlog.storage.scratch import stage
 
 HORIZON = 10 * MINUTE
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.analytics.sudo import parsed_commands
+from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import MINUTE, instant, shifted
 from wardlog.operators.joins import lookup_join
 from wardlog.operators.timeline import hour_slice, instant_slice, with_previous
-from wardlog.storage.scratch import save_table, stage
+from wardlog.storage.table import save_table
 
 _STEP = ["previous_executable", "executable"]
 

@@ -8,13 +8,13 @@ so a template that covers most of the log is no heavier than any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlog.cluster.scratch import stage
 from wardlog.operators.frames import compute_once
 from wardlog.operators.joins import lookup_join
 from wardlog.parsing import sshd
 from wardlog.parsing.envelope import distinct_lines
 from wardlog.parsing.shapes import IP, NAME, STAMP
 from wardlog.parsing.syslog import STRICT, Dialect, attempt_shapes
-from wardlog.storage.scratch import stage
 
 WILDCARD = "<*>"
 

@@ -7,9 +7,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlog.cluster.scratch import Staged, stage
 from wardlog.operators.frames import union_all
 from wardlog.operators.joins import ROWS_PER_SHARD, every_shard, lookup_join, own_shard
-from wardlog.storage.scratch import Staged, stage
 
 # Rank that circles in a closed loop of 1, 2, 3 or 6 nodes is back in place after this many steps.
 _STEPS_PER_PASS = 6

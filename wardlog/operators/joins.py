@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlog.storage.scratch import Staged, stage
+from wardlog.cluster.scratch import Staged, stage
 
-ROWS_PER_SHARD = 1_000_000
+ROWS_PER_SHARD = 100_000
 ROWS_PER_TILE = 1_000
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.

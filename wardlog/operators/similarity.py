@@ -8,9 +8,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlog.cluster.scratch import stage
 from wardlog.operators.joins import every_shard, lookup_join, own_shard, tile_count
 from wardlog.operators.timeline import running_totals
-from wardlog.storage.scratch import stage
 
 _SLICES_PER_FREQUENCY = 256
 

@@ -11,9 +11,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import HOUR, floor_time, shifted
 from wardlog.operators.frames import union_all
-from wardlog.storage.scratch import stage
 
 Aggregate = Callable[[Column | str], Column]
 

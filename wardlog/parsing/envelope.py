@@ -76,4 +76,5 @@ def with_stamp_readings(rows: DataFrame, text: str, near: Column) -> DataFrame:
         midnight = F.unix_date(date).cast("bigint") * (DAY // SECOND)
         return F.when(F.day(date) == F.col("_day"), midnight + F.col("_second"))
 
-    return parts.select(*rows.columns, *(reading(step).alias(name) for name, step in READINGS.items()))
+    readings = {name: reading(years_later) for name, years_later in READINGS.items()}
+    return compute_once(parts, **readings).select(*rows.columns, *READINGS)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.functions.json_values import as_integer, as_text, elements, member, parse_object
+from wardlog.functions.json_values import as_integer, as_text, elements, member
 from wardlog.operators.frames import compute_once
+from wardlog.parsing.documents import with_document
 
 # Where each rule's host buckets lie under "aggregations", and the addresses under a host.
 HOST_BUCKETS = {"ssh": "ssh.buckets", "usb": "uniq_host.buckets"}
@@ -13,13 +14,12 @@ REMOTE_BUCKETS = "uniq_ips.buckets"
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response once, with its host ``buckets``; these are null if it cannot be read."""
-    body = parse_object(F.col("body"), "aggregations: VARIANT")
-    parsed = compute_once(responses.distinct(), aggregations=body["aggregations"])
+    parsed = with_document(responses.distinct(), "body", ["aggregations"])
     by_rule = (
-        F.when(F.col("rule_name") == rule, elements(F.col("aggregations"), path))
+        F.when(F.col("rule_name") == rule, elements(F.col("document.aggregations"), path))
         for rule, path in HOST_BUCKETS.items()
     )
-    return parsed.withColumn("buckets", F.coalesce(*by_rule)).drop("aggregations")
+    return compute_once(parsed, buckets=F.coalesce(*by_rule)).drop("document")
 
 
 def host_buckets(parsed: DataFrame) -> DataFrame:

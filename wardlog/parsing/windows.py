@@ -11,18 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.functions.clock import shifted, utc_date
-from wardlog.functions.json_values import as_integer, as_text, member, parse_object, quote_decimals
+from wardlog.functions.json_values import as_integer, as_text, member
 from wardlog.functions.text import stable_id
 from wardlog.operators.frames import compute_once
+from wardlog.parsing.documents import with_document
 
 # The channels that an agent collects, and how old an event of a channel may be.
 AGENT_CHANNELS = ("Application", "Security", "System")
 AGENT_MAX_AGE = {"Application": timedelta(hours=72)}
 
-_DOCUMENT = """
-    `@timestamp`: VARIANT, type: VARIANT, log_name: VARIANT, event_id: VARIANT, host: VARIANT,
-    record_number: VARIANT, event_data: VARIANT, message: VARIANT
-"""
+_MEMBERS = ("@timestamp", "type", "log_name", "event_id", "host", "record_number", "event_data", "message")
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
@@ -37,8 +35,7 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     ``ts`` is null exactly if the payload is invalid: not a complete JSON object, or without a
     real ISO-8601 ``@timestamp`` that states its offset. Any other unreadable field is just null.
     """
-    quoted = compute_once(raw, text=quote_decimals(F.col("payload")))
-    parsed = compute_once(quoted, document=parse_object(F.col("text"), _DOCUMENT))
+    parsed = with_document(raw, "payload", _MEMBERS)
     document = F.col("document")
     data = document["event_data"]
     stamp = as_text(document["@timestamp"])

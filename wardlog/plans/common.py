@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlog.cluster import scratch
 from wardlog.operators.frames import union_all
 from wardlog.parsing.windows import flatten
 from wardlog.rules.alerts import SSH, USB, exported_connections
 from wardlog.sources.feeds import ALERT_LOG, WINLOG
-from wardlog.storage import scratch
 from wardlog.storage.change_log import current_alerts
 from wardlog.storage.store import Store
 

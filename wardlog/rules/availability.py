@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import MINUTE
 from wardlog.operators.frames import union_all
 from wardlog.operators.joins import lookup_join
@@ -16,7 +17,6 @@ from wardlog.operators.ranking import first_per_key, last_per_key
 from wardlog.operators.timeline import hour_slice, running_totals, runs
 from wardlog.rules.alerts import OUTAGE, alert_id
 from wardlog.rules.schedule import Schedule
-from wardlog.storage.scratch import stage
 
 SCHEDULE = Schedule(period=MINUTE, lookback=MINUTE)
 

@@ -1 +1 @@
-"""Parquet stores whose writes can be repeated safely, and scratch space on the cluster."""
+"""Parquet stores whose writes can be repeated safely."""

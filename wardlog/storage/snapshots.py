@@ -5,8 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from wardlog.storage import files
-from wardlog.storage.files import OwnedFolder
+from wardlog.cluster import files
+from wardlog.cluster.files import OwnedFolder
 
 _PREFIX = "snapshot="
 _SEAL = "_SEALED"

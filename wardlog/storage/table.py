@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlog.cluster import files
 from wardlog.functions.clock import utc_date
 from wardlog.operators.frames import cached, conform, empty_frame
 from wardlog.operators.joins import null_safe_join
-from wardlog.storage import files
 
 # Tasks publish their own files. Otherwise the finished tasks of a killed job stay hidden
 # from the next run's check for stored keys, and are then published along with its output.
@@ -139,3 +139,9 @@ class Table:
             rows = rows.hint("rebalance", *self._partition_columns)
         writer = rows.write.mode("append").options(**_PUBLISH_PER_TASK)
         writer.partitionBy(*self._partition_columns).parquet(self.path)
+
+
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` once to a folder that must be new, and return them as read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlog.concurrency import together
+from wardlog.cluster import files, scratch
+from wardlog.cluster.concurrency import together
 from wardlog.sources.feeds import Feed
-from wardlog.storage import files, scratch
-from wardlog.streaming.runtime import Stream
+from wardlog.streaming.stream import Stream
 
 _ROWS_PER_DELIVERY = 200_000_000
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -45,13 +45,14 @@ class Replay:
         """The landed files as a stream."""
         return self._feed.stream(self._spark, f"{self._folder.path}/landed")
 
-    def deliver(self) -> bool:
-        """Land the next delivery; false if none is left."""
-        if not self._waiting:
-            return False
+    def has_more(self) -> bool:
+        """Whether a delivery is still waiting."""
+        return bool(self._waiting)
+
+    def deliver(self) -> None:
+        """Land the next delivery."""
         name = self._waiting.pop(0)
         self._folder.move(f"waiting/{name}", f"landed/{name}")
-        return True
 
 
 def play(replays: Sequence[Replay], streams: Sequence[Stream]) -> None:
@@ -61,7 +62,9 @@ def play(replays: Sequence[Replay], streams: Sequence[Stream]) -> None:
     from their checkpoints afterwards.
     """
     spark = streams[0].rows.sparkSession
-    while [replay for replay in replays if replay.deliver()]:
+    while unfinished := [replay for replay in replays if replay.has_more()]:
+        for replay in unfinished:
+            replay.deliver()
         together(spark, *(partial(_run_delivery, stream) for stream in streams))
     together(spark, *(stream.drain for stream in streams))
 
