@@ -9,6 +9,10 @@ from wardlog.cluster.session import build_session
 from wardlog.storage.store import Store
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="folder of recorded tables within TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its zone is far from UTC, to show that no result depends on it."""
@@ -32,9 +36,9 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def recorded(data_root):
-    """The recorded tables of middle size."""
-    return str(data_root / "sf0.01")
+def recorded(request, data_root):
+    """The recorded tables that queries are checked on."""
+    return str(data_root / request.config.getoption("tables"))
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Streams under disorder, late rows, copies, restarts and repeated batches. All input is made up."""
 
 import json
+import os
 from functools import partial
 from pathlib import Path
 
@@ -11,10 +12,19 @@ from wardlog.cluster.session import LARGE_STATE_SETTINGS
 from wardlog.rules.alerts import BREACH, OUTAGE, SSH, SUDO, USB
 from wardlog.sources import feeds
 from wardlog.streaming import detection, ingest
+from wardlog.streaming.collect import collect_stream
 
 DAY = 86_400
 
 
+def forget_last_commit(stream):
+    """Leave the checkpoint as a crash just after the sink's writes would."""
+    commits = Path(stream.checkpoint) / "commits"
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink()
+
+
 class Live:
     """A stream that is built anew from its checkpoint for every delivery."""
 
@@ -35,13 +45,7 @@ class Live:
         stream = self.stream()
         stream.run_available()
         if then_crash:
-            self.forget_last_commit(Path(stream.checkpoint) / "commits")
-
-    def forget_last_commit(self, commits):
-        """Leave the checkpoint as a crash just after the sink's writes would."""
-        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink()
+            forget_last_commit(stream)
 
     def finish(self):
         stream = self.stream()
@@ -159,3 +163,23 @@ def test_an_attack_session_is_written_once_it_has_ended(store):
 
     live.finish()
     assert store.attack_sessions.read().count() == 1
+
+
+def test_collected_text_lines_get_unique_ids_once(spark, tmp_path):
+    text, landing = tmp_path / "text", str(tmp_path / "landing")
+
+    def collect(sender, name, content):
+        (text / sender).mkdir(parents=True, exist_ok=True)
+        (text / sender / name).write_text(content)
+        os.utime(text / sender / name, (at(5).timestamp(),) * 2)
+        stream = collect_stream(spark, str(text), feeds.RAW_SYSLOG, landing)
+        stream.run_available()
+        return stream
+
+    forget_last_commit(collect("10.0.0.1", "first.log", "same\nsame\n"))
+    collect("10.0.0.1", "empty.log", "")
+    collect("10.0.0.2", "first.log", "same")
+
+    landed = feeds.RAW_SYSLOG.read(spark, landing)
+    assert rows(landed.drop("line_id")) == [(at(5), f"10.0.0.{n}", "same") for n in (1, 1, 2)]
+    assert len(set(rows(landed, "line_id"))) == 3

@@ -23,6 +23,7 @@ from wardlog.storage.store import Store
 from wardlog.storage.table import Table
 from wardlog.streaming import detection as live_rules
 from wardlog.streaming import ingest as live_ingest
+from wardlog.streaming.collect import collect_stream
 from wardlog.streaming.stream import Stream
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -55,6 +56,8 @@ def _seconds(text: str) -> timedelta:
 _ARGUMENTS = {
     "input": {"help": "folder of landed files"},
     "output": {"help": "new folder to write"},
+    "landing": {"help": "folder in which to land the feed"},
+    "content": {"choices": ("syslog", "beats")},
     "feed": {"choices": _INGEST_STREAMS},
     "rule": {"choices": _RULE_STREAMS},
     "name": {"choices": catalog.named_queries(), "metavar": "name", "help": "see list-queries"},
@@ -188,6 +191,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     _run(spark, live_rules.all_streams(*landing, store, args.delay, args.dialect, _burst_rule(args)), args)
 
 
+@command("content", "input", "landing", "--until")
+def collect(spark: SparkSession, args: Namespace) -> None:
+    """Give the lines of plain text files ids and times, and land them as a feed."""
+    _run(spark, [collect_stream(spark, args.input, _RAW_FEEDS[args.content], args.landing)], args)
+
+
 @command("feed", *_LOADING, *_STREAMING)
 def stream_feed(spark: SparkSession, args: Namespace) -> None:
     """Load the files of one feed as they land, each only once."""

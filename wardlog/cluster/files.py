@@ -53,16 +53,22 @@ class OwnedFolder:
 
     def move(self, source: str, target: str) -> None:
         """Rename one relative path inside the folder to another."""
-        system, old = _locate(self._spark, self._inside(source))
-        _, new = _locate(self._spark, self._inside(target))
-        if not system.rename(old, new):
-            raise OSError(f"cannot move {source} to {target} in {self.path}")
+        self._rename(self._inside(source), self._inside(target))
+
+    def publish(self, target: str) -> None:
+        """Give the folder its final path, which must be free. It is no longer owned afterwards."""
+        self._rename(self.path, target)
 
     def remove(self, part: str = "") -> None:
         """Delete a relative path inside the folder, or the whole folder."""
         system, location = _locate(self._spark, self._inside(part))
         system.delete(location, True)
 
+    def _rename(self, source: str, target: str) -> None:
+        (system, old), (_, new) = _locate(self._spark, source), _locate(self._spark, target)
+        if system.exists(new) or not system.rename(old, new):
+            raise OSError(f"cannot move {source} to {target}")
+
     def _inside(self, part: str) -> str:
         if ".." in part.split("/"):
             raise ValueError(f"{part} lies outside {self.path}")

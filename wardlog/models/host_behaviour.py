@@ -31,7 +31,7 @@ def event_mix(events: DataFrame) -> DataFrame:
 def cluster_hosts(events: DataFrame, folder: str, clusters: int = 5) -> DataFrame:
     """Each host's event mix, its ``cluster`` and its ``distance`` from the cluster's mean.
 
-    The means are saved in ``folder`` as the table ``centres``.
+    The means, one row per cluster, are saved in ``folder`` as the table ``centres``.
     """
     assigned = _assign(stage(event_mix(events)).rows, clusters)
     means = assigned.groupBy("cluster").agg(
@@ -39,7 +39,7 @@ def cluster_hosts(events: DataFrame, folder: str, clusters: int = 5) -> DataFram
     )
     centres = save_table(means, f"{folder}/centres")
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in _SHARES))
-    located = assigned.join(centres, "cluster")
+    located = assigned.join(F.broadcast(centres), "cluster")
     return located.select("host", *_SHARES, "cluster", distance.alias("distance"))
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.cluster.scratch import stage
+from wardlog.cluster.scratch import Staged, stage
 from wardlog.functions.clock import instant
 from wardlog.functions.text import is_filled
 from wardlog.operators.joins import lookup_join
@@ -22,15 +22,6 @@ _FULL_VOTE = 1_000_000
 _PEER_WEIGHT = 3.0
 _FLEET_WEIGHT = 20.0
 
-# The levels at which logins are counted, and the name of each count.
-_LEVELS = {
-    "own_logins": ["user_name", "host"],
-    "own_total": ["user_name"],
-    "peer_logins": ["peer_group", "host"],
-    "peer_total": ["peer_group"],
-    "fleet_logins": ["host"],
-}
-
 
 def peer_groups(usage: DataFrame) -> DataFrame:
     """Give each account of ``usage`` (``user_name``, ``host``) a ``peer_group``.
@@ -67,28 +58,28 @@ def with_surprise(logins: DataFrame, habits: DataFrame) -> DataFrame:
     The chance blends the account's own history with its peers', and theirs with the whole fleet's.
     A host that is new to the account is thus unremarkable if its team works there.
     """
-    dimensions = ["user_name", "peer_group", "host"]
-    level = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
-    sets = [[F.col(key) for key in keys] for keys in _LEVELS.values()]
-    counts = stage(
-        habits.withColumn("group", F.col("peer_group"))
-        .groupingSets(sets, *dimensions)
-        .agg(level.alias("level"), F.sum("logins").alias("logins"), F.max("group").alias("group"))
-    )
-    by_level = {name: counts.where(F.col("level") == ",".join(keys)) for name, keys in _LEVELS.items()}
-    hosts, total = by_level["fleet_logins"].rows.select(F.count("*"), F.sum("logins")).first()
-
-    groups = by_level["own_total"].select("user_name", F.col("group").alias("peer_group"))
-    logins = lookup_join(logins, groups, ["user_name"], "left")
-    for name, keys in _LEVELS.items():
-        logins = lookup_join(logins, by_level[name].select(*keys, F.col("logins").alias(name)), keys, "left")
-
-    def blend(prefix: str, broader: Column, weight: float) -> Column:
-        return (F.col(f"{prefix}_logins") + weight * broader) / (F.col(f"{prefix}_total") + weight)
 
-    fleet = (F.col("fleet_logins") + 1) / ((total or 0) + hosts + 1)
+    def counted(name: str, *keys: str) -> Staged:
+        return stage(habits.groupBy(*keys).agg(F.sum("logins").alias(name)))
+
+    def blend(level: str, broader: Column, weight: float) -> Column:
+        return (F.col(f"{level}_logins") + weight * broader) / (F.col(f"{level}_total") + weight)
+
+    by_host = counted("fleet_logins", "host")
+    lookups = [
+        (counted("own_total", "user_name", "peer_group"), ["user_name"]),
+        (counted("own_logins", "user_name", "host"), ["user_name", "host"]),
+        (counted("peer_total", "peer_group"), ["peer_group"]),
+        (counted("peer_logins", "peer_group", "host"), ["peer_group", "host"]),
+        (by_host, ["host"]),
+    ]
+    for counts, keys in lookups:
+        logins = lookup_join(logins, counts, keys, "left").fillna(0, counts.rows.columns)
+
+    hosts, total = by_host.rows.select(F.count("*"), F.zeroifnull(F.sum("fleet_logins"))).first()
+    fleet = (F.col("fleet_logins") + 1) / (total + hosts + 1)
     chance = blend("own", blend("peer", fleet, _FLEET_WEIGHT), _PEER_WEIGHT)
-    return logins.fillna(0, list(_LEVELS)).withColumn("surprise", F.log(1 / chance))
+    return logins.withColumn("surprise", F.log(1 / chance))
 
 
 def rank_logins(events: DataFrame, cutoff: datetime, folder: str) -> DataFrame:

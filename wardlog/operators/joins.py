@@ -43,7 +43,10 @@ def salted_join(
     """
     keys = list(keys)
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-    hot = sizes.where(F.col("_shards") > 1).orderBy(F.desc("_shards"), *keys).limit(_MAX_HOT_KEYS)
+    hottest = sizes.where(F.col("_shards") > 1).orderBy(F.desc("_shards")).limit(_MAX_HOT_KEYS)
+    hot = stage(hottest).rows
+    if hot.isEmpty():
+        return rows.join(lookup, keys, how)
     shards = F.coalesce("_shards", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
