@@ -33,7 +33,7 @@ def frame(spark, schema, records):
 
 
 def event(seconds, **fields):
-    """A normalised sshd failure, with any fields replaced."""
+    """A made-up sshd failure as the syslog store holds it, with any fields replaced."""
     usual = {
         "sender_ip": "10.0.0.1",
         "host": "srv1",

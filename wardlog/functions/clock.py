@@ -59,6 +59,6 @@ def iso_text(ts: Column | str) -> Column:
 
 
 def time_steps(first: Column | str, last: Column | str, step: timedelta) -> Column:
-    """Array of the times from ``first`` to ``last``, both included, ``step`` apart."""
-    epochs = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(micros(step)))
-    return F.transform(epochs, lambda epoch: F.timestamp_micros(epoch))
+    """Array of the times from ``first`` up to ``last``, ``step`` apart, in whole seconds."""
+    epochs = F.sequence(F.unix_seconds(first), F.unix_seconds(last), F.lit(step // SECOND))
+    return epochs.cast("array<timestamp>")

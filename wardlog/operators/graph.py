@@ -1,5 +1,6 @@
-"""Iterative graph operators. Each pass is written to shared scratch space, so plans stay short
-and a lost executor costs at most one pass. All of them run until they converge.
+"""Iterative graph operators, all of which run until they converge.
+
+Each pass is written to shared scratch space, so plans stay short and a lost executor costs one pass.
 """
 
 from itertools import count

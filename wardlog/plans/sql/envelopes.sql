@@ -2,7 +2,7 @@
 SELECT line_id, ts, sender_ip, message,
        nullif(e.pri, '') AS syslog5424_pri, nullif(e.stamp, '') AS log_date,
        coalesce(nullif(e.host, ''), sender_ip) AS host, nullif(e.program, '') AS program,
-       nullif(e.rest, '') AS rest, e.pri = '' AS envelope_failed
+       nullif(e.rest, '') AS rest, e.rest AS sudo_text, e.pri = '' AS envelope_failed
 FROM (
     SELECT *, regexp_extract(
         coalesce(message, ''),

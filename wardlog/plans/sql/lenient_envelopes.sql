@@ -1,10 +1,10 @@
 -- Each distinct raw line with the fields of an envelope whose host may hold '-' and '.'.
--- The padding of sudo lines is brought to the three spaces of the strict shape.
+-- In sudo_text, the padding of the caller is brought to the three spaces of the strict shape.
 SELECT line_id, ts, sender_ip, message,
        nullif(e.pri, '') AS syslog5424_pri, nullif(e.stamp, '') AS log_date,
        coalesce(nullif(e.host, ''), sender_ip) AS host, nullif(e.program, '') AS program,
-       nullif(if(e.program = 'sudo',
-                 regexp_replace(e.rest, ': +([a-zA-Z0-9._-]+ : TTY=)', ':   \1'), e.rest), '') AS rest,
+       nullif(e.rest, '') AS rest,
+       regexp_replace(e.rest, ': +([a-zA-Z0-9._-]+ : TTY=)', ':   \1') AS sudo_text,
        e.pri = '' AS envelope_failed
 FROM (
     SELECT DISTINCT *, regexp_extract(

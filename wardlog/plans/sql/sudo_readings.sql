@@ -4,7 +4,7 @@ SELECT line_id, nullif(s.caller, '') AS user_name, nullif(s.tty, '') AS tty, nul
        s.caller = '' AS shape_failed
 FROM (
     SELECT line_id, regexp_extract(
-        coalesce(rest, ''),
+        sudo_text,
         ':   ([a-zA-Z0-9._-]+) : TTY=([^\n]*) ; PWD=([^\n]*) ; USER=([a-zA-Z0-9._-]+)'
             || ' ; COMMAND=([^\n]*)',
         ['caller', 'tty', 'pwd', 'target', 'command']) AS s

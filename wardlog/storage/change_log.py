@@ -10,15 +10,12 @@ from wardlog.operators.ranking import last_per_key
 from wardlog.storage.snapshots import Snapshots
 from wardlog.storage.table import Layout, Period, Table
 
-_BEFORE_ANY_SNAPSHOT = "snapshot=initial"
-
 
 class ChangeLog:
     """An unpartitioned table of rows that ``keys`` identify and a ``version`` column orders."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: tuple[str, ...]):
         self._spark = spark
-        self._initial = f"{path}/{_BEFORE_ANY_SNAPSHOT}"
         self._snapshots = Snapshots(spark, path)
         self._keys = keys
         self._layout = Layout(schema, ("version", *keys), period=None)
@@ -39,7 +36,7 @@ class ChangeLog:
         self._snapshots.prune()
 
     def _table(self) -> Table:
-        return Table(self._spark, self._snapshots.latest() or self._initial, self._layout)
+        return Table(self._spark, self._snapshots.in_force(), self._layout)
 
 
 def current_alerts(alert_log: DataFrame) -> DataFrame:
@@ -56,14 +53,13 @@ class AlertStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._initial = f"{path}/{_BEFORE_ANY_SNAPSHOT}"
         self._snapshots = Snapshots(spark, path)
         self._schema = StructType.fromDDL(schemas.STORED_ALERTS)
 
     def log(self, kind: str | None = None) -> DataFrame:
         """All stored versions, of every kind or of one."""
         if kind is None:
-            rows = self._table(self._folder(), self._schema).read()
+            rows = self._table(self._snapshots.in_force(), self._schema).read()
         else:
             rows = self._kind_table(kind).read().withColumn("kind", F.lit(kind))
         return rows.select(self._schema.names)
@@ -84,19 +80,15 @@ class AlertStore:
         The change log of another store can be ``imported`` into the copy, all of it or nothing.
         """
         log = self.log() if imported is None else self.log().union(conform(imported, self._schema))
-        alerts = current_alerts(log)
         partitions = ["kind", Period.MONTH.value]
-        dated = alerts.withColumn(Period.MONTH.value, Period.MONTH.of("ts"))
+        dated = current_alerts(log).withColumn(Period.MONTH.value, Period.MONTH.of("ts"))
         with self._snapshots.writing() as folder:
             writer = dated.hint("rebalance", *partitions).write.mode("append")
             writer.partitionBy(*partitions).parquet(folder)
 
-    def _folder(self) -> str:
-        return self._snapshots.latest() or self._initial
-
     def _kind_table(self, kind: str) -> Table:
         fields = StructType([field for field in self._schema if field.name != "kind"])
-        return self._table(f"{self._folder()}/kind={kind}", fields)
+        return self._table(f"{self._snapshots.in_force()}/kind={kind}", fields)
 
     def _table(self, path: str, schema: StructType) -> Table:
         layout = Layout(schema.toDDL(), ("alert_id", "version"), Period.MONTH)

@@ -24,6 +24,10 @@ class Snapshots:
         """Path of the newest complete snapshot, optionally among those numbered below ``before``."""
         return next(self.complete(before), None)
 
+    def in_force(self) -> str:
+        """The folder of a table that is appended to between snapshots, also before the first."""
+        return self.latest() or f"{self._path}/{_PREFIX}initial"
+
     def complete(self, before: int | None = None) -> Iterator[str]:
         """Paths of the complete snapshots, newest first."""
         for number, path in reversed(self._started()):
