@@ -66,6 +66,21 @@ def test_a_named_query_can_be_saved(spark, recorded, tmp_path):
     assert rows(saved) == rows(named_queries()["password_spray"](spark, recorded))
 
 
+def test_named_queries_read_a_store_and_keep_their_model(spark, landed, store, tmp_path):
+    inputs = [f"--{name}={folder}" for name, folder in landed.items()]
+    main(["detect", *inputs, "--store", store.root, "--format", "json"])
+    model = ["--data", store.root, "--cutoff", "2025-01-03", "--model-dir", str(tmp_path / "model")]
+
+    main(["query", "host_volume_anomalies", *model])
+
+    baselines = spark.read.parquet(str(tmp_path / "model" / "baselines"))
+    assert rows(baselines, "host", "baseline_mean") == [("a", 1 / 96), ("srv1", 3 / 96)]
+    assert rows(named_queries()["usb_user_attribution"](spark, store.root), "host") == [("pc1",)]
+    assert rows(named_queries()["open_incident_queue"](spark, store.root), "host") == [("web",)]
+    with pytest.raises(SystemExit, match="takes no cutoff"):
+        main(["query", "password_spray", *model])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list-queries"])
 

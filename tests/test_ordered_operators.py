@@ -14,11 +14,11 @@ from wardlog.operators.quantiles import describe_exactly
 from wardlog.operators.sliding import Neighbourhood
 from wardlog.operators.timeline import (
     as_of_join,
-    hour_slice,
     instant_slice,
     running_totals,
     runs,
     sessions,
+    time_slice,
     with_previous,
 )
 
@@ -45,7 +45,7 @@ def table(spark, histories):
 
 
 def test_previous_row(table, histories):
-    linked = with_previous(table, ["key"], ["ts", "id"], [instant_slice("id"), hour_slice()], ["id"])
+    linked = with_previous(table, ["key"], ["ts", "id"], [instant_slice("id"), time_slice()], ["id"])
 
     expected = [(row.id, before and before.id) for h in histories for before, row in pairwise([None, *h])]
     assert rows(linked, "id", "previous.id") == ordered(expected)
@@ -53,7 +53,7 @@ def test_previous_row(table, histories):
 
 def test_filtering_early_loses_no_neighbour(table, histories):
     rises = F.col("value") > F.col("previous.value")
-    kept = with_previous(table, ["key"], ["ts", "id"], [hour_slice()], ["value"], keep=rises)
+    kept = with_previous(table, ["key"], ["ts", "id"], [time_slice()], ["value"], keep=rises)
 
     expected = [(row.id,) for h in histories for before, row in pairwise(h) if row.value > before.value]
     assert rows(kept, "id") == ordered(expected)
@@ -66,7 +66,7 @@ def test_runs(table, histories):
         for run, following in pairwise([*groups, None]):
             expected.append((run[0].id, run[0].ts, len(run), following and following[0].ts, run is groups[0]))
 
-    found = runs(table, ["key"], "id", "value", [instant_slice("id"), hour_slice()])
+    found = runs(table, ["key"], "id", "value", [instant_slice("id"), time_slice()])
 
     assert rows(found, "id", "ts", "row_count", "until", "is_first") == ordered(expected)
 
@@ -85,7 +85,7 @@ def test_sessions(table, histories):
 
 
 def test_running_totals(table, histories):
-    found = running_totals(table, ["key"], ["ts", "id"], hour_slice(), amount=F.col("value"))
+    found = running_totals(table, ["key"], ["ts", "id"], time_slice(), amount=F.col("value"))
 
     expected = [
         (row.id, so_far, sum(each.value for each in history))

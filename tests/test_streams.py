@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from tests.support import arrow_table, at, event, rows
 from wardlog.cluster.session import LARGE_STATE_SETTINGS
+from wardlog.parsing.windows import cap_at_receipt
 from wardlog.rules.alerts import BREACH, OUTAGE, SSH, SUDO, USB
 from wardlog.sources import feeds
 from wardlog.streaming import detection, ingest
@@ -123,6 +124,23 @@ def test_any_later_event_closes_a_usb_minute(store):
     assert rows(store.alerts.log(USB), "ts", "host") == [(at(60), "pc1")]
 
 
+def test_a_clock_far_ahead_does_not_silence_the_usb_rule(store):
+    def plugged(host, dated, received):
+        times = {"ts": at(dated), "collected_at": at(received)}
+        return {"type": "wineventlog", "event_id": 2003, "host": {"name": host}} | times
+
+    def build(winlog, store):
+        return detection.winlog_usb_alert_stream(cap_at_receipt(winlog), store)
+
+    live = Live(store, feeds.WINLOG, build)
+
+    live.deliver([plugged("ahead", 365 * DAY, 1)])
+    live.deliver([plugged("correct", 100, 101)])
+    live.finish()
+
+    assert rows(store.alerts.log(USB), "ts", "host") == [(at(60), "ahead"), (at(120), "correct")]
+
+
 def test_an_incident_survives_disorder_restarts_and_long_silence(store):
     def probe(number, second, is_up, host="web"):
         return (number, at(second), host, 80, is_up)

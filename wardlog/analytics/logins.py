@@ -11,7 +11,7 @@ from wardlog.operators.frames import union_all
 from wardlog.operators.graph import earliest_arrivals, page_rank
 from wardlog.operators.joins import lookup_join
 from wardlog.operators.ranking import first_per_key
-from wardlog.operators.timeline import hour_slice, instant_slice, running_totals, sessions, with_previous
+from wardlog.operators.timeline import instant_slice, running_totals, sessions, time_slice, with_previous
 from wardlog.parsing.envelope import LENIENT_ENVELOPE, distinct_lines, parse_envelope
 from wardlog.parsing.shapes import NAME, Shape
 from wardlog.parsing.sshd import FAILURE, SUCCESS, is_failure, is_sshd, is_success
@@ -74,10 +74,10 @@ def new_sources(events: DataFrame) -> DataFrame:
     logins = events.where(is_remote_login() & is_filled("user_name")).select(
         "line_id", "ts", "host", "user_name", "rhost"
     )
-    slices = [instant_slice("line_id"), hour_slice()]
+    slices = [instant_slice("line_id"), time_slice()]
     linked = with_previous(logins, account, order, slices, ["rhost", "ts"])
     firsts = first_per_key(linked, ["user_name", "rhost"], order)
-    numbered = running_totals(firsts, account, order, hour_slice(), addresses=F.lit(1))
+    numbered = running_totals(firsts, account, order, time_slice(), addresses=F.lit(1))
     return numbered.where(F.col("addresses") > 1).select(
         *logins.columns,
         (F.col("addresses") - 1).alias("known_addresses"),

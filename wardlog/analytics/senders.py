@@ -11,7 +11,7 @@ from wardlog.operators.frames import union_all
 from wardlog.operators.graph import connected_components
 from wardlog.operators.joins import lookup_join
 from wardlog.operators.quantiles import describe_exactly
-from wardlog.operators.timeline import hour_slice, instant_slice, running_totals, runs
+from wardlog.operators.timeline import instant_slice, running_totals, runs, time_slice
 from wardlog.parsing.envelope import READINGS, parse_envelope, with_stamp_readings
 from wardlog.parsing.syslog import STRICT, Dialect, attempt_shapes
 
@@ -86,7 +86,7 @@ def name_history(events: DataFrame) -> DataFrame:
     """
     sender_hour = ["sender_ip", "hour"]
     named = events.where(F.isnotnull("program")).select(
-        "sender_ip", "host", "ts", "line_id", hour_slice().alias("hour")
+        "sender_ip", "host", "ts", "line_id", floor_time("ts", HOUR).alias("hour")
     )
     # Any id of the hour will do, as no other row of the sender can tie with its time.
     names = stage(
@@ -99,9 +99,9 @@ def name_history(events: DataFrame) -> DataFrame:
         lookup_join(names, mixed, sender_hour, "anti"),
         lookup_join(named, mixed, sender_hour, "semi").withColumn("lines", F.lit(1)),
     )
-    slices = [instant_slice("line_id"), hour_slice()]
+    slices = [instant_slice("line_id"), time_slice()]
     periods = runs(pieces, ["sender_ip"], "line_id", "host", slices, weight="lines")
-    numbered = running_totals(periods, ["sender_ip"], ["ts", "line_id"], hour_slice(), run=F.lit(1))
+    numbered = running_totals(periods, ["sender_ip"], ["ts", "line_id"], time_slice(), run=F.lit(1))
     return numbered.select(
         "sender_ip",
         F.col("run").cast("int").alias("run_no"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlog.analytics.windows import LOGOFF, LOGON, is_security_event
 from wardlog.functions.clock import seconds_between
 from wardlog.functions.text import ascii_upper
-from wardlog.operators.timeline import as_of_join, hour_slice, instant_slice, running_totals, runs
+from wardlog.operators.timeline import as_of_join, instant_slice, running_totals, runs, time_slice
 from wardlog.parsing.windows import is_event_log
 from wardlog.rules.usb import is_usb_event
 
@@ -36,7 +36,7 @@ def first_sightings(events: DataFrame) -> DataFrame:
     )
     arrivals = sightings.groupBy("device", "first_seen").count()
     spread = running_totals(
-        arrivals, ["device"], ["first_seen"], hour_slice("first_seen"), hosts=F.col("count")
+        arrivals, ["device"], ["first_seen"], time_slice("first_seen"), hosts=F.col("count")
     )
     earlier = (F.col("hosts") - F.col("count")).alias("earlier_hosts")
     return sightings.join(spread, ["device", "first_seen"]).select(*sightings.columns, earlier)
@@ -45,7 +45,7 @@ def first_sightings(events: DataFrame) -> DataFrame:
 def device_sessions(events: DataFrame) -> DataFrame:
     """The periods from a device's attach to its next detach. Repeats of either are ignored."""
     steps = _with_device(events.where(is_event_log() & F.col("event_id").isin(ATTACH, DETACH)))
-    slices = [instant_slice("entry_id"), hour_slice()]
+    slices = [instant_slice("entry_id"), time_slice()]
     states = runs(steps, ["host", "device"], "entry_id", "event_id", slices)
     return states.where(F.col("event_id") == ATTACH).select(
         "entry_id",

@@ -14,6 +14,7 @@ from wardlog.cluster.concurrency import together
 from wardlog.cluster.session import LARGE_STATE_SETTINGS, build_session
 from wardlog.jobs import detection, export, incidents, ingest, retention
 from wardlog.parsing.syslog import LENIENT, STRICT
+from wardlog.parsing.windows import cap_at_receipt
 from wardlog.plans import catalog
 from wardlog.rules import availability, ssh, usb
 from wardlog.rules.schedule import Schedule
@@ -65,7 +66,9 @@ _ARGUMENTS = {
     "--syslog": {"required": True, "help": "folder of landed syslog lines"},
     "--beats": {"required": True, "help": "folder of landed Windows documents"},
     "--probes": {"required": True, "help": "folder of landed probes"},
-    "--data": {"required": True, "help": "folder of recorded tables"},
+    "--data": {"required": True, "help": "folder of recorded tables, or the root of a store"},
+    "--cutoff": {"type": _moment, "help": "ISO time up to which a model learns"},
+    "--model-dir": {"help": "new folder in which to keep a model"},
     "--save": {"help": "write the result to this new folder instead of showing its first rows"},
     "--format": {"choices": feeds.FORMATS, "default": "parquet", "help": "format of landed files"},
     "--lenient": {
@@ -83,6 +86,7 @@ _ARGUMENTS = {
     "--before": {"type": date.fromisoformat, "required": True, "help": "first date to keep whole"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "dates to read; default: all"},
     "--delay": {"type": _seconds, "default": live_rules.DELAY, "help": "seconds to wait for late rows"},
+    "--trust-clocks": {"action": "store_true", "help": "believe Windows events dated after their receipt"},
     "--batch-bytes": {"type": int, "help": "about how much input makes one micro-batch"},
     "--until": {
         "choices": ("stopped", "caught-up", "ended"),
@@ -180,15 +184,15 @@ def detect(spark: SparkSession, args: Namespace) -> None:
     detection.detect_all(*landed, Store(spark, args.store), args.dialect, _burst_rule(args))
 
 
-@command(*_WHOLE_SYSTEM, *_BURST_RULE, *_STREAMING, "--delay")
+@command(*_WHOLE_SYSTEM, *_BURST_RULE, *_STREAMING, "--delay", "--trust-clocks")
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Ingest all three feeds and run every rule, live."""
     landing = (
         feed.stream(spark, getattr(args, name), args.format, args.batch_bytes)
         for name, feed in _RAW_FEEDS.items()
     )
-    store = Store(spark, args.store)
-    _run(spark, live_rules.all_streams(*landing, store, args.delay, args.dialect, _burst_rule(args)), args)
+    settings = (args.delay, args.dialect, _burst_rule(args), args.trust_clocks)
+    _run(spark, live_rules.all_streams(*landing, Store(spark, args.store), *settings), args)
 
 
 @command("content", "input", "landing", "--until")
@@ -205,11 +209,13 @@ def stream_feed(spark: SparkSession, args: Namespace) -> None:
     _run(spark, [build(landing, Store(spark, args.store))], args)
 
 
-@command("rule", *_LOADING, *_STREAMING, "--delay")
+@command("rule", *_LOADING, *_STREAMING, "--delay", "--trust-clocks")
 def stream_rule(spark: SparkSession, args: Namespace) -> None:
     """Run one rule live over structured events or probes."""
     feed, build = _RULE_STREAMS[args.rule]
     landing = feed.stream(spark, args.input, args.format, args.batch_bytes)
+    if feed is feeds.WINLOG and not args.trust_clocks:
+        landing = cap_at_receipt(landing)
     _run(spark, [build(landing, Store(spark, args.store), args.delay)], args)
 
 
@@ -251,10 +257,14 @@ def route(spark: SparkSession, args: Namespace) -> None:
     export.export_routes(feeds.RAW_SYSLOG.read(spark, args.input, args.format), args.output)
 
 
-@command("name", "--data", "--save")
+@command("name", "--data", "--save", "--cutoff", "--model-dir")
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over recorded tables."""
-    result = catalog.named_queries()[args.name](spark, args.data)
+    """Run a named query over recorded tables or a store."""
+    named_query = catalog.named_queries()[args.name]
+    options = {name: value for name in ("cutoff", "model_dir") if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(named_query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    result = named_query(spark, args.data, **options)
     if args.save:
         result.write.parquet(args.save)
     else:

@@ -9,7 +9,7 @@ from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import MINUTE, instant, shifted
 from wardlog.models.classifier import Classifier
 from wardlog.operators.sliding import Neighbourhood
-from wardlog.operators.timeline import hour_slice, running_totals
+from wardlog.operators.timeline import running_totals, time_slice
 from wardlog.rules.availability import ENDPOINT, with_result
 
 HORIZON = 10 * MINUTE
@@ -27,7 +27,7 @@ def describe_instants(probes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("probes"), F.count_if(~F.col("is_up")).alias("downs"))
     )
     history = running_totals(
-        instants, ENDPOINT, ["ts"], hour_slice(), seen=F.col("probes"), failed=F.col("downs")
+        instants, ENDPOINT, ["ts"], time_slice(), seen=F.col("probes"), failed=F.col("downs")
     )
     nearby = Neighbourhood(tuple(ENDPOINT), before=max(_RECENT.values()), after=HORIZON)
     next_down = nearby.earliest_after(F.col("downs") > 0, timedelta(0))

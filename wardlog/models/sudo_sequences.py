@@ -9,7 +9,7 @@ from wardlog.analytics.sudo import parsed_commands
 from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import MINUTE, instant, shifted
 from wardlog.operators.joins import lookup_join
-from wardlog.operators.timeline import hour_slice, instant_slice, with_previous
+from wardlog.operators.timeline import instant_slice, time_slice, with_previous
 from wardlog.storage.table import save_table
 
 _STEP = ["previous_executable", "executable"]
@@ -22,7 +22,7 @@ def transitions(events: DataFrame, max_pause: timedelta = 30 * MINUTE) -> DataFr
         commands,
         keys=["host", "user_name"],
         order=["ts", "line_id"],
-        slices=[instant_slice("line_id"), hour_slice()],
+        slices=[instant_slice("line_id"), time_slice()],
         columns=["ts", "executable"],
         keep=F.col("ts") <= shifted("previous.ts", max_pause),
     )

@@ -1,7 +1,7 @@
 """Order-dependent operators that never sort a key's whole history in one task.
 
 A plain window per key would send every row of the jump host to a single task. These operators
-cut each key's rows into *slices*, stretches of the order such as clock hours. Slices are worked
+cut each key's rows into *slices*, stretches of the order such as ten minutes. Slices are worked
 on in parallel, and only a row or two of each meet in the step that connects them.
 """
 
@@ -12,17 +12,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlog.cluster.scratch import stage
-from wardlog.functions.clock import HOUR, floor_time, shifted
+from wardlog.functions.clock import MINUTE, floor_time, shifted
 from wardlog.operators.frames import union_all
 
 Aggregate = Callable[[Column | str], Column]
 
+# Spreads a week of one key over a thousand tasks, and leaves 50,000 slices a year to connect.
+TIME_SLICE = 10 * MINUTE
+
 _ID_BLOCK_BITS = 16
 
 
-def hour_slice(ts: str = "ts") -> Column:
-    """Slice by UTC clock hour."""
-    return floor_time(ts, HOUR)
+def time_slice(ts: str = "ts") -> Column:
+    """Slice by the clock."""
+    return floor_time(ts, TIME_SLICE)
 
 
 def instant_slice(row_id: str) -> Column:
@@ -182,7 +185,7 @@ def as_of_join(
         .groupBy(*keys, "ts")
         .agg(F.max(name).alias(name), F.bool_or("_asked").alias("_asked"))
     )
-    latest = _accumulate(instants, keys, ["ts"], hour_slice(), {name: F.col(name)}, F.max, F.greatest)
+    latest = _accumulate(instants, keys, ["ts"], time_slice(), {name: F.col(name)}, F.max, F.greatest)
     return left.join(latest.where("_asked").select(*keys, "ts", name), [*keys, "ts"], "left")
 
 

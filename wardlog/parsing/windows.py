@@ -62,6 +62,14 @@ def flatten(winlog: DataFrame) -> DataFrame:
     return named.select("*", "event_data.*").drop("event_data")
 
 
+def cap_at_receipt(events: DataFrame) -> DataFrame:
+    """Move events that are dated after their receipt back to it.
+
+    Under a watermark, a single machine whose clock runs ahead would make all others late.
+    """
+    return events.withColumn("ts", F.least("ts", "collected_at"))
+
+
 def select_channels(events: DataFrame, channels: Sequence[str] = AGENT_CHANNELS) -> DataFrame:
     """The events of exactly these channels."""
     return events.where(F.col("log_name").isin(*channels))

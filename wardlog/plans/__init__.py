@@ -1,6 +1,8 @@
 """Named queries: each is a function of a session and a folder of recorded tables.
 
-The folder holds one ``<name>.parquet`` per feed of :mod:`wardlog.sources.feeds`. A query that
-stands for a job runs that job against a fresh store in scratch space and returns what it wrote.
+The folder holds one ``<name>.parquet`` per feed of :mod:`wardlog.sources.feeds`. It can also be
+the root of a store, whose events and alerts the investigations, reports and models then read.
+
+A query that stands for a job runs it against a fresh store in scratch space and returns what it wrote.
 Where SQL can state a query's result, ``sql/<query>.sql`` does, and the tests compare the two.
 """

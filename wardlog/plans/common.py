@@ -7,7 +7,7 @@ from wardlog.cluster import scratch
 from wardlog.operators.frames import union_all
 from wardlog.parsing.windows import flatten
 from wardlog.rules.alerts import SSH, USB, exported_connections
-from wardlog.sources.feeds import ALERT_LOG, WINLOG
+from wardlog.sources.feeds import ALERT_LOG, SYSLOG_EVENTS, WINLOG
 from wardlog.storage.change_log import current_alerts
 from wardlog.storage.store import Store
 
@@ -41,16 +41,27 @@ def store_with_alerts(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
-def recorded_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded alerts at their current version."""
-    return current_alerts(ALERT_LOG.table(spark, data_dir))
+def syslog_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised syslog events of a store, or else the recorded ones."""
+    if store := Store.existing(spark, data_dir):
+        return store.syslog.read()
+    return SYSLOG_EVENTS.table(spark, data_dir)
 
 
 def windows_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded Windows events, flat."""
+    """The flat Windows events of a store, or else the recorded ones."""
+    if store := Store.existing(spark, data_dir):
+        return store.beats.read().withColumnRenamed("beat_id", "entry_id")
     return flatten(WINLOG.table(spark, data_dir))
 
 
+def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of a store, or else the recorded ones, at their current version."""
+    if store := Store.existing(spark, data_dir):
+        return store.alerts.current()
+    return current_alerts(ALERT_LOG.table(spark, data_dir))
+
+
 def by_destination(**outputs: DataFrame) -> DataFrame:
     """The rows of a job's outputs together, each with its output's name as ``destination``."""
     return union_all(*(rows.withColumn("destination", F.lit(name)) for name, rows in outputs.items()))

@@ -13,17 +13,11 @@ from wardlog.plans.common import (
     stored_alerts,
     stored_ssh_alerts,
     stored_usb_alerts,
+    syslog_events,
     windows_events,
 )
 from wardlog.rules.alerts import OUTAGE, SUDO
-from wardlog.sources.feeds import (
-    INCIDENT_UPDATES,
-    PROBES,
-    RAW_BEATS,
-    RAW_SYSLOG,
-    SEARCH_RESPONSES,
-    SYSLOG_EVENTS,
-)
+from wardlog.sources.feeds import INCIDENT_UPDATES, PROBES, RAW_BEATS, RAW_SYSLOG, SEARCH_RESPONSES
 
 DEFAULT_TICK = datetime(2025, 1, 2, 0, 5, tzinfo=UTC)
 
@@ -40,14 +34,14 @@ def sudo_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ssh_burst_run(spark: SparkSession, data_dir: str, tick: datetime = DEFAULT_TICK) -> DataFrame:
     """The SSH burst alerts of one scheduled run."""
     store = empty_store(spark)
-    detection.run_ssh_rule(SYSLOG_EVENTS.table(spark, data_dir), store, tick)
+    detection.run_ssh_rule(syslog_events(spark, data_dir), store, tick)
     return stored_ssh_alerts(store)
 
 
 def ssh_burst_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SSH burst alerts of every five-minute run in the recorded history."""
     store = empty_store(spark)
-    detection.run_ssh_rule(SYSLOG_EVENTS.table(spark, data_dir), store)
+    detection.run_ssh_rule(syslog_events(spark, data_dir), store)
     return stored_ssh_alerts(store)
 
 

@@ -4,62 +4,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlog.analytics import addresses, attacks, logins, sudo, usb, windows
 from wardlog.functions.text import is_filled
-from wardlog.plans.common import windows_events
+from wardlog.plans.common import syslog_events, windows_events
 from wardlog.rules import intrusion
-from wardlog.sources.feeds import ADDRESS_VERDICTS, NETWORKS, PROBES, RAW_SYSLOG, SYSLOG_EVENTS
+from wardlog.sources.feeds import ADDRESS_VERDICTS, NETWORKS, PROBES, RAW_SYSLOG
 
 
 def brute_force_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins that came right after many failures from the same address: likely break-ins."""
     login = ("line_id", "ts", "host", "sender_ip", "rhost", "user_name")
-    guessed = intrusion.guessed_logins(SYSLOG_EVENTS.table(spark, data_dir))
+    guessed = intrusion.guessed_logins(syslog_events(spark, data_dir))
     return guessed.select(*login, "failures", "same_account", "first_failure")
 
 
 def password_spray(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that try many accounts within an hour."""
-    return attacks.password_sprays(SYSLOG_EVENTS.table(spark, data_dir))
+    return attacks.password_sprays(syslog_events(spark, data_dir))
 
 
 def distributed_account_attack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that many addresses guess at within an hour."""
-    return attacks.distributed_attacks(SYSLOG_EVENTS.table(spark, data_dir))
+    return attacks.distributed_attacks(syslog_events(spark, data_dir))
 
 
 def slow_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that guess on one host for hours, too slowly to cause a burst."""
-    return attacks.slow_guessing(SYSLOG_EVENTS.table(spark, data_dir))
+    return attacks.slow_guessing(syslog_events(spark, data_dir))
 
 
 def attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's bouts of failures over the whole history, late lines included."""
-    return intrusion.attack_sessions(SYSLOG_EVENTS.table(spark, data_dir))
+    return intrusion.attack_sessions(syslog_events(spark, data_dir))
 
 
 def firewall_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that knock on many closed ports in a day, and whether they also guess passwords."""
-    events = SYSLOG_EVENTS.table(spark, data_dir)
+    events = syslog_events(spark, data_dir)
     return attacks.firewall_scans(RAW_SYSLOG.table(spark, data_dir), events)
 
 
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacking addresses grouped by the rare account names that they have in common."""
-    return attacks.campaigns(SYSLOG_EVENTS.table(spark, data_dir))
+    return attacks.campaigns(syslog_events(spark, data_dir))
 
 
 def approx_similar_wordlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of addresses that try nearly the same account names."""
-    return attacks.similar_wordlists(SYSLOG_EVENTS.table(spark, data_dir))
+    return attacks.similar_wordlists(syslog_events(spark, data_dir))
 
 
 def remote_address_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that each remote address did, in one row."""
-    return addresses.address_profiles(SYSLOG_EVENTS.table(spark, data_dir))
+    return addresses.address_profiles(syslog_events(spark, data_dir))
 
 
 def remote_network_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event from a remote address with the narrowest known network that holds it."""
-    events = SYSLOG_EVENTS.table(spark, data_dir).where(is_filled("rhost")).select("line_id", "rhost")
+    events = syslog_events(spark, data_dir).where(is_filled("rhost")).select("line_id", "rhost")
     tagged = addresses.with_network(events, NETWORKS.table(spark, data_dir))
     return tagged.select("line_id", "rhost", "network_id", "net_name", "category")
 
@@ -72,13 +72,13 @@ def indicator_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_platform_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that fail to log in on Linux and on Windows."""
-    events = SYSLOG_EVENTS.table(spark, data_dir)
+    events = syslog_events(spark, data_dir)
     return addresses.cross_platform_attackers(events, windows_events(spark, data_dir))
 
 
 def ssh_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """SSH connections put together from their lines, each with client, account and outcome."""
-    return logins.connections(SYSLOG_EVENTS.table(spark, data_dir))
+    return logins.connections(syslog_events(spark, data_dir))
 
 
 def login_methods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,22 +88,22 @@ def login_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_login_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins of known accounts from addresses that they never used before."""
-    return logins.new_sources(SYSLOG_EVENTS.table(spark, data_dir))
+    return logins.new_sources(syslog_events(spark, data_dir))
 
 
 def lateral_movement_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machines that an intruder could have reached from the likely break-ins, and when."""
-    return logins.intruder_reach(SYSLOG_EVENTS.table(spark, data_dir))
+    return logins.intruder_reach(syslog_events(spark, data_dir))
 
 
 def login_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses scored by how strongly login paths lead to them, to pick what to harden first."""
-    return logins.machine_ranks(SYSLOG_EVENTS.table(spark, data_dir))
+    return logins.machine_ranks(syslog_events(spark, data_dir))
 
 
 def sudo_login_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sudo command with the SSH login that it most likely came from."""
-    return sudo.login_attribution(SYSLOG_EVENTS.table(spark, data_dir))
+    return sudo.login_attribution(syslog_events(spark, data_dir))
 
 
 def sudo_denials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +113,13 @@ def sudo_denials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sudo_rare_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programs that only one or two accounts run through sudo."""
-    return sudo.rare_commands(SYSLOG_EVENTS.table(spark, data_dir))
+    return sudo.rare_commands(syslog_events(spark, data_dir))
 
 
 def sudo_before_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sudo commands that ran on a host in the ten minutes before one of its outages."""
     probes = PROBES.table(spark, data_dir)
-    return sudo.commands_before_outages(SYSLOG_EVENTS.table(spark, data_dir), probes)
+    return sudo.commands_before_outages(syslog_events(spark, data_dir), probes)
 
 
 def usb_new_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
-"""Queries that fit a model on the earlier part of the recorded history and score the rest."""
+"""Queries that fit a model on the history before a ``cutoff`` and score the rest.
 
-from datetime import UTC, datetime
+The model is saved in ``model_dir``, a new folder, or else in scratch space.
+"""
+
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,60 +15,58 @@ from wardlog.models import (
     sudo_sequences,
     templates,
 )
-from wardlog.plans.common import output_folder
-from wardlog.sources.feeds import ADDRESS_VERDICTS, PROBES, RAW_SYSLOG, SYSLOG_EVENTS
+from wardlog.plans.common import output_folder, syslog_events
+from wardlog.sources.feeds import ADDRESS_VERDICTS, PROBES, RAW_SYSLOG
 
-TRAINING_START = datetime(2024, 12, 28, tzinfo=UTC)
+BASELINE_PERIOD = timedelta(days=4)
 EVENT_CUTOFF = datetime(2025, 1, 1, tzinfo=UTC)
 PROBE_CUTOFF = datetime(2025, 1, 2, tzinfo=UTC)
 VERDICT_CUTOFF = datetime(2025, 1, 11, tzinfo=UTC)
 
 
 def hostile_address_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = VERDICT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = VERDICT_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """Every remote address with the probability that analysts would call it hostile."""
-    events, verdicts = (feed.table(spark, data_dir) for feed in (SYSLOG_EVENTS, ADDRESS_VERDICTS))
-    return hostile_addresses.score_addresses(events, verdicts, cutoff, output_folder(spark))
+    events, verdicts = syslog_events(spark, data_dir), ADDRESS_VERDICTS.table(spark, data_dir)
+    return hostile_addresses.score_addresses(events, verdicts, cutoff, model_dir or output_folder(spark))
 
 
 def outage_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = PROBE_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = PROBE_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """Every later up probe with the risk that its endpoint fails within ten minutes."""
-    return outage_risk.score_probes(PROBES.table(spark, data_dir), cutoff, output_folder(spark))
+    probes = PROBES.table(spark, data_dir)
+    return outage_risk.score_probes(probes, cutoff, model_dir or output_folder(spark))
 
 
-def host_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_behaviour_clusters(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Hosts in five groups by their mix of events, each with its distance from its group."""
-    return host_behaviour.cluster_hosts(SYSLOG_EVENTS.table(spark, data_dir), output_folder(spark))
+    return host_behaviour.cluster_hosts(syslog_events(spark, data_dir), model_dir or output_folder(spark))
 
 
 def host_volume_anomalies(
-    spark: SparkSession,
-    data_dir: str,
-    start: datetime = TRAINING_START,
-    cutoff: datetime = EVENT_CUTOFF,
+    spark: SparkSession, data_dir: str, cutoff: datetime = EVENT_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
-    """Every later hour of a host, scored against its usual hourly volume."""
-    events = SYSLOG_EVENTS.table(spark, data_dir)
-    return host_behaviour.volume_anomalies(events, start, cutoff, output_folder(spark))
+    """Every later hour of a host, scored against its hourly volume in the four days before."""
+    events, start = syslog_events(spark, data_dir), cutoff - BASELINE_PERIOD
+    return host_behaviour.volume_anomalies(events, start, cutoff, model_dir or output_folder(spark))
 
 
 def sudo_sequence_surprise(
-    spark: SparkSession, data_dir: str, cutoff: datetime = EVENT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = EVENT_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """Every later sudo command, scored by how seldom it follows the one before it."""
-    events = SYSLOG_EVENTS.table(spark, data_dir)
-    return sudo_sequences.surprises(events, cutoff, output_folder(spark))
+    events = syslog_events(spark, data_dir)
+    return sudo_sequences.surprises(events, cutoff, model_dir or output_folder(spark))
 
 
 def unusual_login_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = EVENT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = EVENT_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """Every later login, ranked by how foreign its host is to the account and its peers."""
-    events = SYSLOG_EVENTS.table(spark, data_dir)
-    return login_habits.rank_logins(events, cutoff, output_folder(spark))
+    events = syslog_events(spark, data_dir)
+    return login_habits.rank_logins(events, cutoff, model_dir or output_folder(spark))
 
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:

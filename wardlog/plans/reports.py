@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlog.analytics import outages, rule_review, senders, sketches, volume, windows
-from wardlog.plans.common import empty_store, recorded_alerts, windows_events
-from wardlog.sources.feeds import PROBES, RAW_SYSLOG, SYSLOG_EVENTS
+from wardlog.plans.common import empty_store, latest_alerts, syslog_events, windows_events
+from wardlog.sources.feeds import PROBES, RAW_SYSLOG
 
 
 def ssh_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of real failures, marked by whether the deployed SSH rule reports them."""
-    return rule_review.failure_bursts(SYSLOG_EVENTS.table(spark, data_dir))
+    return rule_review.failure_bursts(syslog_events(spark, data_dir))
 
 
 def ssh_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts the SSH rule would have raised under each of five limits."""
-    return rule_review.threshold_sweep(SYSLOG_EVENTS.table(spark, data_dir))
+    return rule_review.threshold_sweep(syslog_events(spark, data_dir))
 
 
 def ssh_burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SSH burst once, instead of once per overlapping window."""
-    return rule_review.burst_episodes(SYSLOG_EVENTS.table(spark, data_dir))
+    return rule_review.burst_episodes(syslog_events(spark, data_dir))
 
 
 def ssh_true_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,27 +35,27 @@ def usb_missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_daily_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per Linux host and date with its alerts of each kind, for triage."""
     probes = PROBES.table(spark, data_dir)
-    return rule_review.daily_alert_summary(SYSLOG_EVENTS.table(spark, data_dir), probes)
+    return rule_review.daily_alert_summary(syslog_events(spark, data_dir), probes)
 
 
 def busiest_hosts_remotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's 500 busiest hosts, each with its 100 busiest remote addresses."""
-    return volume.busiest_hosts(SYSLOG_EVENTS.table(spark, data_dir))
+    return volume.busiest_hosts(syslog_events(spark, data_dir))
 
 
 def event_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log volume and login outcomes by date, host and program, with subtotals."""
-    return volume.volume_rollup(SYSLOG_EVENTS.table(spark, data_dir))
+    return volume.volume_rollup(syslog_events(spark, data_dir))
 
 
 def open_incident_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Endpoints with unresolved outages, and the incident that each resolves next."""
-    return outages.incident_queue(recorded_alerts(spark, data_dir))
+    return outages.incident_queue(latest_alerts(spark, data_dir))
 
 
 def outage_recovery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each endpoint failed and how long it took to recover."""
-    return outages.recovery_stats(recorded_alerts(spark, data_dir))
+    return outages.recovery_stats(latest_alerts(spark, data_dir))
 
 
 def endpoint_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +90,12 @@ def sender_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which host name each sending address carried, from when to when."""
-    return senders.name_history(SYSLOG_EVENTS.table(spark, data_dir))
+    return senders.name_history(syslog_events(spark, data_dir))
 
 
 def host_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and addresses that may belong to one machine."""
-    return senders.identity_groups(SYSLOG_EVENTS.table(spark, data_dir))
+    return senders.identity_groups(syslog_events(spark, data_dir))
 
 
 def winlog_record_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +106,13 @@ def winlog_record_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_remotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct addresses at four grains, from stored sketches per host and day."""
     stored = empty_store(spark).remote_sketches
-    stored.upsert(sketches.remote_sketches(SYSLOG_EVENTS.table(spark, data_dir)))
+    stored.upsert(sketches.remote_sketches(syslog_events(spark, data_dir)))
     return sketches.distinct_remotes(stored.current())
 
 
 def approx_top_remotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses behind at least half a percent of all failures, found in fixed memory."""
-    return sketches.heavy_hitters(SYSLOG_EVENTS.table(spark, data_dir))
+    return sketches.heavy_hitters(syslog_events(spark, data_dir))
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:

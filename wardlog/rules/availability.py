@@ -14,7 +14,7 @@ from wardlog.functions.clock import MINUTE
 from wardlog.operators.frames import union_all
 from wardlog.operators.joins import lookup_join
 from wardlog.operators.ranking import first_per_key, last_per_key
-from wardlog.operators.timeline import hour_slice, running_totals, runs
+from wardlog.operators.timeline import running_totals, runs, time_slice
 from wardlog.rules.alerts import OUTAGE, alert_id
 from wardlog.rules.schedule import Schedule
 
@@ -35,7 +35,7 @@ def with_result(probes: DataFrame) -> DataFrame:
 def state_runs(probes: DataFrame) -> DataFrame:
     """Each endpoint's maximal runs of up or of down probes; repeated probes count once."""
     distinct = with_result(probes).select(*ENDPOINT, *PROBE_ORDER, "is_up").distinct()
-    return runs(distinct, ENDPOINT, "probe_id", "is_up", [hour_slice()])
+    return runs(distinct, ENDPOINT, "probe_id", "is_up", [time_slice()])
 
 
 def outage_history(probes: DataFrame) -> DataFrame:
@@ -115,11 +115,11 @@ def backlog_changes(probes: DataFrame, alerts: DataFrame) -> DataFrame:
     probes = with_result(probes)
     one = F.lit(1)
     queue = stage(
-        running_totals(open_incidents(alerts), ENDPOINT, INCIDENT_ORDER, hour_slice(), turn=one)
+        running_totals(open_incidents(alerts), ENDPOINT, INCIDENT_ORDER, time_slice(), turn=one)
     )
     waiting = queue.where(F.col("turn") == 1).select(*ENDPOINT)
     ups = lookup_join(probes.where("is_up"), waiting, ENDPOINT, "semi").distinct()
-    turns = running_totals(ups, ENDPOINT, PROBE_ORDER, hour_slice(), turn=one)
+    turns = running_totals(ups, ENDPOINT, PROBE_ORDER, time_slice(), turn=one)
     resolvers = turns.select(*ENDPOINT, "turn", F.struct(*PROBE_ORDER).alias("resolver"))
     served = stage(queue.rows.join(resolvers, [*ENDPOINT, "turn"], "left"))
 

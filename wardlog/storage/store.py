@@ -3,11 +3,14 @@
 from pyspark.sql import SparkSession
 
 from wardlog import schemas
+from wardlog.cluster import files
 from wardlog.storage.change_log import AlertStore, ChangeLog
 from wardlog.storage.snapshots import Snapshots
 from wardlog.storage.table import Layout, Period, Table
 
 SYSLOG_FOLDER = "syslog"
+_BEATS_FOLDER = "beats"
+_ALERTS_FOLDER = "alerts"
 
 _SYSLOG = Layout(schemas.STORED_SYSLOG, ("line_id", "origin"))
 _NOISE = Layout(schemas.STORED_NOISE, ("line_id",))
@@ -25,9 +28,9 @@ class Store:
 
         self.syslog = self._table(SYSLOG_FOLDER, _SYSLOG)
         self.noise = self._table("noise", _NOISE)
-        self.beats = self._table("beats", _BEATS)
+        self.beats = self._table(_BEATS_FOLDER, _BEATS)
         self.winlog = self._table("winlog", _WINLOG)
-        self.alerts = AlertStore(spark, f"{root}/alerts")
+        self.alerts = AlertStore(spark, f"{root}/{_ALERTS_FOLDER}")
 
         self.attack_sessions = self._table("attack_sessions", _ATTACK_SESSIONS)
         self.sender_status = ChangeLog(
@@ -46,6 +49,12 @@ class Store:
             "responses", schemas.SEARCH_RESPONSES, "response_id"
         )
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Store | None":
+        """The store at ``root``, if events or alerts have been written there."""
+        folders = (SYSLOG_FOLDER, _BEATS_FOLDER, _ALERTS_FOLDER)
+        return cls(spark, root) if any(files.exists(spark, f"{root}/{name}") for name in folders) else None
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream records its progress and state."""
         return f"{self.root}/checkpoints/{stream}"

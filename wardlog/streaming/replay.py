@@ -37,9 +37,10 @@ class Replay:
         shares = [part / parts for part in range(1, parts + 1)]
         ends = timed.select(F.percentile_approx("_at", shares)).first()[0] or [0]
         passed = F.size(F.filter(F.lit(ends), lambda end: end < F.col("_at")))
-        writer = timed.withColumn("delivery", F.format_string("%06d", passed)).drop("_at").write
+        writer = timed.withColumn("delivery", passed).drop("_at").write
         writer.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
-        self._waiting = files.child_names(self._spark, f"{self._folder.path}/waiting")
+        written = files.child_names(self._spark, f"{self._folder.path}/waiting")
+        self._waiting = sorted(written, key=lambda name: int(name.partition("=")[2]))
 
     def stream(self) -> DataFrame:
         """The landed files as a stream."""
