@@ -35,7 +35,7 @@ def ingest_syslog(
 
 def audit_sudo(raw: DataFrame, store: Store, dialect: Dialect = STRICT) -> None:
     """Put every sudo event that is not noise into the alert store."""
-    store.alerts.append(SUDO, sudo_alerts(raw, dialect))
+    store.alerts.load(SUDO, sudo_alerts(raw, dialect), source=raw)
 
 
 def store_noise(raw: DataFrame, store: Store, dialect: Dialect = STRICT) -> None:

@@ -1,6 +1,6 @@
 """First, last and top rows per key, reduced on the map side before anything is shuffled."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the least ``order``."""
-    return _pick(rows, keys, order, F.min_by)
+    return _pick(rows, keys, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``."""
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(rows, keys, order, "max_by")
 
 
 def top_per_key(
@@ -28,12 +28,8 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= size)
 
 
-def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    row = F.call_function(aggregate, F.expr(f"struct({others})"), F.struct(*order))
+    picked = rows.groupBy(*keys).agg(row.alias("_row"))
+    return picked.selectExpr(*(f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns))

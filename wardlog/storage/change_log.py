@@ -62,7 +62,7 @@ class AlertStore:
             rows = self._table(self._snapshots.in_force(), self._schema).read()
         else:
             rows = self._kind_table(kind).read().withColumn("kind", F.lit(kind))
-        return rows.select(self._schema.names)
+        return rows.selectExpr(*self._schema.names)
 
     def current(self, kind: str | None = None) -> DataFrame:
         """Every alert at its highest version."""
@@ -70,9 +70,11 @@ class AlertStore:
 
     def append(self, kind: str, alerts: DataFrame) -> None:
         """Add the versions that are not stored yet. Alerts without a version get version 0."""
-        if "version" not in alerts.columns:
-            alerts = alerts.withColumn("version", F.lit(0))
-        self._kind_table(kind).append_new(alerts)
+        self._kind_table(kind).append_new(_versioned(alerts))
+
+    def load(self, kind: str, alerts: DataFrame, source: DataFrame) -> None:
+        """:meth:`append` for alerts too many to cache, whose times all occur in ``source``."""
+        self._kind_table(kind).load(_versioned(alerts), _versioned(source))
 
     def compact(self, imported: DataFrame | None = None) -> None:
         """Switch readers to a copy without superseded versions. Until then they see the old log.
@@ -91,5 +93,9 @@ class AlertStore:
         return self._table(f"{self._snapshots.in_force()}/kind={kind}", fields)
 
     def _table(self, path: str, schema: StructType) -> Table:
-        layout = Layout(schema.toDDL(), ("alert_id", "version"), Period.MONTH)
+        layout = Layout(schema.toDDL(), ("version", "alert_id"), Period.MONTH)
         return Table(self._spark, path, layout)
+
+
+def _versioned(alerts: DataFrame) -> DataFrame:
+    return alerts if "version" in alerts.columns else alerts.withColumn("version", F.lit(0))
