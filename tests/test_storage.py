@@ -166,3 +166,16 @@ def test_scratch_space_is_the_shared_checkpoint_folder():
     assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster({}))
+
+
+def test_a_local_session_without_a_checkpoint_folder_gets_one():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+
+    folder = scratch.shared_folder(session)
+
+    assert Path(folder).is_dir()
+    assert scratch.shared_folder(session) == folder

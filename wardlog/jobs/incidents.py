@@ -48,7 +48,8 @@ def _apply_once(
         if probes.isEmpty():
             return empty_frame(spark, schemas.STORED_ALERTS)
 
-    changes = changes_of(probes, store.alerts.current(OUTAGE))
+    maybe_open = availability.open_incidents(store.alerts.log(OUTAGE))
+    changes = changes_of(probes, store.alerts.current(OUTAGE, among=maybe_open))
     progress = last_per_key(applied.unionByName(probes), ENDPOINT, PROBE_ORDER)
     with journal.writing() as entry:
         together(
@@ -76,7 +77,7 @@ def merge_updates(updates: DataFrame, store: Store) -> DataFrame:
 
     Returns the ``update_count`` of each incident that an update named.
     """
-    updated = stage(availability.apply_updates(store.alerts.current(OUTAGE), updates))
+    updated = stage(availability.apply_updates(store.alerts.current(OUTAGE, among=updates), updates))
     unmatched = lookup_join(updates, updated.select("alert_id"), ["alert_id"], "anti")
     together(
         store.spark,

@@ -17,6 +17,7 @@ from wardlog.storage.table import save_table
 
 _SHARES = ("failure_share", "success_share", "sudo_share", "unparsed_share")
 _RESTARTS = 6
+_MIN_TASKS = 4
 _HOSTS_PER_TASK = 100_000
 
 
@@ -52,7 +53,7 @@ def _assign(hosts: DataFrame, clusters: int) -> DataFrame:
         return hosts.withColumn("cluster", F.array_position(mixes, mix).cast("int") - 1)
 
     # Seeding samples by position, so the layout must depend on nothing but the hosts.
-    tasks = 1 + hosts.count() // _HOSTS_PER_TASK
+    tasks = max(_MIN_TASKS, hosts.count() // _HOSTS_PER_TASK)
     points = hosts.withColumn("features", array_to_vector(mix))
     laid_out = points.repartition(tasks, "host").sortWithinPartitions("host")
     learner = partial(KMeans, k=clusters, predictionCol="cluster", initSteps=3, maxIter=200, tol=1e-6)

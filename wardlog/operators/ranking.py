@@ -29,7 +29,8 @@ def top_per_key(
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
-    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    row = F.call_function(aggregate, F.expr(f"struct({others})"), F.struct(*order))
-    picked = rows.groupBy(*keys).agg(row.alias("_row"))
-    return picked.selectExpr(*(f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns))
+    """Pick column by column. Packed into one struct, unused columns would be read and shuffled too."""
+    position = ", ".join(f"`{name}`" for name in order)
+    others = (name for name in rows.columns if name not in keys)
+    picks = (F.expr(f"{aggregate}(`{name}`, ({position})) AS `{name}`") for name in others)
+    return rows.groupBy(*keys).agg(*picks).select(rows.columns)

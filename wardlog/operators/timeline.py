@@ -161,7 +161,7 @@ def running_totals(
 ) -> DataFrame:
     """Add, per named value, its sum up to and including each row, and ``<name>_total`` over all.
 
-    Keys must not be null.
+    Keys must not be null. Without any, one task adds up the slices' totals, a row for each.
     """
 
     def add(before: Column, within: Column) -> Column:

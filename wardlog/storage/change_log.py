@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from wardlog import schemas
 from wardlog.operators.frames import conform
+from wardlog.operators.joins import lookup_join
 from wardlog.operators.ranking import last_per_key
 from wardlog.storage.snapshots import Snapshots
 from wardlog.storage.table import Layout, Period, Table
@@ -64,9 +65,15 @@ class AlertStore:
             rows = self._kind_table(kind).read().withColumn("kind", F.lit(kind))
         return rows.selectExpr(*self._schema.names)
 
-    def current(self, kind: str | None = None) -> DataFrame:
-        """Every alert at its highest version."""
-        return current_alerts(self.log(kind))
+    def current(self, kind: str | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Every alert at its highest version, or only those whose ``alert_id`` is ``among`` some rows.
+
+        A few alerts are picked out during the scan, so that the rest of the log is not shuffled.
+        """
+        log = self.log(kind)
+        if among is not None:
+            log = lookup_join(log, among.select("alert_id").distinct(), ["alert_id"], "semi")
+        return current_alerts(log)
 
     def append(self, kind: str, alerts: DataFrame) -> None:
         """Add the versions that are not stored yet. Alerts without a version get version 0."""
