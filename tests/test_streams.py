@@ -7,13 +7,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import arrow_table, at, event, rows
+from tests.support import arrow_table, at, event, events, rows
 from wardlog.cluster.session import LARGE_STATE_SETTINGS
 from wardlog.parsing.windows import cap_at_receipt
 from wardlog.rules.alerts import BREACH, OUTAGE, SSH, SUDO, USB
 from wardlog.sources import feeds
 from wardlog.streaming import detection, ingest
 from wardlog.streaming.collect import collect_stream
+from wardlog.streaming.replay import Replay, play
+from wardlog.streaming.stream import Stream
 
 DAY = 86_400
 
@@ -201,3 +203,18 @@ def test_collected_text_lines_get_unique_ids_once(spark, tmp_path):
     landed = feeds.RAW_SYSLOG.read(spark, landing)
     assert rows(landed.drop("line_id")) == [(at(5), f"10.0.0.{n}", "same") for n in (1, 1, 2)]
     assert len(set(rows(landed, "line_id"))) == 3
+
+
+def test_a_replay_delivers_every_row_in_order_and_leaves_the_session_alone(spark, store, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    recording = events(spark, [event(second // 2) for second in reversed(range(48))])
+    replay, batches = Replay(feeds.SYSLOG_EVENTS, recording, deliveries=12), []
+
+    def sink(batch):
+        batches.append(rows(batch.rows, "ts", "line_id"))
+
+    play([replay], [Stream(replay.stream(), sink, store.checkpoint("test"))])
+
+    assert len(batches) == 12
+    assert [row for batch in batches for row in batch] == rows(recording, "ts", "line_id")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"

@@ -1,11 +1,12 @@
 """Play recorded tables through streams, to rehearse a deployment or rebuild what it would write."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,8 @@ from wardlog.sources.feeds import Feed
 from wardlog.streaming.stream import Stream
 
 _ROWS_PER_DELIVERY = 200_000_000
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_ROWS_PER_TASK = 100_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _settings_lock = Lock()
 
@@ -33,7 +35,10 @@ class Replay:
         files.make_folder(self._spark, f"{self._folder.path}/landed")
 
         timed = rows.select(*StructType.fromDDL(feed.schema).names, F.unix_micros(time).alias("_at"))
-        parts = max(deliveries, math.ceil(timed.count() / _ROWS_PER_DELIVERY))
+        row_count = timed.count()
+        parts = max(deliveries, math.ceil(row_count / _ROWS_PER_DELIVERY))
+        self.rows_per_delivery = row_count // parts
+
         shares = [part / parts for part in range(1, parts + 1)]
         ends = timed.select(F.percentile_approx("_at", shares)).first()[0] or [0]
         passed = F.size(F.filter(F.lit(ends), lambda end: end < F.col("_at")))
@@ -63,24 +68,31 @@ def play(replays: Sequence[Replay], streams: Sequence[Stream]) -> None:
     from their checkpoints afterwards.
     """
     spark = streams[0].rows.sparkSession
+    settings = _settings_for(spark, replays)
     while unfinished := [replay for replay in replays if replay.has_more()]:
         for replay in unfinished:
             replay.deliver()
-        together(spark, *(partial(_run_delivery, stream) for stream in streams))
+        together(spark, *(partial(_run_available, stream, settings) for stream in streams))
     together(spark, *(stream.drain for stream in streams))
 
 
-def _run_delivery(stream: Stream) -> None:
-    """Skip the extra batch that closes windows early, as the next delivery follows at once.
-
-    A query copies the session's settings when it starts, so they are changed only for that moment.
-    """
-    settings = stream.rows.sparkSession.conf
-    with _settings_lock:
-        before = settings.get(_IDLE_BATCHES)
-        settings.set(_IDLE_BATCHES, False)
-        try:
-            query = stream.start(availableNow=True)
-        finally:
-            settings.set(_IDLE_BATCHES, before)
+def _settings_for(spark: SparkSession, replays: Sequence[Replay]) -> dict[str, int | bool]:
+    needed_tasks = max(replay.rows_per_delivery for replay in replays) // _ROWS_PER_TASK
+    useful_tasks = max(needed_tasks, spark.sparkContext.defaultParallelism)
+    return {
+        # Adaptive execution cannot merge partitions of state, and each costs files in every batch.
+        _PARTITIONS: min(useful_tasks, int(spark.conf.get(_PARTITIONS))),
+        # No extra batch is needed to close windows early, as the next delivery follows at once.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }
+
+
+def _run_available(stream: Stream, settings: Mapping[str, int | bool]) -> None:
+    """A query copies the session's settings when it starts, so they are changed only for that moment."""
+    session = stream.rows.sparkSession.conf
+    with _settings_lock, ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(session.set, name, session.get(name))
+            session.set(name, value)
+        query = stream.start(availableNow=True)
     query.awaitTermination()
