@@ -59,6 +59,45 @@ def test_the_whole_system_in_one_command(landed, store, command):
     assert rows(store.alerts.current(), "kind") == [("outage",), ("ssh",), ("ssh",), ("sudo",), ("usb",)]
 
 
+def test_commands_that_take_over_an_older_deployment(data_root, store):
+    for command, table in {
+        "import-events": "syslog_store",
+        "backfill": "archived_lines",
+        "ingest-beats": "raw_beats",
+        "import-alerts": "alert_log",
+        "import-responses": "search_responses",
+        "apply-updates": "incident_updates",
+    }.items():
+        before = data_files(store.root)
+
+        main([command, str(data_root / "sf0.001" / f"{table}.parquet"), "--store", store.root])
+
+        assert set(data_files(store.root)) > set(before), command
+
+
+def test_text_files_are_collected_and_routed(spark, tmp_path):
+    (tmp_path / "text" / "10.0.0.1").mkdir(parents=True)
+    (tmp_path / "text" / "10.0.0.1" / "auth.log").write_text(FAILURE)
+
+    main(["collect", "syslog", str(tmp_path / "text"), str(tmp_path / "landed"), "--until", "caught-up"])
+    main(["route", str(tmp_path / "landed"), str(tmp_path / "routed")])
+
+    routed = rows(spark.read.parquet(str(tmp_path / "routed")), "destination", "sender_ip", "message")
+    assert routed == [(name, "10.0.0.1", FAILURE) for name in ("auth.log", "forward", "xconsole")]
+
+
+def test_one_live_rule_on_its_own(store, tmp_path):
+    times = {"ts": at(7200).isoformat(), "collected_at": at(1).isoformat()}
+    plugged = {"type": "wineventlog", "event_id": 2003, "host": {"name": "pc1"}} | times
+    (tmp_path / "winlog").mkdir()
+    (tmp_path / "winlog" / "first.json").write_text(json.dumps(plugged))
+    options = ["--store", store.root, "--format", "json", "--until", "ended", "--delay", "5"]
+
+    main(["stream-rule", "usb", str(tmp_path / "winlog"), *options])
+
+    assert rows(store.alerts.current(), "kind", "ts") == [("usb", at(60))]
+
+
 def test_a_named_query_can_be_saved(spark, recorded, tmp_path):
     main(["query", "password_spray", "--data", recorded, "--save", str(tmp_path / "result")])
 
