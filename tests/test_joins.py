@@ -30,14 +30,32 @@ def test_salted_join_equals_a_plain_join(skewed, lookup, no_broadcast, how):
     assert rows(salted_join(skewed, lookup, ["key"], how, 100)) == rows(skewed.join(lookup, "key", how))
 
 
-def test_with_tasks_to_spare_none_gets_much_of_the_hot_key(skewed, lookup, no_broadcast, configure):
+def largest_task(joined):
+    return max(size for (size,) in rows(joined.groupBy(F.spark_partition_id()).count(), "count"))
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_split_even_if_one_partition_holds_it(skewed, lookup, no_broadcast, configure, hot_key):
     configure({"spark.sql.shuffle.partitions": 200, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    gathered = skewed.replace(0, hot_key).repartition(4, "key")
+
+    assert largest_task(gathered.join(lookup, "key", "left")) >= 2000
+    assert largest_task(salted_join(gathered, lookup, ["key"], "left", rows_per_shard=100)) < 500
+
+
+def test_chained_lookups_compute_the_large_side_once(spark, skewed, lookup, no_broadcast):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
 
-    def largest_task(joined):
-        return max(size for (size,) in rows(joined.groupBy(F.spark_partition_id()).count(), "count"))
+    joined = skewed.mapInArrow(counting, skewed.schema)
+    for name in ("first", "second"):
+        joined = salted_join(joined, lookup.withColumnRenamed("value", name), ["key"], "left", 100)
 
-    assert largest_task(skewed.join(lookup, "key", "left")) >= 2000
-    assert largest_task(salted_join(skewed, lookup, ["key"], "left", rows_per_shard=100)) < 500
+    assert len(rows(joined)) == computed.value == 4000
 
 
 def test_a_lookup_is_broadcast_only_within_the_threshold(skewed, lookup, configure):

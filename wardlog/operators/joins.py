@@ -12,26 +12,27 @@ from wardlog.cluster.scratch import Staged, stage
 ROWS_PER_SHARD = 100_000
 ROWS_PER_TILE = 1_000
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
-_MAX_HOT_KEYS = 10_000
+# Shards grow with the table so that it has at most this many, which bounds the list of hot keys.
+_MAX_SHARDS = 100_000
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame | Staged, lookup: DataFrame | Staged, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key. ``how`` is an inner or left kind of join.
 
     The lookup is written and measured first. Within Spark's broadcast threshold it is
     broadcast and ``rows`` do not move; beyond it, :func:`salted_join` takes over.
     """
-    staged = lookup if isinstance(lookup, Staged) else stage(lookup)
-    if staged.size_in_bytes() <= _broadcast_threshold(rows.sparkSession):
-        return rows.join(F.broadcast(staged.rows), list(keys), how)
-    return salted_join(rows, staged.rows, keys, how)
+    lookup = _staged(lookup)
+    if not fits_broadcast(lookup):
+        return salted_join(rows, lookup.rows, keys, how)
+    large = rows.rows if isinstance(rows, Staged) else rows
+    return large.join(F.broadcast(lookup.rows), list(keys), how)
 
 
 def salted_join(
-    rows: DataFrame,
+    rows: DataFrame | Staged,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
@@ -39,24 +40,31 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that splits each hot key of ``rows`` into shards and copies its lookup row.
 
-    The input partition picks the shard, which also spreads identical rows and survives a retry.
+    ``rows`` are computed once, into files. A row's place in them picks its shard, which spreads
+    identical rows however they were partitioned, and is the same when a task is retried.
     """
-    keys = list(keys)
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-    hottest = sizes.where(F.col("_shards") > 1).orderBy(F.desc("_shards")).limit(_MAX_HOT_KEYS)
-    hot = stage(hottest).rows
-    if hot.isEmpty():
-        return rows.join(lookup, keys, how)
+    keys, written = list(keys), _staged(rows).rows
+    total = written.count()
+    if total <= rows_per_shard:
+        return written.join(lookup, keys, how)
+    shard_size = max(rows_per_shard, total / _MAX_SHARDS)
+    sizes = written.groupBy(*keys).agg(F.ceil(F.count("*") / shard_size).alias("_shards"))
+    hot = F.broadcast(stage(sizes.where(F.col("_shards") > 1)).rows)
     shards = F.coalesce("_shards", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_shards")
+        return null_safe_join(side, hot, keys, "left").withColumn("_salt", salt).drop("_shards")
 
-    left = salted(rows, F.spark_partition_id() % shards)
-    right = salted(lookup, every_shard(shards))
+    placed = written.withColumn("_salt", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    left, right = salted(placed, F.pmod("_salt", shards)), salted(lookup, every_shard(shards))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(table: Staged) -> bool:
+    """Whether the measured size of ``table`` is within Spark's broadcast threshold."""
+    return table.size_in_bytes() <= _broadcast_threshold(table.rows.sparkSession)
+
+
 def own_shard(shards: Column | str, *identity: Column | str) -> Column:
     """A row's shard, from a hash of ``identity``, so that a retried task picks the same."""
     return F.pmod(F.xxhash64(*identity), shards)
@@ -81,6 +89,10 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _staged(rows: DataFrame | Staged) -> Staged:
+    return rows if isinstance(rows, Staged) else stage(rows)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     if setting.startswith("-"):
