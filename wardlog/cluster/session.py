@@ -3,7 +3,8 @@
 No result depends on these settings: every function also works in a session built elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,19 @@ LARGE_STATE_SETTINGS = {
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create the session, or return the active one. ``settings`` override the defaults."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session ``settings`` for the block, then put the former ones back."""
+    former = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
