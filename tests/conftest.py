@@ -17,7 +17,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     """A local session. Its zone is far from UTC, to show that no result depends on it."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": os.environ.get("TEST_MASTER", "local[*]"),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -46,7 +46,7 @@ def edited(rng, line, edits):
 
 def test_one_line_of_each_component_stays(spark, monkeypatch):
     """Chains and loose families, in which many links do not pass through a bucket's most frequent line."""
-    monkeypatch.setattr(line_dedup, "TILE_CHARS", 2000)
+    monkeypatch.setattr(line_dedup, "BLOCK_CHARS", 2000)
     rng = random.Random(1)
     lines = ["", "  ", "short", "short", "Short", "😀é中" * 9, "😀é中" * 9 + "😀", *["a common footer"] * 100]
     for _ in range(4):

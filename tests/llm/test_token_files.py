@@ -5,7 +5,6 @@ import random
 import struct
 import zlib
 from itertools import accumulate
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -28,12 +27,13 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name):
     rng = random.Random(1)
     parts = [" ", " ", " ", "\n", "\t", "\x1f", "\x85", "\xa0", "\u2003", "\u3000", "'s", "'", "the", "É", "ß"]
     parts += ["7", ".", "😀", "中", "\x00", "<|endoftext|>"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5000)]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(4000)] + [""] * 1000
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
 
-    ids, bounds = PieceEncoder(Path(tokenizer_file(name)).read_text()).encode(pa.array(["skipped", *texts])[1:])
+    encoder = PieceEncoder(Tokenizer.from_file(tokenizer_file(name)), memo_bytes=2000)
+    calls = (encoder.encode(pa.array(texts)[first : first + 1000]) for first in range(0, 5000, 1000))
 
-    encoded = [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])]
+    encoded = [ids[start:stop].tolist() for ids, bounds in calls for start, stop in zip(bounds, bounds[1:])]
     assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 

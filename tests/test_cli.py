@@ -7,8 +7,10 @@ import pytest
 from tests.support import at, data_files, numbered, rows
 from wardlog.cli import main
 from wardlog.plans.catalog import named_queries
+from wardlog.streaming.stream import DrainedError
 
 FAILURE = "<38>Jan  2 00:00:01 srv1 sshd[1]: Failed password for bob from 192.0.2.1 port 22 ssh2"
+NOISE = "<85>Jan  2 00:00:01 web-1 sshd[1]: pam_unix(sshd:auth): check pass; user unknown"
 SUDO = "<85>Jan  2 00:00:01 web-1 sudo: bob : TTY=pts/0 ; PWD=/ ; USER=root ; COMMAND=/bin/ls"
 
 
@@ -35,7 +37,13 @@ def test_scheduled_commands(landed, store, tmp_path, capsys):
         ["stream-feed", "beats", landed["beats"], "--format", "json", "--until", "caught-up"],
         ["ssh-rule", "--tick", "2025-01-02T01:06:00+01:00", "--limit", "3"],
         ["usb-rule", *tick],
-        ["availability-rule", landed["probes"], "--format", "json", *tick],
+        ["ingest-probes", landed["probes"], "--format", "json"],
+        ["availability-rule", *tick],
+        ["availability-rule", landed["probes"], "--format", "json"],
+        ["keep-evidence", "--limit", "3"],
+        ["summarize", landed["syslog"], "--format", "json"],
+        ["show", "daily-activity", "--save", str(tmp_path / "report")],
+        ["merge-files"],
         ["sketch-remotes", "--dates", "2025-01-02"],
         ["compact"],
         ["export-alerts", str(tmp_path / "export")],
@@ -47,6 +55,8 @@ def test_scheduled_commands(landed, store, tmp_path, capsys):
     assert alerts == [("outage", at(1)), ("ssh", at(300)), ("sudo", at(1)), ("usb", at(60))]
     assert len(data_files(tmp_path / "export")) == 4
     assert rows(store.remote_sketches.current(), "host", "line_count") == [("srv1", 3)]
+    assert store.ssh_evidence.read().count() == 6
+    assert rows(store.spark.read.parquet(str(tmp_path / "report"))) == [(at(0).date(), "detail", 4, 3, 2, 1, 1, 1)]
     assert capsys.readouterr().out == f"{store.root}/syslog/event_date=2025-01-02\n"
 
 
@@ -88,14 +98,57 @@ def test_text_files_are_collected_and_routed(spark, tmp_path):
 
 def test_one_live_rule_on_its_own(store, tmp_path):
     times = {"ts": at(7200).isoformat(), "collected_at": at(1).isoformat()}
-    plugged = {"type": "wineventlog", "event_id": 2003, "host": {"name": "pc1"}} | times
+    plugged = [{"type": "wineventlog", "event_id": 2003, "host": {"name": f"pc{n}"}} | times for n in range(11)]
     (tmp_path / "winlog").mkdir()
-    (tmp_path / "winlog" / "first.json").write_text(json.dumps(plugged))
-    options = ["--store", store.root, "--format", "json", "--until", "ended", "--delay", "5"]
+    (tmp_path / "winlog" / "first.json").write_text("\n".join(map(json.dumps, plugged)))
+    options = ["--store", store.root, "--format", "json", "--until", "ended", "--delay", "5", "--all-hosts"]
 
     main(["stream-rule", "usb", str(tmp_path / "winlog"), *options])
 
-    assert rows(store.alerts.current(), "kind", "ts") == [("usb", at(60))]
+    assert rows(store.alerts.current(), "kind", "ts") == [("usb", at(7200))] * 11
+
+
+def land_lines(folder, messages):
+    folder.mkdir()
+    records = numbered({"ts": at(1).isoformat(), "sender_ip": "a", "message": text} for text in messages)
+    (folder / "first.json").write_text("\n".join(map(json.dumps, records * 2)))
+    return str(folder)
+
+
+def test_raw_lines_are_watched_for_breaches(landed, store, tmp_path):
+    lines = land_lines(tmp_path / "lines", [FAILURE] * 10 + [FAILURE.replace("Failed", "Accepted"), NOISE])
+    inputs = [f"--{name}={folder}" for name, folder in (landed | {"syslog": lines}).items()]
+    options = ["--store", store.root, "--format", "json", "--until", "ended", "--limit", "12", "--keep-noise"]
+
+    main(["stream", "--intrusions", "--lenient", *inputs, *options])
+
+    assert rows(store.alerts.current(), "kind", "event_count") == [("breach", 10), ("outage", None), ("usb", None)]
+    assert rows(store.attack_sessions.read(), "failures") == [(10,)]
+    assert rows(store.noise.read(), "reason") == [("check_pass",)]
+    with pytest.raises(DrainedError):
+        main(["watch", lines, *options])
+
+
+def test_single_streams_take_the_options_of_their_batch_commands(spark, store, tmp_path):
+    lines, options = land_lines(tmp_path / "lines", [FAILURE, NOISE]), ["--store", store.root, "--until", "ended"]
+
+    main(["stream-feed", "syslog", lines, "--format", "json", "--lenient", "--keep-noise", *options])
+    main(["stream-rule", "ssh", store.syslog.path, "--limit", "1", *options])
+
+    assert rows(store.noise.read(), "host") == [("web-1",)]
+    assert rows(store.alerts.current(), "kind", "event_count") == [("ssh", 1)] * 2
+
+
+def test_a_saved_model_scores_new_lines(spark, landed, recorded, tmp_path):
+    model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
+    scoring = ["score-addresses", model, landed["syslog"], scores, "--format", "json"]
+    with pytest.raises(FileNotFoundError, match="no fitted model"):
+        main(scoring)
+
+    main(["query", "hostile_address_model", "--data", recorded, "--model-dir", model])
+    main(scoring)
+
+    assert rows(spark.read.parquet(scores).where("score > 0.5"), "rhost", "failures") == [("192.0.2.1", 3)]
 
 
 def test_a_named_query_can_be_saved(spark, recorded, tmp_path):
@@ -116,6 +169,7 @@ def test_named_queries_read_a_store_and_keep_their_model(spark, landed, store, t
     assert rows(baselines, "host", "baseline_mean") == [("a", 1 / 96), ("srv1", 3 / 96)]
     assert rows(named_queries()["usb_user_attribution"](spark, store.root), "host") == [("pc1",)]
     assert rows(named_queries()["open_incident_queue"](spark, store.root), "host") == [("web",)]
+    assert rows(named_queries()["endpoint_daily_uptime"](spark, store.root), "down_seconds") == [(300,)]
     with pytest.raises(SystemExit, match="takes no cutoff"):
         main(["query", "password_spray", *model])
 

@@ -1,16 +1,20 @@
 """Reading and writing JSON. The documents, broken ones included, are made up for the tests."""
 
 import json
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, data_files, frame, rows, sql
 from wardlog import schemas
 from wardlog.jobs.export import export_alerts
-from wardlog.parsing.windows import parse_documents
+from wardlog.parsing.responses import flatten_buckets, parse_responses
+from wardlog.parsing.windows import ignore_older, parse_documents, select_channels
 from wardlog.plans.ingest import alerts_json_export
 
 STAMP = '"@timestamp":"2025-01-02T00:00:00Z"'
+TRAILERS = ("}", "]", "]}", " x", '],"x":[1', '],"complete":true} junk', '"}', "{}", ',"a":{}}')
 
 
 def parsed(spark, payloads, column):
@@ -22,12 +26,61 @@ def test_only_one_complete_json_object_is_valid(spark):
     whole = f"{{{STAMP}}}"
     members = ("", '"a":NaN', "'a':1", '"a":01', '"a":1.', '"a":"\t"', '"a":"\\x"', '"a":1.5,2.5:1')
     invalid = [None, "", "null", "7", whole[:-1], f"[{whole}]", *(f"{{{STAMP},{bad}}}" for bad in members)]
-    invalid += [whole + rest for rest in ("}", "]", "]}", " x", whole, f",{whole}")]
+    invalid += [whole + rest for rest in (*TRAILERS, whole, f",{whole}")]
     valid = [whole, f" {whole}\n", f'{{{STAMP},"a":1,"a":2}}', f'{{"host":[1],"event_data":3,{STAMP}}}']
+    valid += [f'{{{STAMP},"{name}":{{"x":1,"x":2}}}}' for name in ("event_data", "host")]
+    valid += [f'{{"deep":{"[" * 5000}{"]" * 5000},"brace":"}}",{STAMP}}}']
 
     assert parsed(spark, invalid + valid, "ts") == [None] * len(invalid) + [at(0)] * len(valid)
 
 
+def test_mangled_payloads_are_judged_as_by_a_strict_parser(spark):
+    def strictly_read(payload):
+        try:
+            document = json.loads(payload, parse_int=str, parse_float=str)
+        except ValueError:
+            return None
+        if isinstance(document, dict) and "@timestamp" in document:
+            return document.get("message") if isinstance(document.get("message"), str) else ""
+
+    def mangled(text):
+        for _ in range(rng.randint(0, 2)):
+            place = rng.randrange(len(text) + 1)
+            text = text[:place] + rng.choice(["", *'{}[]",:\\-0.e1 =\t']) + text[place + rng.randint(0, 1) :]
+        return text
+
+    rng = random.Random(1)
+    before, after = '{"a":[1,-0.5e3,{"b":"}\\""}],', ',"host":{"name":null},"message":-10.50}'
+    payloads = [mangled(before) + STAMP + mangled(after) for _ in range(6000)]
+    expected = list(map(strictly_read, payloads))
+
+    assert 600 < expected.count(None) < 5400
+    assert parsed(spark, payloads, F.when(F.isnotnull("ts"), F.coalesce("message", F.lit("")))) == expected
+
+
+def test_response_buckets_are_read_only_from_complete_bodies(spark):
+    remotes = '{"buckets":[{"key":"","doc_count":2},{"key":"\\u010d","x":1,"x":2}]}'
+    body = f'{{"aggregations":{{"ssh":{{"buckets":[{{"key":"a","doc_count":3,"uniq_ips":{remotes}}},7]}}}}}}'
+    bodies = [body, None, body[:-1], '{"aggregations":{"ssh":{"buckets":"[{}]"}}}', *(body + end for end in TRAILERS)]
+    responses = [(n, at(0), "ssh", text) for n, text in enumerate(bodies)]
+
+    buckets = flatten_buckets(parse_responses(frame(spark, schemas.SEARCH_RESPONSES, responses * 2)))
+
+    assert rows(buckets.drop("rule_name", "ts")) == [
+        (0, 1, 0, "a", None, 3),
+        (0, 1, 1, "a", "", 2),
+        (0, 1, 2, "a", "č", None),
+        (0, 2, 0, None, None, None),
+    ]
+
+
+def test_an_agent_sends_application_events_up_to_exactly_72_hours_old(spark):
+    limit = 72 * 3600
+    ages = [("Application", limit), ("Application", limit + 0.001), ("System", 9 * limit), ("system", 0), (None, 0)]
+    records = [(n, at(age), at(0), None, None, channel) for n, (channel, age) in enumerate(ages)]
+    assert rows(ignore_older(select_channels(frame(spark, schemas.STORED_BEATS, records))), "beat_id") == [(0,), (2,)]
+
+
 def test_a_timestamp_must_be_real_and_state_its_offset(spark):
     readings = {
         "2025-01-02T01:30:00+01:30": at(0),
@@ -51,7 +104,7 @@ def test_a_timestamp_must_be_real_and_state_its_offset(spark):
     [
         ("event_id", {"7": 7, "-7": -7, '"007"': 7, '"-7"': None, '" 7"': None, "7.0": None, "true": None}),
         ("event_id", {"2147483647": 2**31 - 1, "2147483648": None, "[7]": None, '"٣"': None}),
-        ("message", {"1.50": "1.50", "1E3": "1E3", "9" * 50: "9" * 50, "false": "false", "null": None}),
+        ("message", {"-0": "-0", "1.50": "1.50", "1E3": "1E3", "9" * 50: "9" * 50, "false": "false", "null": None}),
         ("message", {'"{\\"a\\": 1.50}"': '{"a": 1.50}', '{"a":1}': None, "[]": None, '""': ""}),
         ("host", {'{"name":5}': "5", '"DC"': None, '"{\\"name\\":\\"DC\\"}"': None, '[{"name":"DC"}]': None}),
     ],

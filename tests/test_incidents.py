@@ -1,14 +1,17 @@
 """The jobs that open, resolve and update incidents, also when they are stopped or repeated."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from tests.support import at, data_files, frame, ordered, rows
 from wardlog import schemas
-from wardlog.jobs.incidents import catch_up, merge_updates, run_availability_rule
+from wardlog.cluster import files
+from wardlog.jobs.incidents import UPDATED_SINCE, catch_up, merge_updates, run_availability_rule
 from wardlog.rules.alerts import OUTAGE
 from wardlog.storage.change_log import AlertStore
+from wardlog.storage.table import Table
 
 
 def store_open_incidents(store, hosts):
@@ -107,3 +110,61 @@ def test_updates_keep_other_fields_and_can_be_applied_again(spark, store):
         ("other", 0, "usb", None, None),
     ]
     assert rows(store.unmatched_updates.read(), "update_id") == [(4,), (5,)]
+
+
+def test_a_backlog_is_applied_even_after_a_scheduled_run(spark, store):
+    backlog = probes(spark, [(10, "web", False), (600, "web", True), (3600, "web", True)])
+
+    run_availability_rule(backlog, store, at(3600))
+    catch_up(backlog, store)
+
+    assert incidents(store) == [("web", at(10), at(600))]
+    assert catch_up(backlog, store).isEmpty()
+
+
+def test_probes_in_any_order_end_as_if_they_had_come_in_order(spark, store):
+    rng = random.Random(2)
+    results = [(900 * (n // 4), rng.choice("abcdefgh"), rng.choice([True, False, False])) for n in range(400)]
+    store_open_incidents(store, "a" * 9 + "bbz")
+    expected = applied_one_by_one(incidents(store), results)
+    arrivals = rng.sample(range(400), 400)
+
+    for known in (100, 250, 400):
+        catch_up(probes(spark, results).where(f"probe_id IN {tuple(arrivals[:known])}"), store)
+
+    assert incidents(store) == expected
+
+
+def test_an_update_is_applied_once_and_no_late_probe_undoes_it(spark, store):
+    store_open_incidents(store, ["web"])
+    results = [(10, "web", True), (60, "web", True), (5, "web", False)]
+    reopening = frame(spark, schemas.INCIDENT_UPDATES, [(1, "i0", at(20), False, None)])
+
+    catch_up(probes(spark, results[:1]), store)
+    merge_updates(reopening, store)
+    catch_up(probes(spark, results), store)
+    merge_updates(reopening, store)
+
+    assert rows(store.alerts.current(OUTAGE), "version", "resolved", "resolved_time") == [(3, True, at(60))]
+    assert rows(store.refused_probes.read(), "probe_id", "reason") == [(2, UPDATED_SINCE)]
+
+
+def test_a_run_after_thousands_of_ticks_reads_no_history(spark, store, monkeypatch):
+    journal = Path(store.root) / "availability_journal" / ("0" * 12) / ("0" * 12)
+    for number in range(3000):
+        (journal / f"{number // 100:012d}" / f"snapshot={number:012d}-abandoned").mkdir(parents=True)
+    latest = probes(spark, [(60, "web", False), (120, "web", False)])
+    run_availability_rule(latest, store, at(60))
+    listed, child_names = [], files.child_names
+
+    def noting_names(session, path):
+        listed.extend(names := child_names(session, path))
+        return names
+
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "child_names", noting_names)
+        patch.delattr(Table, "read")
+        run_availability_rule(latest, store, at(120))
+
+    assert len(listed) < 100
+    assert incidents(store) == [("web", at(60), None)]

@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import at, data_files, event, events, frame, rows, sql
 from wardlog import schemas
+from wardlog.analytics.addresses import final_verdicts
 from wardlog.models import host_behaviour, hostile_addresses, login_habits, outage_risk, templates
 from wardlog.plans import models
 from wardlog.sources import feeds
@@ -45,6 +46,31 @@ def test_without_both_classes_addresses_are_scored_by_their_failures(spark, tmp_
     scored = hostile_addresses.score_addresses(logs, verdicts, at(1), str(tmp_path))
 
     assert rows(scored) == [("192.0.2.1", "train", True, 0.5)]
+    assert json.loads(data_files(tmp_path / "quality")[0].read_text())["model"] == "baseline"
+    with pytest.raises(FileNotFoundError, match="no fitted model"):
+        hostile_addresses.score_with_saved_model(logs, str(tmp_path / "elsewhere"))
+
+
+def test_a_saved_model_carries_over_to_new_lines(spark, recorded, tmp_path):
+    new = models.saved_model_scoring(spark, recorded, model_dir=str(tmp_path))
+    judged = new.join(final_verdicts(feeds.ADDRESS_VERDICTS.table(spark, recorded)), "rhost").dropna().toPandas()
+    assert auc(judged.hostile, judged.score) >= 0.8
+
+    reloaded = hostile_addresses.score_with_saved_model(feeds.SYSLOG_EVENTS.table(spark, recorded), str(tmp_path))
+    assert rows(reloaded, "rhost", "score") == rows(models.hostile_address_model(spark, recorded), "rhost", "score")
+
+
+def test_peer_groups_spread_until_no_label_changes(spark):
+    chain = [(f"user{n}", f"host{n + step}") for n in range(6) for step in (0, 1)]
+    groups = login_habits.peer_groups(frame(spark, "user_name STRING, host STRING", chain))
+    assert rows(groups, "peer_group") == [("host6",)] * 6
+
+
+def test_empty_clusters_restart_at_the_farthest_hosts(spark):
+    shares = [0.0, 0.01, 0.5, 0.51, 1.0]
+    hosts = frame(spark, ", ".join(f"{name} DOUBLE" for name in SHARES), [(share, 0, 0, 0) for share in shares])
+    settled = host_behaviour.settle_clusters(hosts, [[0.0] * 4, [9.0] * 4], clusters=3)
+    assert rows(settled.groupBy("cluster").max("failure_share").drop("cluster")) == [(0.01,), (0.51,), (1.0,)]
 
 
 def test_outage_risk_is_no_worse_than_the_past_share_of_failures(spark, recorded):

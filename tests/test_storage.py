@@ -5,14 +5,19 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, data_files, event, events, frame, rows
+from tests.support import at, data_files, event, events, frame, rows, sql, tuples
 from wardlog import schemas
 from wardlog.cluster import files, scratch
 from wardlog.cluster.files import OwnedFolder
-from wardlog.jobs import detection, ingest, retention
+from wardlog.jobs import detection, ingest, merge, retention
+from wardlog.plans.catalog import sql_definitions
+from wardlog.plans.ingest import aged_store_report
 from wardlog.sources import feeds
+from wardlog.storage import table
 from wardlog.storage.snapshots import Snapshots
 
 DAY = 86_400
@@ -37,16 +42,20 @@ def test_rerunning_the_jobs_writes_nothing(spark, small, landed, store):
         detection.detect_all(*landed, store)
         detection.alert_from_responses(feeds.SEARCH_RESPONSES.table(spark, small), store)
         ingest.store_noise(feeds.RAW_SYSLOG.table(spark, small), store)
+        detection.keep_evidence(store.syslog.read(), store.beats.read(), store.probes.read(), store)
         return data_files(store.root)
 
     assert run_jobs() == run_jobs()
+    kept = (store.ssh_evidence, store.usb_evidence, store.outage_evidence)
+    cited = {alert_id for evidence in kept for alert_id in rows(evidence.read(), "alert_id")}
+    assert cited == set(rows(store.alerts.log().where("kind <> 'sudo' AND source_pos IS NULL"), "alert_id"))
 
 
 def test_a_rerun_supplies_the_files_that_a_stopped_run_never_wrote(landed, store):
     def run_and_read():
         detection.detect_all(*landed, store)
         tables = (store.syslog.read(), store.beats.read(), store.invalid_beats.read())
-        return [rows(table) for table in (*tables, store.alerts.log().drop("connections"))]
+        return [rows(each) for each in (*tables, store.alerts.log().drop("connections"))]
 
     complete = run_and_read()
     for file in data_files(store.root)[::2]:
@@ -66,6 +75,93 @@ def test_line_ids_clash_only_within_one_origin(spark, store):
     assert store.syslog.read([at(DAY).date(), at(9 * DAY).date()]).count() == 1
 
 
+def two_days_of_lines(spark):
+    """Made-up lines, a minute apart, of which every input partition holds some of every hour."""
+    time = F.timestamp_seconds(F.col("id") * 60 + int(at(0).timestamp()))
+    lines = spark.range(2880).select(F.col("id").alias("line_id"), time.alias("ts"))
+    return lines.withColumns({"sender_ip": F.lit("10.0.0.1"), "message": F.lit("x")}).repartition(8)
+
+
+def ids_by_file(stored):
+    return [pq.read_table(file.removeprefix("file:"))["line_id"].to_pylist() for file in sorted(stored.inputFiles())]
+
+
+def test_a_load_writes_few_files_that_follow_each_other_in_time(spark, store, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    lines = two_days_of_lines(spark)
+
+    ingest.ingest_syslog(lines.union(lines), store)
+
+    contents = ids_by_file(store.syslog.read())
+    assert len(contents) in (8, 9)
+    assert sum(contents, []) == list(range(2880))
+
+
+def test_a_small_batch_with_an_old_row_fetches_only_its_own_keys(spark, store, monkeypatch):
+    lines, fetched = two_days_of_lines(spark), []
+    ingest.ingest_syslog(lines.where("line_id < 2875"), store)
+
+    def counting_stage(keys):
+        fetched.append(keys.count())
+        return scratch.stage(keys)
+
+    monkeypatch.setattr(table, "stage", counting_stage)
+    ingest.ingest_syslog(lines.where("line_id IN (3, 1500) OR line_id >= 2870"), store)
+
+    assert fetched == [7]
+    assert store.syslog.read().count() == 2880
+
+
+def test_merged_files_replace_the_small_ones_all_at_once(spark, store, monkeypatch):
+    def load(part):
+        ingest.ingest_syslog(two_days_of_lines(spark).where(f"line_id % 4 <= {part}"), store)
+
+    for part in range(3):
+        load(part)
+    stored = rows(store.syslog.read())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", stop)
+        merge.merge_event_files(store, 600)
+    assert rows(store.syslog.read()) == stored
+
+    for folder in merge.merge_event_files(store, 600):
+        shutil.rmtree(folder)
+    contents = ids_by_file(store.syslog.read())
+    assert (len(contents), sum(contents, [])) == (4, [n for n in range(2880) if n % 4 < 3])
+    assert rows(store.syslog.read()) == stored
+    assert merge.merge_event_files(store, 600) == []
+
+    load(3)
+    merge.merge_event_files(store)
+    assert ids_by_file(store.syslog.read()) == [list(range(1440)), list(range(1440, 2880))]
+
+
+def test_an_aged_store_reports_the_same_after_every_job_ran_again(spark, small, store):
+    raw, cutoff = feeds.RAW_SYSLOG.table(spark, small), at(-2 * DAY).date()
+    expected = sql(
+        small,
+        f"""
+        WITH syslog_store AS ({sql_definitions()["syslog_ingest"]}),
+             sessions AS ({sql_definitions()["attack_sessions"]})
+        SELECT event_date, if(event_date < '{cutoff}', 'summary', 'detail'), count(*),
+               count(*) FILTER (authentication = 'failure'), count(DISTINCT host), count(DISTINCT nullif(rhost, '')),
+               (SELECT count(*) FROM sessions WHERE started::DATE = event_date),
+               (SELECT count(*) FROM (SELECT max(ts) AS ts FROM raw_syslog GROUP BY sender_ip) s
+                WHERE s.ts::DATE = event_date)
+        FROM syslog_store GROUP BY event_date
+        """,
+    )
+    assert rows(aged_store_report(spark, small)) == tuples(expected)
+
+    for part in range(2):
+        ingest.ingest_syslog(raw.where(f"line_id % 2 = {part}"), store)
+    for _ in range(2):
+        retention.summarize_activity(raw, store)
+        shutil.rmtree(Path(store.root) / retention.summarize_expired(store, cutoff)[0])
+        merge.merge_event_files(store)
+    assert rows(aged_store_report(spark, store.root)) == tuples(expected)
+
+
 def test_backfill_sets_undatable_lines_aside_once(spark, store):
     # Made-up lines; the second has a German month.
     texts = ["Jan  1 10:00:00 srv1 cron: x", "Okt  1 10:00:00 srv1 cron: x"]

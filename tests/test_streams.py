@@ -6,16 +6,15 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.support import arrow_table, at, event, events, rows
-from wardlog.cluster.session import LARGE_STATE_SETTINGS
-from wardlog.parsing.windows import cap_at_receipt
 from wardlog.rules.alerts import BREACH, OUTAGE, SSH, SUDO, USB
 from wardlog.sources import feeds
-from wardlog.streaming import detection, ingest
+from wardlog.streaming import arrivals, detection, ingest
 from wardlog.streaming.collect import collect_stream
 from wardlog.streaming.replay import Replay, play
-from wardlog.streaming.stream import Stream
+from wardlog.streaming.stream import DrainedError, Stream
 
 DAY = 86_400
 
@@ -104,8 +103,7 @@ def test_a_late_line_moves_only_first_seen(store):
     ]
 
 
-def test_ssh_alerts_wait_for_the_delay_and_then_never_change(store, configure):
-    configure(LARGE_STATE_SETTINGS)
+def test_ssh_alerts_wait_for_the_delay_and_then_never_change(store):
     live = Live(store, feeds.SYSLOG_EVENTS, detection.ssh_alert_stream)
 
     live.deliver([event(-1)] * 9 + [event(60, host="other")])
@@ -115,6 +113,10 @@ def test_ssh_alerts_wait_for_the_delay_and_then_never_change(store, configure):
     live.deliver([event(-400)] * 20)
     live.finish()
     assert rows(store.alerts.log(SSH), "ts", "event_count") == [(at(0), 10), (at(300), 10)]
+    assert "RocksDBStateStoreProvider" in (Path(store.checkpoint("ssh_alerts")) / "offsets" / "0").read_text()
+
+    with pytest.raises(DrainedError):
+        live.deliver([event(100)])
 
 
 def test_any_later_event_closes_a_usb_minute(store):
@@ -126,21 +128,32 @@ def test_any_later_event_closes_a_usb_minute(store):
     assert rows(store.alerts.log(USB), "ts", "host") == [(at(60), "pc1")]
 
 
-def test_a_clock_far_ahead_does_not_silence_the_usb_rule(store):
-    def plugged(host, dated, received):
-        times = {"ts": at(dated), "collected_at": at(received)}
-        return {"type": "wineventlog", "event_id": 2003, "host": {"name": host}} | times
+def plugged(host, dated, received):
+    times = {"ts": at(dated), "collected_at": at(received)}
+    return {"type": "wineventlog", "event_id": 2003, "host": {"name": host}} | times
 
-    def build(winlog, store):
-        return detection.winlog_usb_alert_stream(cap_at_receipt(winlog), store)
 
-    live = Live(store, feeds.WINLOG, build)
+def test_a_clock_far_ahead_does_not_silence_the_usb_rule(store):
+    live = Live(store, feeds.WINLOG, detection.winlog_usb_alert_stream)
 
     live.deliver([plugged("ahead", 365 * DAY, 1)])
-    live.deliver([plugged("correct", 100, 101)])
+    live.deliver([plugged("correct", 100, 101), plugged("fast", 190, 101)])
+    live.finish()
+
+    alerts = rows(store.alerts.log(USB), "ts", "host")
+    assert alerts == [(at(120), "correct"), (at(240), "fast"), (at(365 * DAY), "ahead")]
+
+
+def test_by_arrival_a_future_event_counts_at_every_tick_and_a_late_one_at_none(store):
+    live = Live(store, feeds.WINLOG, arrivals.usb_arrival_stream)
+
+    live.deliver([plugged("ahead", 365 * DAY, 60), plugged("late", 60, 61)], then_crash=True)
+    live.deliver([plugged("other", 170, 170) | {"event_id": 1}])
     live.finish()
 
-    assert rows(store.alerts.log(USB), "ts", "host") == [(at(60), "ahead"), (at(120), "correct")]
+    assert rows(store.alerts.log(USB), "ts", "host") == [(at(tick), "ahead") for tick in (60, 120, 180)]
+    counts = rows(store.usb_arrivals.read(), "host", "event_count", "future_count", "late_count")
+    assert counts == [("ahead", 1, 1, 0)] * 3 + [("late", 0, 0, 1)]
 
 
 def test_an_incident_survives_disorder_restarts_and_long_silence(store):

@@ -7,6 +7,7 @@ import pytest
 from tests.support import at, frame, plan, rows
 from wardlog import schemas
 from wardlog.parsing.archive import date_lines
+from wardlog.parsing.envelope import DAEMON_ENVELOPE, parse_envelope
 from wardlog.parsing.routing import route_by_priority
 from wardlog.parsing.syslog import LENIENT, STRICT, drop_noise, normalize
 from wardlog.sources.feeds import RAW_SYSLOG
@@ -122,3 +123,16 @@ def test_archived_lines_get_the_latest_time_before_rotation(spark, stamp, rotate
     dated = date_lines(frame(spark, schemas.ARCHIVED_LINES, [line]))
 
     assert rows(dated, "ts") == [(expected and datetime(*expected, tzinfo=UTC),)]
+
+
+def test_the_daemon_envelope_keeps_whole_program_names(spark):
+    texts = ["systemd-logind[7]: New session", "a[1]: b[]: ", "kernel: no process id"]
+    raw = [(n, at(0), "10.0.0.1", f"<30>Jan  2 00:00:00 srv1 {text}") for n, text in enumerate(texts)]
+
+    parsed = parse_envelope(frame(spark, schemas.RAW_SYSLOG, raw), DAEMON_ENVELOPE)
+
+    assert rows(parsed, "line_id", "host", "program", "pid", "msg", "parse_failed") == [
+        (0, "srv1", "systemd-logind", "7", "New session", False),
+        (1, "srv1", "a[1]: b", None, None, False),
+        (2, "10.0.0.1", None, None, None, True),
+    ]

@@ -20,8 +20,12 @@ from wardlog.rules.schedule import Schedule
 
 _LAST_HOUR = Schedule(period=5 * MINUTE, lookback=HOUR)
 
-# The fields in which the Linux packet filter logs a packet's source and destination port.
-_DROPPED_PACKET = Shape("packet", rf" SRC=({IP})(?: [^\n]*?)? DPT=({INT})", ("rhost", "port"))
+# The Linux packet filter logs a rule's prefix, then the packet's source and destination port.
+_LOGGED_PACKET = Shape(
+    "packet", rf"\A(?>([^\n]*?) SRC=)((?>{IP}))(?: [^\n]*?)? DPT=({INT})", ("prefix", "rhost", "port")
+)
+# How such prefixes say that the packet was not let in.
+_REFUSAL = r"(?i)\A[^=]*(?<![a-z])(?:drop|block|reject|deny|denied)"
 
 
 def is_guess() -> Column:
@@ -84,18 +88,21 @@ def slow_guessing(events: DataFrame, min_failures: int = 20, min_hours: int = 6)
 
 
 def firewall_scans(raw: DataFrame, events: DataFrame, min_targets: int = 5) -> DataFrame:
-    """Addresses whose packets the firewalls dropped at ``min_targets`` hosts and ports on one date.
+    """Addresses whose packets the firewalls refused at ``min_targets`` hosts, or ports, on one date.
 
     ``ssh_failures`` counts the address's failed logins of that date: a scan that found something.
     """
     lines = parse_envelope(distinct_lines(raw, " DPT="), LENIENT_ENVELOPE)
-    drops = _DROPPED_PACKET.extract(lines.where(F.col("program") == "kernel"), "rest")
+    packets = _LOGGED_PACKET.extract(lines.where(F.col("program") == "kernel"), "rest")
+    drops = packets.where(F.col("prefix").rlike(_REFUSAL))
     address_day = [utc_date("ts").alias("event_date"), "rhost"]
     scans = drops.groupBy(address_day).agg(
-        F.count("*").alias("packets"), F.count_distinct("host", "port").alias("target_count")
+        F.count("*").alias("packets"),
+        F.count_distinct("host").alias("host_count"),
+        F.count_distinct("port").alias("port_count"),
     )
     failures = events.where(is_remote_failure()).groupBy(address_day).agg(F.count("*").alias("ssh_failures"))
-    wide = scans.where(F.col("target_count") >= min_targets)
+    wide = scans.where(F.greatest("host_count", "port_count") >= min_targets)
     return wide.join(failures, ["event_date", "rhost"], "left").fillna({"ssh_failures": 0})
 
 

@@ -13,11 +13,16 @@ from wardlog.operators.joins import lookup_join
 from wardlog.operators.ranking import first_per_key
 from wardlog.operators.timeline import instant_slice, running_totals, sessions, time_slice, with_previous
 from wardlog.parsing.envelope import LENIENT_ENVELOPE, distinct_lines, parse_envelope
-from wardlog.parsing.shapes import NAME, Shape
+from wardlog.parsing.shapes import Shape
 from wardlog.parsing.sshd import FAILURE, SUCCESS, is_failure, is_sshd, is_success
 from wardlog.rules.intrusion import guessed_logins, is_remote_login
 
-_LOGIN = Shape("login", rf"\A[^:]*: Accepted (password|publickey) for ({NAME}) ", ("method", "user_name"))
+# Anchored, because a client can put the same words into the account name of a failed attempt.
+_LOGIN = Shape(
+    "login",
+    r"\A[^:]*: (?:message repeated (\d{1,9}) times: \[ ?)?Accepted (password|publickey) for ([^ \n]+) from ",
+    ("repeats", "method", "user_name"),
+)
 
 
 def connections(events: DataFrame, gap: timedelta = timedelta(seconds=120)) -> DataFrame:
@@ -53,15 +58,17 @@ def login_methods(raw: DataFrame) -> DataFrame:
     """Per account, its logins by key and by password.
 
     The rules see only the latter, and only an account without any can give up its password.
+    A line that reports a repeated message counts that many times.
     """
     lines = parse_envelope(distinct_lines(raw, "Accepted "), LENIENT_ENVELOPE).where(is_sshd())
     by_password = F.col("method") == "password"
+    logins = F.coalesce(F.col("repeats").cast("bigint"), F.lit(1))
     return (
         _LOGIN.extract(lines, "rest")
         .groupBy("user_name")
         .agg(
-            F.count_if(~by_password).alias("key_logins"),
-            F.count_if(by_password).alias("password_logins"),
+            F.sum(F.when(by_password, 0).otherwise(logins)).alias("key_logins"),
+            F.sum(F.when(by_password, logins).otherwise(0)).alias("password_logins"),
             F.count_distinct(F.when(by_password, F.col("host"))).alias("password_hosts"),
             F.max(F.when(by_password, F.col("ts"))).alias("last_password_login"),
         )
@@ -96,7 +103,7 @@ def intruder_reach(events: DataFrame) -> DataFrame:
     entries = stage(guessed_logins(events).select(hop)).rows
     logins = events.where(is_success()).select(hop)
     machines = logins.select(F.col("dst").alias("src")).distinct()
-    hops = stage(lookup_join(logins, machines, ["src"], "semi")).rows
+    hops = stage(lookup_join(logins, machines, ["src"], "semi"))
 
     reached = earliest_arrivals(entries.select(F.col("dst").alias("node"), "ts"), hops)
     departures = reached.select(F.col("node").alias("src"), "reached_at")

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import (
     DAY,
     MINUTE,
@@ -19,7 +20,7 @@ from wardlog.functions.clock import (
 from wardlog.operators.frames import union_all
 from wardlog.operators.quantiles import describe_exactly
 from wardlog.operators.sliding import Neighbourhood
-from wardlog.operators.timeline import running_totals
+from wardlog.operators.timeline import running_totals, time_slice, with_previous
 from wardlog.rules.alerts import OUTAGE
 from wardlog.rules.availability import (
     ENDPOINT,
@@ -101,6 +102,37 @@ def flapping(probes: DataFrame, span: timedelta = 30 * MINUTE, min_changes: int
     )
 
 
+def coverage_gaps(probes: DataFrame) -> DataFrame:
+    """Each run of minutes without a result, from an endpoint's first probe to the last probe of all.
+
+    A gap lies between two minutes with results, or the stand-ins that are put at both ends of the watch.
+    Missed minutes are never listed, so a long gap costs no more than a short one.
+    """
+    result = F.when(F.isnotnull("is_up"), F.struct("ts", "probe_id", "is_up"))
+    measures = [F.min(result)["is_up"].alias("first"), F.max(result)["is_up"].alias("last"), F.count("*").alias("size")]
+    minutes = stage(probes.distinct().groupBy(*ENDPOINT, floor_time("ts", MINUTE).alias("ts")).agg(*measures)).rows
+    end = minutes.select(shifted(F.max("ts"), MINUTE)).scalar()
+    starts = minutes.groupBy(ENDPOINT).agg(shifted(F.min("ts"), -MINUTE).alias("ts"))
+    watch = union_all(minutes, starts, starts.withColumn("ts", end))
+
+    is_missed = F.isnull("first") & F.isnotnull("size")
+    empty = F.when(is_missed, F.col("size")).otherwise(0)
+    bounds = running_totals(watch, ENDPOINT, ["ts"], time_slice(), empty=empty).where(~is_missed)
+    gap_start = shifted("previous.ts", MINUTE)
+    by_day = [floor_time("ts", DAY)]
+    gaps = with_previous(bounds, ENDPOINT, ["ts"], by_day, ["ts", "last", "empty"], keep=gap_start < F.col("ts"))
+    return gaps.select(
+        *ENDPOINT,
+        gap_start.alias("gap_start"),
+        F.col("ts").alias("gap_end"),
+        ((F.unix_micros("ts") - F.unix_micros(gap_start)) / micros(MINUTE)).cast("bigint").alias("missed_minutes"),
+        (F.col("empty") - F.col("previous.empty")).alias("empty_probes"),
+        F.col("previous.last").alias("up_before"),
+        F.col("first").alias("up_after"),
+        F.isnull("first").alias("ongoing"),
+    )
+
+
 def timeline(probes: DataFrame) -> DataFrame:
     """For every minute of the probe history, how many endpoints and hosts were down.
 

@@ -18,6 +18,18 @@ from wardlog.parsing.syslog import STRICT, Dialect, attempt_shapes
 _SKEWS_PER_SLICE = 100_000
 
 
+def first_and_last_lines(raw: DataFrame) -> DataFrame:
+    """Each sender's ``first_seen`` and ``last`` line, as a plain aggregate that also works on a stream."""
+    last = F.max(F.struct("ts", "line_id", "message"))
+    return raw.groupBy("sender_ip").agg(F.min("ts").alias("first_seen"), last.alias("last"))
+
+
+def status(lines: DataFrame, version: int) -> DataFrame:
+    """Rows of the sender status table from :func:`first_and_last_lines`."""
+    fields = {"last_seen": "last.ts", "last_line_id": "last.line_id", "last_message": "last.message"}
+    return lines.withColumns({name: F.col(path) for name, path in fields.items()} | {"version": F.lit(version)})
+
+
 def silences(raw: DataFrame, longer_than: timedelta = 12 * HOUR) -> DataFrame:
     """Periods in which a sender sent nothing. An ``ongoing`` one lasts until the newest line of all.
 

@@ -32,6 +32,12 @@ def remote_sketches(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_remotes(sketches: DataFrame) -> DataFrame:
+    """The ``remote_estimate`` of the whole fleet for each ``event_date``."""
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("remote_estimate")
+    return sketches.groupBy(F.col("day").alias("event_date")).agg(estimate)
+
+
 def distinct_remotes(sketches: DataFrame) -> DataFrame:
     """Distinct addresses per host and day, host, day and in total, from the sketches alone."""
     grain = F.get(F.lit(["host_day", "host", "day", "total"]), F.grouping_id().cast("int"))

@@ -14,9 +14,11 @@ from wardlog.parsing.sshd import is_success
 from wardlog.parsing.syslog import is_sudo
 from wardlog.rules.availability import outage_history
 
+# Further fields, such as GROUP= or ENV=, may stand between the target account and the command.
 _DENIAL = Shape(
     "denial",
-    rf"\A[^:]*: +({NAME}) : ([^=;]+) ; TTY=[^;]* ; PWD=[^\n]*? ; USER=({NAME}) ; COMMAND=({ANY})",
+    rf"\A[^:]*: +({NAME}) : ([^=;]+) ; (?:TTY=[^;]* ; )?PWD=(?>[^\n]*? ; USER=({NAME})(?= ; ))"
+    rf"[^\n]*? ; COMMAND=({ANY})",
     ("user_name", "reason", "sudo_user", "command"),
 )
 
@@ -29,7 +31,7 @@ def parsed_commands(events: DataFrame) -> DataFrame:
 
 def denials(raw: DataFrame) -> DataFrame:
     """The commands that sudo refused, with its ``reason``. The audit trail holds them unparsed."""
-    lines = parse_envelope(distinct_lines(raw, " ; TTY="), LENIENT_ENVELOPE).where(is_sudo())
+    lines = parse_envelope(distinct_lines(raw, " ; COMMAND="), LENIENT_ENVELOPE).where(is_sudo())
     return _DENIAL.extract(lines, "rest").select("line_id", "ts", "host", *_DENIAL.fields)
 
 

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlog.analytics import sketches
 from wardlog.cluster import scratch
 from wardlog.cluster.concurrency import together
-from wardlog.cluster.session import LARGE_STATE_SETTINGS, build_session
-from wardlog.jobs import detection, export, incidents, ingest, retention
+from wardlog.cluster.session import build_session
+from wardlog.jobs import detection, export, incidents, ingest, merge, retention, scoring
 from wardlog.parsing.syslog import LENIENT, STRICT
-from wardlog.parsing.windows import cap_at_receipt
 from wardlog.plans import catalog
 from wardlog.rules import availability, ssh, usb
 from wardlog.rules.schedule import Schedule
@@ -24,24 +23,40 @@ from wardlog.storage.store import Store
 from wardlog.storage.table import Table
 from wardlog.streaming import detection as live_rules
 from wardlog.streaming import ingest as live_ingest
+from wardlog.streaming.arrivals import usb_arrival_stream
 from wardlog.streaming.collect import collect_stream
-from wardlog.streaming.stream import Stream
+from wardlog.streaming.stream import DrainedError, Stream
 
 Command = Callable[[SparkSession, Namespace], None]
 
 _INGEST_STREAMS = {
     "syslog": (feeds.RAW_SYSLOG, live_ingest.syslog_stream),
     "beats": (feeds.RAW_BEATS, live_ingest.beats_stream),
+    "probes": (feeds.PROBES, live_ingest.probe_stream),
     "distinct-winlog": (feeds.WINLOG, live_ingest.distinct_winlog_stream),
     "sender-status": (feeds.RAW_SYSLOG, live_ingest.sender_status_stream),
 }
 _RULE_STREAMS = {
     "ssh": (feeds.SYSLOG_EVENTS, live_rules.ssh_alert_stream),
     "usb": (feeds.WINLOG, live_rules.winlog_usb_alert_stream),
+    "usb-on-arrival": (feeds.WINLOG, usb_arrival_stream),
     "outages": (feeds.PROBES, live_rules.outage_stream),
     "breaches": (feeds.SYSLOG_EVENTS, live_rules.breach_alert_stream),
     "attack-sessions": (feeds.SYSLOG_EVENTS, live_rules.attack_session_stream),
 }
+_STORED_TABLES: dict[str, Callable[[Store], DataFrame]] = {
+    "alerts": lambda store: store.alerts.current(),
+    "daily-activity": retention.daily_activity,
+    "hourly-volume": retention.hourly_volume,
+    "distinct-remotes": lambda store: sketches.distinct_remotes(store.remote_sketches.current()),
+    "sender-status": lambda store: store.sender_status.current(),
+    "attack-sessions": lambda store: store.attack_sessions.read(),
+    "usb-arrivals": lambda store: store.usb_arrivals.read(),
+    "ssh-evidence": lambda store: store.ssh_evidence.read(),
+    "usb-evidence": lambda store: store.usb_evidence.read(),
+    "outage-evidence": lambda store: store.outage_evidence.read(),
+    "refused-probes": lambda store: store.refused_probes.read(),
+}
 _RAW_FEEDS = {"syslog": feeds.RAW_SYSLOG, "beats": feeds.RAW_BEATS, "probes": feeds.PROBES}
 
 
@@ -61,6 +76,9 @@ _ARGUMENTS = {
     "content": {"choices": ("syslog", "beats")},
     "feed": {"choices": _INGEST_STREAMS},
     "rule": {"choices": _RULE_STREAMS},
+    "table": {"choices": _STORED_TABLES},
+    "model": {"help": "folder of a saved model"},
+    "landed": {"nargs": "?", "help": "folder of landed files; default: the store's own table, read by date"},
     "name": {"choices": catalog.named_queries(), "metavar": "name", "help": "see list-queries"},
     "--store": {"required": True, "help": "root folder of the stores"},
     "--syslog": {"required": True, "help": "folder of landed syslog lines"},
@@ -83,11 +101,13 @@ _ARGUMENTS = {
     "--tick": {"type": _moment, "help": "run the last tick up to this ISO time or 'now'; default: all"},
     "--limit": {"type": int, "default": ssh.DEPLOYED.limit, "help": "events that make an SSH alert"},
     "--failures-only": {"action": "store_true", "help": "count only failed authentications"},
+    "--all-hosts": {"action": "store_true", "help": "let every host alert, not only a window's busiest"},
     "--before": {"type": date.fromisoformat, "required": True, "help": "first date to keep whole"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "dates to read; default: all"},
     "--delay": {"type": _seconds, "default": live_rules.DELAY, "help": "seconds to wait for late rows"},
-    "--trust-clocks": {"action": "store_true", "help": "believe Windows events dated after their receipt"},
-    "--batch-bytes": {"type": int, "help": "about how much input makes one micro-batch"},
+    "--intrusions": {"action": "store_true", "help": "also raise breach alerts and record attack sessions"},
+    "--rows-per-file": {"type": int, "default": merge.ROWS_PER_FILE, "help": "size of a merged file"},
+    "--batch-bytes": {"type": int, "help": "about how much input makes a micro-batch; default: 64 MB a core"},
     "--until": {
         "choices": ("stopped", "caught-up", "ended"),
         "default": "stopped",
@@ -110,7 +130,7 @@ def command(*arguments: str) -> Callable[[Command], Command]:
 
 _LOADING = ("input", "--store", "--format")
 _WHOLE_SYSTEM = ("--syslog", "--beats", "--probes", "--store", "--format", "--lenient")
-_BURST_RULE = ("--limit", "--failures-only")
+_BURST_RULE = ("--limit", "--failures-only", "--all-hosts")
 _STREAMING = ("--batch-bytes", "--until")
 
 
@@ -126,6 +146,12 @@ def ingest_beats(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_beats(*_landed(spark, args, feeds.RAW_BEATS))
 
 
+@command(*_LOADING)
+def ingest_probes(spark: SparkSession, args: Namespace) -> None:
+    """Store probe results by date."""
+    ingest.ingest_probes(*_landed(spark, args, feeds.PROBES))
+
+
 @command(*_LOADING, "--lenient")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Store the lines of rotated log files under their true times."""
@@ -159,40 +185,47 @@ def ssh_rule(spark: SparkSession, args: Namespace) -> None:
     detection.run_ssh_rule(events, store, tick, _burst_rule(args))
 
 
-@command("--store", "--tick")
+@command("--store", "--tick", "--all-hosts")
 def usb_rule(spark: SparkSession, args: Namespace) -> None:
     """Run the USB rule over the beats store."""
     store = Store(spark, args.store)
     events, tick = _at_tick(store.beats, usb.SCHEDULE, args)
-    detection.run_usb_rule(events, store, tick)
+    detection.run_usb_rule(events, store, tick, _max_usb_hosts(args))
 
 
-@command(*_LOADING, "--tick")
+@command("landed", "--store", "--format", "--tick")
 def availability_rule(spark: SparkSession, args: Namespace) -> None:
     """Open and resolve incidents for one tick, or catch up on all probes not applied yet."""
-    probes, store = _landed(spark, args, feeds.PROBES)
-    if args.tick:
-        incidents.run_availability_rule(probes, store, availability.SCHEDULE.last_tick(args.tick))
+    store = Store(spark, args.store)
+    probes, tick = _at_tick(store.probes, availability.SCHEDULE, args)
+    if args.landed:
+        probes = feeds.PROBES.read(spark, args.landed, args.format)
+    if tick:
+        incidents.run_availability_rule(probes, store, tick)
     else:
         incidents.catch_up(probes, store)
 
 
 @command(*_WHOLE_SYSTEM, *_BURST_RULE)
 def detect(spark: SparkSession, args: Namespace) -> None:
-    """Ingest all three feeds and replay every rule."""
+    """Ingest all three feeds and replay the sudo, SSH, USB and availability rules."""
     landed = (feed.read(spark, getattr(args, name), args.format) for name, feed in _RAW_FEEDS.items())
-    detection.detect_all(*landed, Store(spark, args.store), args.dialect, _burst_rule(args))
+    detection.detect_all(*landed, Store(spark, args.store), args.dialect, _burst_rule(args), _max_usb_hosts(args))
 
 
-@command(*_WHOLE_SYSTEM, *_BURST_RULE, *_STREAMING, "--delay", "--trust-clocks")
+@command(*_WHOLE_SYSTEM, *_BURST_RULE, *_STREAMING, "--delay", "--keep-noise", "--intrusions")
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Ingest all three feeds and run every rule, live."""
-    landing = (
-        feed.stream(spark, getattr(args, name), args.format, args.batch_bytes)
-        for name, feed in _RAW_FEEDS.items()
-    )
-    settings = (args.delay, args.dialect, _burst_rule(args), args.trust_clocks)
-    _run(spark, live_rules.all_streams(*landing, Store(spark, args.store), *settings), args)
+    """Ingest all three feeds and run the same rules as detect, live."""
+    landing = (_landing(spark, args, feed, getattr(args, name)) for name, feed in _RAW_FEEDS.items())
+    options = _live_options(args, args.intrusions)
+    _run(spark, live_rules.all_streams(*landing, Store(spark, args.store), options), args)
+
+
+@command(*_LOADING, "--lenient", *_BURST_RULE, *_STREAMING, "--delay", "--keep-noise")
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Ingest syslog lines live, and watch them for SSH bursts, breaches and attack sessions."""
+    landing, options = _landing(spark, args, feeds.RAW_SYSLOG, args.input), _live_options(args, intrusions=True)
+    _run(spark, live_rules.syslog_streams(landing, Store(spark, args.store), options), args)
 
 
 @command("content", "input", "landing", "--until")
@@ -201,22 +234,21 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     _run(spark, [collect_stream(spark, args.input, _RAW_FEEDS[args.content], args.landing)], args)
 
 
-@command("feed", *_LOADING, *_STREAMING)
+@command("feed", *_LOADING, *_STREAMING, "--lenient", "--keep-noise")
 def stream_feed(spark: SparkSession, args: Namespace) -> None:
     """Load the files of one feed as they land, each only once."""
     feed, build = _INGEST_STREAMS[args.feed]
-    landing = feed.stream(spark, args.input, args.format, args.batch_bytes)
-    _run(spark, [build(landing, Store(spark, args.store))], args)
+    landing, store = _landing(spark, args, feed, args.input), Store(spark, args.store)
+    _run(spark, [_build_stream(build, landing, store, dialect=args.dialect, keep_noise=args.keep_noise)], args)
 
 
-@command("rule", *_LOADING, *_STREAMING, "--delay", "--trust-clocks")
+@command("rule", *_LOADING, *_BURST_RULE, *_STREAMING, "--delay")
 def stream_rule(spark: SparkSession, args: Namespace) -> None:
     """Run one rule live over structured events or probes."""
     feed, build = _RULE_STREAMS[args.rule]
-    landing = feed.stream(spark, args.input, args.format, args.batch_bytes)
-    if feed is feeds.WINLOG and not args.trust_clocks:
-        landing = cap_at_receipt(landing)
-    _run(spark, [build(landing, Store(spark, args.store), args.delay)], args)
+    landing, store = _landing(spark, args, feed, args.input), Store(spark, args.store)
+    options = {"delay": args.delay, "rule": _burst_rule(args), "max_hosts": _max_usb_hosts(args)}
+    _run(spark, [_build_stream(build, landing, store, **options)], args)
 
 
 @command(*_LOADING)
@@ -231,6 +263,27 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.store).alerts.compact()
 
 
+@command("--store", "--rows-per-file")
+def merge_files(spark: SparkSession, args: Namespace) -> None:
+    """Merge small event files in time order, and print the folders that can then be deleted."""
+    for folder in merge.merge_event_files(Store(spark, args.store), args.rows_per_file):
+        print(folder)
+
+
+@command("--store", *_BURST_RULE)
+def keep_evidence(spark: SparkSession, args: Namespace) -> None:
+    """Copy the events behind every alert to tables that do not expire."""
+    store = Store(spark, args.store)
+    stored = (table.read() for table in (store.syslog, store.beats, store.probes))
+    detection.keep_evidence(*stored, store, _burst_rule(args), _max_usb_hosts(args))
+
+
+@command(*_LOADING)
+def summarize(spark: SparkSession, args: Namespace) -> None:
+    """Store address sketches and attack sessions, and the status of the senders of landed lines."""
+    retention.summarize_activity(*_landed(spark, args, feeds.RAW_SYSLOG))
+
+
 @command("--store", "--before")
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Summarise old syslog dates by hour, and print the folders that can then be deleted."""
@@ -257,6 +310,19 @@ def route(spark: SparkSession, args: Namespace) -> None:
     export.export_routes(feeds.RAW_SYSLOG.read(spark, args.input, args.format), args.output)
 
 
+@command("model", "input", "output", "--format", "--lenient")
+def score_addresses(spark: SparkSession, args: Namespace) -> None:
+    """Score the remote addresses in syslog lines with a saved hostile-address model."""
+    raw = feeds.RAW_SYSLOG.read(spark, args.input, args.format)
+    scoring.score_new_addresses(raw, args.model, args.output, args.dialect)
+
+
+@command("table", "--store", "--save")
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Read one of a store's tables or summaries."""
+    _present(_STORED_TABLES[args.table](Store(spark, args.store)), args)
+
+
 @command("name", "--data", "--save", "--cutoff", "--model-dir")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over recorded tables or a store."""
@@ -264,7 +330,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
     options = {name: value for name in ("cutoff", "model_dir") if (value := getattr(args, name))}
     if unknown := options.keys() - inspect.signature(named_query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
-    result = named_query(spark, args.data, **options)
+    _present(named_query(spark, args.data, **options), args)
+
+
+def _present(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -284,7 +353,27 @@ def _at_tick(table: Table, schedule: Schedule, args: Namespace) -> tuple[DataFra
 
 
 def _burst_rule(args: Namespace) -> ssh.BurstRule:
-    return ssh.BurstRule(limit=args.limit, failures_only=args.failures_only)
+    max_hosts = None if args.all_hosts else ssh.DEPLOYED.max_hosts
+    return ssh.BurstRule(args.limit, max_hosts, failures_only=args.failures_only)
+
+
+def _max_usb_hosts(args: Namespace) -> int | None:
+    return None if args.all_hosts else usb.MAX_HOSTS
+
+
+def _live_options(args: Namespace, intrusions: bool) -> live_rules.LiveOptions:
+    rules = (_burst_rule(args), _max_usb_hosts(args))
+    return live_rules.LiveOptions(args.delay, args.dialect, *rules, args.keep_noise, intrusions)
+
+
+def _landing(spark: SparkSession, args: Namespace, feed: Feed, folder: str) -> DataFrame:
+    return feed.stream(spark, folder, args.format, args.batch_bytes or feeds.batch_bytes_for(spark))
+
+
+def _build_stream(build: Callable[..., Stream], landing: DataFrame, store: Store, **options: object) -> Stream:
+    """Pass on those of the ``options`` that this kind of stream has."""
+    accepted = inspect.signature(build).parameters
+    return build(landing, store, **{name: value for name, value in options.items() if name in accepted})
 
 
 def _run(spark: SparkSession, streams: Sequence[Stream], args: Namespace) -> None:
@@ -296,9 +385,16 @@ def _run(spark: SparkSession, streams: Sequence[Stream], args: Namespace) -> Non
             for each in running:
                 each.stop()
         return
-    together(spark, *(each.run_available for each in streams))
+    drains = [each.drain for each in streams]
+    try:
+        together(spark, *(each.run_available for each in streams))
+    except DrainedError:
+        # The earlier drain may have been interrupted.
+        if args.until == "ended":
+            together(spark, *drains)
+        raise
     if args.until == "ended":
-        together(spark, *(each.drain for each in streams))
+        together(spark, *drains)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -322,7 +418,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, named_query in catalog.named_queries().items():
             print(f"{name}: {catalog.summary(named_query)}")
         return
-    spark = SparkSession.getActiveSession() or build_session("wardlog", LARGE_STATE_SETTINGS)
+    spark = SparkSession.getActiveSession() or build_session("wardlog")
     try:
         args.run(spark, args)
     finally:

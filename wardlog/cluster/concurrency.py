@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def together(spark: SparkSession, *actions: Callable[[], Result], at_once: int | None = None) -> list[Result]:
     """Run ``actions`` in the caller's job group, wait for all, and return or raise their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

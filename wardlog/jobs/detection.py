@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.cluster.concurrency import together
-from wardlog.jobs.ingest import ingest_beats, ingest_syslog
+from wardlog.cluster.scratch import stage
+from wardlog.jobs.ingest import ingest_beats, ingest_probes, ingest_syslog
 from wardlog.operators.frames import cached
 from wardlog.parsing.responses import host_buckets, parse_responses
 from wardlog.parsing.syslog import STRICT, Dialect
-from wardlog.rules import availability, responses, ssh, usb
+from wardlog.rules import availability, evidence, responses, ssh, usb
 from wardlog.rules.alerts import OUTAGE, SSH, USB
 from wardlog.storage.store import Store
+from wardlog.storage.table import Table
 
 
 def run_ssh_rule(
@@ -47,6 +49,7 @@ def detect_all(
     store: Store,
     dialect: Dialect = STRICT,
     rule: ssh.BurstRule = ssh.DEPLOYED,
+    max_usb_hosts: int | None = usb.MAX_HOSTS,
 ) -> None:
     """Ingest the three feeds and replay every rule over the written stores."""
 
@@ -56,9 +59,35 @@ def detect_all(
 
     def windows() -> None:
         ingest_beats(raw_beats, store)
-        run_usb_rule(store.beats.read(), store)
+        run_usb_rule(store.beats.read(), store, max_hosts=max_usb_hosts)
 
-    together(store.spark, linux, windows, lambda: record_outage_history(probes, store))
+    def endpoints() -> None:
+        ingest_probes(probes, store)
+        record_outage_history(store.probes.read(), store)
+
+    together(store.spark, linux, windows, endpoints)
+
+
+def keep_evidence(
+    syslog_events: DataFrame,
+    beats: DataFrame,
+    probes: DataFrame,
+    store: Store,
+    rule: ssh.BurstRule = ssh.DEPLOYED,
+    max_usb_hosts: int | None = usb.MAX_HOSTS,
+) -> None:
+    """Copy the rows behind every SSH, USB and outage alert to tables that outlive retention."""
+
+    def keep(table: Table, rows: DataFrame) -> None:
+        with stage(rows) as written:
+            table.load(written)
+
+    together(
+        store.spark,
+        lambda: keep(store.ssh_evidence, evidence.ssh_evidence(syslog_events, rule)),
+        lambda: keep(store.usb_evidence, evidence.usb_evidence(beats, max_usb_hosts)),
+        lambda: keep(store.outage_evidence, evidence.outage_evidence(probes)),
+    )
 
 
 def set_aside_unreadable(parsed_responses: DataFrame, store: Store) -> None:

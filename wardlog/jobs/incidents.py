@@ -1,27 +1,46 @@
 """Jobs that change stored outage incidents.
 
-What a probe does depends on the store, so applying it twice could resolve two incidents.
-Each run therefore writes its changes and every endpoint's last applied probe to a journal
-first. The next run completes that entry and skips the probes that it covers.
+What a probe or an update does depends on the store, so none may be applied twice. A run therefore
+writes a journal entry first: its changes, the probes and updates behind them, and the state that the
+next run starts from. Then it commits the entry to the stores, or leaves that to the next run.
+A scheduled run reads nothing but its probes and the newest entry, however long the history is.
 """
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlog import schemas
+from wardlog.cluster import files
 from wardlog.cluster.concurrency import together
-from wardlog.cluster.scratch import stage
-from wardlog.operators.frames import empty_frame
+from wardlog.cluster.scratch import Staged, stage
+from wardlog.functions.clock import utc_date
+from wardlog.operators.frames import conform, empty_frame, union_all
 from wardlog.operators.joins import lookup_join
-from wardlog.operators.ranking import last_per_key
 from wardlog.rules import availability
 from wardlog.rules.alerts import OUTAGE
 from wardlog.rules.availability import ENDPOINT, PROBE_ORDER
+from wardlog.storage.change_log import current_alerts, latest_versions
 from wardlog.storage.store import Store
 
+UPDATED_SINCE = "an update has changed the endpoint's incidents since this probe"
+
+# The tables of a journal entry. ``open`` holds the incidents that were open before its ``changes``.
+# In ``progress``, ``last`` is an endpoint's newest applied probe, and no probe up to ``fixed_until``
+# can be applied any more.
+_PARTS = {
+    "changes": schemas.STORED_ALERTS,
+    "open": schemas.STORED_ALERTS,
+    "progress": "host STRING, port INT, last STRUCT<ts: TIMESTAMP, probe_id: BIGINT>, fixed_until TIMESTAMP",
+    "probes": schemas.PROBES,
+    "updates": schemas.INCIDENT_UPDATES,
+}
+_COMMITTED = "_COMMITTED"
+
 
 def run_availability_rule(probes: DataFrame, store: Store, tick: datetime) -> DataFrame:
     """One scheduled run of the availability rule. Returns the versions that it wrote."""
@@ -29,59 +48,135 @@ def run_availability_rule(probes: DataFrame, store: Store, tick: datetime) -> Da
 
 
 def catch_up(probes: DataFrame, store: Store) -> DataFrame:
-    """Apply a backlog of probes one by one. Returns the versions that it wrote.
+    """Apply every probe that has not been applied yet. Returns the versions that it wrote.
 
-    Run it before scheduled runs resume: a probe older than one already applied is skipped.
+    If a probe is older than one already applied, its endpoint's history is replayed from there, and the
+    incidents end up as if all probes had come in order. Only a replay that would undo an update is
+    refused; such probes go to quarantine with that reason.
     """
     return _apply_once(availability.with_result(probes), store, availability.backlog_changes)
 
 
+def merge_updates(updates: DataFrame, store: Store) -> DataFrame:
+    """Apply each partial update once, by id, and set aside those that match no incident.
+
+    Returns the ``update_count`` of each incident that an update named.
+    """
+    journal = _Journal(store)
+    applied = store.applied_updates.read().select("update_id").distinct().withColumn("applied", F.lit(True))
+    marked = stage(updates.distinct().join(applied, "update_id", "left").fillna({"applied": False}))
+    updated = stage(availability.apply_updates(store.alerts.current(OUTAGE, among=updates), marked.rows))
+    named = updated.select("alert_id")
+    store.unmatched_updates.append_new(lookup_join(marked, named, ["alert_id"], "anti"))
+
+    fresh = lookup_join(marked.where(~F.col("applied")), named, ["alert_id"], "semi")
+    if not fresh.isEmpty():
+        changes = updated.rows.where("changed")
+        fixed = journal.progress().join(changes, ENDPOINT, "semi").withColumn("fixed_until", F.col("last.ts"))
+        journal.record(changes=changes, open=journal.open_incidents(), progress=fixed, updates=fresh)
+    return updated.rows.select("alert_id", "update_count")
+
+
 def _apply_once(
     probes: DataFrame, store: Store, changes_of: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    spark, journal = store.spark, store.availability_journal
-    applied = empty_frame(spark, schemas.PROBES)
-    if entry := journal.latest():
-        _commit(entry, store)
-        applied = spark.read.schema(schemas.PROBES).parquet(f"{entry}/progress")
-        probes = _later_than(probes, applied)
-        if probes.isEmpty():
-            return empty_frame(spark, schemas.STORED_ALERTS)
-
-    maybe_open = availability.open_incidents(store.alerts.log(OUTAGE))
-    changes = changes_of(probes, store.alerts.current(OUTAGE, among=maybe_open))
-    progress = last_per_key(applied.unionByName(probes), ENDPOINT, PROBE_ORDER)
-    with journal.writing() as entry:
+    journal, position = _Journal(store), F.struct(*PROBE_ORDER)
+    columns = StructType.fromDDL(schemas.PROBES).names
+    compared = stage(lookup_join(probes.select(columns), journal.progress(), ENDPOINT, "left")).rows
+    is_next = F.isnull("last") | (position > F.col("last"))
+    n_next, n_older = compared.select(F.count_if(is_next), F.count_if(~is_next)).first()
+    late = _late_probes(compared.where(~is_next), store) if n_older else None
+    if not n_next and not late:
+        return empty_frame(store.spark, schemas.STORED_ALERTS)
+
+    fresh, still_open = compared.where(is_next).select(columns), journal.open_incidents()
+    if late:
+        rewound = stage(late.rows.groupBy(ENDPOINT).agg(F.min("ts").alias("since")))
+        in_order = lookup_join(fresh, rewound, ENDPOINT, "anti")
+        fresh = fresh.union(late.rows.select(columns))
+        changes = union_all(changes_of(in_order, still_open), _replay(fresh, rewound, store))
+    else:
+        changes = changes_of(fresh, still_open)
+    progress = fresh.select(*ENDPOINT, position.alias("last"))
+    return journal.record(changes=changes, open=still_open, progress=progress, probes=fresh)
+
+
+def _late_probes(older: DataFrame, store: Store) -> Staged | None:
+    """Those of the probes behind their endpoint's progress that were never applied and still can be."""
+    unapplied = stage(older.join(_applied_since(older, "ts", store), "probe_id", "anti"))
+    is_fixed = F.coalesce(F.col("ts") <= F.col("fixed_until"), F.lit(False))
+    store.refused_probes.append_new(unapplied.rows.where(is_fixed).withColumn("reason", F.lit(UPDATED_SINCE)))
+    late = unapplied.where(~is_fixed)
+    return None if late.rows.isEmpty() else late
+
+
+def _applied_since(rows: DataFrame, time: str, store: Store) -> DataFrame:
+    (first,) = rows.select(F.min(utc_date(time))).first()
+    return store.applied_probes.read(day for day in store.applied_probes.periods() if day >= first)
+
+
+def _replay(fresh: DataFrame, rewound: Staged, store: Store) -> DataFrame:
+    """The corrections for the ``rewound`` endpoints, each replayed from its time ``since``."""
+    known = fresh.union(_applied_since(rewound.rows, "since", store).select(fresh.columns))
+    timeline = lookup_join(known, rewound, ENDPOINT).where(F.col("ts") >= F.col("since")).drop("since")
+    incidents = latest_versions(lookup_join(store.alerts.log(OUTAGE), rewound, ENDPOINT, "semi"))
+    return availability.corrections(stage(timeline).rows, stage(incidents).rows)
+
+
+class _Journal:
+    """The newest entry of a store's journal, committed, and the way to add the next."""
+
+    def __init__(self, store: Store):
+        self._store = store
+        self._entry = store.availability_journal.latest()
+        if self._entry and not self._has(_COMMITTED):
+            self._commit()
+
+    def progress(self) -> DataFrame:
+        return self._read("progress")
+
+    def open_incidents(self) -> DataFrame:
+        """The carried ones, unless the alert store was compacted since, which may have imported others."""
+        if self._has(self._basis()):
+            return availability.open_incidents(current_alerts(self._read("open").union(self._read("changes"))))
+        alerts = self._store.alerts
+        maybe_open = availability.open_incidents(alerts.log(OUTAGE))
+        return stage(availability.open_incidents(alerts.current(OUTAGE, among=maybe_open))).rows
+
+    def record(self, progress: DataFrame, **parts: DataFrame) -> DataFrame:
+        """Write and commit an entry, with ``progress`` added to that so far. Returns its changes."""
+        furthest = (F.max(name).alias(name) for name in ("last", "fixed_until"))
+        parts["progress"] = union_all(self.progress(), progress).groupBy(ENDPOINT).agg(*furthest)
+
+        def write(entry: str, name: str) -> None:
+            conform(parts[name], StructType.fromDDL(_PARTS[name])).write.parquet(f"{entry}/{name}")
+
+        with self._store.availability_journal.writing() as entry:
+            together(self._store.spark, *(partial(write, entry, name) for name in parts))
+            files.touch(self._store.spark, f"{entry}/{self._basis()}")
+        self._entry = entry
+        self._commit()
+        return self._read("changes")
+
+    def _commit(self) -> None:
+        """The tables of what was applied are read as sets, so a repeated commit does no harm."""
+        store = self._store
         together(
-            spark,
-            lambda: changes.write.parquet(f"{entry}/changes"),
-            lambda: progress.write.parquet(f"{entry}/progress"),
+            store.spark,
+            lambda: store.alerts.load(OUTAGE, self._read("changes")),
+            lambda: store.applied_probes.append(self._read("probes")),
+            lambda: store.applied_updates.append(self._read("updates")),
         )
-    return _commit(entry, store)
+        files.touch(store.spark, f"{self._entry}/{_COMMITTED}")
 
+    def _basis(self) -> str:
+        return f"_ALERTS-{self._store.alerts.generation()}"
 
-def _later_than(probes: DataFrame, applied: DataFrame) -> DataFrame:
-    position = F.struct(*PROBE_ORDER)
-    marked = lookup_join(probes, applied.select(*ENDPOINT, position.alias("done")), ENDPOINT, "left")
-    return marked.where(F.isnull("done") | (position > F.col("done"))).drop("done")
+    def _has(self, name: str) -> bool:
+        return bool(self._entry) and files.exists(self._store.spark, f"{self._entry}/{name}")
 
-
-def _commit(entry: str, store: Store) -> DataFrame:
-    changes = store.spark.read.schema(schemas.STORED_ALERTS).parquet(f"{entry}/changes")
-    store.alerts.append(OUTAGE, changes)
-    return changes
-
-
-def merge_updates(updates: DataFrame, store: Store) -> DataFrame:
-    """Apply partial updates by id and set aside those that match no incident.
-
-    Returns the ``update_count`` of each incident that an update named.
-    """
-    updated = stage(availability.apply_updates(store.alerts.current(OUTAGE, among=updates), updates))
-    unmatched = lookup_join(updates, updated.select("alert_id"), ["alert_id"], "anti")
-    together(
-        store.spark,
-        lambda: store.alerts.append(OUTAGE, updated.rows.where("changed")),
-        lambda: store.unmatched_updates.append_new(unmatched.distinct()),
-    )
-    return updated.rows.select("alert_id", "update_count")
+    def _read(self, part: str) -> DataFrame:
+        spark, schema = self._store.spark, _PARTS[part]
+        if not self._has(part):
+            return empty_frame(spark, schema)
+        return spark.read.schema(schema).parquet(f"{self._entry}/{part}")

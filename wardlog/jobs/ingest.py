@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.cluster.concurrency import together
+from wardlog.cluster.scratch import stage
 from wardlog.operators.ranking import first_per_key
 from wardlog.parsing.archive import date_lines, normalize_dated
-from wardlog.parsing.envelope import distinct_lines
 from wardlog.parsing.syslog import STRICT, Dialect, drop_noise, noise_lines, normalize
 from wardlog.parsing.windows import is_event_log, parse_documents, with_event_key
 from wardlog.rules.alerts import SUDO
@@ -23,10 +23,10 @@ def ingest_syslog(
     raw: DataFrame, store: Store, dialect: Dialect = STRICT, keep_noise: bool = False
 ) -> None:
     """Store raw lines, normalised and without noise, and copy sudo events to the alert store."""
-    events = drop_noise(normalize(distinct_lines(raw), dialect))
+    lines = raw.withColumn("origin", F.lit(FROM_FEED))
     together(
         store.spark,
-        lambda: store.syslog.load(events.withColumn("origin", F.lit(FROM_FEED)), source=raw),
+        lambda: store.syslog.load(lines, lambda new: drop_noise(normalize(new, dialect))),
         lambda: audit_sudo(raw, store, dialect),
     )
     if keep_noise:
@@ -35,12 +35,14 @@ def ingest_syslog(
 
 def audit_sudo(raw: DataFrame, store: Store, dialect: Dialect = STRICT) -> None:
     """Put every sudo event that is not noise into the alert store."""
-    store.alerts.load(SUDO, sudo_alerts(raw, dialect), source=raw)
+    with stage(sudo_alerts(raw, dialect)) as alerts:
+        store.alerts.load(SUDO, alerts)
 
 
 def store_noise(raw: DataFrame, store: Store, dialect: Dialect = STRICT) -> None:
     """Keep the lines that ingest throws away, with the reason, apart from the others."""
-    store.noise.load(noise_lines(raw, dialect), source=raw)
+    with stage(noise_lines(raw, dialect)) as noise:
+        store.noise.load(noise)
 
 
 def import_events(events: DataFrame, store: Store, origin: str = FROM_IMPORT) -> None:
@@ -51,31 +53,36 @@ def import_events(events: DataFrame, store: Store, origin: str = FROM_IMPORT) ->
 
 def backfill_archive(archive: DataFrame, store: Store, dialect: Dialect = STRICT) -> None:
     """Store the lines of rotated files under their true times, and set undatable ones aside."""
-    dated = date_lines(archive)
-    events = drop_noise(normalize_dated(dated, dialect)).withColumn("origin", F.lit(FROM_ARCHIVE))
-    together(
-        store.spark,
-        lambda: store.syslog.load(events, source=dated.where(F.isnotnull("ts")), scattered=True),
-        lambda: store.undatable_lines.append_new(dated.where(F.isnull("ts"))),
-    )
+    with stage(date_lines(archive)) as dated:
+        lines = dated.where(F.isnotnull("ts")).withColumn("origin", F.lit(FROM_ARCHIVE))
+        together(
+            store.spark,
+            lambda: store.syslog.load(lines, lambda new: drop_noise(normalize_dated(new, dialect))),
+            lambda: store.undatable_lines.load(dated.where(F.isnull("ts"))),
+        )
 
 
 def ingest_beats(raw: DataFrame, store: Store) -> None:
     """Store the valid event-log documents of Windows agents, and set invalid payloads aside.
 
-    Merely validating a payload is cheap and needs no shuffle, so it is repeated rather than cached.
+    Each payload is parsed once, into scratch space, and both tables are loaded from there.
     """
     valid = F.isnotnull("ts")
-    events = parse_documents(raw.distinct()).where(valid & is_event_log())
-    checked = parse_documents(raw).select(*raw.columns, "ts")
-    together(
-        store.spark,
-        lambda: store.beats.load(events, source=checked.where(valid)),
-        lambda: store.invalid_beats.append_new(checked.where(~valid).distinct()),
-    )
+    wanted = parse_documents(raw).where(~valid | is_event_log())
+    with stage(wanted.withColumn("payload", F.when(~valid, F.col("payload")))) as parsed:
+        together(
+            store.spark,
+            lambda: store.beats.load(parsed.where(valid)),
+            lambda: store.invalid_beats.load(parsed.where(~valid)),
+        )
+
+
+def ingest_probes(probes: DataFrame, store: Store) -> None:
+    """Store each probe once, with or without a result, under the date of its own time."""
+    store.probes.load(probes)
 
 
 def deduplicate_winlog(winlog: DataFrame, store: Store) -> None:
     """Store each structured Windows event once, however often and late its agent sends it."""
     copies = with_event_key(winlog.where(is_event_log()))
-    store.winlog.load(first_per_key(copies, ["event_key"], ["entry_id"]), source=copies)
+    store.winlog.load(copies, lambda new: first_per_key(new, ["ts", "event_key"], ["entry_id"]))

@@ -4,18 +4,21 @@ Each summary is published together with the list of data files that it counts. A
 thus counted exactly once, whether a run stops midway or late lines reach an expired date.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlog.analytics import senders, sketches
 from wardlog.cluster import scratch
 from wardlog.cluster.concurrency import together
-from wardlog.functions.clock import HOUR, floor_time
+from wardlog.functions.clock import HOUR, floor_time, utc_date
 from wardlog.jobs.ingest import import_events
 from wardlog.operators.frames import empty_frame, union_all
 from wardlog.operators.joins import lookup_join
 from wardlog.parsing.sshd import is_failure
+from wardlog.rules import intrusion
 from wardlog.storage.store import SYSLOG_FOLDER, Store
 
 _COUNTS = "hour_start TIMESTAMP, host STRING, line_count BIGINT, failures BIGINT"
@@ -23,6 +26,22 @@ _FILES = "event_date DATE, file_name STRING"
 _FILE_KEY = ["event_date", "file_name"]
 
 
+def summarize_activity(raw: DataFrame, store: Store) -> None:
+    """Store what outlives the events: address sketches, attack sessions, and the status of ``raw``'s senders.
+
+    A session that expiry has cut short is recognised by its end, and not stored a second time.
+    """
+    events = store.syslog.read()
+    sessions = intrusion.attack_sessions(events).join(store.attack_sessions.read(), ["rhost", "ended"], "anti")
+    (version,) = store.sender_status.current().select(F.zeroifnull(F.max("version") + 1)).first()
+    together(
+        store.spark,
+        lambda: store.remote_sketches.upsert(sketches.remote_sketches(events)),
+        lambda: store.attack_sessions.append_new(sessions),
+        lambda: store.sender_status.upsert(senders.status(senders.first_and_last_lines(raw), version)),
+    )
+
+
 def summarize_expired(store: Store, cutoff: date) -> list[str]:
     """Summarise the dates before ``cutoff``; return their folders, relative to the store's root.
 
@@ -40,11 +59,11 @@ def summarize_expired(store: Store, cutoff: date) -> list[str]:
     return [f"{SYSLOG_FOLDER}/{store.syslog.partition_name(day)}" for day in expired]
 
 
-def aged_copy(events: DataFrame, cutoff: date) -> Store:
-    """A working copy of ``events`` whose dates before ``cutoff`` are summarised, then removed."""
-    folder = scratch.new_folder(events.sparkSession, "aged-store")
-    store = Store(events.sparkSession, folder.path)
-    import_events(events, store)
+def aged_copy(rows: DataFrame, cutoff: date, load: Callable[[DataFrame, Store], None] = import_events) -> Store:
+    """A working store that ``load`` fills, whose dates before ``cutoff`` are summarised, then removed."""
+    folder = scratch.new_folder(rows.sparkSession, "aged-store")
+    store = Store(rows.sparkSession, folder.path)
+    load(rows, store)
     for expired in summarize_expired(store, cutoff):
         folder.remove(expired)
     return store
@@ -60,6 +79,31 @@ def hourly_volume(store: Store) -> DataFrame:
     ).select("hour_start", "host", "tier", "line_count", "failures")
 
 
+def daily_activity(store: Store) -> DataFrame:
+    """One row per date that had lines, from the stored summaries, sketches, sessions and sender status."""
+
+    def daily(rows: DataFrame, time: str, name: str) -> DataFrame:
+        return rows.groupBy(utc_date(time).alias("event_date")).agg(F.count("*").alias(name))
+
+    report = hourly_volume(store).groupBy(utc_date("hour_start").alias("event_date")).agg(
+        F.max("tier").alias("tier"),
+        *(F.sum(name).alias(name) for name in ("line_count", "failures")),
+        F.count_distinct("host").alias("host_count"),
+    )
+    for counts in (
+        sketches.daily_remotes(store.remote_sketches.current()),
+        daily(store.attack_sessions.read(), "started", "sessions"),
+        daily(store.sender_status.current(), "last_seen", "senders_last_heard"),
+    ):
+        report = report.join(counts, "event_date", "left")
+    return report.fillna(0)
+
+
+def summarized_dates(store: Store) -> set[date]:
+    """The dates of which any file has been summarised."""
+    return {day for (day,) in _summaries(store, "files", _FILES).select("event_date").distinct().collect()}
+
+
 def _hourly_counts(events: DataFrame) -> DataFrame:
     return events.groupBy(floor_time("ts", HOUR).alias("hour_start"), "host").agg(
         F.count("*").alias("line_count"), F.count_if(is_failure()).alias("failures")

@@ -3,9 +3,9 @@
 Equal lines are merged first. Distinct lines that share a MinHash bucket are candidates, exact Jaccard
 similarity turns candidates into links, and union-find turns links into components.
 
-A bucket's pairs are never listed. Each member is compared with the bucket's most frequent line, which
-settles a family of near copies in linear work. Lines that still share a bucket with another component
-are then compared with that component's lines a tile at a time, so no candidate link is lost.
+A bucket's pairs are never listed. Each member is compared with the bucket's most frequent line, its
+*pivot*, which settles a family of near copies in linear work. The lines that this leaves outside their
+family then meet the pivot's other lines in blocks of bounded size, so no candidate link is lost.
 
 Lines are identified by a 64-bit hash: among 10**11 distinct lines, one in 10**8 is mistaken for another.
 """
@@ -20,9 +20,11 @@ from wardlog.llm.corpus import texts
 from wardlog.llm.line_minhash import LineSimilarity
 from wardlog.llm.union_find import find, union_find
 from wardlog.operators.frames import compute_once
-from wardlog.operators.joins import lookup_join, own_shard
+from wardlog.operators.joins import every_shard, lookup_join, own_shard
 
-TILE_CHARS = 1 << 16
+BLOCK_CHARS = 1 << 18
+
+_FEW_LINES = 4
 
 # Every step ends in a written table, so its shuffle files can go at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -39,8 +41,9 @@ def line_components(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
         members = _shared_buckets(similarity.buckets(occurrences.dropDuplicates(["line_id"])))
         distinct = stage(_distinct_lines(occurrences, members.rows)).rows
         candidates = stage(distinct.where(F.isnotnull("line")).select("line_id", "copies", "line"))
-        forest = union_find(_links_to_pivots(members, candidates, similarity))
-        bridges = union_find(_links_between_components(members, candidates, forest, similarity))
+        followers = _followers(members, candidates.rows)
+        forest = union_find(_links_to_pivots(followers, candidates, similarity))
+        bridges = union_find(_links_among(_meetings(followers, forest), similarity))
         linked = candidates.select("line_id", F.col("line_id").alias("component"))
         components = stage(find(find(linked, "component", forest), "component", bridges)).rows
     labelled = distinct.join(components, "line_id", "left")
@@ -97,71 +100,81 @@ def _distinct_lines(occurrences: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _links_to_pivots(members: Staged, candidates: Staged, similarity: LineSimilarity) -> DataFrame:
-    """Verified links (``a``, ``b``) from the lines of each bucket to its most frequent one."""
-    counted = members.rows.join(candidates.rows.select("line_id", "copies"), "line_id")
+def _followers(members: Staged, candidates: DataFrame) -> Staged:
+    """Each line (``line_id``, ``line``) once for every other line that is the ``pivot`` of one of its buckets."""
+    counted = members.rows.join(candidates.select("line_id", "copies"), "line_id")
     pivots = counted.groupBy("bucket").agg(F.max(F.struct("copies", "line_id"))["line_id"].alias("pivot"))
     paired = lookup_join(members, pivots, ["bucket"]).where(F.col("line_id") != F.col("pivot"))
-    pairs = paired.select("line_id", "pivot").distinct().join(candidates.rows, "line_id")
+    return stage(paired.select("line_id", "pivot").distinct().join(candidates.drop("copies"), "line_id"))
+
+
+def _links_to_pivots(followers: Staged, candidates: Staged, similarity: LineSimilarity) -> DataFrame:
+    """Verified links (``a``, ``b``) from lines to their pivots."""
     pivot_lines = candidates.select(F.col("line_id").alias("pivot"), F.col("line").alias("pivot_line"))
-    alike = similarity.alike(similarity.shingle_set(F.col("line")), similarity.shingle_set(F.col("pivot_line")))
-    verified = lookup_join(pairs, pivot_lines, ["pivot"]).where(alike)
+    sets = {name: similarity.shingle_set(F.col(line)) for name, line in (("own", "line"), ("other", "pivot_line"))}
+    pairs = compute_once(lookup_join(followers, pivot_lines, ["pivot"]), **sets)
+    verified = pairs.where(similarity.alike(F.col("own"), F.col("other")))
     return verified.select(F.col("line_id").alias("a"), F.col("pivot").alias("b"))
 
 
-def _links_between_components(
-    members: Staged, candidates: Staged, forest: Staged, similarity: LineSimilarity
-) -> DataFrame:
-    """Verified links (``a``, ``b``) between the components that meet in a bucket.
+def _meetings(followers: Staged, forest: Staged) -> DataFrame:
+    """Lists of ``lines`` in which each outsider is together with every other follower of its pivot.
+
+    An outsider is not in the largest component among the followers. They are cut into blocks of about
+    :data:`BLOCK_CHARS`, with the outsiders in the first ones, and a list holds at most two blocks.
+    """
+    labelled = stage(find(followers.select("*", F.col("line_id").alias("component")), "component", forest))
+    chars, largest = F.sum("chars"), F.max(F.struct("chars", "component"))
+    divided = (
+        labelled.rows.groupBy("pivot", "component")
+        .agg(F.sum(F.length("line")).alias("chars"))
+        .groupBy("pivot")
+        .agg(
+            largest["component"].alias("largest"),
+            F.ceil(chars / BLOCK_CHARS).alias("blocks"),
+            F.ceil((chars - largest["chars"]) / BLOCK_CHARS).alias("outer_blocks"),
+        )
+        .where(F.col("outer_blocks") > 0)
+    )
+    is_outsider = F.col("component") != F.col("largest")
+    home = own_shard(F.when(is_outsider, F.col("outer_blocks")).otherwise(F.col("blocks")), "line_id")
+    away = every_shard(F.when(is_outsider, F.col("blocks")).otherwise(F.col("outer_blocks")))
+    return (
+        lookup_join(labelled, divided, ["pivot"])
+        .withColumn("away", away)
+        .groupBy("pivot", F.least(home, "away"), F.greatest(home, "away"))
+        .agg(F.collect_list(F.struct("component", is_outsider.alias("is_outsider"), "line")).alias("lines"))
+        .select("lines")
+    )
+
 
-    A line visits the tiles of the larger components in its buckets. It is compared with a tile's lines
-    only if it has enough in common with all their shingles together, and only up to the first match.
+def _links_among(meetings: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Verified links (``a``, ``b``) from the components of outsiders to the others that they meet.
+
+    A shingle that only one line of a meeting has can be in no intersection. Counting the others rules
+    out nearly all pairs, because the edits that make a line an outsider are its own.
     """
-    unsettled = _unsettled(members, forest)
-    involved = unsettled.rows.select("line_id", "component").distinct().join(candidates.rows, "line_id")
-    lines = _tiled(involved, ["component"], "tile")
-    visitors = _visits(unsettled.rows, lines).join(lines.select("line_id", "component", "line"), "line_id")
-    tiles = lines.groupBy(F.col("component").alias("host"), "tile").agg(F.collect_list("line").alias("hosts"))
-    parties = _tiled(visitors, ["host", "tile"], "party").groupBy("host", "tile", "party")
-    guests = parties.agg(F.collect_list(F.struct("component", "line")).alias("guests"))
-
-    met = compute_once(guests.join(tiles, ["host", "tile"]), sets=F.transform("hosts", similarity.shingle_set))
-    smallest = F.array_min(F.transform("sets", lambda shingles: F.size(shingles)))
-    summed = compute_once(met, pooled=F.array_distinct(F.flatten("sets")), smallest=smallest)
-
-    def has_match(shingles: Column) -> Column:
-        shared = F.size(F.array_intersect("pooled", shingles))
-        possible = similarity.reached(shared, F.size(shingles), F.col("smallest"))
-        return possible & F.exists("sets", lambda others: similarity.alike(others, shingles))
-
-    def is_linked(guest: Column) -> Column:
-        return F.exists(F.array(similarity.shingle_set(guest["line"])), has_match)
-
-    linked = F.array_distinct(F.filter("guests", is_linked)["component"])
-    return summed.select(F.explode(linked).alias("a"), F.col("host").alias("b"))
-
-
-def _unsettled(members: Staged, forest: Staged) -> Staged:
-    """The rows, with their ``component``, of the buckets that hold more than one component."""
-    labelled = stage(find(members.select("*", F.col("line_id").alias("component")), "component", forest))
-    spread = labelled.rows.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    return stage(lookup_join(labelled, spread.where("mixed").select("bucket"), ["bucket"], "semi"))
-
-
-def _tiled(lines: DataFrame, group: list[str], name: str) -> DataFrame:
-    """Number each group's lines into tiles of about :data:`TILE_CHARS`, and add the group's ``chars``."""
-    staged = stage(lines)
-    sizes = staged.rows.groupBy(*group).agg(F.sum(F.length("line")).alias("chars"))
-    tile = own_shard(F.ceil(F.col("chars") / TILE_CHARS), "line_id")
-    return stage(lookup_join(staged, sizes, group).withColumn(name, tile)).rows
-
-
-def _visits(unsettled: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each ``line_id`` with the ``tile`` of any larger component, its ``host``, that is in one of its buckets."""
-    rank = F.struct("chars", "component").alias("rank")
-    placed = stage(unsettled.select("bucket", "line_id").join(lines.select("line_id", "tile", rank), "line_id"))
-    largest = placed.rows.groupBy("bucket").agg(F.max("rank").alias("largest"))
-    smaller = lookup_join(placed, largest, ["bucket"]).where(F.col("rank") < F.col("largest"))
-    hosts = placed.rows.select("bucket", "tile", F.col("rank").alias("host")).distinct()
-    met = smaller.select("bucket", "line_id", "rank").join(hosts, "bucket").where(F.col("rank") < F.col("host"))
-    return met.select("line_id", F.col("host.component").alias("host"), "tile").distinct()
+
+    def shingled(line: Column) -> Column:
+        return line.withField("shingles", similarity.shingle_set(line["line"])).dropFields("line")
+
+    def reduced(line: Column) -> Column:
+        sharable = F.coalesce(F.array_intersect("repeated", line["shingles"]), line["shingles"])
+        return line.withField("size", F.size(line["shingles"])).withField("shingles", sharable)
+
+    def links_of(line: Column) -> Column:
+        def is_linked(other: Column) -> Column:
+            sets, sizes = (line["shingles"], other["shingles"]), (line["size"], other["size"])
+            is_due = ~other["is_outsider"] | (other["component"] < line["component"])
+            is_possible = similarity.reached(F.least(*map(F.size, sets)), *sizes)
+            return is_due & is_possible & similarity.reached(F.size(F.array_intersect(*sets)), *sizes)
+
+        linked = F.when(line["is_outsider"], F.array_distinct(F.filter("reduced", is_linked)["component"]))
+        return F.struct(line["component"].alias("a"), linked.alias("linked"))
+
+    sets = compute_once(meetings, sets=F.transform("lines", shingled))
+    pooled = compute_once(sets, pool=F.when(F.size("sets") > _FEW_LINES, F.sort_array(F.flatten("sets.shingles"))))
+    seconds = F.filter("pool", lambda shingle, place: shingle == F.get("pool", place - 1))
+    counted = compute_once(pooled, repeated=F.array_distinct(seconds))
+    ready = compute_once(counted, reduced=F.transform("sets", reduced))
+    return ready.select(F.inline(F.transform("reduced", links_of))).select("a", F.explode("linked").alias("b"))

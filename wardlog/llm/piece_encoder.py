@@ -1,6 +1,6 @@
 """Encode texts with a tokenizer, sending each distinct word through it only once."""
 
-import os
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,42 +11,73 @@ from tokenizers.pre_tokenizers import ByteLevel
 from wardlog.llm.corpus import runs
 from wardlog.llm.words import from_utf8, to_utf8
 
+MEMO_BYTES = 128 << 20
+
+_BYTES_PER_ENTRY = 130
 # The library keeps some 100 bytes per token of a call, so calls are kept small.
 _BYTES_PER_CALL = 1 << 17
+_PIECES_PER_STRING = 200
 
 
 class PieceEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
     A plain byte-level tokenizer always starts a new token at a space that follows a visible
-    character. Texts are cut there and the distinct pieces are encoded. With any other kind of
-    tokenizer, a piece is a whole text.
+    character. Texts are cut there, and only pieces that are new go through the library. The first distinct
+    pieces, which include the frequent ones, are remembered between calls in about ``memo_bytes``.
+    Any other kind of tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str):
-        # Spark gives a task one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cuts_at_spaces = _is_plain_byte_level(self._tokenizer)
+    def __init__(self, tokenizer: Tokenizer, memo_bytes: int = MEMO_BYTES):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
+        self._token_bytes = _token_bytes(tokenizer) if _is_plain_byte_level(tokenizer) else None
+        self._room = memo_bytes
+        self._memo_rows: dict[bytes, int] = {}
+        self._memo_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts``, end to end, and the bounds of each text in them."""
+        if self._token_bytes is None:
+            ids = self._encode_each(texts)
+            return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
         data, bounds = to_utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[2:-1] = _spaces_after_visible(data)
+        is_cut = _token_starts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = from_utf8(data, cuts).dictionary_encode()
-        ids = self._encode_each(pieces.dictionary).take(pieces.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)[np.searchsorted(cuts, bounds)]
+        ids = self._look_up(from_utf8(data, cuts))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
+
+    def _look_up(self, pieces: pa.Array) -> pa.ListArray:
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._memo_rows.get, distinct, repeat(-1)), np.int32, len(distinct))
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._memo_ids) + np.arange(len(new))
+        new_pieces = coded.dictionary.take(new)
+        ids = pa.concat_arrays([self._memo_ids, self._encode_joined(new_pieces)])
+
+        costs = pc.binary_length(new_pieces).to_numpy() + _BYTES_PER_ENTRY
+        kept = new[np.cumsum(costs) <= self._room]
+        self._room -= costs[: len(kept)].sum()
+        self._memo_rows.update(zip(distinct[kept], rows[kept].tolist()))
+        self._memo_ids = ids[: len(self._memo_rows)]
+        return ids.take(rows).take(coded.indices)
 
-    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
+    def _encode_joined(self, pieces: pa.Array) -> pa.ListArray:
+        """The library is faster on long strings, so pieces are joined wherever a token starts anyway."""
+        data, bounds = to_utf8(pieces)
+        is_break = ~_token_starts(data)[bounds]
+        is_break[::_PIECES_PER_STRING] = True
+        ids = self._encode_each(from_utf8(data, bounds[is_break])).values
+        token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(token_ends, bounds, side="right"), ids)
+
+    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
         lists = []
-        for run in runs(pc.binary_length(pieces).to_numpy(), _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(pieces[run].to_pylist(), add_special_tokens=False)
+        for run in runs(pc.binary_length(strings).to_numpy(), _BYTES_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(strings[run].to_pylist(), add_special_tokens=False)
             lists.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
         return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
 
@@ -58,11 +89,20 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
 
 
-def _spaces_after_visible(data: np.ndarray) -> np.ndarray:
-    """For each byte from the third on: is it a space after visible ASCII or one of U+00C0 to U+07FF?"""
-    lead, last = data[:-2], data[1:-1]
-    return (data[2:] == ord(" ")) & (((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF)))
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level token has one character per byte."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _token_starts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8, the end too: is there a space after visible ASCII or one of U+00C0 to U+07FF?"""
+    lead, last, starts = data[:-2], data[1:-1], np.zeros(len(data) + 1, bool)
+    starts[2:-1] = (data[2:] == ord(" ")) & (((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF)))
+    return starts

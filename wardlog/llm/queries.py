@@ -141,8 +141,7 @@ def write_and_digest_tokens(
     spark = docs.sparkSession
     path = path or new_folder(spark, "tokens").path
     token_files.write_tokens(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    checksum = token_files.ids_crc32("ids").alias("ids_crc32")
-    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", checksum)
+    return token_files.with_checksums(token_files.read_tokens(spark, path))
 
 
 def _is_held_out() -> Column:

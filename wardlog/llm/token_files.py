@@ -6,17 +6,18 @@ encodes. Spark reads the stripes of a file in parallel, and a filter on ``doc_id
 stripes by their statistics and row groups by the row index and its Bloom filters.
 """
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wardlog.llm.corpus import text_slices, texts
 from wardlog.llm.piece_encoder import PieceEncoder
@@ -38,6 +39,7 @@ class OrcLayout:
     def writer_options(self) -> dict[str, str]:
         return {
             "compression": "zstd",
+            "orc.compression.zstd.level": "1",
             # The version of the format with the second, denser integer run-length encoding.
             "orc.write.format": "0.12",
             "orc.stripe.size": str(self.stripe_bytes),
@@ -59,10 +61,13 @@ def write_tokens(
     manifest is written last, so a folder that has one is complete.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker keeps its copy from task to task, and with it the pieces that it has learned.
+    shared_encoder = spark.sparkContext.broadcast(PieceEncoder(Tokenizer.from_file(tokenizer_file)))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, offset = PieceEncoder(definition.value), TaskContext.get().partitionId(), 0
+        # Spark gives a task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder, shard, offset = shared_encoder.value, TaskContext.get().partitionId(), 0
         for part in text_slices(batches):
             ids, bounds = encoder.encode(part["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -94,16 +99,16 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The CRC-32 of a list of ids as little-endian unsigned 32-bit integers, to verify files with."""
+def with_checksums(tokens: DataFrame) -> DataFrame:
+    """Replace ``ids`` by ``ids_crc32``, their CRC-32 as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        values = lists.values.to_numpy().astype("<i4", copy=False)
-        spans = pairwise(lists.offsets.to_pylist())
-        return pa.array([zlib.crc32(values[start:stop]) for start, stop in spans], pa.int64())
+    def checksum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["ids"].values.to_numpy().astype("<i4", copy=False)
+            sums = [zlib.crc32(values[start:stop]) for start, stop in pairwise(batch["ids"].offsets.to_pylist())]
+            yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
-    return checksum(ids)
+    return tokens.mapInArrow(checksum, f"{tokens.drop('ids').schema.toDDL()}, ids_crc32 BIGINT")
 
 
 def _shards(spark: SparkSession, path: str) -> DataFrame:

@@ -6,12 +6,17 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlog.cluster import files
 from wardlog.cluster.concurrency import together
 
+# The kinds of saved model. Each is also the name of the file that marks a finished fit.
+LOGISTIC = "logistic"
+BASELINE = "baseline"
+
+_MAX_ITERATIONS = 1000
 # Partial gradients are summed in whichever order tasks finish; rounding hides that noise.
 _SCORE_DIGITS = 6
 
@@ -22,8 +27,7 @@ class Classifier:
 
     Attributes:
         features: Numeric columns without nulls.
-        baseline: A column from 0 to 1 that the model has to beat. It also serves as the
-            score while there are not examples of both classes to fit a model on.
+        baseline: A column from 0 to 1 that the model has to beat.
     """
 
     folder: str
@@ -32,21 +36,38 @@ class Classifier:
     baseline: str
 
     def fit(self, examples: DataFrame) -> None:
-        """Fit on labelled rows and save the model. An existing model is never overwritten."""
+        """Fit on labelled rows until convergence and save the model. An existing one is never overwritten.
+
+        Without examples of both classes, the saved model is of the kind that scores by the baseline.
+        """
+        spark, kind = examples.sparkSession, BASELINE
+        if files.exists(spark, self._model_path):
+            raise FileExistsError(f"{self.folder} already holds a model")
         if all(self._class_sizes(examples)):
-            learner = LogisticRegression(labelCol="_target", regParam=0.01, maxIter=50, tol=1e-4)
-            learner.fit(self._with_target(self._with_vector(examples))).save(self._model_path)
+            learner = LogisticRegression(labelCol="_target", regParam=0.01, maxIter=_MAX_ITERATIONS, tol=1e-4)
+            model, kind = learner.fit(self._with_target(self._with_vector(examples))), LOGISTIC
+            if model.summary.totalIterations >= _MAX_ITERATIONS:
+                raise RuntimeError(f"the model of {self.label} has not converged in {_MAX_ITERATIONS} iterations")
+            model.save(self._weights_path)
+        files.touch(spark, f"{self._model_path}/{kind}")
+
+    def saved_kind(self, spark: SparkSession) -> str:
+        """Which kind of model the folder holds."""
+        for kind in (LOGISTIC, BASELINE):
+            if files.exists(spark, f"{self._model_path}/{kind}"):
+                return kind
+        raise FileNotFoundError(f"{self.folder} holds no fitted model")
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the saved model's probability of the label as the column ``name``."""
-        if not files.exists(rows.sparkSession, self._model_path):
+        if self.saved_kind(rows.sparkSession) == BASELINE:
             return rows.withColumn(name, F.col(self.baseline))
-        scored = LogisticRegressionModel.load(self._model_path).transform(self._with_vector(rows))
+        scored = LogisticRegressionModel.load(self._weights_path).transform(self._with_vector(rows))
         probability = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
         return scored.select(*rows.columns, probability.alias(name))
 
     def report(self, held_out: DataFrame, score: str) -> None:
-        """Write the areas under the ROC curve of ``score`` and of the baseline as JSON."""
+        """Write the kind of model, and the areas under the ROC curve of ``score`` and of the baseline, as JSON."""
         spark = held_out.sparkSession
         positives, negatives = self._class_sizes(held_out)
 
@@ -56,6 +77,7 @@ class Classifier:
 
         model_area, baseline_area = together(spark, lambda: area(score), lambda: area(self.baseline))
         spark.range(1, numPartitions=1).select(
+            F.lit(self.saved_kind(spark)).alias("model"),
             F.lit(positives).alias("positives"),
             F.lit(negatives).alias("negatives"),
             F.lit(model_area).cast("double").alias("auc"),
@@ -66,6 +88,10 @@ class Classifier:
     def _model_path(self) -> str:
         return f"{self.folder}/model"
 
+    @property
+    def _weights_path(self) -> str:
+        return f"{self._model_path}/weights"
+
     def _class_sizes(self, rows: DataFrame) -> tuple[int, int]:
         return tuple(rows.select(F.count_if(self.label), F.count_if(~F.col(self.label))).first())
 

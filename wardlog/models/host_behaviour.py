@@ -2,10 +2,11 @@
 
 from datetime import datetime
 from functools import partial
+from math import dist
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.cluster.concurrency import together
@@ -17,6 +18,7 @@ from wardlog.storage.table import save_table
 
 _SHARES = ("failure_share", "success_share", "sudo_share", "unparsed_share")
 _RESTARTS = 6
+_SETTLED = 1e-9
 _MIN_TASKS = 4
 _HOSTS_PER_TASK = 100_000
 
@@ -58,7 +60,32 @@ def _assign(hosts: DataFrame, clusters: int) -> DataFrame:
     laid_out = points.repartition(tasks, "host").sortWithinPartitions("host")
     learner = partial(KMeans, k=clusters, predictionCol="cluster", initSteps=3, maxIter=200, tol=1e-6)
     fits = (partial(learner(seed=seed).fit, laid_out) for seed in range(_RESTARTS))
-    return min(together(hosts.sparkSession, *fits), key=_badness).transform(points).drop("features")
+    best = min(together(hosts.sparkSession, *fits), key=_badness)
+    return settle_clusters(hosts, [centre.tolist() for centre in best.clusterCenters()], clusters)
+
+
+def settle_clusters(hosts: DataFrame, centres: list[list[float]], clusters: int) -> DataFrame:
+    """Add ``cluster``, going on with k-means from ``centres`` until all are occupied and none moves.
+
+    A missing or empty cluster restarts at the host that is farthest from its centre. There must be at
+    least as many distinct mixes as ``clusters``.
+    """
+
+    def distance(cluster: int) -> Column:
+        squares = sum((F.col(name) - value) ** 2 for name, value in zip(_SHARES, centres[cluster]))
+        return F.struct(squares.alias("squares"), F.lit(cluster).alias("cluster"))
+
+    while True:
+        nearest = F.array_min(F.array(*map(distance, range(len(centres)))))
+        assigned = hosts.withColumn("cluster", nearest["cluster"])
+        farthest = F.max(F.struct(nearest["squares"], F.array(*_SHARES).alias("mix")))
+        groups = sorted(assigned.groupBy("cluster").agg(F.array(*map(F.avg, _SHARES)), farthest).collect())
+        means = [mean for _, mean, _ in groups]
+        if len(means) < clusters:
+            means.append(max(outlier for _, _, outlier in groups).mix)
+        elif max(map(dist, means, centres)) <= _SETTLED:
+            return assigned
+        centres = means
 
 
 def _badness(model: KMeansModel) -> tuple[int, float]:

@@ -43,8 +43,18 @@ def score_addresses(
     described = judged.withColumns(features | {"split": split})
     addresses = stage(described.select("rhost", "split", "hostile", *features)).rows
 
-    classifier = Classifier(folder, list(features), label="hostile", baseline="failure_share")
+    classifier = _classifier(folder)
     classifier.fit(addresses.where(F.col("split") == "train"))
     scored = classifier.score(addresses, "score")
     classifier.report(scored.where(F.col("split") == "test"), "score")
     return scored.select("rhost", "split", "hostile", "score")
+
+
+def score_with_saved_model(events: DataFrame, folder: str) -> DataFrame:
+    """Every address in ``events`` with its ``score`` under the model in ``folder``, which must hold one."""
+    scored = _classifier(folder).score(address_profiles(events).withColumns(_features()), "score")
+    return scored.select("rhost", "line_count", "failures", "score")
+
+
+def _classifier(folder: str) -> Classifier:
+    return Classifier(folder, list(_features()), label="hostile", baseline="failure_share")

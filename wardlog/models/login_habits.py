@@ -13,7 +13,6 @@ from wardlog.operators.timeline import running_totals
 from wardlog.parsing.sshd import is_success
 from wardlog.storage.table import save_table
 
-_VOTING_PASSES = 2
 _TEAM_SIZE = 10
 # Votes are whole numbers, so that no election depends on the order in which they are added.
 _FULL_VOTE = 1_000_000
@@ -29,21 +28,24 @@ def peer_groups(usage: DataFrame) -> DataFrame:
     This is label propagation. Each host starts as a group of its own; then accounts and hosts
     take turns to join the group that they are most tied to. The ties of a host with more
     accounts than a team are weaker, so that a jump host does not pull all teams together.
+    Every change strengthens the ties within groups or raises a label, so the turns come to an end.
     """
     crowd = usage.groupBy("host").agg(F.count("*").alias("accounts"))
     strength = F.ceil(_FULL_VOTE / F.greatest("accounts", F.lit(_TEAM_SIZE))).alias("strength")
-    ties = stage(lookup_join(usage, crowd, ["host"]).select("user_name", "host", strength)).rows
+    ties = stage(lookup_join(usage, crowd, ["host"]).select("user_name", "host", strength))
 
-    def vote(ballots: DataFrame, voter: str) -> DataFrame:
+    def vote(ballots: DataFrame, voter: str) -> Staged:
         tallies = ballots.groupBy(voter, "peer_group").agg(F.sum("strength").alias("votes"))
         winner = F.max(F.struct("votes", "peer_group"))["peer_group"]
-        return tallies.groupBy(voter).agg(winner.alias("peer_group"))
+        return stage(tallies.groupBy(voter).agg(winner.alias("peer_group")))
 
-    accounts = vote(ties.withColumn("peer_group", F.col("host")), "user_name")
-    for _ in range(_VOTING_PASSES):
+    accounts = vote(ties.rows.withColumn("peer_group", F.col("host")), "user_name")
+    while True:
         hosts = vote(lookup_join(ties, accounts, ["user_name"]), "host")
-        accounts = vote(lookup_join(ties, hosts, ["host"]), "user_name")
-    return accounts
+        with hosts, accounts as former:
+            accounts = vote(lookup_join(ties, hosts, ["host"]), "user_name")
+            if accounts.rows.subtract(former).isEmpty():
+                return accounts.rows
 
 
 def learn_habits(logins: DataFrame) -> DataFrame:
@@ -93,12 +95,13 @@ def rank_logins(events: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     )
     is_training = F.col("ts") < instant(cutoff)
     habits = save_table(learn_habits(logins.where(is_training)), f"{folder}/habits")
-    graded = with_surprise(logins.where(~is_training), habits)
-    scored = stage(graded.withColumn("grade", -F.round("surprise", 3))).rows
+    later, pair = logins.where(~is_training), ["user_name", "host"]
+    graded = with_surprise(later.groupBy(pair).count(), habits)
+    scored = stage(graded.withColumn("grade", -F.round("surprise", 3)))
 
-    grades = scored.groupBy("grade").count()
+    grades = scored.rows.groupBy("grade").agg(F.sum("count").alias("count"))
     ordered = running_totals(grades, [], ["grade"], F.floor("grade"), through=F.col("count"))
     ranks = ordered.select("grade", (F.col("through") - F.col("count") + 1).alias("rank"))
-    return lookup_join(scored, ranks, ["grade"]).select(
+    return lookup_join(later, lookup_join(scored, ranks, ["grade"]), pair).select(
         "rank", *logins.columns, "peer_group", "own_logins", "peer_logins", "surprise"
     )

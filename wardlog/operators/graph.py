@@ -28,14 +28,14 @@ def connected_components(edges: DataFrame) -> Staged:
     for seed in count():
         with remaining as links:
             merges.append(stage(_merge_targets(links, seed)))
-            merged = _relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])
+            merged = _relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1])
             ends = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             remaining = stage(ends.where(F.col("a") != F.col("b")).distinct())
         if remaining.rows.isEmpty():
             break
     components = merges.pop()
     while merges:
-        components = stage(_relabel(merges.pop().rows, "component", components))
+        components = stage(_relabel(merges.pop(), "component", components))
     return components
 
 
@@ -49,7 +49,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, merge: Staged) -> DataFrame:
+def _relabel(rows: DataFrame | Staged, column: str, merge: Staged) -> DataFrame:
     labels = merge.select(F.col("node").alias(column), F.col("component").alias("_label"))
     labelled = lookup_join(rows, labels, [column], "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
@@ -145,7 +145,7 @@ def _credit(moved: DataFrame, damping: float) -> tuple[DataFrame, float, float]:
     return moved.withColumns(best).drop("passed", "left"), error, total
 
 
-def earliest_arrivals(starts: DataFrame, hops: DataFrame) -> Staged:
+def earliest_arrivals(starts: DataFrame, hops: DataFrame | Staged) -> Staged:
     """The earliest time, ``reached_at``, at which each ``node`` can be reached.
 
     ``starts`` (``node``, ``ts``) are reached outright. A hop (``src``, ``dst``, ``ts``) can be
@@ -154,11 +154,11 @@ def earliest_arrivals(starts: DataFrame, hops: DataFrame) -> Staged:
     """
     first = starts.groupBy("node").agg(F.min("ts").alias("reached_at"))
     reached = stage(first.withColumn("improved", F.lit(True)))
-    while not (frontier := reached.where(F.col("improved"))).rows.isEmpty():
-        departures = frontier.select(F.col("node").alias("src"), "reached_at")
-        taken = lookup_join(hops, departures, ["src"]).where(F.col("ts") > F.col("reached_at"))
+    departure = [F.col("node").alias("src"), "reached_at"]
+    while not (frontier := stage(reached.rows.where("improved").select(departure))).rows.isEmpty():
+        taken = lookup_join(hops, frontier, ["src"]).where(F.col("ts") > F.col("reached_at"))
         best = F.least(F.min("ts"), F.min("reached_at"))
-        with reached as known:
+        with frontier, reached as known:
             reached = stage(
                 union_all(known, taken.select(F.col("dst").alias("node"), "ts"))
                 .groupBy("node")

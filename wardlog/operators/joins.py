@@ -62,7 +62,15 @@ def salted_join(
 
 def fits_broadcast(table: Staged) -> bool:
     """Whether the measured size of ``table`` is within Spark's broadcast threshold."""
-    return table.size_in_bytes() <= _broadcast_threshold(table.rows.sparkSession)
+    return table.size_in_bytes() <= broadcast_threshold(table.rows.sparkSession)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast to have."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if setting.startswith("-"):
+        return -1
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
 
 
 def own_shard(shards: Column | str, *identity: Column | str) -> Column:
@@ -91,10 +99,3 @@ def null_safe_join(
 
 def _staged(rows: DataFrame | Staged) -> Staged:
     return rows if isinstance(rows, Staged) else stage(rows)
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    if setting.startswith("-"):
-        return -1
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)

@@ -170,6 +170,14 @@ def running_totals(
     return _accumulate(rows, keys, order, slice_by, values, F.sum, add)
 
 
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, **values: Column
+) -> DataFrame:
+    """Add, per named value, its greatest up to and including each row. Keys must not be null."""
+    accumulated = _accumulate(rows, keys, order, slice_by, values, F.max, F.greatest)
+    return accumulated.drop(*(f"{name}_total" for name in values))
+
+
 def as_of_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str
 ) -> DataFrame:
@@ -185,7 +193,7 @@ def as_of_join(
         .groupBy(*keys, "ts")
         .agg(F.max(name).alias(name), F.bool_or("_asked").alias("_asked"))
     )
-    latest = _accumulate(instants, keys, ["ts"], time_slice(), {name: F.col(name)}, F.max, F.greatest)
+    latest = running_max(instants, keys, ["ts"], time_slice(), **{name: F.col(name)})
     return left.join(latest.where("_asked").select(*keys, "ts", name), [*keys, "ts"], "left")
 
 

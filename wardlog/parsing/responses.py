@@ -3,20 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.functions.json_values import as_integer, as_text, elements, member
 from wardlog.operators.frames import compute_once
-from wardlog.parsing.documents import with_document
+from wardlog.parsing.documents import as_integer, as_text, elements, member, members, with_document
 
-# Where each rule's host buckets lie under "aggregations", and the addresses under a host.
+# Where each rule's host buckets lie under "aggregations".
 HOST_BUCKETS = {"ssh": "ssh.buckets", "usb": "uniq_host.buckets"}
-REMOTE_BUCKETS = "uniq_ips.buckets"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response once, with its host ``buckets``; these are null if it cannot be read."""
     parsed = with_document(responses.distinct(), "body", ["aggregations"])
     by_rule = (
-        F.when(F.col("rule_name") == rule, elements(F.col("document.aggregations"), path))
+        F.when(F.col("rule_name") == rule, elements(member(F.col("document.aggregations"), path)))
         for rule, path in HOST_BUCKETS.items()
     )
     return compute_once(parsed, buckets=F.coalesce(*by_rule)).drop("document")
@@ -25,23 +23,21 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def host_buckets(parsed: DataFrame) -> DataFrame:
     """One row per host bucket, numbered from 1, with its address buckets as ``connections``."""
 
-    def key(bucket: Column) -> Column:
-        return as_text(member(bucket, "key"))
-
-    def doc_count(bucket: Column) -> Column:
-        return as_integer(member(bucket, "doc_count"), "bigint")
-
     def connection(remote: Column) -> Column:
-        return F.struct(key(remote).alias("rhost"), doc_count(remote).alias("event_count"))
+        event_count = as_integer(remote["doc_count"], "bigint")
+        return F.struct(as_text(remote["key"]).alias("rhost"), event_count.alias("event_count"))
 
     response = ("response_id", "rule_name", "ts")
+    hosts = F.transform("buckets", lambda bucket: members(bucket, "key", "doc_count", "uniq_ips"))
     host = F.col("bucket")
-    return parsed.select(*response, F.posexplode("buckets").alias("index", "bucket")).select(
+    remotes = elements(member(host["uniq_ips"], "buckets"))
+    counted_remotes = F.transform(remotes, lambda remote: members(remote, "key", "doc_count"))
+    return parsed.select(*response, F.posexplode(hosts).alias("index", "bucket")).select(
         *response,
         (F.col("index") + 1).alias("host_pos"),
-        key(host).alias("host"),
-        doc_count(host).alias("doc_count"),
-        F.transform(elements(host, REMOTE_BUCKETS), connection).alias("connections"),
+        as_text(host["key"]).alias("host"),
+        as_integer(host["doc_count"], "bigint").alias("doc_count"),
+        F.transform(counted_remotes, connection).alias("connections"),
     )
 
 

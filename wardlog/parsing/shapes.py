@@ -1,9 +1,10 @@
 """Line shapes: regular expressions whose groups are the fields of a log line.
 
 A shape matches anywhere in a text: leftmost, greedy and case-sensitive. An empty capture
-is null, and a failed match captures nothing.
+is null, and a failed match captures nothing. Matching takes time in proportion to the text.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,13 @@ ANY = r"[^\n]*"
 STAMP = r"[A-Z][a-z]{2} +\d{1,2} \d{2}:\d{2}:\d{2}"
 IP = rf"{DOTTED_QUAD}(?!\w)|[0-9A-Fa-f]*:[0-9A-Fa-f:]*:[0-9A-Fa-f.]*"
 
+_FREE_TEXT = f"({ANY})"
+_GROUP_OPENING = re.compile(r"(?<!\\)\((?!\?)")
+
 
 @dataclass(frozen=True)
 class Shape:
-    """A pattern with one group per field.
+    """A pattern with one group per field, of which at most two before its end hold :data:`ANY`.
 
     :meth:`attempt` runs the pattern once and yields all captures. Store it in a column
     called ``name``; the other methods read that column.
@@ -35,12 +39,12 @@ class Shape:
     fields: tuple[str, ...]
 
     def attempt(self, text: str) -> Column:
-        """Array of the whole match and the captures; all empty if nothing matches.
+        """Array of the start of the match and the captures; all empty if nothing matches.
 
         ``regexp_extract`` would run the pattern again for every field. Here the whole text is
         replaced by its captures, with line feeds between them, and split.
         """
-        whole_text = rf"\A(?:(?s:.*?)({self.pattern}))?(?s:.*)"
+        whole_text = rf"\A(?:(?s:.*?){_without_retries(self.pattern)})?(?s:.*)"
         captures = "\n".join(f"${group}" for group in range(1, len(self.fields) + 2))
         return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), whole_text, captures), "\n")
 
@@ -65,3 +69,21 @@ class Shape:
         """The rows whose column ``text`` matches, with the captured fields added."""
         attempts = compute_once(rows, **{self.name: self.attempt(text)})
         return attempts.where(~self.failed()).withColumns(self.captures()).drop(self.name)
+
+
+def _without_retries(pattern: str) -> str:
+    """``pattern`` with a group around its head, and without the retries that cannot succeed.
+
+    Free text in mid-pattern would be tried from every head, and a second one from every separator,
+    which takes cubic time on a crafted line. But if a line's first head fails, so do all later ones.
+    And the last separator that the tail follows is the last whose next landmark is the tail.
+    """
+    head, *parts = pattern.split(_FREE_TEXT)
+    landmarks = [_GROUP_OPENING.sub("(?:", part) for part in parts if part]
+    if len(landmarks) > 2:
+        raise ValueError(f"{pattern} has too much free text to be matched in linear time")
+    if len(landmarks) == 2:
+        separator, tail = landmarks
+        parts[0] += rf"(?=(?>[^\n]*?(?={separator}|{tail})){tail})"
+    first_head = rf"(?<![^\n])(?>[^\n]*?(?={_GROUP_OPENING.sub('(?:', head)}))" if landmarks else ""
+    return _FREE_TEXT.join([f"{first_head}({head})", *parts])

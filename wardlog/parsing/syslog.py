@@ -103,7 +103,7 @@ def noise_lines(raw: DataFrame, dialect: Dialect = STRICT) -> DataFrame:
     markers = (_PAM_SUMMARY, *dialect.check_pass_markers, dialect.sudo_session_marker)
     lines = sshd.parse_header(parse_envelope(distinct_lines(raw, *markers), dialect.envelope))
     marked = lines.withColumns({"reason": dialect.noise_reason(), "type": F.lit("throwaway")})
-    return marked.where(F.isnotnull("reason"))
+    return marked.where(F.isnotnull("reason")).select(*raw.columns, "host", "program", "type", "reason")
 
 
 def sudo_lines(raw: DataFrame, dialect: Dialect = STRICT) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.functions.clock import shifted, utc_date
-from wardlog.functions.json_values import as_integer, as_text, member
 from wardlog.functions.text import stable_id
 from wardlog.operators.frames import compute_once
-from wardlog.parsing.documents import with_document
+from wardlog.parsing.documents import as_integer, as_text, members, with_document
 
 # The channels that an agent collects, and how old an event of a channel may be.
 AGENT_CHANNELS = ("Application", "Security", "System")
@@ -37,21 +36,26 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     """
     parsed = with_document(raw, "payload", _MEMBERS)
     document = F.col("document")
-    data = document["event_data"]
+    data = F.col("data")
     stamp = as_text(document["@timestamp"])
-    dated = compute_once(parsed, moment=F.when(stamp.rlike(_ISO_INSTANT), stamp.try_cast("timestamp")))
+    dated = compute_once(
+        parsed,
+        moment=F.when(stamp.rlike(_ISO_INSTANT), stamp.try_cast("timestamp")),
+        machine=members(document["host"], "name"),
+        data=members(document["event_data"], "target_user", "ip_address", "logon_type", "device_id"),
+    )
     return dated.select(
         *raw.columns,
         F.when(F.year(utc_date("moment")).between(MINYEAR, MAXYEAR), F.col("moment")).alias("ts"),
         as_text(document["type"]).alias("type"),
-        as_text(member(document["host"], "name")).alias("host"),
+        as_text(F.col("machine.name")).alias("host"),
         as_text(document["log_name"]).alias("log_name"),
         as_integer(document["event_id"], "int").alias("event_id"),
         as_integer(document["record_number"], "bigint").alias("record_number"),
-        as_text(member(data, "target_user")).alias("target_user"),
-        as_text(member(data, "ip_address")).alias("ip_address"),
-        as_integer(member(data, "logon_type"), "int").alias("logon_type"),
-        as_text(member(data, "device_id")).alias("device_id"),
+        as_text(data["target_user"]).alias("target_user"),
+        as_text(data["ip_address"]).alias("ip_address"),
+        as_integer(data["logon_type"], "int").alias("logon_type"),
+        as_text(data["device_id"]).alias("device_id"),
         as_text(document["message"]).alias("message"),
     )
 
@@ -62,14 +66,6 @@ def flatten(winlog: DataFrame) -> DataFrame:
     return named.select("*", "event_data.*").drop("event_data")
 
 
-def cap_at_receipt(events: DataFrame) -> DataFrame:
-    """Move events that are dated after their receipt back to it.
-
-    Under a watermark, a single machine whose clock runs ahead would make all others late.
-    """
-    return events.withColumn("ts", F.least("ts", "collected_at"))
-
-
 def select_channels(events: DataFrame, channels: Sequence[str] = AGENT_CHANNELS) -> DataFrame:
     """The events of exactly these channels."""
     return events.where(F.col("log_name").isin(*channels))

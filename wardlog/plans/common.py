@@ -7,7 +7,7 @@ from wardlog.cluster import scratch
 from wardlog.operators.frames import union_all
 from wardlog.parsing.windows import flatten
 from wardlog.rules.alerts import SSH, USB, exported_connections
-from wardlog.sources.feeds import ALERT_LOG, SYSLOG_EVENTS, WINLOG
+from wardlog.sources.feeds import ALERT_LOG, PROBES, SYSLOG_EVENTS, WINLOG
 from wardlog.storage.change_log import current_alerts
 from wardlog.storage.store import Store
 
@@ -35,9 +35,9 @@ def empty_store(spark: SparkSession) -> Store:
 
 
 def store_with_alerts(spark: SparkSession, data_dir: str) -> Store:
-    """A fresh store that holds a compacted working copy of the recorded alert log."""
-    store = empty_store(spark)
-    store.alerts.compact(imported=ALERT_LOG.table(spark, data_dir))
+    """A fresh store that holds a compacted working copy of a store's alerts, or else the recorded ones."""
+    original, store = Store.existing(spark, data_dir), empty_store(spark)
+    store.alerts.compact(imported=original.alerts.log() if original else ALERT_LOG.table(spark, data_dir))
     return store
 
 
@@ -55,6 +55,13 @@ def windows_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(WINLOG.table(spark, data_dir))
 
 
+def probe_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probes of a store, or else the recorded ones."""
+    if store := Store.existing(spark, data_dir):
+        return store.probes.read().drop("event_date")
+    return PROBES.table(spark, data_dir)
+
+
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of a store, or else the recorded ones, at their current version."""
     if store := Store.existing(spark, data_dir):
@@ -67,6 +74,11 @@ def by_destination(**outputs: DataFrame) -> DataFrame:
     return union_all(*(rows.withColumn("destination", F.lit(name)) for name, rows in outputs.items()))
 
 
+def by_kind(**outputs: DataFrame) -> DataFrame:
+    """:func:`by_destination` with the names in the column ``kind``."""
+    return by_destination(**outputs).withColumn("kind", F.col("destination")).drop("destination")
+
+
 def stored_ssh_alerts(store: Store) -> DataFrame:
     """A store's SSH alerts, with their connections as JSON text."""
     connections = F.to_json(exported_connections()).alias("connections")
@@ -81,5 +93,5 @@ def stored_usb_alerts(store: Store) -> DataFrame:
 def stored_alerts(store: Store) -> DataFrame:
     """A store's alerts of all kinds at their current version."""
     common = ("alert_id", "kind", "ts", "host", "message")
-    by_kind = ("source_id", "event_count", "port", "resolved", "resolved_time")
-    return store.alerts.current().select(*common, *by_kind)
+    specific = ("source_id", "event_count", "port", "resolved", "resolved_time")
+    return store.alerts.current().select(*common, *specific)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wardlog.jobs import detection, incidents, ingest
 from wardlog.plans.common import (
     INCIDENT_FIELDS,
+    by_kind,
     empty_store,
+    probe_results,
     store_with_alerts,
     stored_alerts,
     stored_ssh_alerts,
@@ -18,6 +20,7 @@ from wardlog.plans.common import (
 )
 from wardlog.rules.alerts import OUTAGE, SUDO
 from wardlog.sources.feeds import INCIDENT_UPDATES, PROBES, RAW_BEATS, RAW_SYSLOG, SEARCH_RESPONSES
+from wardlog.storage.table import Table
 
 DEFAULT_TICK = datetime(2025, 1, 2, 0, 5, tzinfo=UTC)
 
@@ -64,7 +67,7 @@ def availability_run(
 ) -> DataFrame:
     """All incidents after one scheduled run of the availability rule, with what it did to each."""
     store = store_with_alerts(spark, data_dir)
-    changes = incidents.run_availability_rule(PROBES.table(spark, data_dir), store, tick)
+    changes = incidents.run_availability_rule(probe_results(spark, data_dir), store, tick)
     action = F.when(F.col("resolved"), "resolved").otherwise("opened").alias("action")
     return (
         store.alerts.current(OUTAGE)
@@ -77,7 +80,7 @@ def availability_run(
 def outage_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """All incidents after the whole backlog of probes was applied to the stored ones."""
     store = store_with_alerts(spark, data_dir)
-    incidents.catch_up(PROBES.table(spark, data_dir), store)
+    incidents.catch_up(probe_results(spark, data_dir), store)
     return store.alerts.current(OUTAGE).select(_stored_id(), *INCIDENT_FIELDS, "version")
 
 
@@ -89,7 +92,7 @@ def _stored_id() -> Column:
 def outage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outage that the probe history shows, as stored in an empty alert store."""
     store = empty_store(spark)
-    detection.record_outage_history(PROBES.table(spark, data_dir), store)
+    detection.record_outage_history(probe_results(spark, data_dir), store)
     return store.alerts.current(OUTAGE).select(F.col("source_id").alias("probe_id"), *INCIDENT_FIELDS)
 
 
@@ -113,6 +116,25 @@ def alerts_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.alerts.log().select(*source, "kind", "ts", "host", "event_count", "message")
 
 
+def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and probes behind every SSH, USB and outage alert, as kept in the evidence tables."""
+    store, events = empty_store(spark), syslog_events(spark, data_dir)
+    if "origin" not in events.columns:
+        events = events.withColumn("origin", F.lit(ingest.FROM_IMPORT))
+    beats = windows_events(spark, data_dir).withColumnRenamed("entry_id", "beat_id")
+    detection.keep_evidence(events, beats, probe_results(spark, data_dir), store)
+
+    def cited(table: Table, row_id: str, detail: Column, *more: str) -> DataFrame:
+        source = [F.col(row_id).alias("source_id"), F.col("ts").alias("source_ts"), detail.alias("detail")]
+        return table.read().select("alert_id", "alert_ts", "host", *more, *source)
+
+    return by_kind(
+        ssh=cited(store.ssh_evidence, "line_id", F.col("rhost")),
+        usb=cited(store.usb_evidence, "beat_id", F.col("device_id")),
+        outage=cited(store.outage_evidence, "probe_id", F.when(F.col("is_up"), "up").otherwise("down"), "port"),
+    ).select("alert_id", "kind", "alert_ts", "host", "port", "source_id", "source_ts", "detail")
+
+
 def full_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert store after the three raw feeds were ingested and every rule was replayed."""
     store = empty_store(spark)

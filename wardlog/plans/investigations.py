@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlog.analytics import addresses, attacks, logins, sudo, usb, windows
 from wardlog.functions.text import is_filled
-from wardlog.plans.common import syslog_events, windows_events
+from wardlog.plans.common import probe_results, syslog_events, windows_events
 from wardlog.rules import intrusion
-from wardlog.sources.feeds import ADDRESS_VERDICTS, NETWORKS, PROBES, RAW_SYSLOG
+from wardlog.sources.feeds import ADDRESS_VERDICTS, NETWORKS, RAW_SYSLOG
 
 
 def brute_force_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def sudo_rare_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sudo_before_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sudo commands that ran on a host in the ten minutes before one of its outages."""
-    probes = PROBES.table(spark, data_dir)
+    probes = probe_results(spark, data_dir)
     return sudo.commands_before_outages(syslog_events(spark, data_dir), probes)
 
 

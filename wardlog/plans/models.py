@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlog.jobs.scoring import score_new_addresses
 from wardlog.models import (
     host_behaviour,
     hostile_addresses,
@@ -15,8 +16,8 @@ from wardlog.models import (
     sudo_sequences,
     templates,
 )
-from wardlog.plans.common import output_folder, syslog_events
-from wardlog.sources.feeds import ADDRESS_VERDICTS, PROBES, RAW_SYSLOG
+from wardlog.plans.common import output_folder, probe_results, syslog_events
+from wardlog.sources.feeds import ADDRESS_VERDICTS, RAW_SYSLOG
 
 BASELINE_PERIOD = timedelta(days=4)
 EVENT_CUTOFF = datetime(2025, 1, 1, tzinfo=UTC)
@@ -32,11 +33,20 @@ def hostile_address_model(
     return hostile_addresses.score_addresses(events, verdicts, cutoff, model_dir or output_folder(spark))
 
 
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, cutoff: datetime = VERDICT_CUTOFF, model_dir: str | None = None
+) -> DataFrame:
+    """The addresses in the raw lines, scored by a hostile-address model that was saved and reloaded."""
+    model_dir = model_dir or output_folder(spark)
+    hostile_address_model(spark, data_dir, cutoff, model_dir)
+    return score_new_addresses(RAW_SYSLOG.table(spark, data_dir), model_dir, output_folder(spark))
+
+
 def outage_risk_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = PROBE_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """Every later up probe with the risk that its endpoint fails within ten minutes."""
-    probes = PROBES.table(spark, data_dir)
+    probes = probe_results(spark, data_dir)
     return outage_risk.score_probes(probes, cutoff, model_dir or output_folder(spark))
 
 

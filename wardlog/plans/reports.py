@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlog.analytics import outages, rule_review, senders, sketches, volume, windows
-from wardlog.plans.common import empty_store, latest_alerts, syslog_events, windows_events
-from wardlog.sources.feeds import PROBES, RAW_SYSLOG
+from wardlog.analytics import outages, resends, rule_review, senders, sketches, volume, windows
+from wardlog.plans.common import empty_store, latest_alerts, probe_results, syslog_events, windows_events
+from wardlog.sources.feeds import RAW_SYSLOG
+from wardlog.storage.store import Store
 
 
 def ssh_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,11 @@ def ssh_true_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_review.true_attempts(RAW_SYSLOG.table(spark, data_dir))
 
 
+def resent_datagrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that are one datagram under several ids, and the SSH alerts that only they cause."""
+    return resends.resends_and_their_alerts(RAW_SYSLOG.table(spark, data_dir))
+
+
 def usb_missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """USB activity that a live run of the rule does not report, and why."""
     return rule_review.missed_usb_alerts(windows_events(spark, data_dir))
@@ -34,7 +40,7 @@ def usb_missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_daily_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per Linux host and date with its alerts of each kind, for triage."""
-    probes = PROBES.table(spark, data_dir)
+    probes = probe_results(spark, data_dir)
     return rule_review.daily_alert_summary(syslog_events(spark, data_dir), probes)
 
 
@@ -60,17 +66,22 @@ def outage_recovery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's share of observed time that it was up, per date."""
-    return outages.daily_uptime(PROBES.table(spark, data_dir))
+    return outages.daily_uptime(probe_results(spark, data_dir))
 
 
 def flapping_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Endpoints that go up and down so often that their alerts are noise."""
-    return outages.flapping(PROBES.table(spark, data_dir))
+    return outages.flapping(probe_results(spark, data_dir))
 
 
 def outage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many endpoints and hosts were down in each minute, which shows shared failures."""
-    return outages.timeline(PROBES.table(spark, data_dir))
+    return outages.timeline(probe_results(spark, data_dir))
+
+
+def probe_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a watched endpoint had no probe result, so that no outage could be seen."""
+    return outages.coverage_gaps(probe_results(spark, data_dir))
 
 
 def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +115,15 @@ def winlog_record_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_remotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct addresses at four grains, from stored sketches per host and day."""
-    stored = empty_store(spark).remote_sketches
-    stored.upsert(sketches.remote_sketches(syslog_events(spark, data_dir)))
-    return sketches.distinct_remotes(stored.current())
+    """Estimated distinct addresses at four grains, from stored sketches per host and day.
+
+    A store's own sketches are used as they are. Without any, some are made in scratch space.
+    """
+    store = Store.existing(spark, data_dir)
+    if not store or store.remote_sketches.current().isEmpty():
+        store = empty_store(spark)
+        store.remote_sketches.upsert(sketches.remote_sketches(syslog_events(spark, data_dir)))
+    return sketches.distinct_remotes(store.remote_sketches.current())
 
 
 def approx_top_remotes(spark: SparkSession, data_dir: str) -> DataFrame:

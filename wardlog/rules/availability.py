@@ -6,7 +6,7 @@ Functions that return *changes* give new rows for the alert store's change log.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.cluster.scratch import stage
@@ -130,6 +130,30 @@ def backlog_changes(probes: DataFrame, alerts: DataFrame) -> DataFrame:
     return union_all(history_changes(outage_history(after_queue)), _resolutions(resolved))
 
 
+def corrections(probes: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The changes that leave ``incidents`` as if ``probes`` had all been applied in order.
+
+    ``probes`` are all those of some endpoints from some time on, applied or not. ``incidents`` are the
+    latest versions of those endpoints' incidents. What the probes did is undone and they are applied
+    anew. An incident whose outage turns out to have begun with an earlier probe is withdrawn.
+    """
+    is_withdrawn = F.col("withdrawn").eqNullSafe(True)
+    openers = probes.select(F.col("probe_id").alias("source_id"))
+    recoveries = probes.where("is_up").select(*ENDPOINT, F.col("ts").alias("resolved_time"))
+    earlier = incidents.where(~is_withdrawn).join(openers, "source_id", "anti")
+    undone = earlier.where("resolved").join(recoveries, [*ENDPOINT, "resolved_time"], "semi")
+    reopened = union_all(earlier.where(~F.col("resolved")), undone.withColumn("resolved", F.lit(False)))
+    replayed = stage(backlog_changes(probes, reopened)).rows
+
+    outcome = F.struct("resolved", "resolved_time", is_withdrawn.alias("withdrawn"))
+    stored = incidents.select("alert_id", (F.col("version") + 1).alias("version"), outcome.alias("stored"))
+    final = last_per_key(replayed, ["alert_id"], ["version"]).drop("version")
+    revised = final.join(stored, "alert_id").where(outcome != F.col("stored")).drop("stored")
+    obsolete = incidents.where(~is_withdrawn).join(openers, "source_id", "semi").join(replayed, "alert_id", "anti")
+    withdrawn = obsolete.withColumns({"version": F.col("version") + 1, "withdrawn": F.lit(True)})
+    return union_all(replayed.join(incidents, "alert_id", "anti"), revised, withdrawn)
+
+
 def _resolutions(incidents: DataFrame) -> DataFrame:
     resolution = {
         "version": F.col("version") + 1,
@@ -142,16 +166,19 @@ def _resolutions(incidents: DataFrame) -> DataFrame:
 def apply_updates(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     """The incidents that partial ``updates`` name, after them, with ``update_count`` and ``changed``.
 
-    Per field the last non-null value wins, by ``sent_at`` and ``update_id``. The version rises
-    only if a value ends up different, so applying the same updates again changes nothing.
+    Per field the last non-null value wins, by ``sent_at`` and ``update_id``. If its update was
+    ``applied`` before, the field is left alone. The version rises only if a value ends up different.
     """
     fields = ("resolved", "resolved_time")
-    sent = F.struct("sent_at", "update_id")
-    last_set = (F.max_by(name, F.when(F.isnotnull(name), sent)).alias(name) for name in fields)
+
+    def last_set(name: str) -> Column:
+        sent = F.when(F.isnotnull(name), F.struct("sent_at", "update_id"))
+        return F.max_by(F.when(~F.col("applied"), F.col(name)), sent).alias(name)
+
     merged = (
         updates.distinct()
         .groupBy("alert_id")
-        .agg(F.count("*").alias("update_count"), F.struct(*last_set).alias("update"))
+        .agg(F.count("*").alias("update_count"), F.struct(*map(last_set, fields)).alias("update"))
     )
     final = {name: F.coalesce(f"update.{name}", name) for name in fields}
     changed = F.greatest(*(~value.eqNullSafe(F.col(name)) for name, value in final.items()))

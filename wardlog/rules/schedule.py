@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.functions.clock import DAY, MICROSECOND, instant, micros, shifted
+from wardlog.functions.clock import DAY, MICROSECOND, ceil_time, instant, micros, shifted
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,11 @@ class Schedule:
         first = (end - self.lookback).date()
         return [first + offset * DAY for offset in range((end.date() - first).days + 1)]
 
+    def ticks(self) -> Column:
+        """Array of the ticks whose window holds a row's ``ts``, for a lookback of whole periods."""
+        first = ceil_time("ts", self.period)
+        return F.array(*(shifted(first, later * self.period) for later in range(self.lookback // self.period)))
+
     def windows(self) -> Column:
         """Grouping column, named ``window``, of every window that holds a row's ``ts``.
 

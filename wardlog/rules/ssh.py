@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.functions.clock import MINUTE
+from wardlog.functions.clock import MINUTE, ceil_time
 from wardlog.operators.ranking import top_per_key
 from wardlog.parsing.sshd import is_failure
 from wardlog.rules.alerts import SSH, tick_alert_id
@@ -53,8 +53,15 @@ def bucket_measures() -> list[Column]:
 
 
 def count_buckets(events: DataFrame, tick: datetime | None = None) -> DataFrame:
-    """The buckets of one tick, or of every tick."""
-    return SCHEDULE.aggregate(into_buckets(events), ["host", "rhost"], bucket_measures(), tick)
+    """The buckets of one tick, or of every tick.
+
+    A replay counts events per five minutes first, so that only counts are copied into buckets and windows.
+    """
+    keys = ["host", "rhost"]
+    if tick is not None:
+        return SCHEDULE.aggregate(into_buckets(events), keys, bucket_measures(), tick)
+    slots = events.groupBy(ceil_time("ts", SCHEDULE.period).alias("ts"), *keys).agg(*bucket_measures())
+    return SCHEDULE.aggregate(into_buckets(slots), keys, [F.sum(name).alias(name) for name in ("lines", "failures")])
 
 
 def top_remotes(buckets: DataFrame, scope: Sequence[str], size: int, measure: str = "lines") -> DataFrame:

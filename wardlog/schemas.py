@@ -62,15 +62,18 @@ STORED_BEATS = """
 """
 
 # source_id is the line, probe or response behind an alert; source_pos its place in a response.
+# A version that is withdrawn takes its alert back.
 STORED_ALERTS = f"""
     {ALERT_LOG}, tty STRING, pwd STRING, parse_failed BOOLEAN, rhost STRING,
-    source_id BIGINT, source_pos INT
+    source_id BIGINT, source_pos INT, withdrawn BOOLEAN
 """
 
 ATTACK_SESSIONS = """
     rhost STRING, started TIMESTAMP, ended TIMESTAMP, failures BIGINT, host_count BIGINT
 """
 
+USB_ARRIVALS = "ts TIMESTAMP, host STRING, event_count BIGINT, future_count BIGINT, late_count BIGINT"
+
 SENDER_STATUS = """
     sender_ip STRING, version BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP,
     last_line_id BIGINT, last_message STRING

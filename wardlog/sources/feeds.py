@@ -8,6 +8,13 @@ from wardlog import schemas
 
 FORMATS = ("parquet", "json")
 
+_BATCH_BYTES_PER_CORE = 64 << 20
+
+
+def batch_bytes_for(spark: SparkSession) -> int:
+    """How much input makes a micro-batch by default. It bounds the state that a batch gives each core."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -33,18 +33,24 @@ class ChangeLog:
         """Switch readers to a copy without superseded versions."""
         current = self.current()
         with self._snapshots.writing() as folder:
-            Table(self._spark, folder, self._layout).load(current)
+            Table(self._spark, folder, self._layout).append(current)
         self._snapshots.prune()
 
     def _table(self) -> Table:
         return Table(self._spark, self._snapshots.in_force(), self._layout)
 
 
-def current_alerts(alert_log: DataFrame) -> DataFrame:
+def latest_versions(alert_log: DataFrame) -> DataFrame:
     """Every alert of a change log at its highest version; repeated rows count once."""
     return last_per_key(alert_log, ["alert_id"], ["version"])
 
 
+def current_alerts(alert_log: DataFrame) -> DataFrame:
+    """The :func:`latest_versions` of the alerts that are not withdrawn."""
+    latest = latest_versions(alert_log)
+    return latest.where(~F.col("withdrawn").eqNullSafe(True)) if "withdrawn" in latest.columns else latest
+
+
 class AlertStore:
     """The change log of all alerts, partitioned by kind and month.
 
@@ -79,9 +85,13 @@ class AlertStore:
         """Add the versions that are not stored yet. Alerts without a version get version 0."""
         self._kind_table(kind).append_new(_versioned(alerts))
 
-    def load(self, kind: str, alerts: DataFrame, source: DataFrame) -> None:
-        """:meth:`append` for alerts too many to cache, whose times all occur in ``source``."""
-        self._kind_table(kind).load(_versioned(alerts), _versioned(source))
+    def load(self, kind: str, alerts: DataFrame) -> None:
+        """:meth:`append` for alerts that are read from files and need no caching."""
+        self._kind_table(kind).load(_versioned(alerts))
+
+    def generation(self) -> str:
+        """A name that changes with every compaction."""
+        return self._snapshots.in_force().rpartition("=")[2]
 
     def compact(self, imported: DataFrame | None = None) -> None:
         """Switch readers to a copy without superseded versions. Until then they see the old log.

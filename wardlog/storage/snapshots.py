@@ -10,14 +10,20 @@ from wardlog.cluster.files import OwnedFolder
 
 _PREFIX = "snapshot="
 _SEAL = "_SEALED"
+_FAN_OUT = 100
 
 
 class Snapshots:
-    """A series of snapshots under ``path``, with one writer at a time."""
+    """A series of snapshots under ``path``, with one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A long series lies under some ``levels`` of folders with a hundred entries each, so that finding
+    its newest snapshot takes a few short listings.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, levels: int = 0):
         self._spark = spark
         self._path = path
+        self._levels = levels
         self._written: list[OwnedFolder] = []
 
     def latest(self, before: int | None = None) -> str | None:
@@ -30,7 +36,7 @@ class Snapshots:
 
     def complete(self, before: int | None = None) -> Iterator[str]:
         """Paths of the complete snapshots, newest first."""
-        for number, path in reversed(self._started()):
+        for number, path in self._started(self._path, self._levels):
             wanted = before is None or number < before
             if wanted and files.exists(self._spark, f"{path}/{_SEAL}"):
                 yield path
@@ -39,8 +45,9 @@ class Snapshots:
     def writing(self, number: int | None = None) -> Iterator[str]:
         """Yield the folder of a new snapshot, and publish it if the block succeeds."""
         if number is None:
-            number = max((started for started, _ in self._started()), default=0) + 1
-        folder = OwnedFolder(self._spark, self._path, f"{_PREFIX}{number:012d}")
+            number = next((started for started, _ in self._started(self._path, self._levels)), 0) + 1
+        groups = (f"{number // _FAN_OUT**level:012d}" for level in range(self._levels, 0, -1))
+        folder = OwnedFolder(self._spark, "/".join([self._path, *groups]), f"{_PREFIX}{number:012d}")
         yield folder.path
         files.touch(self._spark, f"{folder.path}/{_SEAL}")
         self._written.append(folder)
@@ -50,11 +57,11 @@ class Snapshots:
         while len(self._written) > keep:
             self._written.pop(0).remove()
 
-    def _started(self) -> list[tuple[int, str]]:
-        names = files.child_names(self._spark, self._path)
-        numbers = {name: name.removeprefix(_PREFIX).partition("-")[0] for name in names}
-        return [
-            (int(number), f"{self._path}/{name}")
-            for name, number in numbers.items()
-            if number.isdigit()
-        ]
+    def _started(self, folder: str, levels: int) -> Iterator[tuple[int, str]]:
+        """Number and path of each snapshot, newest first. A folder is listed only when it is reached."""
+        for name in reversed(files.child_names(self._spark, folder)):
+            number = name.removeprefix(_PREFIX).partition("-")[0]
+            if levels:
+                yield from self._started(f"{folder}/{name}", levels - 1)
+            elif number.isdigit():
+                yield int(number), f"{folder}/{name}"

@@ -6,16 +6,20 @@ from wardlog import schemas
 from wardlog.cluster import files
 from wardlog.storage.change_log import AlertStore, ChangeLog
 from wardlog.storage.snapshots import Snapshots
-from wardlog.storage.table import Layout, Period, Table
+from wardlog.storage.table import EventTable, Layout, Period, Table
 
 SYSLOG_FOLDER = "syslog"
 _BEATS_FOLDER = "beats"
+_PROBES_FOLDER = "probes"
 _ALERTS_FOLDER = "alerts"
 
 _SYSLOG = Layout(schemas.STORED_SYSLOG, ("line_id", "origin"))
 _NOISE = Layout(schemas.STORED_NOISE, ("line_id",))
 _BEATS = Layout(schemas.STORED_BEATS, ("beat_id",))
 _WINLOG = Layout(f"{schemas.WINLOG}, event_key STRING", ("event_key",))
+_PROBES = Layout(schemas.PROBES, ("probe_id",))
+_USB_ARRIVALS = Layout(schemas.USB_ARRIVALS, ("host", "ts"), Period.MONTH)
+_APPLIED_UPDATES = Layout("update_id BIGINT", ("update_id",), period=None)
 _ATTACK_SESSIONS = Layout(schemas.ATTACK_SESSIONS, ("rhost", "started"), Period.MONTH, "started")
 
 
@@ -26,12 +30,18 @@ class Store:
         self.spark = spark
         self.root = root
 
-        self.syslog = self._table(SYSLOG_FOLDER, _SYSLOG)
-        self.noise = self._table("noise", _NOISE)
-        self.beats = self._table(_BEATS_FOLDER, _BEATS)
-        self.winlog = self._table("winlog", _WINLOG)
+        self.syslog = self._events(SYSLOG_FOLDER, _SYSLOG)
+        self.noise = self._events("noise", _NOISE)
+        self.beats = self._events(_BEATS_FOLDER, _BEATS)
+        self.winlog = self._events("winlog", _WINLOG)
+        self.probes = self._events(_PROBES_FOLDER, _PROBES)
         self.alerts = AlertStore(spark, f"{root}/{_ALERTS_FOLDER}")
 
+        self.ssh_evidence = self._evidence("ssh", _SYSLOG)
+        self.usb_evidence = self._evidence("usb", _BEATS)
+        self.outage_evidence = self._evidence("outage", _PROBES)
+
+        self.usb_arrivals = self._table("usb_arrivals", _USB_ARRIVALS)
         self.attack_sessions = self._table("attack_sessions", _ATTACK_SESSIONS)
         self.sender_status = ChangeLog(
             spark, f"{root}/sender_status", schemas.SENDER_STATUS, ("sender_ip",)
@@ -40,10 +50,13 @@ class Store:
             spark, f"{root}/remote_sketches", schemas.REMOTE_SKETCHES, ("host", "day")
         )
         self.hourly_summaries = Snapshots(spark, f"{root}/hourly_summaries")
-        self.availability_journal = Snapshots(spark, f"{root}/availability_journal")
+        self.availability_journal = Snapshots(spark, f"{root}/availability_journal", levels=3)
+        self.applied_probes = self._events("applied_probes", _PROBES)
+        self.applied_updates = self._table("applied_updates", _APPLIED_UPDATES)
 
         self.invalid_beats = self._quarantine("beats", schemas.RAW_BEATS, "beat_id")
         self.undatable_lines = self._quarantine("archive", schemas.ARCHIVED_LINES, "line_id")
+        self.refused_probes = self._quarantine("probes", f"{schemas.PROBES}, reason STRING", "probe_id")
         self.unmatched_updates = self._quarantine("updates", schemas.INCIDENT_UPDATES, "update_id")
         self.unreadable_responses = self._quarantine(
             "responses", schemas.SEARCH_RESPONSES, "response_id"
@@ -52,7 +65,7 @@ class Store:
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "Store | None":
         """The store at ``root``, if events or alerts have been written there."""
-        folders = (SYSLOG_FOLDER, _BEATS_FOLDER, _ALERTS_FOLDER)
+        folders = (SYSLOG_FOLDER, _BEATS_FOLDER, _PROBES_FOLDER, _ALERTS_FOLDER)
         return cls(spark, root) if any(files.exists(spark, f"{root}/{name}") for name in folders) else None
 
     def checkpoint(self, stream: str) -> str:
@@ -62,5 +75,12 @@ class Store:
     def _table(self, name: str, layout: Layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", layout)
 
+    def _events(self, name: str, layout: Layout) -> EventTable:
+        return EventTable(self.spark, f"{self.root}/{name}", layout)
+
+    def _evidence(self, kind: str, source: Layout) -> EventTable:
+        schema = f"alert_id STRING, alert_ts TIMESTAMP, {source.schema}"
+        return self._events(f"evidence/{kind}", Layout(schema, (*source.keys, "alert_id")))
+
     def _quarantine(self, name: str, schema: str, key: str) -> Table:
         return self._table(f"quarantine/{name}", Layout(schema, (key,), period=None))

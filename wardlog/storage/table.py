@@ -1,23 +1,30 @@
-"""An append-only Parquet table to which the same rows can be written any number of times."""
+"""Append-only Parquet tables to which the same rows can be written any number of times."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlog.cluster import files
+from wardlog.cluster.files import OwnedFolder
+from wardlog.cluster.scratch import stage
 from wardlog.functions.clock import utc_date
 from wardlog.operators.frames import cached, conform, empty_frame
-from wardlog.operators.joins import null_safe_join
+from wardlog.operators.joins import broadcast_threshold, fits_broadcast, null_safe_join
 
 # Tasks publish their own files. Otherwise the finished tasks of a killed job stay hidden
 # from the next run's check for stored keys, and are then published along with its output.
 _PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+_HASH_BYTES = 8
+_GENERATION = "generation"
+_FIRST_GENERATION = "initial"
+
 
 class Period(Enum):
     """The span of time in one partition folder; the value names the partition column."""
@@ -56,6 +63,7 @@ class Table:
         self.path = path
         self.layout = layout
         self._partition_columns = [layout.period.value] if layout.period else []
+        self._order = [layout.time, layout.keys[0]] if layout.period else [layout.keys[0]]
         self._schema = ", ".join([layout.schema, *(f"{c} DATE" for c in self._partition_columns)])
 
     def periods(self) -> list[date]:
@@ -68,80 +76,145 @@ class Table:
         return f"{self.layout.period.value}={period.isoformat()}"
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, in which case no other folder is listed."""
-        names = [""] if periods is None else sorted(map(self.partition_name, set(periods)))
-        folders = [f"{self.path}/{name}" for name in names]
-        found = [folder for folder in folders if files.exists(self.spark, folder)]
+        """All rows, or those of some partitions, in which case no other partition is listed."""
+        found = [folder for folder in self._folders(periods) if files.exists(self.spark, folder)]
         if not found:
             return empty_frame(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*found)
+        return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*found).drop(_GENERATION)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet; ``rows`` must not repeat a key.
+    def load(self, source: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Append the rows whose key is not stored yet. Whole copies count once, and no rows write nothing.
 
-        Only the key columns of the partitions and ranges that ``rows`` touch are read.
-        Without rows, nothing is written and no folder is created.
+        Args:
+            source: Rows with the keys and the time. They are read more than once, so they should be a scan.
+            prepare: Turns new rows into stored ones, or drops them. It meets each row only once.
         """
+        if not files.exists(self.spark, self.path):
+            self.append(source, prepare)
+        elif extents := self._extents(source):
+            known = stage(self._stored_keys(source, extents))
+            with known as keys:
+                if not keys.isEmpty():
+                    checked = F.broadcast(keys) if fits_broadcast(known) else keys
+                    source = null_safe_join(source, checked, self.layout.keys, "anti")
+                self.append(source, prepare)
+
+    def append_new(self, rows: DataFrame) -> None:
+        """:meth:`load` for rows that are costly to compute and few enough to cache."""
         with cached(self._conform(rows)) as batch:
-            if not (extents := self._extents(batch)):
-                return
-            fresh = self._unstored(batch, extents)
-            # Outside of partitions, Spark writes a file even for no rows.
-            if self.layout.period or not fresh.isEmpty():
-                self._write(fresh, regroup=True)
+            self.load(batch)
 
-    def load(self, rows: DataFrame, source: DataFrame | None = None, scattered: bool = False) -> None:
-        """:meth:`append_new` for rows too many to cache. A first load takes a single pass.
+    def append(self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """:meth:`load` without the search for stored keys."""
+        if not rows.isEmpty():
+            self._write(self._conform(prepare(self._distinct_by_file(rows))), self._partition_columns)
 
-        Args:
-            source: Rows that are cheaper to scan and cover the same first keys and times.
-            scattered: Regroup by period first, so that rows of many periods make few files.
-        """
-        rows = self._conform(rows)
-        if files.child_names(self.spark, self.path):
-            extents = self._extents(rows if source is None else self._conform(source))
-            if not extents:
-                return
-            rows = self._unstored(rows, extents)
-        self._write(rows, regroup=scattered)
+    def _folders(self, periods: Iterable[date] | None) -> list[str]:
+        names = [""] if periods is None else sorted(map(self.partition_name, set(periods)))
+        return [f"{self.path}/{name}" for name in names]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if period := self.layout.period:
             rows = rows.withColumn(period.value, period.of(self.layout.time))
         return conform(rows, StructType.fromDDL(self._schema))
 
-    def _extents(self, batch: DataFrame) -> list[Row]:
+    def _extents(self, source: DataFrame) -> list[Row]:
         """One row per touched partition, with the ranges of the first key and of the time."""
-        key = self.layout.keys[0]
-        epoch = F.unix_micros(self.layout.time) if self.layout.period else F.lit(0)
-        extents = batch.groupBy(*self._partition_columns).agg(
+        period, key = self.layout.period, self.layout.keys[0]
+        epoch = F.unix_micros(self.layout.time) if period else F.lit(0)
+        extents = source.groupBy((period.of(self.layout.time) if period else F.lit(None)).alias("period")).agg(
             F.array(F.min(key), F.max(key)).alias("keys"),
             F.array(F.min(epoch), F.max(epoch)).alias("epochs"),
             F.count("*").alias("size"),
         )
-        return extents.where(F.col("size") > 0).collect()
+        return extents.collect()
 
-    def _unstored(self, rows: DataFrame, extents: list[Row]) -> DataFrame:
-        keys = [key for extent in extents for key in extent["keys"]]
-        epochs = [epoch for extent in extents for epoch in extent["epochs"]]
-        if period := self.layout.period:
-            first, last = (F.timestamp_micros(F.lit(bound(epochs))) for bound in (min, max))
-            touched = self.read(extent[period.value] for extent in extents)
-            stored = touched.where(F.col(self.layout.time).between(first, last))
-        else:
-            stored = self.read()
-        in_range = F.col(self.layout.keys[0]).between(min(keys), max(keys))
-        stored_keys = stored.where(in_range).select(*self.layout.keys)
-        return null_safe_join(rows, stored_keys, self.layout.keys, "anti")
-
-    def _write(self, rows: DataFrame, regroup: bool) -> None:
-        if regroup:
-            rows = rows.hint("rebalance", *self._partition_columns)
-        writer = rows.write.mode("append").options(**_PUBLISH_PER_TASK)
-        writer.partitionBy(*self._partition_columns).parquet(self.path)
+    def _stored_keys(self, source: DataFrame, extents: list[Row]) -> DataFrame:
+        """The stored keys that ``source`` may repeat.
+
+        Only the key columns within each touched partition's own ranges are read. If the hashes of the
+        source's keys are few enough to broadcast, all other keys are dropped during that scan.
+        """
+
+        def within(extent: Row) -> Column:
+            in_keys = F.col(self.layout.keys[0]).between(*extent["keys"])
+            first, last = (F.timestamp_micros(F.lit(epoch)) for epoch in extent["epochs"])
+            return in_keys & F.col(self.layout.time).between(first, last) if self.layout.period else in_keys
+
+        touched = self.read([extent["period"] for extent in extents] if self.layout.period else None)
+        stored = touched.where(_any([within(extent) for extent in extents])).select(*self.layout.keys)
+        if _HASH_BYTES * sum(extent["size"] for extent in extents) > broadcast_threshold(self.spark):
+            return stored
+        key_hash = F.xxhash64(*self.layout.keys)
+        offered = conform(source, stored.schema).select(key_hash.alias("_offered"))
+        return stored.join(F.broadcast(offered), key_hash == F.col("_offered"), "semi")
+
+    def _distinct_by_file(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct().hint("rebalance")
+
+    def _write(self, rows: DataFrame, folders: list[str]) -> None:
+        writer = rows.sortWithinPartitions(*folders, *self._order).write.mode("append")
+        writer.options(**_PUBLISH_PER_TASK).partitionBy(*folders).parquet(self.path)
+
+
+class EventTable(Table):
+    """A large table by date whose files each hold a narrow range of time, so that time filters skip most.
+
+    A date's files lie in a folder per *generation*. Merging them writes a new generation, and an empty
+    marker file then puts that in force. Nothing is moved or deleted.
+    """
+
+    def merge(self, day: date, rows_per_file: int) -> None:
+        """Rewrite a date into files of about ``rows_per_file``, unless nothing was added since it last was."""
+        generation, merged_files = self._generations().get(day, (_FIRST_GENERATION, 0))
+        if len(files.child_names(self.spark, self._folder(day, generation))) <= max(merged_files, 1):
+            return
+        rows = self.read([day]).drop(*self._partition_columns)
+        ranges = rows.repartitionByRange(ceil(rows.count() / rows_per_file), *self._order)
+        number = 1 if generation == _FIRST_GENERATION else int(generation.partition("-")[0]) + 1
+        folder = OwnedFolder(self.spark, f"{self.path}/{self.partition_name(day)}", f"{_GENERATION}={number:06d}")
+        ranges.sortWithinPartitions(*self._order).write.mode("append").parquet(folder.path)
+        marker = f"{day}_{folder.path.rpartition('=')[2]}_{len(files.child_names(self.spark, folder.path))}"
+        files.touch(self.spark, f"{self.path}/_merged/{marker}")
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader uses any more."""
+        in_force = set(self._folders(None))
+        dates = (f"{self.path}/{self.partition_name(day)}" for day in self._generations())
+        folders = (f"{parent}/{name}" for parent in dates for name in files.child_names(self.spark, parent))
+        return [folder for folder in folders if folder not in in_force]
+
+    def _generations(self) -> dict[date, tuple[str, int]]:
+        """For each merged date, the generation in force and how many files the merge wrote."""
+        markers = (name.split("_") for name in files.child_names(self.spark, f"{self.path}/_merged"))
+        return {date.fromisoformat(day): (generation, int(count)) for day, generation, count in markers}
+
+    def _folder(self, day: date, generation: str) -> str:
+        return f"{self.path}/{self.partition_name(day)}/{_GENERATION}={generation}"
+
+    def _folders(self, periods: Iterable[date] | None) -> list[str]:
+        merged = self._generations()
+        days = self.periods() if periods is None else sorted(set(periods))
+        return [self._folder(day, merged[day][0] if day in merged else _FIRST_GENERATION) for day in days]
+
+    def _distinct_by_file(self, rows: DataFrame) -> DataFrame:
+        """The one shuffle of a load. Copies share their time and key, so they meet in it."""
+        return rows.repartitionByRange(*self._order).distinct()
+
+    def _write(self, rows: DataFrame, folders: list[str]) -> None:
+        merged = ",".join(f"{day}:{generation}" for day, (generation, _) in self._generations().items())
+        in_force = F.try_element_at(F.str_to_map(F.lit(merged)), F.col(Period.DAY.value).cast("string"))
+        placed = rows.withColumn(_GENERATION, F.coalesce(in_force, F.lit(_FIRST_GENERATION)))
+        super()._write(placed, [*folders, _GENERATION])
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` once to a folder that must be new, and return them as read back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _any(tests: list[Column]) -> Column:
+    """A balanced disjunction, which stays shallow however many ``tests`` there are."""
+    middle = len(tests) // 2
+    return _any(tests[:middle]) | _any(tests[middle:]) if middle else tests[0]

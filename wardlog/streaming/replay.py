@@ -1,10 +1,8 @@
 """Play recorded tables through streams, to rehearse a deployment or rebuild what it would write."""
 
 import math
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Sequence
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +10,20 @@ from pyspark.sql.types import StructType
 
 from wardlog.cluster import files, scratch
 from wardlog.cluster.concurrency import together
-from wardlog.sources.feeds import Feed
+from wardlog.sources.feeds import Feed, batch_bytes_for
 from wardlog.streaming.stream import Stream
 
-_ROWS_PER_DELIVERY = 200_000_000
+# What a row is taken to weigh besides its text.
+_BYTES_PER_ROW = 100
 _ROWS_PER_TASK = 100_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
-_settings_lock = Lock()
-
 
 class Replay:
     """The unchanged rows of a feed, cut by ``time`` into deliveries that land one by one.
 
-    Deliveries are of about equal size. There are ``deliveries`` of them, more for large tables.
+    Deliveries are of about equal size. There are ``deliveries`` of them, or as many more as keep
+    each within the bytes that the cluster takes in one micro-batch.
     """
 
     def __init__(self, feed: Feed, rows: DataFrame, time: Column | str = "ts", deliveries: int = 3):
@@ -35,8 +33,9 @@ class Replay:
         files.make_folder(self._spark, f"{self._folder.path}/landed")
 
         timed = rows.select(*StructType.fromDDL(feed.schema).names, F.unix_micros(time).alias("_at"))
-        row_count = timed.count()
-        parts = max(deliveries, math.ceil(row_count / _ROWS_PER_DELIVERY))
+        texts = (F.zeroifnull(F.octet_length(name)) for name, kind in timed.dtypes if kind == "string")
+        row_count, size = timed.select(F.count("*"), F.zeroifnull(F.sum(sum(texts, F.lit(_BYTES_PER_ROW))))).first()
+        parts = max(deliveries, math.ceil(size / batch_bytes_for(self._spark)))
         self.rows_per_delivery = row_count // parts
 
         shares = [part / parts for part in range(1, parts + 1)]
@@ -72,27 +71,16 @@ def play(replays: Sequence[Replay], streams: Sequence[Stream]) -> None:
     while unfinished := [replay for replay in replays if replay.has_more()]:
         for replay in unfinished:
             replay.deliver()
-        together(spark, *(partial(_run_available, stream, settings) for stream in streams))
+        together(spark, *(partial(stream.run_available, settings) for stream in streams))
     together(spark, *(stream.drain for stream in streams))
 
 
-def _settings_for(spark: SparkSession, replays: Sequence[Replay]) -> dict[str, int | bool]:
+def _settings_for(spark: SparkSession, replays: Sequence[Replay]) -> dict[str, str]:
     needed_tasks = max(replay.rows_per_delivery for replay in replays) // _ROWS_PER_TASK
     useful_tasks = max(needed_tasks, spark.sparkContext.defaultParallelism)
     return {
         # Adaptive execution cannot merge partitions of state, and each costs files in every batch.
-        _PARTITIONS: min(useful_tasks, int(spark.conf.get(_PARTITIONS))),
+        _PARTITIONS: str(min(useful_tasks, int(spark.conf.get(_PARTITIONS)))),
         # No extra batch is needed to close windows early, as the next delivery follows at once.
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-
-
-def _run_available(stream: Stream, settings: Mapping[str, int | bool]) -> None:
-    """A query copies the session's settings when it starts, so they are changed only for that moment."""
-    session = stream.rows.sparkSession.conf
-    with _settings_lock, ExitStack() as restore:
-        for name, value in settings.items():
-            restore.callback(session.set, name, session.get(name))
-            session.set(name, value)
-        query = stream.start(availableNow=True)
-    query.awaitTermination()
