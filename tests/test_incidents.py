@@ -60,6 +60,15 @@ def test_a_run_resolves_only_the_oldest_incident_even_when_repeated(spark, store
     assert rows(store.alerts.current("usb"), "alert_id", "version") == [("other", 0)]
 
 
+def test_one_run_resolves_what_an_earlier_one_opened(spark, store):
+    latest = probes(spark, [(60, "web", False), (120, "web", False), (180, "web", True)])
+
+    for tick in (60, 120, 180):
+        run_availability_rule(latest, store, at(tick))
+
+    assert incidents(store) == [("web", at(60), at(180))]
+
+
 def test_catching_up_in_overlapping_parts_equals_applying_each_probe(spark, store):
     rng = random.Random(1)
     results = [(900 * (n // 2), rng.choice("abc"), rng.choice([True, False, None])) for n in range(90)]
@@ -76,14 +85,14 @@ def test_a_catch_up_that_stopped_while_writing_is_completed(spark, store, monkey
     results = [(1, "a", True), (2, "b", False), (3, "b", True), (4, "c", False)]
     store_open_incidents(store, "aa")
     expected = applied_one_by_one(incidents(store), results)
-    append = AlertStore.append
+    load = AlertStore.load
 
-    def append_some_then_stop(alert_store, kind, alerts):
-        append(alert_store, kind, alerts.where("version = 1"))
+    def load_some_then_stop(alert_store, kind, alerts):
+        load(alert_store, kind, alerts.where("version = 1"))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(AlertStore, "append", append_some_then_stop)
+        patch.setattr(AlertStore, "load", load_some_then_stop)
         catch_up(probes(spark, results), store)
     catch_up(probes(spark, results), store)
 

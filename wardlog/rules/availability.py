@@ -60,6 +60,7 @@ def history_changes(incidents: DataFrame) -> DataFrame:
     return incidents.withColumn("version", versions).select(
         alert_id(OUTAGE, "probe_id").alias("alert_id"),
         "version",
+        F.lit(OUTAGE).alias("kind"),
         F.col("probe_id").alias("source_id"),
         *ENDPOINT,
         "ts",
