@@ -53,11 +53,15 @@ def import_events(events: DataFrame, store: Store, origin: str = FROM_IMPORT) ->
 
 def backfill_archive(archive: DataFrame, store: Store, dialect: Dialect = STRICT) -> None:
     """Store the lines of rotated files under their true times, and set undatable ones aside."""
+    origin = {"origin": F.lit(FROM_ARCHIVE)}
+
+    def as_events(lines: DataFrame) -> DataFrame:
+        return drop_noise(normalize_dated(lines, dialect)).withColumns(origin)
+
     with stage(date_lines(archive)) as dated:
-        lines = dated.where(F.isnotnull("ts")).withColumn("origin", F.lit(FROM_ARCHIVE))
         together(
             store.spark,
-            lambda: store.syslog.load(lines, lambda new: drop_noise(normalize_dated(new, dialect))),
+            lambda: store.syslog.load(dated.where(F.isnotnull("ts")).withColumns(origin), as_events),
             lambda: store.undatable_lines.load(dated.where(F.isnull("ts"))),
         )
 
