@@ -65,7 +65,7 @@ def test_campaigns_chain_through_three_shared_rare_names(spark):
     assert rows(attacks.campaigns(events(spark, logs))) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)]
 
 
-def test_a_scan_is_refused_packets_at_five_hosts_or_five_ports(spark):
+def test_a_scan_is_refused_packets_at_five_targets(spark):
     def packet(verdict, source, host, port):
         return f"web-{host} kernel: [1.5] {verdict} IN=eth0 SRC=192.0.2.{source} PROTO=TCP DPT={port}"
 
@@ -75,11 +75,16 @@ def test_a_scan_is_refused_packets_at_five_hosts_or_five_ports(spark):
         *(packet("REJECT", 2, host, 22) for host in range(5)),
         *(packet("[UFW ALLOW]", 3, host, 443) for host in range(5)),
         *(packet("drop", 4, host, port) for host in range(3) for port in range(3)),
+        *(packet("drop", 5, host, port) for host in range(2) for port in (22, 22, 23)),
     )
 
     found = attacks.firewall_scans(raw, events(spark, [event(5), event(-1)]))
 
-    assert rows(found) == [(TODAY, "192.0.2.1", 5, 1, 5, 1), (TODAY, "192.0.2.2", 5, 5, 1, 0)]
+    assert rows(found) == [
+        (TODAY, "192.0.2.1", 5, 1, 5, 5, 1),
+        (TODAY, "192.0.2.2", 5, 5, 1, 5, 0),
+        (TODAY, "192.0.2.4", 9, 3, 3, 9, 0),
+    ]
 
 
 def test_sudo_refusals_may_hold_further_fields(spark):

@@ -88,8 +88,9 @@ def slow_guessing(events: DataFrame, min_failures: int = 20, min_hours: int = 6)
 
 
 def firewall_scans(raw: DataFrame, events: DataFrame, min_targets: int = 5) -> DataFrame:
-    """Addresses whose packets the firewalls refused at ``min_targets`` hosts, or ports, on one date.
+    """Addresses whose packets the firewalls refused at ``min_targets`` pairs of host and port on one date.
 
+    ``host_count`` and ``port_count`` tell a sweep for one service from a survey of one machine.
     ``ssh_failures`` counts the address's failed logins of that date: a scan that found something.
     """
     lines = parse_envelope(distinct_lines(raw, " DPT="), LENIENT_ENVELOPE)
@@ -100,9 +101,10 @@ def firewall_scans(raw: DataFrame, events: DataFrame, min_targets: int = 5) -> D
         F.count("*").alias("packets"),
         F.count_distinct("host").alias("host_count"),
         F.count_distinct("port").alias("port_count"),
+        F.count_distinct("host", "port").alias("targets"),
     )
     failures = events.where(is_remote_failure()).groupBy(address_day).agg(F.count("*").alias("ssh_failures"))
-    wide = scans.where(F.greatest("host_count", "port_count") >= min_targets)
+    wide = scans.where(F.col("targets") >= min_targets)
     return wide.join(failures, ["event_date", "rhost"], "left").fillna({"ssh_failures": 0})
 
 

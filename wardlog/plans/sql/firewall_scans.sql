@@ -7,10 +7,10 @@ WITH drops AS (
       AND regexp_matches(lower(split_part(rest, '=', 1)), '[^a-z](drop|block|reject|deny|denied)')
 )
 SELECT event_date, rhost, count(*) AS packets, count(DISTINCT host) AS host_count,
-       count(DISTINCT port) AS port_count,
+       count(DISTINCT port) AS port_count, count(DISTINCT (host, port)) AS targets,
        (SELECT count(*) FROM remote_failures f
         WHERE f.rhost = d.rhost AND f.ts::DATE = d.event_date) AS ssh_failures
 FROM drops d
 WHERE rhost <> '' AND port <> ''
 GROUP BY event_date, rhost
-HAVING greatest(host_count, port_count) >= 5
+HAVING targets >= 5
