@@ -49,6 +49,11 @@ def test_features_do_not_leak_into_the_next_text():
     assert (insult["insult_density"], insult["aimed_density"]) == (1, 0)
 
 
+def test_a_stem_does_not_match_the_bare_word():
+    bare, derived = features("zork", "zorks")
+    assert (bare["learned_density"], derived["learned_density"]) == (0, 1)
+
+
 def test_unknown_abuse_is_learned_from_its_stem(spark):
     rng = random.Random(1)
     vocabulary = made_up_words(rng, 400)

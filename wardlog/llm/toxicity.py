@@ -16,13 +16,15 @@ from wardlog.cluster.scratch import stage
 from wardlog.llm.corpus import labelled_sample, map_texts, matrix_rows, text_slices, texts
 from wardlog.llm.toxicity_features import Lexicon, Tokens, tone_features
 
-MAX_TRAINING_ROWS = 50_000
+MAX_TRAINING_ROWS = 20_000
 MAX_LEXICON_TERMS = 20_000
 
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
-_MIN_TOXIC_DOCUMENTS = 3
-# A term starts as if it had been seen in this many harmless documents.
+# A document uses a term once for each of its distinct words that has it, up to this many times.
+_MAX_USES = 8
+_MIN_TOXIC_USES = 3
+# A term starts as if it had this many harmless uses.
 _BENEFIT_OF_DOUBT = 2
 _TRAINING_TASKS = 4
 
@@ -88,13 +90,13 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
 
     def strength(version: int) -> Column:
         toxic, harmless = (
-            F.sum(F.when((F.col("label") == label) & (F.col("fold") != version), F.col("documents")).otherwise(0))
+            F.sum(F.when((F.col("label") == label) & (F.col("fold") != version), F.col("uses")).otherwise(0))
             for label in (1, 0)
         )
-        log_odds = F.when(toxic >= _MIN_TOXIC_DOCUMENTS, F.log(toxic / (harmless + _BENEFIT_OF_DOUBT)))
+        log_odds = F.when(toxic >= _MIN_TOXIC_USES, F.log(toxic / (harmless + _BENEFIT_OF_DOUBT)))
         return F.greatest(log_odds, F.lit(0.0))
 
-    counts = sample.mapInArrow(_count_terms, "term STRING, fold BIGINT, label BIGINT, documents BIGINT")
+    counts = sample.mapInArrow(_count_terms, "term STRING, fold BIGINT, label BIGINT, uses BIGINT")
     rated = counts.groupBy("term").agg(F.array(*map(strength, range(_FOLDS + 1))).alias("strengths"))
     best = F.array_max("strengths")
     table = rated.where(best > 0).orderBy(best.desc(), "term").limit(max_terms).toArrow()
@@ -103,24 +105,26 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each fold and label a slice holds each term."""
+    """How often a slice's documents of each fold and label use each term."""
     for part in text_slices(batches):
-        tokens = Tokens.of(part["text"])
-        forms = tokens.terms()
-        terms = pa.concat_arrays(forms).dictionary_encode()
-        of_word = terms.indices.to_numpy().astype(np.int64).reshape(len(forms), -1)
-        sightings, _ = np.unique(of_word[:, tokens.words.codes] * len(part) + tokens.words.owners, return_counts=True)
-        term, owner = np.divmod(sightings, len(part))
-        cell = (term * _FOLDS + part["fold"].to_numpy()[owner]) * 2 + part["label"].to_numpy()[owner]
-        cell, documents = np.unique(cell, return_counts=True)
-        yield pa.record_batch(
-            {
-                "term": terms.dictionary.take(cell // (2 * _FOLDS)),
-                "fold": cell // 2 % _FOLDS,
-                "label": cell % 2,
-                "documents": documents,
-            }
-        )
+        tokens, size = Tokens.of(part["text"]), len(part)
+        groups = part["fold"].to_numpy() * 2 + part["label"].to_numpy()
+        distinct, _ = np.unique(tokens.words.codes.astype(np.int64) * size + tokens.words.owners, return_counts=True)
+        words, owners = np.divmod(distinct, size)
+        for form in tokens.terms():
+            coded = form.dictionary_encode()
+            terms = coded.indices.fill_null(-1).to_numpy().astype(np.int64)[words]
+            sightings, uses = np.unique((terms * size + owners)[terms >= 0], return_counts=True)
+            totals = np.bincount(sightings // size * 2 * _FOLDS + groups[sightings % size], uses.clip(max=_MAX_USES))
+            cells = np.flatnonzero(totals)
+            yield pa.record_batch(
+                {
+                    "term": coded.dictionary.take(cells // (2 * _FOLDS)),
+                    "fold": cells // 2 % _FOLDS,
+                    "label": cells % 2,
+                    "uses": totals[cells].astype(np.int64),
+                }
+            )
 
 
 def _featured(rows: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -39,7 +39,7 @@ FEATURES = (
     "disguised_hit_density",
 )
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
 _AIM_WORDS = 5
 # The log-odds of a term that is toxic in nine documents out of ten.
 _SURE = np.log(9)
@@ -76,9 +76,17 @@ class Tokens(NamedTuple):
         return cls(words, plain, disguised.to_numpy(zero_copy_only=False))
 
     def terms(self) -> list[pa.Array]:
-        """The forms under which each distinct word can enter a lexicon: whole, or as a stem like ``idio*``."""
-        stems = (pc.utf8_slice_codeunits(self.plain, 0, length) for length in _STEM_LENGTHS)
-        return [self.plain, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
+        """The forms under which each distinct word can enter a lexicon: whole, or as a stem like ``idio*``.
+
+        A stem is null unless an ending follows it, so a harmless word is not blamed for those built on it.
+        """
+        lengths = pc.utf8_length(self.plain)
+
+        def stems(length: int) -> pa.Array:
+            longer = pc.if_else(pc.greater(lengths, length), self.plain, None)
+            return pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), "*", "")
+
+        return [self.plain, *map(stems, _STEM_LENGTHS)]
 
 
 def tone_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> np.ndarray:
