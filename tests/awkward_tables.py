@@ -84,7 +84,10 @@ class AwkwardTables:
         messages += [None, "", *map(drop.format, range(20))]
         lines = [(n, self.time(), self.pick(*MACHINES), message) for n, message in enumerate(messages)]
         lines += [(-n, at(second), "sparse", None) for n, second in enumerate([0, 43_200, 86_400.001], 1)]
-        return self.with_copies(lines)
+        failure = "<38>Jan  2 00:00:00 web3 sshd[7]: Failed password for root from 203.0.113.66 port 1 ssh2"
+        receipts = [0, 0, 0.1, 0.2, 0.300001, *range(1, 7)]
+        resent = [(n, at(second), "echo", failure) for n, second in enumerate(receipts, len(messages))]
+        return self.with_copies(lines) + resent
 
     def archived_lines(self):
         rotations = [datetime(2024, 1, 12, tzinfo=UTC), datetime(2026, 1, 1, tzinfo=UTC), at(1)]
