@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlog.cluster.scratch import stage
-from wardlog.llm import decontamination, queries, simhash
-from wardlog.llm.corpus import with_ids
+from wardlog.llm import decontamination, queries, simhash, toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model, fitted to the labels, does not reject."""
-    scores = queries.score_toxicity(docs, queries.table(spark, sf_dir, "labels"))
-    verdicts = scores.groupBy("doc_id").agg(F.max("predicted").alias("rejected"))
-    return with_ids(docs, verdicts.where(F.col("rejected") == 0))
+    return toxicity.drop_toxic(docs, queries.fit_toxicity(docs, queries.table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlog.cluster.scratch import Staged, stage
+from wardlog.operators.joins import fits_broadcast
 
 # A task works on this much text at a time, which bounds its memory whatever Spark's batch size is.
 SLICE_BYTES = 4 << 20
@@ -31,6 +32,13 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.alias("docs").join(listed, F.col("docs.doc_id") == F.col("listed.doc_id")).select("docs.*")
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The unchanged documents whose ``doc_id`` is not among ``ids``. If those are few, no text is shuffled."""
+    listed = stage(ids.select("doc_id").distinct())
+    side = F.broadcast(listed.rows) if fits_broadcast(listed) else listed.rows
+    return docs.where(F.isnotnull("doc_id")).join(side, docs["doc_id"] == side["doc_id"], "anti")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> Staged:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents, picked by a hash of the id.
 

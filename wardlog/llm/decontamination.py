@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlog.cluster.scratch import new_folder
-from wardlog.llm.corpus import with_ids
+from wardlog.llm.corpus import without_ids
 from wardlog.llm.positional_index import indexed_documents, read_index, search, write_index
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """Index ``docs`` in scratch space and return their :func:`contamination_in_index`."""
-    path = f"{new_folder(docs.sparkSession, 'index').path}/postings"
-    write_index(docs, path)
-    return contamination_in_index(read_index(docs.sparkSession, path), items, window, slop)
+    return contamination_in_index(_scratch_index(docs), items, window, slop)
 
 
 def contamination_in_index(index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
@@ -33,8 +31,13 @@ def contamination_in_index(index: DataFrame, items: DataFrame, window: int = 10,
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The unchanged rows of ``docs`` in which no word is hit."""
-    worst = contamination(docs, items, window, slop).groupBy("doc_id").agg(F.max("n_hit").alias("n_hit"))
-    return with_ids(docs, worst.where(F.col("n_hit") == 0))
+    return without_ids(docs, search(_scratch_index(docs), items, window, slop))
+
+
+def _scratch_index(docs: DataFrame) -> DataFrame:
+    path = f"{new_folder(docs.sparkSession, 'index').path}/postings"
+    write_index(docs, path)
+    return read_index(docs.sparkSession, path)
 
 
 def _covered(spans: Column) -> Column:

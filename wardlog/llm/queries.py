@@ -117,10 +117,15 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_domains(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")).rates
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel | toxicity.ConstantModel:
+    """The toxicity model of the labels. A fifth of them, by a checksum of the id, is held out and never read."""
+    return toxicity.fit_toxicity_model(docs, labels.where(~_is_held_out()))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` and ``predicted``. The labels of held-out rows are never read."""
-    scored = toxicity.fit_toxicity_model(docs, labels.where(~_is_held_out())).score(docs)
-    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    """``doc_id``, ``held_out``, ``score`` and ``predicted``, under the model of :func:`fit_toxicity`."""
+    scored = fit_toxicity(docs, labels).score(docs)
+    predicted = (F.col("score") >= toxicity.REJECT_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 

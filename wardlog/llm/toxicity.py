@@ -18,6 +18,7 @@ from wardlog.llm.toxicity_features import Lexicon, Tokens, tone_features
 
 MAX_TRAINING_ROWS = 20_000
 MAX_LEXICON_TERMS = 20_000
+REJECT_FROM = 0.5
 
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
@@ -39,10 +40,10 @@ class ToxicityModel:
     trees: GBTClassificationModel
     calibration: IsotonicRegressionModel
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score``, the chance of being toxic, for each row. Only the text counts."""
-        featured = _featured(texts(docs, F.lit(_FOLDS).alias("fold")), self.lexicon)
-        return self.calibration.transform(_tree_scores(self.trees, featured)).select("doc_id", "score")
+    def score(self, docs: DataFrame, *carried: str) -> DataFrame:
+        """``doc_id``, ``score`` (the chance of being toxic) and the ``carried`` columns. Only the text counts."""
+        featured = _featured(texts(docs, F.lit(_FOLDS).alias("fold"), *carried), self.lexicon)
+        return self.calibration.transform(_tree_scores(self.trees, featured)).select("doc_id", "score", *carried)
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,15 @@ class ConstantModel:
 
     chance: float
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the same ``score`` for each row."""
-        return texts(docs).select("doc_id", F.lit(self.chance).alias("score"))
+    def score(self, docs: DataFrame, *carried: str) -> DataFrame:
+        """``doc_id``, the same ``score`` for each row, and the ``carried`` columns."""
+        return texts(docs, *carried).select("doc_id", F.lit(self.chance).alias("score"), *carried)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel | ConstantModel, reject_from: float = REJECT_FROM) -> DataFrame:
+    """The unchanged rows of ``docs`` that score below ``reject_from``. Nothing is shuffled."""
+    scored = model.score(docs.select("doc_id", "text", F.struct("*").alias("row")), "row")
+    return scored.where(F.col("score") < reject_from).select("row.*")
 
 
 def fit_toxicity_model(
