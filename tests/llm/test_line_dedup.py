@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import components, documents, identified, odd_rows, prose, runs_python
@@ -44,9 +45,10 @@ def edited(rng, line, edits):
     return " ".join(words)
 
 
-def test_one_line_of_each_component_stays(spark, monkeypatch):
+@pytest.mark.parametrize("block_chars", [2000, line_dedup.BLOCK_CHARS])
+def test_one_line_of_each_component_stays(spark, monkeypatch, block_chars):
     """Chains and loose families, in which many links do not pass through a bucket's most frequent line."""
-    monkeypatch.setattr(line_dedup, "BLOCK_CHARS", 2000)
+    monkeypatch.setattr(line_dedup, "BLOCK_CHARS", block_chars)
     rng = random.Random(1)
     lines = ["", "  ", "short", "short", "Short", "😀é中" * 9, "😀é中" * 9 + "😀", *["a common footer"] * 100]
     for _ in range(4):
@@ -90,6 +92,18 @@ def test_pairs_right_at_the_threshold_nearly_always_share_a_bucket(spark):
     assert len(met) > 0.99 * 3000
 
 
+def test_repetitive_lines_meet_only_their_like(spark):
+    rng = random.Random(4)
+    units = [f"{prose(rng, 2)}😀 " for _ in range(200)]
+    lines = [(2 * pair + longer, unit * (60 + 90 * longer)) for pair, unit in enumerate(units) for longer in (0, 1)]
+    buckets = LineSimilarity().buckets(frame(spark, "line_id BIGINT, line STRING", lines))
+
+    meetings = buckets.groupBy("bucket").agg(F.collect_set("line_id").alias("met"))
+    met = {tuple(sorted(ids)) for (ids,) in rows(meetings, "met")}
+
+    assert met == {(2 * pair, 2 * pair + 1) for pair in range(200)}
+
+
 def test_the_threshold_itself_is_alike(spark):
     text, similarity = "abcdefghijklmnopqr", LineSimilarity()
     pairs = frame(spark, "a STRING, b STRING", [(text[:16], text[1:17]), (text[:16], text[1:18])])

@@ -10,6 +10,8 @@ _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 _ROUND_BITS = 32
 # Throws are counted until a bin has had this many on average. Nine bins in ten are filled by then.
 _THROWS_PER_BIN = 2.5
+# Where in a line, as shares of its length, a shingle is tested for having occurred before.
+_REPETITION_PROBES = (0.4, 0.6, 0.8, 0.95)
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,11 @@ class LineSimilarity:
         If ``lines`` is partitioned by ``line_id``, nothing is shuffled.
         """
         bins = self.bands * self.band_rows
-        wide = lines.select("line_id", F.encode("line", _ENCODING).alias("wide"))
-        sized = wide.withColumn("size", self._count_shingles(F.col("wide")))
+        sized = self._spelled_out(lines).withColumn("size", F.ceil(self._count_shingles(F.col("wide")) / F.col("step")))
         rounds = _THROWS_PER_BIN * bins / F.col("size")
         timed = sized.withColumn("deadline", (rounds * (1 << _ROUND_BITS)).cast("long"))
         in_rounds = timed.withColumn("round", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(rounds))))
-        shingles = in_rounds.withColumn("place", F.explode(self._places(F.col("wide"))))
+        shingles = in_rounds.withColumn("place", F.explode(self._places(F.col("wide"), F.col("step"))))
         throws = shingles.select(
             "line_id",
             "round",
@@ -73,11 +74,26 @@ class LineSimilarity:
         """Whether two shingle sets reach the threshold."""
         return self.reached(F.size(F.array_intersect(shingles, others)), F.size(shingles), F.size(others))
 
+    def _spelled_out(self, lines: DataFrame) -> DataFrame:
+        """``line_id`` and ``wide``, an encoded text that has one of the line's shingles at every ``step``.
+
+        A repetitive line is replaced by its distinct shingles. Its length would otherwise promise more
+        throws than it has, and all such lines would meet in the buckets of empty bands.
+        """
+        line, width = F.col("line"), self.shingle_chars
+        places = (F.greatest((F.col("last_place") * share).cast("int"), F.lit(1)) for share in _REPETITION_PROBES)
+        repeats = sum((F.instr(line, F.substring(line, place, F.lit(width))) < place).cast("int") for place in places)
+        measured = lines.withColumn("last_place", F.length(line) - width + 1)
+        stepped = measured.withColumn("step", F.explode(F.array(F.when(repeats > 1, width).otherwise(1))))
+        distinct = F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{width}}})).")))
+        text = F.when(F.col("step") > 1, F.concat_ws("", distinct)).otherwise(line)
+        return stepped.select("line_id", "step", F.encode(text, _ENCODING).alias("wide"))
+
     def _count_shingles(self, wide: Column) -> Column:
         return F.greatest((F.length(wide) / _CHARACTER_BYTES).cast("int") - self.shingle_chars + 1, F.lit(1))
 
-    def _places(self, wide: Column) -> Column:
-        return F.sequence(F.lit(1), self._count_shingles(wide) * _CHARACTER_BYTES, F.lit(_CHARACTER_BYTES))
+    def _places(self, wide: Column, step: Column | int = 1) -> Column:
+        return F.sequence(F.lit(1), self._count_shingles(wide) * _CHARACTER_BYTES, F.lit(step * _CHARACTER_BYTES))
 
     def _shingle(self, wide: Column, place: Column) -> Column:
         return F.substring(wide, place, F.lit(self.shingle_chars * _CHARACTER_BYTES))
