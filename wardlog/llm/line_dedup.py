@@ -24,7 +24,7 @@ from wardlog.operators.joins import every_shard, lookup_join, own_shard
 
 BLOCK_CHARS = 1 << 18
 
-_FEW_LINES = 4
+_FEW_LINES = 8
 
 # Every step ends in a written table, so its shuffle files can go at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -112,8 +112,9 @@ def _links_to_pivots(followers: Staged, candidates: Staged, similarity: LineSimi
     """Verified links (``a``, ``b``) from lines to their pivots."""
     pivot_lines = candidates.select(F.col("line_id").alias("pivot"), F.col("line").alias("pivot_line"))
     sets = {name: similarity.shingle_set(F.col(line)) for name, line in (("own", "line"), ("other", "pivot_line"))}
-    pairs = compute_once(lookup_join(followers, pivot_lines, ["pivot"]), **sets)
-    verified = pairs.where(similarity.alike(F.col("own"), F.col("other")))
+    pairs = lookup_join(followers, pivot_lines, ["pivot"]).withColumns(sets)
+    judged = pairs.select("line_id", "pivot", similarity.alike(F.col("own"), F.col("other")).alias("alike"))
+    verified = compute_once(judged, is_link=F.col("alike")).where("is_link")
     return verified.select(F.col("line_id").alias("a"), F.col("pivot").alias("b"))
 
 
@@ -143,7 +144,7 @@ def _meetings(followers: Staged, forest: Staged) -> DataFrame:
         lookup_join(labelled, divided, ["pivot"])
         .withColumn("away", away)
         .groupBy("pivot", F.least(home, "away"), F.greatest(home, "away"))
-        .agg(F.collect_list(F.struct("component", is_outsider.alias("is_outsider"), "line")).alias("lines"))
+        .agg(F.collect_list(F.struct(is_outsider.alias("is_outsider"), "component", "line")).alias("lines"))
         .select("lines")
     )
 
@@ -151,29 +152,38 @@ def _meetings(followers: Staged, forest: Staged) -> DataFrame:
 def _links_among(meetings: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Verified links (``a``, ``b``) from the components of outsiders to the others that they meet.
 
-    A shingle that only one line of a meeting has can be in no intersection. Counting the others rules
-    out nearly all pairs, because the edits that make a line an outsider are its own.
+    In a large meeting, each line is described by its *changes*: the shingles in which it differs from a
+    base line. Two lines share the sum of their ``credit`` plus their common changes, and those lists are
+    short. A change that only one line has is never common, which rules out most pairs by counting alone.
     """
 
-    def shingled(line: Column) -> Column:
-        return line.withField("shingles", similarity.shingle_set(line["line"])).dropFields("line")
+    def described(line: Column) -> Column:
+        def against_base(shingles: Column) -> Column:
+            changes = F.concat(F.array_except(shingles, "base"), F.array_except("base", shingles))
+            sized = line.dropFields("line").withField("size", F.size(shingles))
+            return sized.withField("changes", F.coalesce(changes, shingles))
+
+        return F.transform(F.array(similarity.shingle_set(line["line"])), against_base)[0]
 
     def reduced(line: Column) -> Column:
-        sharable = F.coalesce(F.array_intersect("repeated", line["shingles"]), line["shingles"])
-        return line.withField("size", F.size(line["shingles"])).withField("shingles", sharable)
+        sharable = F.coalesce(F.array_intersect("repeated", line["changes"]), line["changes"])
+        return line.withField("credit", (line["size"] - F.size(line["changes"])) / 2).withField("changes", sharable)
 
     def links_of(line: Column) -> Column:
         def is_linked(other: Column) -> Column:
-            sets, sizes = (line["shingles"], other["shingles"]), (line["size"], other["size"])
+            def reached(common: Column) -> Column:
+                return similarity.reached(line["credit"] + other["credit"] + common, line["size"], other["size"])
+
+            changes = (line["changes"], other["changes"])
             is_due = ~other["is_outsider"] | (other["component"] < line["component"])
-            is_possible = similarity.reached(F.least(*map(F.size, sets)), *sizes)
-            return is_due & is_possible & similarity.reached(F.size(F.array_intersect(*sets)), *sizes)
+            return is_due & reached(F.least(*map(F.size, changes))) & reached(F.size(F.array_intersect(*changes)))
 
         linked = F.when(line["is_outsider"], F.array_distinct(F.filter("reduced", is_linked)["component"]))
         return F.struct(line["component"].alias("a"), linked.alias("linked"))
 
-    sets = compute_once(meetings, sets=F.transform("lines", shingled))
-    pooled = compute_once(sets, pool=F.when(F.size("sets") > _FEW_LINES, F.sort_array(F.flatten("sets.shingles"))))
+    base = F.when(F.size("lines") > _FEW_LINES, similarity.shingle_set(F.array_min("lines")["line"]))
+    sets = compute_once(compute_once(meetings, base=base), sets=F.transform("lines", described))
+    pooled = compute_once(sets, pool=F.when(F.isnotnull("base"), F.sort_array(F.flatten("sets.changes"))))
     seconds = F.filter("pool", lambda shingle, place: shingle == F.get("pool", place - 1))
     counted = compute_once(pooled, repeated=F.array_distinct(seconds))
     ready = compute_once(counted, reduced=F.transform("sets", reduced))
