@@ -35,7 +35,8 @@ def prose(rng: random.Random, count: int, vocabulary: list[str] | None = None) -
 def odd_rows(first_id: int, long_words: int = 100_000) -> list[tuple]:
     """Null, empty, blank, non-ASCII and very long texts, a repeated row, a tie and a row without an id."""
     long_text = prose(random.Random(first_id), long_words, made_up_words(random.Random(0), 5000))
-    texts = [None, "", " \n\t\v\f\r ", "Ünï\u00a0cödé  😀 İ\u2003x\n\n中文 a\x00b", long_text, "a tie", "a tie"]
+    foreign = "Ünï\u00a0cödé  😀 İ\u2003x\n\n中文 a\x00b"
+    texts = [None, "", " \n\t\v\f\r ", foreign, long_text, "a tie", "a tie"]
     return [*enumerate(texts, first_id), (first_id + len(texts) - 1, "a tie"), (None, "nobody's text")]
 
 

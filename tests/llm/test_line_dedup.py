@@ -104,6 +104,18 @@ def test_repetitive_lines_meet_only_their_like(spark):
     assert met == {(2 * pair, 2 * pair + 1) for pair in range(200)}
 
 
+def test_lines_of_any_script_meet_their_near_copies(spark):
+    rng = random.Random(5)
+    alphabets = ["abcdefgh", "abcdéèüß", "абвгдежз", "中文字符串相似度", "😀😁😂🙂🙃😉"]
+    texts = ["".join(rng.choices(alphabet, k=300)) for alphabet in alphabets]
+    lines = [(2 * pair + mark, text + "…" * mark) for pair, text in enumerate(texts) for mark in (0, 1)]
+    buckets = LineSimilarity().buckets(frame(spark, "line_id BIGINT, line STRING", lines))
+
+    meetings = buckets.groupBy("bucket").agg(F.collect_set("line_id").alias("met")).where("size(met) > 1")
+
+    assert {tuple(sorted(ids)) for (ids,) in rows(meetings, "met")} == {(n, n + 1) for n in range(0, 10, 2)}
+
+
 def test_the_threshold_itself_is_alike(spark):
     text, similarity = "abcdefghijklmnopqr", LineSimilarity()
     pairs = frame(spark, "a STRING, b STRING", [(text[:16], text[1:17]), (text[:16], text[1:18])])

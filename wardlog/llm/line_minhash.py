@@ -10,8 +10,9 @@ _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 _ROUND_BITS = 32
 # Throws are counted until a bin has had this many on average. Nine bins in ten are filled by then.
 _THROWS_PER_BIN = 2.5
-# Where in a line, as shares of its length, a shingle is tested for having occurred before.
-_REPETITION_PROBES = (0.4, 0.6, 0.8, 0.95)
+# Where in a line, as shares of its length, a few bytes are tested for having occurred before.
+_REPETITION_PROBES = (0.3, 0.45, 0.6, 0.9)
+_PROBE_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -36,17 +37,15 @@ class LineSimilarity:
         If ``lines`` is partitioned by ``line_id``, nothing is shuffled.
         """
         bins = self.bands * self.band_rows
-        sized = self._spelled_out(lines).withColumn("size", F.ceil(self._count_shingles(F.col("wide")) / F.col("step")))
-        rounds = _THROWS_PER_BIN * bins / F.col("size")
-        timed = sized.withColumn("deadline", (rounds * (1 << _ROUND_BITS)).cast("long"))
+        last_place = F.greatest(F.length("letters") - self.shingle_chars + 1, F.lit(1))
+        rounds = _THROWS_PER_BIN * bins / F.ceil(last_place / F.col("step"))
+        # Were the deadline nullable, Catalyst would infer a filter that spells every line out again.
+        deadline = F.zeroifnull((rounds * (1 << _ROUND_BITS)).cast("long"))
+        timed = self._spelled_out(lines).withColumn("deadline", deadline)
         in_rounds = timed.withColumn("round", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(rounds))))
-        shingles = in_rounds.withColumn("place", F.explode(self._places(F.col("wide"), F.col("step"))))
-        throws = shingles.select(
-            "line_id",
-            "round",
-            "deadline",
-            F.explode(F.array(F.xxhash64(self._shingle(F.col("wide"), F.col("place")), "round"))).alias("hash"),
-        )
+        shingles = in_rounds.withColumn("place", F.explode(F.sequence(F.lit(1), last_place, "step")))
+        shingle = F.substring("letters", F.col("place"), F.lit(self.shingle_chars))
+        throws = shingles.select("line_id", "round", "deadline", F.xxhash64(shingle, "round").alias("hash"))
         time = F.shiftleft("round", _ROUND_BITS) + F.shiftrightunsigned("hash", 64 - _ROUND_BITS)
         binned = throws.where(time < F.col("deadline")).select(
             "line_id",
@@ -61,7 +60,9 @@ class LineSimilarity:
         """The 64-bit hashes of a line's distinct shingles."""
 
         def hashes(wide: Column) -> Column:
-            return F.transform(self._places(wide), lambda place: F.xxhash64(self._shingle(wide, place)))
+            width = F.lit(self.shingle_chars * _CHARACTER_BYTES)
+            places = F.sequence(F.lit(1), F.greatest(F.length(wide) - width + 1, F.lit(1)), F.lit(_CHARACTER_BYTES))
+            return F.transform(places, lambda place: F.xxhash64(F.substring(wide, place, width)))
 
         # Mapping over one element names the encoded line, so that it is computed once.
         return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), hashes)[0])
@@ -75,25 +76,39 @@ class LineSimilarity:
         return self.reached(F.size(F.array_intersect(shingles, others)), F.size(shingles), F.size(others))
 
     def _spelled_out(self, lines: DataFrame) -> DataFrame:
-        """``line_id`` and ``wide``, an encoded text that has one of the line's shingles at every ``step``.
+        """``line_id`` and ``letters``, a byte per character, with one of the line's shingles at every ``step``.
 
         A repetitive line is replaced by its distinct shingles. Its length would otherwise promise more
-        throws than it has, and all such lines would meet in the buckets of empty bands.
+        throws than it has, and its nearly empty bands would meet those of unrelated lines.
         """
         line, width = F.col("line"), self.shingle_chars
-        places = (F.greatest((F.col("last_place") * share).cast("int"), F.lit(1)) for share in _REPETITION_PROBES)
-        repeats = sum((F.instr(line, F.substring(line, place, F.lit(width))) < place).cast("int") for place in places)
-        measured = lines.withColumn("last_place", F.length(line) - width + 1)
-        stepped = measured.withColumn("step", F.explode(F.array(F.when(repeats > 1, width).otherwise(1))))
+        stepped = lines.withColumn("step", F.explode(F.array(F.when(_is_repetitive(line), width).otherwise(1))))
         distinct = F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{width}}})).")))
-        text = F.when(F.col("step") > 1, F.concat_ws("", distinct)).otherwise(line)
-        return stepped.select("line_id", "step", F.encode(text, _ENCODING).alias("wide"))
+        spelled = stepped.withColumn("text", F.when(F.col("step") > 1, F.concat_ws("", distinct)).otherwise(line))
+        return _with_letters(spelled).select("line_id", "step", "letters")
+
+
+def _is_repetitive(line: Column) -> Column:
+    """Works on bytes, as Spark finds the n-th character of a string only by walking to it."""
+    data = line.cast("binary")
 
-    def _count_shingles(self, wide: Column) -> Column:
-        return F.greatest((F.length(wide) / _CHARACTER_BYTES).cast("int") - self.shingle_chars + 1, F.lit(1))
+    def is_repeat(share: float) -> Column:
+        end = (F.octet_length(line) * share).cast("int")
+        before = F.substring(data, F.lit(1), end - 1).cast("string")
+        return before.contains(F.substring(data, end - _PROBE_BYTES + 1, F.lit(_PROBE_BYTES)).cast("string"))
 
-    def _places(self, wide: Column, step: Column | int = 1) -> Column:
-        return F.sequence(F.lit(1), self._count_shingles(wide) * _CHARACTER_BYTES, F.lit(step * _CHARACTER_BYTES))
+    return sum(is_repeat(share).cast("int") for share in _REPETITION_PROBES) > 1
 
-    def _shingle(self, wide: Column, place: Column) -> Column:
-        return F.substring(wide, place, F.lit(self.shingle_chars * _CHARACTER_BYTES))
+
+def _with_letters(rows: DataFrame) -> DataFrame:
+    """Add ``letters``, the last UTF-8 byte of each character of ``text``.
+
+    Equal shingles stay equal, and unequal ones rarely become so. Western European letters all have the
+    same leading byte, which spares most texts the regular expression.
+    """
+    text, n_chars = F.col("text"), F.col("n_chars")
+    western = F.when(F.octet_length(text) > n_chars, F.replace(text, F.lit(b"\xc3").cast("string"))).otherwise(text)
+    tried = rows.withColumn("n_chars", F.length(text)).withColumn("western", western.cast("binary"))
+    bytewise = F.decode(text.cast("binary"), "ISO-8859-1")
+    general = F.encode(F.regexp_replace(bytewise, r"[\xC0-\xFF][\x80-\xBF]*(?=[\x80-\xBF])", ""), "ISO-8859-1")
+    return tried.withColumn("letters", F.when(F.length("western") == n_chars, F.col("western")).otherwise(general))
