@@ -90,7 +90,7 @@ def slow_guessing(events: DataFrame, min_failures: int = 20, min_hours: int = 6)
 def firewall_scans(raw: DataFrame, events: DataFrame, min_targets: int = 5) -> DataFrame:
     """Addresses whose packets the firewalls refused at ``min_targets`` pairs of host and port on one date.
 
-    ``host_count`` and ``port_count`` tell a sweep for one service from a survey of one machine.
+    ``host_count`` and ``port_count`` tell a sweep for one service from a search of one machine.
     ``ssh_failures`` counts the address's failed logins of that date: a scan that found something.
     """
     lines = parse_envelope(distinct_lines(raw, " DPT="), LENIENT_ENVELOPE)
