@@ -39,6 +39,23 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.where(F.isnotnull("doc_id")).join(side, docs["doc_id"] == side["doc_id"], "anti")
 
 
+def hash_sample(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Staged:
+    """The ``max_rows`` rows whose ``keys`` have the smallest hashes, or all if there are no more.
+
+    No two rows may have equal ``keys``. A plain top-k would send ``max_rows`` rows of every partition
+    to one task. A bound on the hash lets about twice ``max_rows`` through in all, and is raised if
+    too few pass, so the sample is the same.
+    """
+    lot = F.xxhash64(*keys)
+    with stage(rows) as written:
+        share = 2 * max_rows / max(written.count(), 1)
+        while True:
+            drawn = written.where(lot / 2.0**64 + 0.5 <= share)
+            if share >= 1 or drawn.count() >= max_rows:
+                return stage(drawn.orderBy(lot, *keys).limit(max_rows))
+            share *= 2
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> Staged:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents, picked by a hash of the id.
 
@@ -47,7 +64,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> Staged
     corpus = texts(docs)
     usable = labels.where(F.isnotnull("label")).join(corpus, "doc_id", "semi")
     known = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
-    with stage(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)) as chosen:
+    with hash_sample(known, ["doc_id"], max_rows) as chosen:
         return stage(corpus.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]))
 
 

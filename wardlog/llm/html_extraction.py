@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.llm.corpus import map_texts, text_slices
+from wardlog.llm.corpus import hash_sample, map_texts, text_slices
 from wardlog.llm.html_blocks import Block, Element, Page
 from wardlog.llm.html_layout import (
     ARTICLE,
@@ -57,7 +57,7 @@ def fit_block_classifier(
     At most ``max_blocks`` blocks of at most ``max_pages`` pages are used, picked by hashes. If none of
     the pages marks an article, the result is :data:`PRIOR_WEIGHTS`.
     """
-    ids = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    ids = hash_sample(pages.select("page_id").distinct(), ["page_id"], max_pages).rows
     sample = _html(pages).join(F.broadcast(ids), "page_id", "semi")
     blocks = sample.mapInArrow(_marked_blocks, "features ARRAY<DOUBLE>, is_content BOOLEAN, text STRING")
     chosen = blocks.select("features", "is_content", F.xxhash64("text").alias("lot")).orderBy("lot", "features")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlog.cluster.scratch import new_folder, stage
-from wardlog.llm.corpus import texts
+from wardlog.llm.corpus import hash_sample, texts
 from wardlog.operators.frames import compute_once
 
 MAX_TRAINING_ROWS = 20_000
@@ -125,7 +125,7 @@ def fit_secret_model(
     columns = ["candidate", "path", "before", "after", F.col("is_secret").cast("int").alias("label")]
     labelled = findings.select(*columns).where(F.isnotnull("label")).distinct()
     features = _features(dictionary)
-    with stage(labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_rows)) as sample:
+    with hash_sample(labelled, labelled.columns, max_rows) as sample:
         if sample.isEmpty():
             _log.warning("there are no labelled findings, so every candidate counts as a secret")
             return SecretModel(("1.0D",), tuple(dictionary))
