@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import documents, identified, odd_rows, prose
 from tests.support import frame, ordered, rows
+from wardlog.llm.domains import fit_domain_classifier
 from wardlog.llm.mixing import fit_rates, mix
 
 DOMAINS = ["code", "news", "talk"]
@@ -71,6 +72,17 @@ def test_domains_are_learned_and_sampled_to_their_weights(spark):
     assert sampled.columns == docs.columns
 
 
+def test_the_classifier_is_the_same_however_the_rows_are_dealt(spark):
+    rng = random.Random(3)
+    records = [*enumerate(prose(rng, 30) for _ in range(300))]
+    labels = frame(spark, LABELS, [(doc_id, DOMAINS[text.count("e") % 3]) for doc_id, text in records])
+
+    first = fit_domain_classifier(documents(spark, records), labels)
+    second = fit_domain_classifier(documents(spark, records[::-1]).repartition(7), labels)
+
+    assert np.array_equal(first.weights, second.weights) and np.array_equal(first.biases, second.biases)
+
+
 def test_without_labels_the_corpus_stays_as_it_is(spark):
     docs = documents(spark, odd_rows(0))
     sampled = mix(docs, frame(spark, LABELS, []), {"code": 1}).sample(docs)

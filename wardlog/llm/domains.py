@@ -22,7 +22,6 @@ _N_FEATURES = 1 << _FEATURE_BITS
 # Fibonacci hashing of 16-bit numbers.
 _GOLDEN = np.uint16(40503)
 _MAX_ITERATIONS = 500
-_TRAINING_TASKS = 4
 
 _log = logging.getLogger(__name__)
 
@@ -41,6 +40,9 @@ def fit_domain_classifier(
     """Learn from at most ``max_rows`` documents that ``labels`` (``doc_id``, ``domain``) covers.
 
     Null domains are ignored. Without any labelled document there is one domain, ``unknown``.
+
+    One task sums the bounded sample's gradients, in the order of the ids. Sums taken as tasks finish
+    would round differently in each run, which the optimiser magnifies into another mixture.
     """
     named = labels.select("doc_id", F.col("domain").cast("string").alias("label"))
     with labelled_sample(docs, named, max_rows) as sample:
@@ -49,13 +51,12 @@ def fit_domain_classifier(
             return DomainClassifier(domains, np.zeros((1, _N_FEATURES)), np.zeros(1))
         profiled = map_texts(sample, lambda part: [matrix_rows(_profiles(part["text"]))], "profile ARRAY<DOUBLE>")
         label = F.array_position(F.lit(domains), F.col("label")) - 1
-        examples = profiled.select(label.alias("label"), array_to_vector("profile").alias("features"))
-        training = stage(examples.repartition(_TRAINING_TASKS))
+        training = stage(profiled.select("doc_id", label.alias("label"), array_to_vector("profile").alias("features")))
     regression = LogisticRegression(
         family="multinomial", regParam=1e-4, standardization=False, tol=1e-3, maxIter=_MAX_ITERATIONS
     )
     with training as rows:
-        model = regression.fit(rows)
+        model = regression.fit(rows.repartition(1).sortWithinPartitions("doc_id"))
     if model.summary.totalIterations >= _MAX_ITERATIONS:
         _log.warning("the domain classifier had not converged after %d iterations", _MAX_ITERATIONS)
     return DomainClassifier(domains, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
