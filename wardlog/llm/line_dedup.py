@@ -36,18 +36,8 @@ def line_components(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     ``doc_id`` and ``line_no`` (from 0) tell where it first occurs. ``line_id`` is the line's xxhash64,
     and a component is named after its smallest one. Lines end at ``\\n`` and are compared as they are.
     """
-    occurrences = _lines(docs)
-    with configured(docs.sparkSession, _FREE_SHUFFLES):
-        members = _shared_buckets(similarity.buckets(occurrences.dropDuplicates(["line_id"])))
-        distinct = stage(_distinct_lines(occurrences, members.rows)).rows
-        candidates = stage(distinct.where(F.isnotnull("line")).select("line_id", "copies", "line"))
-        followers = _followers(members, candidates.rows)
-        forest = union_find(_links_to_pivots(followers, candidates, similarity))
-        bridges = union_find(_links_among(_meetings(followers, forest), similarity))
-        linked = candidates.select("line_id", F.col("line_id").alias("component"))
-        components = stage(find(find(linked, "component", forest), "component", bridges)).rows
-    labelled = distinct.join(components, "line_id", "left")
-    return labelled.select("line_id", F.coalesce("component", "line_id").alias("component"), "copies", "first.*")
+    lone, grouped = _lone_and_grouped_lines(docs, similarity)
+    return lone.unionByName(grouped).select("line_id", "component", "copies", "first.*")
 
 
 def drop_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -56,9 +46,9 @@ def drop_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
     Of each component, the line that comes first by ``doc_id`` and place stays. Blank lines always stay,
     and an empty text is one blank line. A repeated row gets the same result each time.
     """
-    components = line_components(docs, similarity)
-    keepers = components.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    kept = keepers.groupBy("first.doc_id").agg(F.collect_set("first.line_no").alias("kept"))
+    lone, grouped = _lone_and_grouped_lines(docs, similarity)
+    keepers = grouped.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    kept = keepers.union(lone.select("first.*")).groupBy("doc_id").agg(F.collect_set("line_no").alias("kept"))
 
     split = compute_once(texts(docs).join(kept, "doc_id", "left"), lines=F.split("text", "\n"))
     blanks = F.transform("lines", lambda line, number: F.when(_is_blank(line), number))
@@ -72,6 +62,21 @@ def drop_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
     )
 
 
+def _lone_and_grouped_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines that share no bucket, which are most, and the others, each with its ``component``."""
+    occurrences = _lines(docs)
+    with configured(docs.sparkSession, _FREE_SHUFFLES):
+        members = _shared_buckets(similarity.buckets(occurrences.dropDuplicates(["line_id"])))
+        distinct = stage(_distinct_lines(occurrences, members.rows)).rows.withColumn("component", F.col("line_id"))
+        candidates = stage(distinct.where(F.isnotnull("line")))
+        followers = _followers(members, candidates.rows.select("line_id", "copies", "line"))
+        forest = union_find(_links_to_pivots(followers, candidates, similarity))
+        bridges = union_find(_links_among(_meetings(followers, forest), similarity))
+        apart = candidates.select("line_id", "first", "copies", "component")
+        grouped = stage(find(find(apart, "component", forest), "component", bridges)).rows
+    return distinct.where(F.isnull("line")).drop("line"), grouped
+
+
 def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t\r\f\v")) == ""
 
