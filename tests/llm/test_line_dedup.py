@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from tests.llm.support import components, documents, identified, odd_rows, prose, runs_python
 from tests.support import frame, ordered, rows
 from wardlog.llm import line_dedup
-from wardlog.llm.line_dedup import drop_duplicate_lines
+from wardlog.llm.line_arrays import ArrayLineSimilarity
+from wardlog.llm.line_dedup import drop_duplicate_lines, line_components
 from wardlog.llm.line_minhash import LineSimilarity
 
 BLANK = " \t\r\f\v"
 
 
+@pytest.fixture(params=[LineSimilarity(), ArrayLineSimilarity()], ids=["expressions", "arrays"])
+def similarity(request):
+    return request.param
+
+
 def shingles(line):
     return {line[start : start + 8] for start in range(max(len(line) - 7, 1))}
 
@@ -46,7 +52,7 @@ def edited(rng, line, edits):
 
 
 @pytest.mark.parametrize("block_chars", [2000, line_dedup.BLOCK_CHARS])
-def test_one_line_of_each_component_stays(spark, monkeypatch, block_chars):
+def test_one_line_of_each_component_stays(spark, similarity, monkeypatch, block_chars):
     """Chains and loose families, in which many links do not pass through a bucket's most frequent line."""
     monkeypatch.setattr(line_dedup, "BLOCK_CHARS", block_chars)
     rng = random.Random(1)
@@ -59,14 +65,14 @@ def test_one_line_of_each_component_stays(spark, monkeypatch, block_chars):
     rng.shuffle(lines)
     records = [*enumerate("\n".join(lines[start::60]) for start in range(60)), *odd_rows(100, 20_000)]
 
-    result = drop_duplicate_lines(documents(spark, records))
+    result = drop_duplicate_lines(documents(spark, records), similarity)
 
     assert rows(result) == plain_deduplication(identified(records))
     assert not runs_python(result)
 
 
-def test_a_link_is_found_when_an_unlike_line_leads_its_bucket(spark, no_broadcast):
-    class OneBucket(LineSimilarity):
+def test_a_link_is_found_when_an_unlike_line_leads_its_bucket(spark, similarity, no_broadcast):
+    class OneBucket(type(similarity)):
         def buckets(self, lines):
             return lines.select("line_id", F.lit(0).cast("long").alias("bucket"))
 
@@ -77,8 +83,8 @@ def test_a_link_is_found_when_an_unlike_line_leads_its_bucket(spark, no_broadcas
     assert rows(drop_duplicate_lines(docs, OneBucket()), "doc_id", "n_removed") == [(0, 1), (1, 0), (2, 1), (3, 0)]
 
 
-def test_pairs_right_at_the_threshold_nearly_always_share_a_bucket(spark):
-    rng, similarity, lines = random.Random(3), LineSimilarity(), []
+def test_pairs_right_at_the_threshold_nearly_always_share_a_bucket(spark, similarity):
+    rng, lines = random.Random(3), []
     for pair in range(3000):
         unit = rng.choice([1, 3, 12, 40, 200])
         text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzäöü", k=10 * unit + 7))
@@ -92,11 +98,11 @@ def test_pairs_right_at_the_threshold_nearly_always_share_a_bucket(spark):
     assert len(met) > 0.99 * 3000
 
 
-def test_repetitive_lines_meet_only_their_like(spark):
+def test_repetitive_lines_meet_only_their_like(spark, similarity):
     rng = random.Random(4)
     units = [f"{prose(rng, 2)}😀 " for _ in range(200)]
     lines = [(2 * pair + longer, unit * (60 + 90 * longer)) for pair, unit in enumerate(units) for longer in (0, 1)]
-    buckets = LineSimilarity().buckets(frame(spark, "line_id BIGINT, line STRING", lines))
+    buckets = similarity.buckets(frame(spark, "line_id BIGINT, line STRING", lines))
 
     meetings = buckets.groupBy("bucket").agg(F.collect_set("line_id").alias("met"))
     met = {tuple(sorted(ids)) for (ids,) in rows(meetings, "met")}
@@ -104,12 +110,12 @@ def test_repetitive_lines_meet_only_their_like(spark):
     assert met == {(2 * pair, 2 * pair + 1) for pair in range(200)}
 
 
-def test_lines_of_any_script_meet_their_near_copies(spark):
+def test_lines_of_any_script_meet_their_near_copies(spark, similarity):
     rng = random.Random(5)
     alphabets = ["abcdefgh", "abcdéèüß", "абвгдежз", "中文字符串相似度", "😀😁😂🙂🙃😉"]
     texts = ["".join(rng.choices(alphabet, k=300)) for alphabet in alphabets]
     lines = [(2 * pair + mark, text + "…" * mark) for pair, text in enumerate(texts) for mark in (0, 1)]
-    buckets = LineSimilarity().buckets(frame(spark, "line_id BIGINT, line STRING", lines))
+    buckets = similarity.buckets(frame(spark, "line_id BIGINT, line STRING", lines))
 
     meetings = buckets.groupBy("bucket").agg(F.collect_set("line_id").alias("met")).where("size(met) > 1")
 
@@ -123,5 +129,28 @@ def test_the_threshold_itself_is_alike(spark):
     assert rows(pairs.select(F.length("b"), alike)) == [(16, True), (17, False)]
 
 
-def test_no_documents(spark):
-    assert rows(drop_duplicate_lines(documents(spark, [])), "doc_id", "text", "n_lines", "n_removed") == []
+def test_links_to_pivots_count_distinct_shingles_of_whole_characters(spark, similarity):
+    text = "aé中😀bcdefghijklmno"
+    pairs = [(text[:16], text[1:17]), (text[:16], text[1:18]), ("ab" * 5, "ab" * 50), ("é" * 9, "ũ" * 9), ("a", "a ")]
+    records = [(number, -number, *pair) for number, pair in enumerate(pairs, 1)]
+    table = frame(spark, "line_id BIGINT, pivot BIGINT, line STRING, pivot_line STRING", records)
+
+    links = similarity.links_to_pivots(table)
+
+    assert rows(links) == [(1, -1), (3, -3)]
+    assert runs_python(links) == isinstance(similarity, ArrayLineSimilarity)
+
+
+def test_components_tell_the_copies_and_first_place_of_each_line(spark):
+    line = prose(random.Random(6), 40)
+    docs = documents(spark, [f"alone\n{line}", f"{line}!\n{line}"])
+
+    found = rows(line_components(docs), "doc_id", "line_no", "copies", "component")
+
+    assert [row[:3] for row in found] == [(0, 0, 1), (0, 1, 2), (1, 0, 1)]
+    assert found[0][3] != found[1][3] == found[2][3]
+
+
+def test_no_documents(spark, similarity):
+    result = drop_duplicate_lines(documents(spark, []), similarity)
+    assert rows(result, "doc_id", "text", "n_lines", "n_removed") == []

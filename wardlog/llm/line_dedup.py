@@ -1,4 +1,4 @@
-"""Remove lines that are near copies of other lines anywhere in the corpus, with DataFrame functions alone.
+"""Remove lines that are near copies of other lines anywhere in the corpus.
 
 Equal lines are merged first. Distinct lines that share a MinHash bucket are candidates, exact Jaccard
 similarity turns candidates into links, and union-find turns links into components.
@@ -7,6 +7,9 @@ A bucket's pairs are never listed. Each member is compared with the bucket's mos
 *pivot*, which settles a family of near copies in linear work. The lines that this leaves outside their
 family then meet the pivot's other lines in blocks of bounded size, so no candidate link is lost.
 
+With :class:`LineSimilarity` all of it is DataFrame functions. ``line_arrays.ArrayLineSimilarity`` hashes
+and compares the shingles in NumPy instead, for much less CPU; Spark does the rest in both cases.
+
 Lines are identified by a 64-bit hash: among 10**11 distinct lines, one in 10**8 is mistaken for another.
 """
 
@@ -24,8 +27,6 @@ from wardlog.operators.joins import every_shard, lookup_join, own_shard
 
 BLOCK_CHARS = 1 << 18
 
-_FEW_LINES = 8
-
 # Every step ends in a written table, so its shuffle files can go at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -70,8 +71,8 @@ def _lone_and_grouped_lines(docs: DataFrame, similarity: LineSimilarity) -> tupl
         distinct = stage(_distinct_lines(occurrences, members.rows)).rows.withColumn("component", F.col("line_id"))
         candidates = stage(distinct.where(F.isnotnull("line")))
         followers = _followers(members, candidates.rows.select("line_id", "copies", "line"))
-        forest = union_find(_links_to_pivots(followers, candidates, similarity))
-        bridges = union_find(_links_among(_meetings(followers, forest), similarity))
+        forest = union_find(similarity.links_to_pivots(_with_pivot_lines(followers, candidates)))
+        bridges = union_find(similarity.links_among(_meetings(followers, forest)))
         apart = candidates.select("line_id", "first", "copies", "component")
         grouped = stage(find(find(apart, "component", forest), "component", bridges)).rows
     return distinct.where(F.isnull("line")).drop("line"), grouped
@@ -113,14 +114,9 @@ def _followers(members: Staged, candidates: DataFrame) -> Staged:
     return stage(paired.select("line_id", "pivot").distinct().join(candidates.drop("copies"), "line_id"))
 
 
-def _links_to_pivots(followers: Staged, candidates: Staged, similarity: LineSimilarity) -> DataFrame:
-    """Verified links (``a``, ``b``) from lines to their pivots."""
+def _with_pivot_lines(followers: Staged, candidates: Staged) -> DataFrame:
     pivot_lines = candidates.select(F.col("line_id").alias("pivot"), F.col("line").alias("pivot_line"))
-    sets = {name: similarity.shingle_set(F.col(line)) for name, line in (("own", "line"), ("other", "pivot_line"))}
-    pairs = lookup_join(followers, pivot_lines, ["pivot"]).withColumns(sets)
-    judged = pairs.select("line_id", "pivot", similarity.alike(F.col("own"), F.col("other")).alias("alike"))
-    verified = compute_once(judged, is_link=F.col("alike")).where("is_link")
-    return verified.select(F.col("line_id").alias("a"), F.col("pivot").alias("b"))
+    return lookup_join(followers, pivot_lines, ["pivot"])
 
 
 def _meetings(followers: Staged, forest: Staged) -> DataFrame:
@@ -152,44 +148,3 @@ def _meetings(followers: Staged, forest: Staged) -> DataFrame:
         .agg(F.collect_list(F.struct(is_outsider.alias("is_outsider"), "component", "line")).alias("lines"))
         .select("lines")
     )
-
-
-def _links_among(meetings: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Verified links (``a``, ``b``) from the components of outsiders to the others that they meet.
-
-    In a large meeting, each line is described by its *changes*: the shingles in which it differs from a
-    base line. Two lines share the sum of their ``credit`` plus their common changes, and those lists are
-    short. A change that only one line has is never common, which rules out most pairs by counting alone.
-    """
-
-    def described(line: Column) -> Column:
-        def against_base(shingles: Column) -> Column:
-            changes = F.concat(F.array_except(shingles, "base"), F.array_except("base", shingles))
-            sized = line.dropFields("line").withField("size", F.size(shingles))
-            return sized.withField("changes", F.coalesce(changes, shingles))
-
-        return F.transform(F.array(similarity.shingle_set(line["line"])), against_base)[0]
-
-    def reduced(line: Column) -> Column:
-        sharable = F.coalesce(F.array_intersect("repeated", line["changes"]), line["changes"])
-        return line.withField("credit", (line["size"] - F.size(line["changes"])) / 2).withField("changes", sharable)
-
-    def links_of(line: Column) -> Column:
-        def is_linked(other: Column) -> Column:
-            def reached(common: Column) -> Column:
-                return similarity.reached(line["credit"] + other["credit"] + common, line["size"], other["size"])
-
-            changes = (line["changes"], other["changes"])
-            is_due = ~other["is_outsider"] | (other["component"] < line["component"])
-            return is_due & reached(F.least(*map(F.size, changes))) & reached(F.size(F.array_intersect(*changes)))
-
-        linked = F.when(line["is_outsider"], F.array_distinct(F.filter("reduced", is_linked)["component"]))
-        return F.struct(line["component"].alias("a"), linked.alias("linked"))
-
-    base = F.when(F.size("lines") > _FEW_LINES, similarity.shingle_set(F.array_min("lines")["line"]))
-    sets = compute_once(compute_once(meetings, base=base), sets=F.transform("lines", described))
-    pooled = compute_once(sets, pool=F.when(F.isnotnull("base"), F.sort_array(F.flatten("sets.changes"))))
-    seconds = F.filter("pool", lambda shingle, place: shingle == F.get("pool", place - 1))
-    counted = compute_once(pooled, repeated=F.array_distinct(seconds))
-    ready = compute_once(counted, reduced=F.transform("sets", reduced))
-    return ready.select(F.inline(F.transform("reduced", links_of))).select("a", F.explode("linked").alias("b"))

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlog.operators.frames import compute_once
+
 # In UTF-32 a shingle is found by arithmetic; in UTF-8 it would be searched from the line's start.
 _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 _ROUND_BITS = 32
@@ -13,6 +15,7 @@ _THROWS_PER_BIN = 2.5
 # Where in a line, as shares of its length, a few bytes are tested for having occurred before.
 _REPETITION_PROBES = (0.3, 0.45, 0.6, 0.9)
 _PROBE_BYTES = 8
+_FEW_LINES = 8
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,53 @@ class LineSimilarity:
         """Whether two shingle sets reach the threshold."""
         return self.reached(F.size(F.array_intersect(shingles, others)), F.size(shingles), F.size(others))
 
+    def links_to_pivots(self, pairs: DataFrame) -> DataFrame:
+        """Links (``a``, ``b``) for the rows (``line_id``, ``line``, ``pivot``, ``pivot_line``) that are alike."""
+        sets = pairs.withColumns({line: self.shingle_set(F.col(line)) for line in ("line", "pivot_line")})
+        judged = sets.select("line_id", "pivot", self.alike(F.col("line"), F.col("pivot_line")).alias("alike"))
+        verified = compute_once(judged, is_link=F.col("alike")).where("is_link")
+        return verified.select(F.col("line_id").alias("a"), F.col("pivot").alias("b"))
+
+    def links_among(self, meetings: DataFrame) -> DataFrame:
+        """Verified links (``a``, ``b``) from the components of outsiders to the others that they meet.
+
+        In a large meeting, each line is described by its *changes*: the shingles in which it differs from a
+        base line. Two lines share the sum of their ``credit`` plus their common changes, and those lists are
+        short. A change that only one line has is never common, which rules out most pairs by counting alone.
+        """
+
+        def described(line: Column) -> Column:
+            def against_base(shingles: Column) -> Column:
+                changes = F.concat(F.array_except(shingles, "base"), F.array_except("base", shingles))
+                sized = line.dropFields("line").withField("size", F.size(shingles))
+                return sized.withField("changes", F.coalesce(changes, shingles))
+
+            return F.transform(F.array(self.shingle_set(line["line"])), against_base)[0]
+
+        def reduced(line: Column) -> Column:
+            sharable = F.coalesce(F.array_intersect("repeated", line["changes"]), line["changes"])
+            return line.withField("credit", (line["size"] - F.size(line["changes"])) / 2).withField("changes", sharable)
+
+        def links_of(line: Column) -> Column:
+            def is_linked(other: Column) -> Column:
+                def reached(common: Column) -> Column:
+                    return self.reached(line["credit"] + other["credit"] + common, line["size"], other["size"])
+
+                changes = (line["changes"], other["changes"])
+                is_due = ~other["is_outsider"] | (other["component"] < line["component"])
+                return is_due & reached(F.least(*map(F.size, changes))) & reached(F.size(F.array_intersect(*changes)))
+
+            linked = F.when(line["is_outsider"], F.array_distinct(F.filter("reduced", is_linked)["component"]))
+            return F.struct(line["component"].alias("a"), linked.alias("linked"))
+
+        base = F.when(F.size("lines") > _FEW_LINES, self.shingle_set(F.array_min("lines")["line"]))
+        sets = compute_once(compute_once(meetings, base=base), sets=F.transform("lines", described))
+        pooled = compute_once(sets, pool=F.when(F.isnotnull("base"), F.sort_array(F.flatten("sets.changes"))))
+        seconds = F.filter("pool", lambda shingle, place: shingle == F.get("pool", place - 1))
+        counted = compute_once(pooled, repeated=F.array_distinct(seconds))
+        ready = compute_once(counted, reduced=F.transform("sets", reduced))
+        return ready.select(F.inline(F.transform("reduced", links_of))).select("a", F.explode("linked").alias("b"))
+
     def _spelled_out(self, lines: DataFrame) -> DataFrame:
         """``line_id`` and ``letters``, a byte per character, with one of the line's shingles at every ``step``.
 

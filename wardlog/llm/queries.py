@@ -16,6 +16,7 @@ from wardlog.llm import (
     token_files,
     toxicity,
 )
+from wardlog.llm.line_arrays import ArrayLineSimilarity
 from wardlog.llm.url_filter import ALLOW, BLOCK, Rule
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -103,7 +104,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are near copies of earlier ones."""
-    return line_dedup.drop_duplicate_lines(table(spark, data_dir, "documents"))
+    return line_dedup.drop_duplicate_lines(table(spark, data_dir, "documents"), ArrayLineSimilarity())
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
