@@ -1,10 +1,11 @@
-"""Bounded samples against a plain sort of all rows."""
+"""Bounded samples against a plain sort of all rows, and the choice of documents by id."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.support import documents
 from tests.support import frame, rows
-from wardlog.llm.corpus import hash_sample
+from wardlog.llm.corpus import hash_sample, with_ids
 
 
 def sorted_sample(table, max_rows):
@@ -26,3 +27,14 @@ def test_the_sample_is_full_when_all_hashes_are_large(spark):
 def test_a_small_table_stays_whole_with_its_null_key(spark):
     table = frame(spark, "id BIGINT, note STRING", [(None, "a"), (1, None)])
     assert rows(hash_sample(table, ["id"], 5).rows) == rows(table)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_rows_come_as_often_as_their_id_is_listed(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    docs = documents(spark, [(1, "once"), (1, None), (2, "twice"), (3, "never"), (None, "nobody's")])
+
+    kept = with_ids(docs, frame(spark, "doc_id BIGINT", [(1,), (2,), (2,), (4,), (None,)]))
+
+    assert kept.dtypes == docs.dtypes
+    assert rows(kept, "doc_id", "text") == [(1, None), (1, "once"), (2, "twice"), (2, "twice")]

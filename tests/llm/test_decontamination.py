@@ -7,9 +7,10 @@ import pytest
 
 from tests.llm.support import documents, identified, odd_rows, prose
 from tests.support import frame, ordered, rows, sql, tuples
+from wardlog.cluster import files, scratch
 from wardlog.llm import queries
 from wardlog.llm.decontamination import contamination, contamination_in_index, drop_contaminated
-from wardlog.llm.positional_index import read_index, search, write_index
+from wardlog.llm.positional_index import index_and_search, indexed_documents, read_index, search, write_index
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -63,6 +64,28 @@ def test_blocks_of_items_give_the_same_matches(spark, corpus, index):
     assert rows(search(index, items, 4, block_bytes=200)) == rows(search(index, items, 4)) != []
 
 
+@pytest.mark.parametrize(("slop", "block_bytes"), [(0, 10_000), (1, 10_000), (0, 200)])
+def test_an_index_for_one_use_gives_what_a_stored_one_does(spark, corpus, index, slop, block_bytes):
+    docs, items = documents(spark, corpus[0]), frame(spark, ITEMS, corpus[1])
+
+    sizes, matches = index_and_search(docs, items, 4, slop, segment_bytes=1000, block_bytes=block_bytes)
+
+    assert rows(sizes) == rows(indexed_documents(index))
+    assert rows(matches) == rows(search(index, items, 4, slop)) != []
+
+
+def test_a_search_for_few_items_writes_far_less_than_the_corpus(spark):
+    rng = random.Random(2)
+    texts = [prose(rng, 1000) for _ in range(50)]
+    scratch_space = scratch.new_folder(spark, "probe").path.rpartition("/")[0]
+    before = files.size_in_bytes(spark, scratch_space)
+
+    kept = drop_contaminated(documents(spark, texts), frame(spark, ITEMS, [(1, texts[0][:200])]))
+
+    assert rows(kept, "doc_id") == [(doc_id,) for doc_id in range(1, 50)]
+    assert files.size_in_bytes(spark, scratch_space) - before < sum(map(len, texts)) / 10
+
+
 def test_matches_tell_exact_phrases_from_near_ones_and_stay_inside_a_document(spark, tmp_path):
     texts = ["so red fox runs far", "red old fox runs far", "it is red fox", "runs far off", "red x x fox x runs x far"]
     write_index(documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id"), str(tmp_path / "index"))

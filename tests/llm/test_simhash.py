@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tests.llm.support import components, documents, identified, odd_rows, prose
-from tests.support import frame, ordered, rows
+from tests.support import frame, ordered, plan, rows
 from wardlog.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
 
 
@@ -65,3 +65,12 @@ def test_one_unchanged_row_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert rows(near_duplicate_groups(documents(spark, [])), "doc_id", "fingerprint", "component_id") == []
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    docs = frame(spark, "doc_id BIGINT, text STRING", [(1, "one text"), (2, "One text"), (3, "quite another")])
+
+    kept = drop_near_duplicates(docs)
+
+    assert "hashpartitioning" not in plan(kept)
+    assert rows(kept) == [(1, "one text"), (3, "quite another")]

@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlog.cluster.scratch import new_folder
 from wardlog.llm.corpus import without_ids
-from wardlog.llm.positional_index import indexed_documents, read_index, search, write_index
+from wardlog.llm.positional_index import index_and_search, indexed_documents, search
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
-    """Index ``docs`` in scratch space and return their :func:`contamination_in_index`."""
-    return contamination_in_index(_scratch_index(docs), items, window, slop)
+    """Index ``docs`` for this one search and return their :func:`contamination_in_index`."""
+    return _with_hits(*index_and_search(docs, items, window, slop))
 
 
 def contamination_in_index(index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
@@ -20,24 +19,22 @@ def contamination_in_index(index: DataFrame, items: DataFrame, window: int = 10,
     it, and ``item_ids`` are the matching items' distinct ids, sorted as strings. An item without an id
     hits words but is not listed. An empty text has no words, and without items nothing is hit.
     """
-    matches = search(index, items, window, slop)
-    spans = F.array_sort(F.collect_set(F.struct("start", "end")))
-    hits = matches.groupBy("doc_id").agg(
-        _covered(spans).alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
-    )
-    everyone = indexed_documents(index).join(hits, "doc_id", "left").fillna({"n_hit": 0})
-    return everyone.withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
+    return _with_hits(indexed_documents(index), search(index, items, window, slop))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The unchanged rows of ``docs`` in which no word is hit."""
-    return without_ids(docs, search(_scratch_index(docs), items, window, slop))
+    _, matches = index_and_search(docs, items, window, slop)
+    return without_ids(docs, matches)
 
 
-def _scratch_index(docs: DataFrame) -> DataFrame:
-    path = f"{new_folder(docs.sparkSession, 'index').path}/postings"
-    write_index(docs, path)
-    return read_index(docs.sparkSession, path)
+def _with_hits(documents: DataFrame, matches: DataFrame) -> DataFrame:
+    spans = F.array_sort(F.collect_set(F.struct("start", "end")))
+    hits = matches.groupBy("doc_id").agg(
+        _covered(spans).alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
+    )
+    everyone = documents.join(hits, "doc_id", "left").fillna({"n_hit": 0})
+    return everyone.withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
 
 
 def _covered(spans: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlog.cluster.scratch import stage
+from wardlog.cluster.scratch import new_folder, stage
 from wardlog.llm.corpus import runs, text_slices, texts
 from wardlog.llm.words import split_words
 from wardlog.operators.frames import empty_frame, union_all
@@ -79,15 +79,56 @@ def search(
     Items are sent to the segments in blocks of about ``block_bytes``, and only the postings of a
     block's terms are shuffled.
     """
-    columns = [F.col(name).cast("string") for name in ("item_id", "text")]
-    asked = stage(items.select(*columns).where(F.col("text") != "").distinct()).rows
-    n_blocks = ceil((asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
+    asked, n_blocks = _distinct_items(items, block_bytes)
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     blocks = (_Windows.of(asked.where(number == block).toArrow(), window) for block in range(n_blocks))
     found = (_search_block(index, block, slop) for block in blocks if len(block.items))
     return union_all(empty_frame(index.sparkSession, _MATCHES), *found)
 
 
+def index_and_search(
+    docs: DataFrame,
+    items: DataFrame,
+    window: int = 10,
+    slop: int = 0,
+    segment_bytes: int = SEGMENT_BYTES,
+    block_bytes: int = ITEM_BLOCK_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Index ``docs`` for one use, and return the :func:`indexed_documents` and the matches of :func:`search`.
+
+    If the items make one block, the task that builds a segment also searches it, and no posting is
+    written or shuffled. Several blocks share an index in scratch space.
+    """
+    spark = docs.sparkSession
+    asked, n_blocks = _distinct_items(items, block_bytes)
+    if n_blocks > 1:
+        path = f"{new_folder(spark, 'index').path}/postings"
+        write_index(docs, path, segment_bytes)
+        index = read_index(spark, path)
+        return indexed_documents(index), search(index, asked, window, slop, block_bytes)
+    shared = spark.sparkContext.broadcast(tuple(_Windows.of(asked.toArrow(), window)))
+
+    def search_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = _Windows(*shared.value)
+        for number, part in enumerate(text_slices(batches, segment_bytes)):
+            postings = pa.table(_postings(number, part))
+            segment = _Segment(postings.filter(pc.is_in(postings["term"], windows.needed_terms())), windows.vocabulary)
+            sizes = pa.table({"doc_id": segment.doc_ids, "n_words": np.diff(segment.boundaries).astype(np.int64) - 1})
+            matches = _matches(segment, windows, slop)
+            yield from pa.concat_tables([matches, sizes], promote_options="default").to_batches()
+
+    found = stage(texts(docs).mapInArrow(search_segments, f"{_MATCHES}, n_words BIGINT")).rows
+    is_match = F.isnull("n_words")
+    return found.where(~is_match).select("doc_id", "n_words"), found.where(is_match).drop("n_words")
+
+
+def _distinct_items(items: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The distinct items that have a text, and how many blocks they make."""
+    columns = [F.col(name).cast("string") for name in ("item_id", "text")]
+    asked = stage(items.select(*columns).where(F.col("text") != "").distinct()).rows
+    return asked, ceil((asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
+
+
 def _postings(segment: int, part: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(part["text"], _TO_WORDS)
     boundaries = np.append(0, np.cumsum(words.per_text + 1))
@@ -125,6 +166,9 @@ class _Windows(NamedTuple):
         items, vocabulary = distinct[:, 0], words.vocabulary.cast(pa.string())
         return cls(block["item_id"].combine_chunks(), vocabulary, items, lengths[items], distinct[:, 1:])
 
+    def needed_terms(self) -> pa.Array:
+        return pa.concat_arrays([pa.array([_BOUNDARY]), self.vocabulary])
+
 
 class _Segment:
     """One segment's postings of a block's terms, as one sorted array."""
@@ -162,7 +206,7 @@ def _search_block(index: DataFrame, block: _Windows, slop: int) -> DataFrame:
         windows = _Windows(*shared.value)
         return _matches(_Segment(postings, windows.vocabulary), windows, slop)
 
-    terms = spark.createDataFrame(pa.table({"term": pa.concat_arrays([pa.array([_BOUNDARY]), block.vocabulary])}))
+    terms = spark.createDataFrame(pa.table({"term": block.needed_terms()}))
     needed = index.join(F.broadcast(terms), "term", "semi")
     return needed.groupBy("segment").applyInArrow(search_segment, _MATCHES)
 

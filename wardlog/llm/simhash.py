@@ -67,8 +67,9 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One unchanged row of ``docs`` for each component: that with the smallest ``doc_id``."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return with_ids(docs, firsts).dropDuplicates(["doc_id"])
+    firsts = stage(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count()).rows
+    kept = with_ids(docs, firsts)
+    return kept if firsts.where(F.col("count") > 1).isEmpty() else kept.dropDuplicates(["doc_id"])
 
 
 def hamming_links(table: DataFrame, max_distance: int, segments: int = 2) -> DataFrame:
