@@ -7,7 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.support import at, frame, rows, sql, tuples
+from tests.support import at, frame, plan, rows, sql, tuples
+from wardlog.cluster.scratch import stage
 from wardlog.operators import graph
 from wardlog.plans.investigations import login_graph_rank
 
@@ -42,6 +43,17 @@ def test_page_rank_with_loops_dead_ends_and_a_sharded_hub(spark, monkeypatch):
     assert_page_rank(rows(graph.page_rank(frame(spark, "src INT, dst INT", edges))), edges)
 
 
+def test_the_steps_of_page_rank_broadcast_nothing(spark, monkeypatch):
+    written, edges = [], [(0, 1), (1, 2), (2, 0), (3, 0)]
+    monkeypatch.setattr(graph, "stage", lambda table: written.append(table) or stage(table))
+
+    ranked = graph.page_rank(frame(spark, "src INT, dst INT", edges))
+
+    passes = [table for table in written if "pending" in table.columns]
+    assert passes and not any("Broadcast" in plan(table) for table in [*passes, ranked])
+    assert_page_rank(rows(ranked), edges)
+
+
 def test_page_rank_of_the_recorded_logins(spark, recorded):
     logins = """
         SELECT DISTINCT rhost, sender_ip FROM syslog_store

@@ -72,7 +72,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     while error > tolerance / (2 + tolerance):
         ranks, error, total = _credit(stage(_spread(ranks, links)).rows, damping)
     scores = ranks.select("node", (F.col("rank") / total).alias("score"))
-    return nodes.rows.drop("shards").join(scores, "node")
+    return nodes.rows.drop("shards").join(scores.hint("merge"), "node")
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -102,7 +102,11 @@ def _weighted_links(edges: DataFrame, nodes: Staged, damping: float) -> DataFram
 
 
 def _spread(ranks: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the pending rank that ``passed`` each node in one pass and that is ``left`` there."""
+    """Add the pending rank that ``passed`` each node in one pass and that is ``left`` there.
+
+    Both sides of a step's join grow with the graph. Left to itself, Spark would gather one of them
+    for a broadcast in every step.
+    """
 
     def own(value: Column) -> Column:
         return F.sum(F.when(F.isnull("share"), value))
@@ -116,7 +120,7 @@ def _spread(ranks: DataFrame, links: DataFrame) -> DataFrame:
     sender = [F.col("node").alias("src"), every_shard(F.col("shards")).alias("shard")]
     state = ranks.withColumns({"passed": F.lit(0.0), "left": F.col("pending")})
     for _ in range(_STEPS_PER_PASS):
-        sent = state.select(*sender, "rank", "pending", "passed", "left").join(links, ["src", "shard"])
+        sent = state.select(*sender, "rank", "pending", "passed", "left").join(links.hint("merge"), ["src", "shard"])
         state = sent.groupBy(F.col("dst").alias("node"), "shards").agg(*amounts)
     return state
 
