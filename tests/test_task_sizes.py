@@ -51,3 +51,10 @@ def test_loads_into_an_existing_store(raw, imported, store):
     origins = (ingest.FROM_FEED, ingest.FROM_IMPORT)
     assert rows(store.syslog.read(), "line_id", "origin") == [(n, origin) for n in range(LINES) for origin in origins]
     assert largest_task(store.syslog.path) <= MOST_PER_TASK
+
+
+def test_the_working_copy_for_ageing(imported):
+    aged = retention.aged_copy(imported, START.date())
+
+    assert rows(retention.hourly_volume(aged), "tier", "line_count") == [("detail", 600), ("summary", 600)]
+    assert largest_task(aged.syslog.path) <= MOST_PER_TASK
