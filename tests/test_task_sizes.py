@@ -58,3 +58,16 @@ def test_the_working_copy_for_ageing(imported):
 
     assert rows(retention.hourly_volume(aged), "tier", "line_count") == [("detail", 600), ("summary", 600)]
     assert largest_task(aged.syslog.path) <= MOST_PER_TASK
+
+
+@pytest.mark.parametrize("copies", [0, 500])
+def test_routing_with_and_without_a_frequent_line(spark, raw, tmp_path, monkeypatch, copies):
+    monkeypatch.setattr(envelope, "_FREQUENT_COPIES", 100)
+    monkeypatch.setattr(envelope, "_SAMPLED_SHARE", 0.5)
+    resent = raw.where("line_id = 7").crossJoin(spark.range(copies)).drop("id")
+
+    routed = export.export_routes(raw.union(resent), str(tmp_path / "routes"))
+
+    destinations = ("auth.log", "forward", "xconsole")
+    assert rows(routed, "line_id", "destination") == [(n, name) for n in range(LINES) for name in destinations]
+    assert largest_task(tmp_path / "routes") <= len(destinations) * MOST_PER_TASK
