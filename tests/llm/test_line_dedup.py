@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import components, documents, identified, odd_rows, prose, runs_python
 from tests.support import frame, ordered, rows
-from wardlog.llm import line_dedup
+from wardlog.cluster.scratch import stage
+from wardlog.llm import line_dedup, queries, union_find
 from wardlog.llm.line_arrays import ArrayLineSimilarity
 from wardlog.llm.line_dedup import drop_duplicate_lines, line_components
 from wardlog.llm.line_minhash import LineSimilarity
@@ -154,3 +155,15 @@ def test_components_tell_the_copies_and_first_place_of_each_line(spark):
 def test_no_documents(spark, similarity):
     result = drop_duplicate_lines(documents(spark, []), similarity)
     assert rows(result, "doc_id", "text", "n_lines", "n_removed") == []
+
+
+def test_no_step_of_the_query_runs_python(spark, tmp_path, monkeypatch):
+    steps, line = [], prose(random.Random(7), 40)
+    for module in (line_dedup, union_find):
+        monkeypatch.setattr(module, "stage", lambda step: steps.append(step) or stage(step))
+    documents(spark, [line, f"{line}!"]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = queries.deduplicated_lines(spark, str(tmp_path))
+
+    assert rows(result, "doc_id", "n_removed") == [(0, 0), (1, 1)]
+    assert steps and not any(map(runs_python, [*steps, result]))
