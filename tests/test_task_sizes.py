@@ -60,6 +60,16 @@ def test_the_working_copy_for_ageing(imported):
     assert largest_task(aged.syslog.path) <= MOST_PER_TASK
 
 
+def test_a_run_of_all_rules(spark, raw, store):
+    probes = frame(spark, schemas.PROBES, [(number, at(number), "srv1", 22, True) for number in range(LINES)])
+
+    detection.detect_all(raw, frame(spark, schemas.RAW_BEATS, []), probes, store)
+
+    for table in (store.syslog, store.probes):
+        assert table.read().count() == LINES
+        assert largest_task(table.path) <= MOST_PER_TASK
+
+
 @pytest.mark.parametrize("copies", [0, 500])
 def test_routing_with_and_without_a_frequent_line(spark, raw, tmp_path, monkeypatch, copies):
     monkeypatch.setattr(envelope, "_FREQUENT_COPIES", 100)
