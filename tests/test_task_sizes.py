@@ -70,6 +70,13 @@ def test_a_run_of_all_rules(spark, raw, store):
         assert largest_task(table.path) <= MOST_PER_TASK
 
 
+def test_long_lines_make_more_tasks_of_an_ingest(raw, store):
+    ingest.ingest_syslog(raw.withColumn("message", F.rpad("message", 1600, " ")), store)
+
+    assert rows(store.syslog.read(), "line_id") == [(number,) for number in range(LINES)]
+    assert largest_task(store.syslog.path) <= MOST_PER_TASK / 3
+
+
 @pytest.mark.parametrize("copies", [0, 500])
 def test_routing_with_and_without_a_frequent_line(spark, raw, tmp_path, monkeypatch, copies):
     monkeypatch.setattr(envelope, "_FREQUENT_COPIES", 100)
