@@ -77,6 +77,17 @@ def test_long_lines_make_more_tasks_of_an_ingest(raw, store):
     assert largest_task(store.syslog.path) <= MOST_PER_TASK / 3
 
 
+def test_a_store_that_is_summarised_and_aged(raw):
+    def load(lines, store):
+        ingest.ingest_syslog(lines, store)
+        retention.summarize_activity(lines, store)
+
+    aged = retention.aged_copy(raw, START.date(), load)
+
+    assert rows(retention.daily_activity(aged), "tier", "failures") == [("detail", 600), ("summary", 600)]
+    assert largest_task(aged.syslog.path) <= MOST_PER_TASK
+
+
 @pytest.mark.parametrize("copies", [0, 500])
 def test_routing_with_and_without_a_frequent_line(spark, raw, tmp_path, monkeypatch, copies):
     monkeypatch.setattr(envelope, "_FREQUENT_COPIES", 100)
