@@ -167,3 +167,46 @@ def test_no_step_of_the_query_runs_python(spark, tmp_path, monkeypatch):
 
     assert rows(result, "doc_id", "n_removed") == [(0, 0), (1, 1)]
     assert steps and not any(map(runs_python, [*steps, result]))
+
+
+def test_the_buckets_of_lone_lines_are_never_written(spark, monkeypatch):
+    sizes, rng = [], random.Random(8)
+
+    def measured(step):
+        written = stage(step)
+        sizes.append(written.rows.count())
+        return written
+
+    monkeypatch.setattr(line_dedup, "stage", measured)
+
+    result = drop_duplicate_lines(documents(spark, [prose(rng, 40) for _ in range(50)]))
+
+    assert rows(result, "n_removed") == [(0,)] * 50
+    assert max(sizes) == 50
+
+
+def test_a_crowded_bucket_is_spread_over_tasks_and_loses_no_line(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(line_dedup, "_SAMPLE_ONE_IN", 10)
+
+    class ByFirstLetter(LineSimilarity):
+        def buckets(self, lines):
+            return lines.select("line_id", F.ascii("line").cast("long").alias("bucket"))
+
+    docs = documents(spark, [*(f"a{number}" for number in range(800)), "b1", "b2", "c1", "c1"])
+    buckets = ByFirstLetter().buckets(line_dedup._distinct_lines(docs))
+
+    shared = line_dedup._shared_buckets(buckets, line_dedup._crowded_buckets(docs, ByFirstLetter()))
+
+    assert rows(shared) == rows(buckets.where(F.col("bucket") != ord("c")))
+    assert max(rows(shared.groupBy(F.spark_partition_id()).count(), "count")) < (200,)
+
+
+def test_lines_of_every_length_have_all_their_shingles(spark):
+    text = "".join(random.Random(9).choices("abcé中😀", k=60))
+    lines = [(length, text[:length]) for length in range(len(text) + 1)]
+    table = frame(spark, "length INT, line STRING", lines)
+
+    sizes = table.select("length", F.size(LineSimilarity().shingle_set(F.col("line"))))
+
+    assert rows(sizes) == [(length, len(shingles(line))) for length, line in lines]

@@ -60,7 +60,7 @@ class ArrayLineSimilarity(LineSimilarity):
                 links = [link for lines in batch["lines"] for link in self._spanning_links(lines.values)]
                 yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-        return meetings.mapInArrow(verify, _LINK)
+        return meetings.select("lines").mapInArrow(verify, _LINK)
 
     def _spanning_links(self, lines: pa.StructArray) -> Iterator[tuple[int, int]]:
         """Components are merged as they are linked, so a meeting gives fewer links than it has lines."""

@@ -9,13 +9,14 @@ from wardlog.operators.frames import compute_once
 
 # In UTF-32 a shingle is found by arithmetic; in UTF-8 it would be searched from the line's start.
 _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
+# Shingles are hashed this many at a time, since a call of a lambda costs about as much as a hash.
+_PIECE_SHINGLES = 16
 _ROUND_BITS = 32
 # Throws are counted until a bin has had this many on average. Nine bins in ten are filled by then.
 _THROWS_PER_BIN = 2.5
 # Where in a line, as shares of its length, a few bytes are tested for having occurred before.
 _REPETITION_PROBES = (0.3, 0.45, 0.6, 0.9)
 _PROBE_BYTES = 8
-_FEW_LINES = 8
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class LineSimilarity:
         The signature costs one hash per shingle, not one per shingle and entry (Dahlgaard, Knudsen and
         Thorup, 2017). The hash throws the shingle into one bin at a random time, and a bin's entry is
         its earliest throw. The shingles of a short line are thrown for several rounds to fill the bins.
-        If ``lines`` is partitioned by ``line_id``, nothing is shuffled.
+        All bins of a line are columns of one group. If ``lines`` is partitioned by ``line_id``, nothing is shuffled.
         """
         bins = self.bands * self.band_rows
         last_place = F.greatest(F.length("letters") - self.shingle_chars + 1, F.lit(1))
@@ -48,82 +49,110 @@ class LineSimilarity:
         in_rounds = timed.withColumn("round", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(rounds))))
         shingles = in_rounds.withColumn("place", F.explode(F.sequence(F.lit(1), last_place, "step")))
         shingle = F.substring("letters", F.col("place"), F.lit(self.shingle_chars))
-        throws = shingles.select("line_id", "round", "deadline", F.xxhash64(shingle, "round").alias("hash"))
+        # The generator keeps the filter below from computing the hash a second time.
+        throws = shingles.withColumn("hash", F.explode(F.array(F.xxhash64(shingle, "round"))))
         time = F.shiftleft("round", _ROUND_BITS) + F.shiftrightunsigned("hash", 64 - _ROUND_BITS)
+        band, row = F.pmod(F.shiftright("hash", 8), F.lit(self.bands)), F.pmod("hash", F.lit(self.band_rows))
         binned = throws.where(time < F.col("deadline")).select(
-            "line_id",
-            F.pmod(F.shiftright("hash", 8), F.lit(self.bands)).alias("band"),
-            F.pmod("hash", F.lit(self.band_rows)).alias("row"),
-            time.alias("time"),
+            "line_id", (band * self.band_rows + row).cast("int").alias("bin"), time.alias("time")
         )
-        entries = [F.min(F.when(F.col("row") == row, F.col("time"))) for row in range(self.band_rows)]
-        return binned.groupBy("line_id", "band").agg(F.xxhash64("band", *entries).alias("bucket")).drop("band")
+        entries = (F.expr(f"min(time) FILTER (WHERE bin = {number}) AS entry{number}") for number in range(bins))
+        signatures = binned.groupBy("line_id").agg(*entries)
+        buckets = F.explode(F.array(*map(self._bucket, range(self.bands))))
+        return signatures.select("line_id", buckets.alias("bucket")).where(F.isnotnull("bucket"))
 
     def shingle_set(self, line: Column) -> Column:
         """The 64-bit hashes of a line's distinct shingles."""
-
-        def hashes(wide: Column) -> Column:
-            width = F.lit(self.shingle_chars * _CHARACTER_BYTES)
-            places = F.sequence(F.lit(1), F.greatest(F.length(wide) - width + 1, F.lit(1)), F.lit(_CHARACTER_BYTES))
-            return F.transform(places, lambda place: F.xxhash64(F.substring(wide, place, width)))
-
-        # Mapping over one element names the encoded line, so that it is computed once.
-        return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), hashes)[0])
+        return F.array_distinct(self._hashes(line))
 
     def reached(self, shared: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are alike if they have ``shared`` shingles in common."""
         return shared >= (size + other_size) * (self.threshold / (1 + self.threshold)) - 1e-9
 
     def alike(self, shingles: Column, others: Column) -> Column:
-        """Whether two shingle sets reach the threshold."""
-        return self.reached(F.size(F.array_intersect(shingles, others)), F.size(shingles), F.size(others))
+        """Whether the sets of two lists of shingle hashes, which may have repeats, reach the threshold.
+
+        One pass gives the sizes of both the union and the first set, which ends where a divider is found.
+        """
+        divider = F.lit(0).cast("long")
+        union = F.array_distinct(F.concat(shingles, F.array(divider), others))
+        size, other_size = F.array_position(union, divider) - 1, F.size(F.array_distinct(others))
+        return self.reached(size + other_size - (F.size(union) - 1), size, other_size)
 
     def links_to_pivots(self, pairs: DataFrame) -> DataFrame:
         """Links (``a``, ``b``) for the rows (``line_id``, ``line``, ``pivot``, ``pivot_line``) that are alike."""
-        sets = pairs.withColumns({line: self.shingle_set(F.col(line)) for line in ("line", "pivot_line")})
-        judged = sets.select("line_id", "pivot", self.alike(F.col("line"), F.col("pivot_line")).alias("alike"))
+        hashed = pairs.withColumns({line: self._hashes(F.col(line)) for line in ("line", "pivot_line")})
+        judged = hashed.select("line_id", "pivot", self.alike(F.col("line"), F.col("pivot_line")).alias("alike"))
         verified = compute_once(judged, is_link=F.col("alike")).where("is_link")
         return verified.select(F.col("line_id").alias("a"), F.col("pivot").alias("b"))
 
     def links_among(self, meetings: DataFrame) -> DataFrame:
         """Verified links (``a``, ``b``) from the components of outsiders to the others that they meet.
 
-        In a large meeting, each line is described by its *changes*: the shingles in which it differs from a
+        In a meeting, each line is described by its *changes*: the shingles in which it differs from a
         base line. Two lines share the sum of their ``credit`` plus their common changes, and those lists are
         short. A change that only one line has is never common, which rules out most pairs by counting alone.
+        The columns beside ``lines`` identify a meeting. If ``meetings`` is partitioned by them, nothing is shuffled.
         """
+        keys = meetings.drop("lines").columns
 
-        def described(line: Column) -> Column:
-            def against_base(shingles: Column) -> Column:
-                changes = F.concat(F.array_except(shingles, "base"), F.array_except("base", shingles))
-                sized = line.dropFields("line").withField("size", F.size(shingles))
-                return sized.withField("changes", F.coalesce(changes, shingles))
+        # Lines leave their list for the work on whole sets, which runs several times slower inside a lambda.
+        def regrouped(lines: DataFrame, *fields: Column | str) -> DataFrame:
+            listed = F.collect_list(F.struct("is_outsider", "component", "size", *fields))
+            return lines.groupBy(*keys).agg(listed.alias("lines"))
 
-            return F.transform(F.array(self.shingle_set(line["line"])), against_base)[0]
+        chosen = compute_once(meetings, base_line=F.array_min("lines")["line"])
+        based = chosen.withColumn("base", self.shingle_set(F.col("base_line")))
+        own = F.when(F.col("line") == F.col("base_line"), F.col("base")).otherwise(self.shingle_set(F.col("line")))
+        sets = based.select(*keys, "base_line", "base", F.inline("lines")).withColumn("shingles", own)
+        changes = F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles"))
+        described = compute_once(sets, size=F.size("shingles"), changes=changes)
 
-        def reduced(line: Column) -> Column:
-            sharable = F.coalesce(F.array_intersect("repeated", line["changes"]), line["changes"])
-            return line.withField("credit", (line["size"] - F.size(line["changes"])) / 2).withField("changes", sharable)
+        pooled = regrouped(described, "changes").withColumn("pool", F.sort_array(F.flatten("lines.changes")))
+        seconds = F.filter("pool", lambda shingle, place: shingle == F.get("pool", place - 1))
+        counted = pooled.withColumn("repeated", F.array_distinct(seconds)).select(*keys, "repeated", F.inline("lines"))
+        sharable = F.array_intersect("repeated", "changes")
+        reduced = compute_once(counted, credit=(F.col("size") - F.size("changes")) / 2, sharable=sharable)
 
         def links_of(line: Column) -> Column:
             def is_linked(other: Column) -> Column:
                 def reached(common: Column) -> Column:
                     return self.reached(line["credit"] + other["credit"] + common, line["size"], other["size"])
 
-                changes = (line["changes"], other["changes"])
+                changes = (line["sharable"], other["sharable"])
                 is_due = ~other["is_outsider"] | (other["component"] < line["component"])
                 return is_due & reached(F.least(*map(F.size, changes))) & reached(F.size(F.array_intersect(*changes)))
 
-            linked = F.when(line["is_outsider"], F.array_distinct(F.filter("reduced", is_linked)["component"]))
+            linked = F.when(line["is_outsider"], F.array_distinct(F.filter("lines", is_linked)["component"]))
             return F.struct(line["component"].alias("a"), linked.alias("linked"))
 
-        base = F.when(F.size("lines") > _FEW_LINES, self.shingle_set(F.array_min("lines")["line"]))
-        sets = compute_once(compute_once(meetings, base=base), sets=F.transform("lines", described))
-        pooled = compute_once(sets, pool=F.when(F.isnotnull("base"), F.sort_array(F.flatten("sets.changes"))))
-        seconds = F.filter("pool", lambda shingle, place: shingle == F.get("pool", place - 1))
-        counted = compute_once(pooled, repeated=F.array_distinct(seconds))
-        ready = compute_once(counted, reduced=F.transform("sets", reduced))
-        return ready.select(F.inline(F.transform("reduced", links_of))).select("a", F.explode("linked").alias("b"))
+        ready = regrouped(reduced, "credit", "sharable")
+        return ready.select(F.inline(F.transform("lines", links_of))).select("a", F.explode("linked").alias("b"))
+
+    def _bucket(self, band: int) -> Column:
+        """The hash of one band of a signature, or null if all its bins are empty."""
+        entries = [f"entry{band * self.band_rows + row}" for row in range(self.band_rows)]
+        return F.when(F.isnotnull(F.coalesce(*entries)), F.xxhash64(F.lit(band).cast("long"), *entries))
+
+    def _hashes(self, line: Column) -> Column:
+        """The 64-bit hashes of a line's shingles, repeats included."""
+        width, stride = self.shingle_chars * _CHARACTER_BYTES, _PIECE_SHINGLES * _CHARACTER_BYTES
+
+        def last_place(wide: Column) -> Column:
+            return F.greatest(F.length(wide) - width + 1, F.lit(1))
+
+        def pieces(wide: Column) -> Column:
+            starts = F.sequence(F.lit(1), last_place(wide), F.lit(stride))
+            return F.transform(starts, lambda start: F.substring(wide, start, F.lit(stride + width)))
+
+        def hashes(piece: Column) -> Column:
+            places = range(1, stride, _CHARACTER_BYTES)
+            return F.array(*(F.xxhash64(F.substring(piece, place, width)) for place in places))
+
+        encoded = F.encode(line, _ENCODING)
+        # Mapping over one element names the encoded line, so that it is not computed for every piece.
+        padded = F.flatten(F.transform(F.transform(F.array(encoded), pieces)[0], hashes))
+        return F.slice(padded, 1, F.ceil(last_place(encoded) / _CHARACTER_BYTES).cast("int"))
 
     def _spelled_out(self, lines: DataFrame) -> DataFrame:
         """``line_id`` and ``letters``, a byte per character, with one of the line's shingles at every ``step``.
@@ -147,7 +176,9 @@ def _is_repetitive(line: Column) -> Column:
         before = F.substring(data, F.lit(1), end - 1).cast("string")
         return before.contains(F.substring(data, end - _PROBE_BYTES + 1, F.lit(_PROBE_BYTES)).cast("string"))
 
-    return sum(is_repeat(share).cast("int") for share in _REPETITION_PROBES) > 1
+    # Two repeats need one before the last probe, whose search is the longest.
+    repeats = [is_repeat(share).cast("int") for share in _REPETITION_PROBES]
+    return (sum(repeats[:-1]) > 0) & (sum(repeats) > 1)
 
 
 def _with_letters(rows: DataFrame) -> DataFrame:
