@@ -70,6 +70,22 @@ def test_a_run_of_all_rules(spark, raw, store):
         assert largest_task(table.path) <= MOST_PER_TASK
 
 
+def test_the_replays_of_a_run_shuffle_into_more_tasks(spark, raw, store, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    down = [(number, at(number), f"srv{number}", 22, False) for number in range(LINES)]
+    tasks, settings = {}, spark.conf.getAll
+
+    def count_tasks(kind, alerts):
+        tasks[kind] = len(set(rows(alerts, F.spark_partition_id())))
+
+    monkeypatch.setattr(store.alerts, "append", count_tasks)
+
+    detection.detect_all(raw, frame(spark, schemas.RAW_BEATS, []), frame(spark, schemas.PROBES, down), store)
+
+    assert tasks["ssh"] > 1 and tasks["outage"] > 1
+    assert spark.conf.getAll == settings
+
+
 def test_long_lines_make_more_tasks_of_an_ingest(raw, store):
     ingest.ingest_syslog(raw.withColumn("message", F.rpad("message", 1600, " ")), store)
 

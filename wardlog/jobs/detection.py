@@ -1,5 +1,6 @@
 """Run the detection rules and append their alerts to the alert store."""
 
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlog.cluster.concurrency import together
 from wardlog.cluster.scratch import stage
 from wardlog.jobs.ingest import ingest_beats, ingest_probes, ingest_syslog
-from wardlog.operators.frames import cached
+from wardlog.operators.frames import bounded_tasks, cached
 from wardlog.parsing.responses import host_buckets, parse_responses
 from wardlog.parsing.syslog import STRICT, Dialect
 from wardlog.rules import availability, evidence, responses, ssh, usb
@@ -24,7 +25,8 @@ def run_ssh_rule(
     rule: ssh.BurstRule = ssh.DEPLOYED,
 ) -> None:
     """Raise the SSH burst alerts of one tick, or replay every tick."""
-    store.alerts.append(SSH, ssh.burst_alerts(events, tick, rule))
+    with bounded_tasks(events.select("host", "rhost")) if tick is None else nullcontext():
+        store.alerts.append(SSH, ssh.burst_alerts(events, tick, rule))
 
 
 def run_usb_rule(
@@ -39,7 +41,8 @@ def run_usb_rule(
 
 def record_outage_history(probes: DataFrame, store: Store) -> None:
     """Store every incident of a probe history. A longer history later resolves the open ones."""
-    store.alerts.append(OUTAGE, availability.history_changes(availability.outage_history(probes)))
+    with bounded_tasks(probes):
+        store.alerts.append(OUTAGE, availability.history_changes(availability.outage_history(probes)))
 
 
 def detect_all(
@@ -65,7 +68,8 @@ def detect_all(
         ingest_probes(probes, store)
         record_outage_history(store.probes.read(), store)
 
-    together(store.spark, linux, windows, endpoints)
+    with bounded_tasks(raw_syslog, raw_beats, probes):
+        together(store.spark, linux, windows, endpoints)
 
 
 def keep_evidence(
