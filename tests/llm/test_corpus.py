@@ -1,11 +1,14 @@
-"""Bounded samples against a plain sort of all rows, and the choice of documents by id."""
+"""Bounded samples against a plain sort of all rows, the choice of documents by id, and workers' memory."""
 
+from unittest.mock import Mock
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents
 from tests.support import frame, rows
-from wardlog.llm.corpus import hash_sample, with_ids
+from wardlog.llm.corpus import hash_sample, text_slices, with_ids
 
 
 def sorted_sample(table, max_rows):
@@ -38,3 +41,12 @@ def test_rows_come_as_often_as_their_id_is_listed(spark, configure, threshold):
 
     assert kept.dtypes == docs.dtypes
     assert rows(kept, "doc_id", "text") == [(1, None), (1, "once"), (2, "twice"), (2, "twice")]
+
+
+@pytest.mark.parametrize("allocator", ["default_memory_pool", "system_memory_pool"])
+def test_free_memory_is_given_back_before_and_after_a_task(monkeypatch, allocator):
+    batches, pool = [pa.record_batch({"text": ["one", "two"]})] * 3, Mock()
+    monkeypatch.setattr(pa, allocator, lambda: pool)
+
+    assert [pool.release_unused.call_count for _ in text_slices(batches)] == [1, 1, 1]
+    assert pool.release_unused.call_count == 2

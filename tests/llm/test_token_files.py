@@ -37,6 +37,34 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name):
     assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_remembered_ids_count_against_the_memo():
+    rng = random.Random(4)
+    # Made-up words of rare characters, which take nearly an id per byte.
+    words = ["é".join(chr(rng.randrange(0x3400, 0x4DB0)) for _ in range(60)) + "é" for _ in range(4000)]
+    calls = [pa.array([" ".join(words[first : first + 1000])]) for first in range(0, 4000, 1000)]
+    encoder = PieceEncoder(Tokenizer.from_file(tokenizer_file()), memo_bytes=200_000)
+    before = pa.total_allocated_bytes()
+
+    for texts in calls:
+        encoder.encode(texts)
+
+    assert pa.total_allocated_bytes() - before <= 201_000
+
+
+def test_two_megabytes_remember_fifty_thousand_words(monkeypatch):
+    rng = random.Random(5)
+    texts = [prose(rng, 5000) for _ in range(10)]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = PieceEncoder(tokenizer, memo_bytes=2 << 20)
+    for text in texts:
+        encoder.encode(pa.array([text]))
+
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    ids, _ = encoder.encode(pa.array(texts))
+
+    assert ids.tolist() == [n for text in texts for n in tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_round_trip_with_odd_rows(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rng = random.Random(2)

@@ -1,6 +1,7 @@
 """Tone features by hand, and the model on held-out documents. All abuse here is made up for the test."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, identified, made_up_words, odd_rows, prose
 from tests.support import frame, rows
 from wardlog.llm import queries
-from wardlog.llm.toxicity import ConstantModel, fit_toxicity_model
+from wardlog.llm.corpus import map_texts
+from wardlog.llm.toxicity import ConstantModel, drop_toxic, fit_toxicity_model
 from wardlog.llm.toxicity_features import FEATURES, Lexicon, tone_features
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -69,6 +71,20 @@ def test_unknown_abuse_is_learned_from_its_stem(spark):
     assert [n for n, score in scores if score >= 0.5 and 600 <= n < 1004] == list(range(600, 900, 6))
 
 
+def test_kept_rows_are_unchanged_and_each_text_goes_to_the_workers_once(spark, monkeypatch):
+    texts = ["you stupid idiot" if n % 2 else "a fine day" for n in range(60)]
+    docs = documents(spark, [*enumerate(texts), (60, None), (62, ""), (64, "a rare dày"), (None, "a fine day")])
+    model = fit_toxicity_model(docs, frame(spark, LABELS, [(n, n % 2) for n in range(65)]))
+    monkeypatch.setattr("wardlog.llm.toxicity.map_texts", mapped := Mock(wraps=map_texts))
+
+    kept = drop_toxic(docs, model)
+
+    assert kept.dtypes == docs.dtypes
+    assert rows(kept) == rows(docs.where("doc_id % 2 = 0"))
+    assert rows(drop_toxic(docs, ConstantModel(0.0))) == rows(docs.where("doc_id IS NOT NULL"))
+    assert str(mapped.call_args.args[0].collect()).count("a rare dày") == 1
+
+
 def test_held_out_documents_are_told_apart(spark, recorded):
     scored = queries.toxicity_scores(spark, recorded).where("held_out")
     judged = scored.join(queries.table(spark, recorded, "labels"), "doc_id")

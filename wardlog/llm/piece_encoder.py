@@ -1,7 +1,5 @@
 """Encode texts with a tokenizer, sending each distinct word through it only once."""
 
-from itertools import repeat
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,9 +9,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 from wardlog.llm.corpus import runs
 from wardlog.llm.words import from_utf8, to_utf8
 
-MEMO_BYTES = 128 << 20
+# Room for nearly a million words with their ids.
+MEMO_BYTES = 32 << 20
 
-_BYTES_PER_ENTRY = 130
+_MEMO_SCHEMA = pa.schema({"piece": pa.string(), "ids": pa.list_(pa.int32())})
+_MEMO_BLOCK_BYTES = 1 << 20
 # The library keeps some 100 bytes per token of a call, so calls are kept small.
 _BYTES_PER_CALL = 1 << 17
 _PIECES_PER_STRING = 200
@@ -24,8 +24,8 @@ class PieceEncoder:
 
     A plain byte-level tokenizer always starts a new token at a space that follows a visible
     character. Texts are cut there, and only pieces that are new go through the library. The first distinct
-    pieces, which include the frequent ones, are remembered between calls in about ``memo_bytes``.
-    Any other kind of tokenizer gets whole texts.
+    pieces, which include the frequent ones, are remembered between calls. With their ids they take at most
+    ``memo_bytes``. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer, memo_bytes: int = MEMO_BYTES):
@@ -34,8 +34,7 @@ class PieceEncoder:
         self._tokenizer = tokenizer
         self._token_bytes = _token_bytes(tokenizer) if _is_plain_byte_level(tokenizer) else None
         self._room = memo_bytes
-        self._memo_rows: dict[bytes, int] = {}
-        self._memo_ids = pa.array([], pa.list_(pa.int32()))
+        self._memo: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts``, end to end, and the bounds of each text in them."""
@@ -50,20 +49,33 @@ class PieceEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
 
     def _look_up(self, pieces: pa.Array) -> pa.ListArray:
+        """The memo is searched for among the call's pieces, so it needs no hash table of its own."""
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        rows = np.fromiter(map(self._memo_rows.get, distinct, repeat(-1)), np.int32, len(distinct))
+        distinct, memo = coded.dictionary.cast(pa.string()), pa.Table.from_batches(self._memo, _MEMO_SCHEMA)
+        places = pc.index_in(memo["piece"], distinct)
+        known = places.drop_null().to_numpy()
+        rows = np.full(len(distinct), -1, np.int32)
+        rows[known] = np.arange(len(known))
         new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._memo_ids) + np.arange(len(new))
-        new_pieces = coded.dictionary.take(new)
-        ids = pa.concat_arrays([self._memo_ids, self._encode_joined(new_pieces)])
-
-        costs = pc.binary_length(new_pieces).to_numpy() + _BYTES_PER_ENTRY
-        kept = new[np.cumsum(costs) <= self._room]
-        self._room -= costs[: len(kept)].sum()
-        self._memo_rows.update(zip(distinct[kept], rows[kept].tolist()))
-        self._memo_ids = ids[: len(self._memo_rows)]
-        return ids.take(rows).take(coded.indices)
+        rows[new] = len(known) + np.arange(len(new))
+        new_pieces = distinct.take(new)
+        new_ids = self._encode_joined(new_pieces)
+        self._remember(new_pieces, new_ids)
+        ids = pa.concat_arrays([*memo["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(rows[coded.indices.to_numpy()])
+
+    def _remember(self, pieces: pa.Array, ids: pa.ListArray) -> None:
+        """Keep a copy of as many pieces as there is room for. A full block is never copied again."""
+        # An id takes four bytes, and so does each of an entry's two offsets.
+        costs = pc.binary_length(pieces).to_numpy() + 4 * (ids.value_lengths().to_numpy().astype(np.int64) + 2)
+        kept = np.flatnonzero(np.cumsum(costs) <= self._room)
+        if not len(kept):
+            return
+        self._room -= costs[kept].sum()
+        parts = [pa.record_batch([pieces, ids], schema=_MEMO_SCHEMA)[: len(kept)]]
+        if self._memo and self._memo[-1].nbytes < _MEMO_BLOCK_BYTES:
+            parts.append(self._memo.pop())
+        self._memo.append(pa.concat_batches(parts))
 
     def _encode_joined(self, pieces: pa.Array) -> pa.ListArray:
         """The library is faster on long strings, so pieces are joined wherever a token starts anyway."""

@@ -42,7 +42,8 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame, *carried: str) -> DataFrame:
         """``doc_id``, ``score`` (the chance of being toxic) and the ``carried`` columns. Only the text counts."""
-        featured = _featured(texts(docs, F.lit(_FOLDS).alias("fold"), *carried), self.lexicon)
+        rows = texts(docs, F.lit(_FOLDS).alias("fold"), *_besides_text(carried))
+        featured = _featured(rows, self.lexicon, keep_text="text" in carried)
         return self.calibration.transform(_tree_scores(self.trees, featured)).select("doc_id", "score", *carried)
 
 
@@ -54,13 +55,17 @@ class ConstantModel:
 
     def score(self, docs: DataFrame, *carried: str) -> DataFrame:
         """``doc_id``, the same ``score`` for each row, and the ``carried`` columns."""
-        return texts(docs, *carried).select("doc_id", F.lit(self.chance).alias("score"), *carried)
+        return texts(docs, *_besides_text(carried)).select("doc_id", F.lit(self.chance).alias("score"), *carried)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel | ConstantModel, reject_from: float = REJECT_FROM) -> DataFrame:
     """The unchanged rows of ``docs`` that score below ``reject_from``. Nothing is shuffled."""
-    scored = model.score(docs.select("doc_id", "text", F.struct("*").alias("row")), "row")
-    return scored.where(F.col("score") < reject_from).select("row.*")
+    # The carried row only notes whether it has a text, so that each text goes to the workers once.
+    row = F.struct("*").withField("text", F.isnotnull("text"))
+    scored = model.score(docs.select("doc_id", "text", row.alias("row")), "row", "text")
+    text = F.when(F.col("row.text"), F.col("text")).cast(docs.select("text").schema[0].dataType)
+    kept = scored.where(F.col("score") < reject_from)
+    return kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def fit_toxicity_model(
@@ -134,11 +139,16 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _featured(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _besides_text(columns: Iterable[str]) -> list[str]:
+    return [name for name in columns if name != "text"]
+
+
+def _featured(rows: DataFrame, lexicon: Lexicon, keep_text: bool = False) -> DataFrame:
     def measure(part: pa.RecordBatch) -> list[pa.Array]:
         return [matrix_rows(tone_features(part["text"], lexicon, part["fold"].to_numpy()))]
 
-    return map_texts(rows, measure, "features ARRAY<DOUBLE>").withColumn("features", array_to_vector("features"))
+    featured = map_texts(rows, measure, "features ARRAY<DOUBLE>", keep_text)
+    return featured.withColumn("features", array_to_vector("features"))
 
 
 def _tree_scores(trees: GBTClassificationModel, featured: DataFrame) -> DataFrame:
